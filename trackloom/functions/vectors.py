@@ -55,11 +55,6 @@ def cosine(left: Vector, right: Vector, lengths: tuple[str, str] | None = None)
     return f"coalesce(try_divide({dot(left, right)}, {left_length} * {right_length}), 0D)"
 
 
-def affine(vector: Vector, weights: Iterable[Iterable[float]], bias: Iterable[float]) -> list[str]:
-    """The vector whose value i is `bias[i] + weights[i] · vector`."""
-    return [f"({number(shift)} + {dot(constants(row), vector)})" for row, shift in zip(weights, bias, strict=True)]
-
-
 def row_minmax(column: str, width: int) -> list[str]:
     """An array scaled to [0, 1] by its own extremes. A constant array becomes zeros."""
     low, high = f"array_min({column})", f"array_max({column})"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from trackloom.kernels.search import squared_distances
+from trackloom.kernels.linear import squared_distances
 
 _DISTANCES_AT_ONCE = 1 << 17
 _LOCAL_ITERATIONS = 60

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -47,11 +47,11 @@ def with_parameters(layers: Sequence[Layer], parameters: np.ndarray) -> list[Lay
     return filled
 
 
-def forward(layers: Sequence[Layer], inputs: np.ndarray) -> list[np.ndarray]:
+def forward(layers: Sequence[Layer], inputs: np.ndarray, product: Callable = np.matmul) -> list[np.ndarray]:
     """The inputs, followed by each layer's outputs."""
     signals = [inputs]
     for activation, weights, bias in layers:
-        signal = signals[-1] @ weights.T + bias
+        signal = product(signals[-1], weights.T) + bias
         if activation == "relu":
             signal = np.maximum(signal, 0)
         elif activation == "sigmoid":

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 
 from trackloom.kernels.boxes import divide
+from trackloom.kernels.linear import squared_distances
 
 _TILE_ROWS = 512
 _NEARBY_PER_NEIGHBOUR = 16
@@ -28,15 +29,7 @@ def place(scopes: np.ndarray, vectors: np.ndarray, metric: str) -> np.ndarray:
     return np.column_stack([scopes, vectors / np.where(lengths > 0, lengths, 1), lengths == 0])
 
 
-def squared_distances(left: np.ndarray, right: np.ndarray, bias: float = 0.0) -> np.ndarray:
-    """All squared distances by one matrix product, moved up or down by `bias` times the squared lengths."""
-    left, right = left - right[0], right - right[0]
-    left_norms, right_norms = (np.einsum("ij,ij->i", side, side) * (1 + bias) for side in (left, right))
-    rows = np.column_stack([-2 * left, left_norms, np.ones(len(left))])
-    return rows @ np.column_stack([right, np.ones(len(right)), right_norms]).T
-
-
-class Block:
+class TiledVectors:
     """Vectors in the order of their ids, grouped into tiles so that a search can skip most of them.
 
     With `reach` below 1 a query skips the tiles beyond that share of its squared radius. Its radius then
@@ -84,8 +77,10 @@ class Block:
             if candidates is None:
                 pending += np.array_split(queries, 2)
             else:
-                distances = self._distances(vectors[queries].T, *candidates)
-                yield queries, *_nearest_first(*candidates, distances, k)
+                owners, rows = candidates
+                distances = self._distances(vectors[queries].T, owners, rows)
+                kept = best_per_owner(owners, distances, rows, k)
+                yield queries, owners[kept], rows[kept], distances[kept]
 
     def _candidates(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
         """(query, row) pairs that may lie within the radius. None if there are too many to hold at once."""
@@ -126,20 +121,21 @@ def _groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     return zip(distinct, np.split(order, starts[1:]), strict=False)
 
 
-def _nearest_first(
-    owners: np.ndarray, rows: np.ndarray, distances: np.ndarray, k: int | None
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    # Sorting integers packed as (query, 32-bit distance, hit number) is many times faster than sorting on
-    # three keys, which is left for the few hits that tie at that precision.
-    rounded = np.minimum(distances - distances.min(initial=0), 1e38).astype(np.float32).view(np.uint32)
-    numbers, number_bits = np.arange(len(owners), dtype=np.uint64), len(owners).bit_length()
-    packed = np.sort((owners.astype(np.uint64) << 31 | rounded) << number_bits | numbers)
-    order, coarse = (packed & (1 << number_bits) - 1).astype(np.intp), packed >> number_bits
+def best_per_owner(owners: np.ndarray, costs: np.ndarray, ids: np.ndarray, k: int | None) -> np.ndarray:
+    """The places of each owner's k cheapest hits, or of all, sorted by owner, cost and id."""
+    # Sorting integers packed as (owner, rounded cost, place) is many times faster than sorting on three
+    # keys, which is left for the few hits that tie after rounding.
+    place_bits = len(owners).bit_length()
+    cost_bits = min(31, 64 - place_bits - int(owners.max(initial=0)).bit_length())
+    rounded = np.abs(np.minimum(costs - costs.min(initial=0), 1e38)).astype(np.float32).view(np.uint32)
+    coarse = (owners.astype(np.uint64) << cost_bits) | (rounded >> (31 - cost_bits))
+    packed = np.sort((coarse << place_bits) | np.arange(len(owners), dtype=np.uint64))
+    order, coarse = (packed & ((1 << place_bits) - 1)).astype(np.intp), packed >> place_bits
     repeats = np.flatnonzero(coarse[1:] == coarse[:-1])
-    places = np.union1d(repeats, repeats + 1)
-    tied = order[places]
-    order[places] = tied[np.lexsort((rows[tied], distances[tied], owners[tied]))]
-    if k is not None:
-        query = coarse >> 31
-        order = np.concatenate([order[:k], order[k:][query[k:] != query[:-k]]])
-    return owners[order], rows[order], distances[order]
+    ties = np.union1d(repeats, repeats + 1)
+    tied = order[ties]
+    order[ties] = tied[np.lexsort((ids[tied], costs[tied], owners[tied]))]
+    if k is None:
+        return order
+    owner = coarse >> cost_bits
+    return np.concatenate([order[:k], order[k:][owner[k:] != owner[:-k]]])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
 
@@ -13,17 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.functions import vectors
 from trackloom.functions.scalars import constant, quoted
+from trackloom.kernels.linear import ordered_product
 from trackloom.kernels.network import Layer, forward
 from trackloom.operators.blocks import sum_batches
-from trackloom.operators.evaluation import bind_vector
+from trackloom.operators.evaluation import matrix_function
 from trackloom.session import small_frame
 
 LAYERS_SCHEMA = """
     layer_name string, network string, layer int, activation string, input_names array<string>,
     weights array<array<double>>, bias array<double>"""
 
-_ACTIVATIONS = {"linear": "{}", "relu": "greatest({}, 0D)", "sigmoid": "1 / (1 + exp(-{}))"}
-
 
 class Inputs(NamedTuple):
     """What a network reads: the columns `names`, or a 0/1 value for each of the `names` in a `category` column."""
@@ -51,47 +49,37 @@ def gather_inputs(inputs: Sequence[Inputs]) -> tuple[list[str], list[list[int]]]
     return [f"double({term})" for term in terms], [[terms.index(term) for term in entry.terms()] for entry in inputs]
 
 
-@dataclass(frozen=True)
-class Autoencoder:
+class Autoencoder(NamedTuple):
     """Dense layers, of which the first half is the encoder. Rows must have all their inputs."""
 
     name: str
     inputs: Inputs
     layers: Sequence[Layer]
 
-    def encode(self, frame: DataFrame, output: str) -> DataFrame:
-        """Add each row's code as an array. The layers become Spark expressions, so no Python runs per row."""
-        encoder = self.layers[: len(self.layers) // 2]
-        if self.inputs.category is None:
-            passed, code = _apply(frame, self.inputs.terms(), encoder)
-            return passed.selectExpr(*map(quoted, frame.columns), f"{vectors.as_array(code)} AS {quoted(output)}")
-        every_value, _ = self.inputs.expand(np.arange(len(self.inputs.names) + 1))
-        codes = constant(forward(encoder, every_value)[-1].tolist(), "array<array<double>>")
-        return frame.selectExpr("*", f"{codes}[{self.inputs.terms()[0]}] AS {quoted(output)}")
-
-    def with_error(self, frame: DataFrame, code: str, output: str) -> DataFrame:
-        """Add each row's mean squared error between its numeric inputs and their decoding from `code`."""
-        decoder = self.layers[len(self.layers) // 2 :]
-        passed, decoded = _apply(frame, vectors.elements(quoted(code), decoder[0].weights.shape[1]), decoder)
-        bound, decoded = bind_vector(passed, decoded, "_decoded")
-        error = f"{vectors.squared_l2(self.inputs.terms(), decoded)} / {len(decoded)} AS {quoted(output)}"
-        return bound.selectExpr(*map(quoted, frame.columns), error)
-
-
-def _apply(frame: DataFrame, signal: vectors.Vector, layers: Sequence[Layer]) -> tuple[DataFrame, vectors.Vector]:
-    for depth, layer in enumerate(layers):
-        frame, names = bind_vector(frame, signal, f"_layer{depth}_")
-        sums = vectors.affine(names, layer.weights, layer.bias)
-        signal = [_ACTIVATIONS[layer.activation].format(term) for term in sums]
-    return frame, signal
-
-
-def encode_jointly(frame: DataFrame, networks: Sequence[Autoencoder], output: str) -> DataFrame:
-    """Add the codes of several networks, one after the other, as one array."""
-    parts = [f"_code{number}" for number in range(len(networks))]
-    for network, part in zip(networks, parts, strict=True):
-        frame = network.encode(frame, part)
-    return frame.selectExpr("*", f"concat({', '.join(parts)}) AS {quoted(output)}").drop(*parts)
+
+def encode(frame: DataFrame, networks: Sequence[Autoencoder], output: str) -> DataFrame:
+    """Add each row's codes from the networks, one after the other, as one array. Equal inputs give equal codes."""
+    terms, places = gather_inputs([network.inputs for network in networks])
+
+    def codes(values: np.ndarray) -> np.ndarray:
+        return np.hstack([_codes(network, values[:, own]) for network, own in zip(networks, places, strict=True)])
+
+    return frame.withColumn(output, matrix_function(codes, terms))
+
+
+def _codes(network: Autoencoder, values: np.ndarray) -> np.ndarray:
+    encoder = network.layers[: len(network.layers) // 2]
+    codes = forward(encoder, network.inputs.expand(values)[0], ordered_product)[-1]
+    return codes[np.unique_inverse(values.ravel()).inverse_indices] if network.inputs.category else codes
+
+
+def with_row_error(frame: DataFrame, network: Autoencoder, output: str) -> DataFrame:
+    """Add each row's mean squared reconstruction error, for a network that reads numeric columns."""
+
+    def error(values: np.ndarray) -> np.ndarray:
+        return np.square(forward(network.layers, values, ordered_product)[-1] - values).mean(axis=1, keepdims=True)
+
+    return frame.withColumn(output, matrix_function(error, network.inputs.terms())[0])
 
 
 def networks_to_frame(spark: SparkSession, networks: Sequence[Autoencoder]) -> DataFrame:
@@ -137,11 +125,10 @@ def reconstruction_errors(
     Both divide by rows times inputs, and not by the sum of the weights. Unnamed inputs weigh 1.
     """
     terms, places = gather_inputs([network.inputs for network in networks])
-    parts = [(network.layers, network.inputs, own) for network, own in zip(networks, places, strict=True)]
 
     def measure(batch: pa.RecordBatch) -> np.ndarray:
         values, sums = np.column_stack(batch.columns), [batch.num_rows]
-        for layers, inputs, own in parts:
+        for (_, inputs, layers), own in zip(networks, places, strict=True):
             errors = squared_errors(layers, inputs, values[:, own])
             sums += [errors.mean(), (errors * [input_weights.get(name, 1.0) for name in inputs.names]).mean()]
         return np.array(sums)

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trackloom.functions.scalars import finite
 from trackloom.operators.joins import lookup_join
 from trackloom.operators.keyed import first_per_key
+from trackloom.operators.scaling import finite_only
 from trackloom.schemas import AUDIO_FEATURES
 
 # Listings that agree in these columns are one recording, whatever their ids and names say.
@@ -41,24 +41,18 @@ def missing_track_ids(catalog: DataFrame, tracks: DataFrame) -> DataFrame:
     return listed.join(tracks, "track_id", "left_anti")
 
 
-def _identities(catalog: DataFrame, *kept: str) -> DataFrame:
-    types = dict(catalog.dtypes)
-    cleaned = [f"{finite(name)} AS {name}" if types[name] == "double" else name for name in IDENTITY_COLUMNS]
-    return catalog.selectExpr(*kept, *cleaned)
-
-
 def distinct_recordings(catalog: DataFrame) -> DataFrame:
     """One row per recording: its `IDENTITY_COLUMNS`, first `src_pos` and number of listings, `group_size`.
 
     NaN and infinities count as null, and nulls are equal. Names stay out of the shuffle.
     """
-    recordings = _identities(catalog, "src_pos").groupBy(*IDENTITY_COLUMNS)
+    recordings = finite_only(catalog, IDENTITY_COLUMNS).groupBy(*IDENTITY_COLUMNS)
     return recordings.agg(F.expr("min(src_pos) AS src_pos"), F.expr("count(*) AS group_size"))
 
 
 def duplicate_listings(catalog: DataFrame) -> DataFrame:
     """Every listing of a recording but the first, with the listing that stands for it."""
-    listings = _identities(catalog, "src_pos", "track_id").selectExpr(
+    listings = finite_only(catalog, IDENTITY_COLUMNS).selectExpr(
         "src_pos", "track_id", f"struct({', '.join(IDENTITY_COLUMNS)}) AS recording"
     )
     repeated = (

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.functions import vectors
-from trackloom.functions.scalars import constant
-from trackloom.operators.evaluation import bind_vector
+from trackloom.kernels.centres import cluster_sums, nearest_centre
+from trackloom.operators.blocks import Block, RowBlocks
+from trackloom.operators.evaluation import matrix_function
 from trackloom.operators.joins import lookup_join
+from trackloom.operators.keyed import first_per_key
 from trackloom.operators.neighbours import NeighbourIndex, SearchSettings
+from trackloom.schemas import DEFAULT_SEED
 from trackloom.session import checkpoint, small_frame
 
-MAX_INLINE_CENTRES = 256
-
-_CENTRES_SCHEMA = "cluster int, centre array<double>"
+MAX_INLINE_CENTRES = 2_048
 
 
 def cluster_moments(rows: DataFrame, width: int) -> DataFrame:
@@ -27,28 +31,26 @@ def cluster_moments(rows: DataFrame, width: int) -> DataFrame:
     return rows.where("cluster IS NOT NULL").groupBy("cluster").agg(*map(F.expr, measures))
 
 
-class Centres:
-    """Rows of `(cluster, centre)`. Few are matched to rows by an expression, and many by a neighbour join."""
+def nearest_other_centre(
+    rows: DataFrame, vector: vectors.Vector, centres: DataFrame, max_inline: int = MAX_INLINE_CENTRES
+) -> DataFrame:
+    """Add the `nearest_cluster` other than a row's own, with ties to the smaller number, and its `distance`.
+
+    Few centres travel with the tasks, and many are matched by a neighbour join.
+    """
+    inline = _collect_if_few(centres, max_inline)
+    if inline is None:
+        others = rows.join(_nearest_by_join(rows, vector, centres, 2), "unique_id").where("nearest_cluster != cluster")
+        return first_per_key(others, ["unique_id"], ["distance", "nearest_cluster"])
+    labels, positions = inline
 
-    def __init__(self, table: DataFrame, max_inline: int = MAX_INLINE_CENTRES):
-        head = sorted(table.select("cluster", "centre").limit(max_inline + 1).collect())
-        self.inline: list[Row] | None = head if len(head) <= max_inline else None
-        is_small = self.inline is not None
-        self.table = small_frame(table.sparkSession, head, _CENTRES_SCHEMA) if is_small else checkpoint(table)
+    def nearest(values: np.ndarray) -> np.ndarray:
+        distances = np.column_stack([np.square(values[:, 1:] - position).sum(axis=1) for position in positions])
+        distances[values[:, :1] == labels] = np.inf
+        return np.column_stack([labels[distances.argmin(axis=1)], distances.min(axis=1)])
 
-    def nearest(self, rows: DataFrame, vector: vectors.Vector, count: int = 1) -> DataFrame:
-        """Add `nearest`: the `count` nearest `(distance, cluster)`, with ties to the smaller number."""
-        if self.inline is None:
-            points = self.table.selectExpr("cluster AS unique_id", "centre AS embedding")
-            queries = rows.selectExpr("unique_id AS query_id", f"{vectors.as_array(vector)} AS embedding")
-            lists = NeighbourIndex.build(points, SearchSettings(count)).nearest(queries)
-            renamed = "CAST(neighbours AS array<struct<distance: double, cluster: int>>) AS nearest"
-            return rows.join(lists.selectExpr("query_id AS unique_id", renamed), "unique_id")
-        bound, names = bind_vector(rows, vector, "_coordinate")
-        centres = constant([row.asDict() for row in self.inline], f"array<struct<{_CENTRES_SCHEMA}>>")
-        distance = vectors.squared_l2(names, vectors.elements("entry.centre", len(vector)))
-        scored = f"transform({centres}, entry -> struct({distance} AS distance, entry.cluster AS cluster))"
-        return bound.selectExpr("*", f"slice(sort_array({scored}), 1, {count}) AS nearest").drop(*names)
+    found = rows.withColumn("_nearest", matrix_function(nearest, ["cluster", *vector])).where(F.lit(len(labels) > 1))
+    return found.selectExpr("* EXCEPT (_nearest)", "int(_nearest[0]) AS nearest_cluster", "_nearest[1] AS distance")
 
 
 def refine_clusters(
@@ -62,18 +64,63 @@ def refine_clusters(
     if iterations < 1:
         raise ValueError("iterations must be positive")
     terms = vectors.elements("embedding", width)
-    mean = F.expr(vectors.as_array([f"avg({term})" for term in terms])).alias("centre")
-    points = checkpoint(rows.selectExpr("unique_id", "cluster AS old_cluster", "embedding"))
-    assigned = points.selectExpr("*", "old_cluster AS cluster").where("cluster IS NOT NULL")
-    centres = Centres(assigned.groupBy("cluster").agg(mean), max_inline)
-    for _ in range(iterations):
-        assigned = centres.nearest(points, terms).selectExpr("* EXCEPT (nearest)", "get(nearest, 0).cluster AS cluster")
-        means = assigned.groupBy("cluster").agg(mean.alias("mean"))
-        moved = centres.table.join(means, "cluster", "left").selectExpr("cluster", "coalesce(mean, centre) AS centre")
-        centres, before = Centres(moved, max_inline), centres
-        if centres.inline is not None and centres.inline == before.inline:
-            break
+    points = rows.selectExpr("unique_id", "cluster AS old_cluster", "embedding")
+    centres = cluster_moments(rows, width).select("cluster", "centre")
+    inline = _collect_if_few(centres, max_inline)
+    if inline is None:
+        assigned, centres = _iterate_by_join(points, terms, centres, iterations)
+    else:
+        assigned, centres = _iterate_on_blocks(points, terms, *inline, iterations)
     distance = vectors.squared_l2(terms, vectors.elements("centre", width))
-    return lookup_join(assigned, centres.table, "cluster").selectExpr(
+    return lookup_join(assigned, centres, "cluster").selectExpr(
         "unique_id", "old_cluster", "cluster", f"{distance} AS distance"
     )
+
+
+def _collect_if_few(centres: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray] | None:
+    """The clusters' numbers in ascending order and their centres, unless there are more than `limit`."""
+    head = sorted(centres.select("cluster", "centre").limit(limit + 1).collect())
+    if len(head) > limit:
+        return None
+    return np.array([row.cluster for row in head]), np.array([row.centre for row in head])
+
+
+def _nearest_by_join(rows: DataFrame, vector: vectors.Vector, centres: DataFrame, count: int) -> DataFrame:
+    index = NeighbourIndex.build(centres.selectExpr("cluster AS unique_id", "centre AS embedding"), SearchSettings(count))
+    hits = index.nearest(rows.selectExpr("unique_id AS query_id", f"{vectors.as_array(vector)} AS embedding"))
+    return hits.selectExpr("query_id AS unique_id", "unique_id AS nearest_cluster", "distance")
+
+
+def _iterate_on_blocks(
+    points: DataFrame, vector: vectors.Vector, labels: np.ndarray, centres: np.ndarray, iterations: int
+) -> tuple[DataFrame, DataFrame]:
+    def sums(block: Block, centres: np.ndarray) -> np.ndarray:
+        nearest, _ = nearest_centre(block.points, centres)
+        return np.column_stack(cluster_sums(block.points - centres[nearest], nearest, len(centres))).ravel()
+
+    assigning = centres
+    with RowBlocks(points, "unique_id", vector, DEFAULT_SEED) as blocks:
+        for _ in range(iterations if len(labels) else 0):
+            assigning = centres
+            totals = blocks.total(partial(sums, centres=assigning)).reshape(len(labels), -1)
+            centres = assigning + totals[:, 1:] / np.maximum(totals[:, :1], 1)
+            if np.array_equal(centres, assigning):
+                break
+    label = matrix_function(lambda values: labels[nearest_centre(values, assigning)[0], None], vector)
+    assigned = points.where(F.lit(len(labels) > 0)).select("*", F.explode(label.cast("array<int>")).alias("cluster"))
+    moved = list(zip(labels.tolist(), centres, strict=True))
+    return assigned, small_frame(points.sparkSession, moved, "cluster int, centre array<double>")
+
+
+def _iterate_by_join(
+    points: DataFrame, vector: vectors.Vector, centres: DataFrame, iterations: int
+) -> tuple[DataFrame, DataFrame]:
+    for _ in range(iterations):
+        nearest = _nearest_by_join(points, vector, centres, 1).selectExpr("unique_id", "nearest_cluster AS cluster")
+        assigned = points.join(nearest, "unique_id")
+        means = cluster_moments(assigned, len(vector)).selectExpr("cluster", "centre AS mean")
+        moves = checkpoint(centres.join(means, "cluster", "left"))
+        centres = moves.selectExpr("cluster", "coalesce(mean, centre) AS centre")
+        if moves.where("mean != centre").isEmpty():
+            break
+    return assigned, centres

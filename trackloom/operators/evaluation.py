@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,22 +30,25 @@ def compute_once(frame: DataFrame, **columns: Column) -> DataFrame:
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Share a few well-compressed files among the cores before heavy work. Large inputs are left alone."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
     if frame.isStreaming:
         return frame
-    size = estimated_bytes(frame)
+    size, cores = estimated_bytes(frame), frame.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     if tasks < 2 or size >= min(cores * _MIN_SPLIT_BYTES, _MAX_SPREAD_BYTES):
         return frame
     return frame.repartition(tasks, *keys)
 
 
-def bind_vector(frame: DataFrame, vector: Vector, prefix: str) -> tuple[DataFrame, list[str]]:
-    """Add the terms of a vector without nulls as columns, and return the columns' names.
+def matrix_function(function: Callable[[np.ndarray], np.ndarray], vector: Vector) -> Column:
+    """An array column from a NumPy `function` that maps a matrix of rows to another. Nulls arrive as NaN.
 
-    Arithmetic on the names computes each term once. It also compiles without null checks, which keeps
-    a matrix product under the method size beyond which the JVM stops optimising.
+    This is for matrix products. Written as Spark expressions, they compile to a method beyond the size that
+    the JVM optimises, and run many times slower than Arrow batches do.
     """
-    names = [f"{prefix}{index}" for index in range(len(vector))]
-    bound = [f"coalesce({term}, double('nan')) AS {name}" for term, name in zip(vector, names, strict=True)]
-    return frame.selectExpr("*", *bound), names
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        result = function(np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]))
+        offsets = np.arange(len(result) + 1, dtype=np.int32) * result.shape[1]
+        return pa.ListArray.from_arrays(offsets, result.astype(np.float64).ravel())
+
+    return F.arrow_udf(apply, "array<double>")(*(F.expr(f"double({term})") for term in vector))

@@ -10,17 +10,20 @@ from pyspark.sql import DataFrame
 from trackloom.operators.catalog import distinct_recordings
 from trackloom.operators.encoding import Vocabulary
 from trackloom.operators.ordering import with_position
-from trackloom.operators.scaling import Scale, Scaler, fit_min_max, fit_standard
+from trackloom.operators.scaling import Scale, Scaler, finite_only, fit_min_max, fit_standard
 from trackloom.schemas import AUDIO_FEATURES, SCALED_COLUMNS
 from trackloom.session import checkpoint, concurrently
 
 FEATURE_TABLE_COLUMNS = ("unique_id", "src_pos", "artist_name", "track_name", "track_id", *SCALED_COLUMNS, "genre")
 
+_IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in SCALED_COLUMNS)
+
 
 class ModelInputs(NamedTuple):
-    """Scaled recordings, and the scaling that puts further tracks' audio features on the same scale."""
+    """Scaled recordings with and without all their values, and the scaling for further tracks' audio features."""
 
-    rows: DataFrame
+    complete: DataFrame
+    incomplete: DataFrame
     audio_scaler: Scaler
 
 
@@ -33,7 +36,7 @@ def feature_table(catalog: DataFrame) -> DataFrame:
     positions = distinct_recordings(catalog).select("src_pos")
     kept, years, scaler = _while_fitting(catalog, lambda: with_position(positions, ["src_pos"], "unique_id"))
     listings = years.encode(catalog, "year_encoded").join(kept, "src_pos")
-    return scaler.transform(listings.selectExpr(*FEATURE_TABLE_COLUMNS))
+    return scaler.transform(finite_only(listings.selectExpr(*FEATURE_TABLE_COLUMNS), AUDIO_FEATURES))
 
 
 def model_inputs(catalog: DataFrame, numbered: bool = True) -> ModelInputs:
@@ -45,8 +48,12 @@ def model_inputs(catalog: DataFrame, numbered: bool = True) -> ModelInputs:
     kept, years, scaler = _while_fitting(
         catalog, lambda: with_position(recordings, ["src_pos"], "unique_id") if numbered else checkpoint(recordings)
     )
-    rows = scaler.transform(years.encode(kept, "year_encoded").drop("year"))
-    return ModelInputs(rows, Scaler({name: scaler.scales[name] for name in AUDIO_FEATURES}))
+    rows = years.encode(kept, "year_encoded").drop("year")
+    return ModelInputs(
+        complete=scaler.transform(complete_rows(rows)),
+        incomplete=scaler.transform(rows.where(f"NOT ({_IS_COMPLETE})")),
+        audio_scaler=Scaler({name: scaler.scales[name] for name in AUDIO_FEATURES}),
+    )
 
 
 def _while_fitting(catalog: DataFrame, deduplicate: Callable[[], DataFrame]) -> tuple[DataFrame, Vocabulary, Scaler]:
@@ -62,12 +69,7 @@ def _while_fitting(catalog: DataFrame, deduplicate: Callable[[], DataFrame]) ->
 
 def complete_rows(features: DataFrame) -> DataFrame:
     """The rows of a feature table that have all their scaled values, as models need."""
-    return features.dropna(subset=list(SCALED_COLUMNS))
-
-
-def incomplete_rows(features: DataFrame) -> DataFrame:
-    """The rows that `complete_rows` leaves out."""
-    return features.where(" OR ".join(f"{name} IS NULL" for name in SCALED_COLUMNS))
+    return features.where(_IS_COMPLETE)
 
 
 def standardise(catalog: DataFrame) -> DataFrame:

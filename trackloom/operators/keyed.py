@@ -49,14 +49,6 @@ def top_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str], cou
     return ranked(frame, *keys)
 
 
-def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Merge `updates` into a table with unique, non-null keys. The row that sorts last by `order` wins.
-
-    Only the rows of touched keys are compared, and the rest of the table is passed through. A target row
-    with a null in the first `order` column always loses.
-    """
-    touched = updates.select(*keys).distinct()
-    defending = target.where(f"{order[0]} IS NOT NULL").join(touched, list(keys), "left_semi")
-    contested = defending.unionByName(updates)
-    untouched = target.join(touched, list(keys), "left_anti")
-    return untouched.unionByName(last_per_key(contested, keys, order)).select(target.columns)
+def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Insert `updates`, or replace the rows that have their keys. Both sides have unique, non-null keys."""
+    return target.join(updates, list(keys), "left_anti").unionByName(updates).select(target.columns)

@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from trackloom.functions import vectors
-from trackloom.functions.scalars import quoted
 from trackloom.kernels.centres import cluster_sums, nearest_centre, propose_centres
 from trackloom.operators.blocks import Block, RowBlocks
-from trackloom.operators.evaluation import bind_vector
+from trackloom.operators.evaluation import matrix_function
 from trackloom.schemas import DEFAULT_SEED
 
 _STARTS = 8
@@ -36,11 +35,9 @@ class Clustering:
 
     def assign(self, frame: DataFrame, vector: vectors.Vector, output: str = "cluster") -> DataFrame:
         """Add the number of each row's nearest centre."""
-        bound, names = bind_vector(frame, vector, "_coordinate")
-        distances = vectors.as_array([vectors.squared_l2(names, vectors.constants(c)) for c in self.centres])
-        measured = bound.selectExpr("*", f"CAST({distances} AS array<double>) AS _distances").drop(*names)
-        nearest = f"int(array_position(_distances, array_min(_distances)) - 1) AS {quoted(output)}"
-        return measured.selectExpr("* EXCEPT (_distances)", nearest)
+        centres = self.centres
+        labels = matrix_function(lambda points: nearest_centre(points, centres)[0][:, None], vector)
+        return frame.withColumn(output, labels[0].cast("int"))
 
 
 def fit_kmeans(

@@ -15,7 +15,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
-from typing import Any, NamedTuple
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +23,9 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.functions.scalars import constant, quoted, random_key
-from trackloom.kernels.arrow import to_lists, to_matrix
 from trackloom.kernels.boxes import Boxes, divide
-from trackloom.kernels.search import Block, place
 from trackloom.operators.keyed import top_per_key
+from trackloom.operators.neighbour_tasks import SearchSettings, SearchTask, Shortlist
 from trackloom.schemas import DEFAULT_SEED
 from trackloom.session import checkpoint
 from trackloom.sources.versions import require_version, write_table
@@ -35,28 +34,16 @@ CELL_ROWS = 262_144
 _MAX_CELLS = 32_768
 _SAMPLES_PER_CELL = 32
 _QUERIES_PER_TASK = (256, 65_536)
-
-
-class SearchSettings(NamedTuple):
-    """What an index can be asked.
-
-    `k` is the number of neighbours, or None for searches by radius. `metric` is "l2" for the squared
-    distance or "cosine" for the negated similarity. With a `scope`, a non-null 32-bit integer column of
-    both tables, a query only meets vectors that have its value there.
-    """
-
-    k: int | None
-    metric: str = "l2"
-    scope: str | None = None
+_HITS_PER_MERGE = 200_000
+_MERGES_PER_TASK = 64
 
 
 @dataclass(frozen=True)
 class NeighbourIndex:
     """Rows of `(unique_id, embedding, ...)` with the cell that each one lies in.
 
-    Queries are rows of `(query_id, embedding)` with a unique, non-null id. Each gets one row whose
-    `neighbours` lists structs of `distance`, `unique_id` and any further indexed columns, nearest first
-    and with ties to the smaller id. Carrying columns this way spares a join on k times as many rows.
+    Queries are rows of `(query_id, embedding)` with a unique, non-null id. A hit has the `query_id`, its
+    `distance` and `unique_id`, and any further indexed columns, which spares a join on all the hits.
     """
 
     points: DataFrame
@@ -70,14 +57,14 @@ class NeighbourIndex:
         if settings.metric not in ("l2", "cosine"):
             raise ValueError(f"metric must be 'l2' or 'cosine', not {settings.metric!r}")
         if settings.k is not None:
-            copies = ["xxhash64(embedding)", "embedding", *map(quoted, _scope_columns(settings))]
+            copies = ["xxhash64(embedding)", "embedding", *map(quoted, settings.scope_columns)]
             vectors = top_per_key(vectors, copies, ["unique_id"], settings.k).drop("rank")
         points = checkpoint(vectors)
         rows = points.count()
         if rows <= cell_rows:
-            return cls(points.withColumn("_cell", F.lit(0)), settings, None, [1])
+            return cls(_with_cells(points, None, settings), settings, None, [1])
         cells, shards = _fit_cells(points, rows, settings, cell_rows)
-        return cls(checkpoint(_with_own_cell(points, cells, settings)), settings, cells, shards)
+        return cls(checkpoint(_with_cells(points, cells, settings)), settings, cells, shards)
 
     def write(self, path: str, **notes: Any) -> None:
         """Publish the index sorted by cell, so that a few queries read only the files of their cells."""
@@ -92,54 +79,52 @@ class NeighbourIndex:
         cells = notes["cells"] and Boxes(*map(np.array, notes["cells"]))
         return cls(spark.read.parquet(folder), SearchSettings(*notes["settings"]), cells, notes["shards"])
 
-    def nearest(self, queries: DataFrame, reach: float = 1.0) -> DataFrame:
-        """Each query's k nearest vectors, or all if there are fewer.
+    def nearest(self, queries: DataFrame, shortlist: Shortlist | None = None, reach: float = 1.0) -> DataFrame:
+        """Each query's k nearest vectors, or all if there are fewer, with `rank` from 1 and ties to the smaller id.
 
         A `reach` below 1 trades exactness for speed: only regions within that share of the squared
         radius are searched. Distances stay true, and only neighbours near the rim can be missed.
         """
         if self.settings.k is None or not 0 < reach <= 1:
             raise ValueError("nearest needs an index built with k, and a reach above 0 and at most 1")
+        task = SearchTask(self.settings, self._carried(), reach, shortlist)
         unbounded = self._as_queries(queries, math.inf)
+        hit_schema = f"{self._schema(unbounded)}, rank int"
+        at_home = checkpoint(_with_cells(unbounded, self.cells, self.settings))
+        demand = _count_visits(at_home)
         if self.cells is None:
-            return self._search(checkpoint(unbounded.withColumn("_cell", F.lit(0))), reach)
-        at_home = checkpoint(_with_own_cell(unbounded, self.cells, self.settings))
-        bounded = self._meet(at_home, every_shard=False).applyInArrow(
-            _radius_finder(self.settings, reach, unbounded.columns), unbounded.schema.toNullable()
-        )
-        partial = self._search(checkpoint(_with_reached_cells(bounded, self.cells, self.settings, reach)), reach)
-        merged = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {self.settings.k}) AS neighbours"
-        return partial.groupBy("query_id", *_scope_columns(self.settings)).agg(F.expr(merged))
+            return _run(self._meet(at_home, demand), task.find_hits, hit_schema)
+        bounded = _run(self._meet(at_home, demand, every_shard=False), task.find_radii, _ddl(unbounded))
+        visits = checkpoint(_with_cells(bounded, self.cells, self.settings, reach))
+        lists = _run(self._meet(visits, _count_visits(visits)), task.find_lists, self._schema(unbounded, "array<{}>"))
+        return _run(_by_query(lists, sum(demand.values()) * self.settings.k), task.merge_lists, hit_schema)
 
     def within(self, queries: DataFrame, squared_radius: float) -> DataFrame:
-        """The vectors within a radius, and perhaps some a rounding error beyond, in several rows per query.
+        """The vectors within a radius of each query, and perhaps some that lie a rounding error beyond.
 
         For the cosine metric, the radius is measured between the vectors scaled to length 1.
         """
         if self.settings.k is not None:
             raise ValueError("within needs an index built without k")
-        bounded = self._as_queries(queries, squared_radius)
-        if self.cells is None:
-            return self._search(bounded.withColumn("_cell", F.lit(0)), 1.0)
-        return self._search(checkpoint(_with_reached_cells(bounded, self.cells, self.settings, 1.0)), 1.0)
+        task = SearchTask(self.settings, self._carried())
+        visits = checkpoint(_with_cells(self._as_queries(queries, squared_radius), self.cells, self.settings, 1.0))
+        hits = _run(self._meet(visits, _count_visits(visits)), task.find_hits, f"{self._schema(visits)}, rank int")
+        return hits.drop("rank")
 
     def _as_queries(self, queries: DataFrame, radius: float) -> DataFrame:
-        return queries.select("query_id", *_scope_columns(self.settings), "embedding", F.lit(radius).alias("_radius"))
-
-    def _search(self, visits: DataFrame, reach: float) -> DataFrame:
-        keys = ["query_id", *_scope_columns(self.settings)]
-        hidden = {"unique_id", "embedding", "_cell", *keys}
-        carried = ["unique_id", *(name for name in self.points.columns if name not in hidden)]
-        neighbour = self.points.select(carried).schema.toNullable().toDDL()
-        query = visits.select(keys).schema.toNullable().toDDL()
-        return self._meet(visits, every_shard=True).applyInArrow(
-            _list_finder(self.settings, reach, keys, carried),
-            f"{query}, neighbours array<struct<distance double, {neighbour}>>",
-        )
+        return queries.select(*self.settings.query_keys, "embedding", F.lit(float(radius)).alias("_radius"))
 
-    def _meet(self, visits: DataFrame, every_shard: bool) -> GroupedData:
+    def _carried(self) -> list[str]:
+        return [name for name in self.points.columns if name not in ("embedding", "_cell", self.settings.scope)]
+
+    def _schema(self, queries: DataFrame, hit_type: str = "{}") -> str:
+        """A query's keys, then the columns of a hit, with their types put into `hit_type`."""
+        hit = {"distance": "double", **dict(self.points.select(self._carried()).dtypes)}
+        columns = [f"{quoted(name)} {hit_type.format(kind)}" for name, kind in hit.items()]
+        return ", ".join([_ddl(queries.select(self.settings.query_keys)), *columns])
+
+    def _meet(self, visits: DataFrame, demand: dict[int, int], every_shard: bool = True) -> GroupedData:
         """Group visiting queries with their cells' vectors, in units that are bounded on both sides."""
-        demand = dict(visits.groupBy("_cell").count().collect())
         cores = visits.sparkSession.sparkContext.defaultParallelism
         per_task = np.clip(sum(demand.values()) / cores, *_QUERIES_PER_TASK)
         copy_counts = [math.ceil(demand.get(cell, 0) / per_task) for cell in range(len(self.shards))]
@@ -157,87 +142,52 @@ class NeighbourIndex:
         return units.repartitionById(max(starts[-1], 1), "_unit").groupBy("_unit")
 
 
-def explode_neighbours(lists: DataFrame) -> DataFrame:
-    """One row per entry of `neighbours`, with its `rank` from 1."""
-    entries = lists.selectExpr("* EXCEPT (neighbours)", "posexplode(neighbours) AS (_place, _neighbour)")
-    return entries.selectExpr("* EXCEPT (_place, _neighbour)", "_place + 1 AS rank", "_neighbour.*")
+def _ddl(frame: DataFrame) -> str:
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in frame.dtypes)
+
+
+def _run(groups: GroupedData, step: Callable, schema: str) -> DataFrame:
+    """Stream each group through a method of `SearchTask`. Spark would take `self` for the group key."""
 
+    def run_step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return step(batches)
 
-def _scope_columns(settings: SearchSettings) -> list[str]:
-    return [settings.scope] if settings.scope else []
+    return groups.applyInArrow(run_step, schema)
 
 
-def _scopes(rows: pa.Table | pa.RecordBatch, settings: SearchSettings) -> np.ndarray:
-    return rows[settings.scope].to_numpy() if settings.scope else np.zeros(rows.num_rows)
+def _by_query(lists: DataFrame, hits: int) -> GroupedData:
+    """Gather each query's lists, in groups that each yield a bounded share of all the `hits`."""
+    groups = max(1, math.ceil(hits / _HITS_PER_MERGE))
+    tasks = max(min(groups, lists.sparkSession.sparkContext.defaultParallelism), groups // _MERGES_PER_TASK)
+    numbered = lists.selectExpr("*", f"int(pmod(xxhash64(query_id), {groups})) AS _group")
+    return numbered.repartitionById(tasks, "_group").groupBy("_group")
 
 
-def _placed(rows: pa.Table | pa.RecordBatch, settings: SearchSettings) -> np.ndarray:
-    return place(_scopes(rows, settings), to_matrix(rows["embedding"]), settings.metric)
+def _count_visits(visits: DataFrame) -> dict[int, int]:
+    return dict(visits.groupBy("_cell").count().collect())
 
 
 def _fit_cells(points: DataFrame, rows: int, settings: SearchSettings, cell_rows: int) -> tuple[Boxes, list[int]]:
     """Cut space on a sample of about a million vectors at most, and say how many shards each cell needs."""
     share = min(1.0, _SAMPLES_PER_CELL * min(rows / cell_rows, _MAX_CELLS) / rows)
     drawn = points.where(f"{random_key('unique_id', DEFAULT_SEED)} <= {share * 2**63}D")
-    sample = drawn.select("embedding", *_scope_columns(settings)).toArrow()
-    cells, members = divide(_placed(sample, settings), _SAMPLES_PER_CELL, cover_space=True)
+    sample = drawn.select("embedding", *settings.scope_columns).toArrow()
+    cells, members = divide(settings.placed(sample), _SAMPLES_PER_CELL, cover_space=True)
     sizes = [len(members.get(cell, ())) / share for cell in range(len(cells.child))]
     return cells, [max(1, round(size / cell_rows)) for size in sizes]
 
 
-def _with_own_cell(rows: DataFrame, cells: Boxes, settings: SearchSettings) -> DataFrame:
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("_cell", pa.array(cells.locate(_placed(batch, settings))))
-
-    return rows.mapInArrow(locate, f"{rows.schema.toNullable().toDDL()}, _cell int")
+def _with_cells(rows: DataFrame, cells: Boxes | None, settings: SearchSettings, reach: float | None = None) -> DataFrame:
+    """Add each row's own `_cell`. With a `reach`, repeat a query for every cell that its `_radius` touches."""
+    if cells is None:
+        return rows.withColumn("_cell", F.lit(0))
 
-
-def _with_reached_cells(queries: DataFrame, cells: Boxes, settings: SearchSettings, reach: float) -> DataFrame:
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, reached = cells.within(_placed(batch, settings), batch["_radius"].to_numpy() * reach)
-            yield batch.take(rows).append_column("_cell", pa.array(reached))
-
-    return queries.mapInArrow(route, f"{queries.schema.toNullable().toDDL()}, _cell int")
-
-
-def _open_unit(
-    batches: Iterator[pa.RecordBatch], settings: SearchSettings, reach: float
-) -> tuple[pa.Table, pa.Table, Block | None]:
-    """A unit's queries, its vectors in id order, and those vectors ready for search if it has both."""
-    rows = pa.Table.from_batches(batches).combine_chunks()
-    queries = rows.filter(rows["query_id"].is_valid())
-    points = rows.filter(rows["query_id"].is_null()).sort_by("unique_id")
-    if not (queries.num_rows and points.num_rows):
-        return queries, points, None
-    return queries, points, Block(_scopes(points, settings), to_matrix(points["embedding"]), settings.metric, reach)
-
-
-def _radius_finder(settings: SearchSettings, reach: float, columns: list[str]) -> Callable:
-    def find_radii(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries, _, block = _open_unit(batches, settings, reach)
-        if block:
-            radii = pa.array(block.radii(_placed(queries, settings), settings.k))
-            queries = queries.drop_columns("_radius").append_column("_radius", radii)
-        yield from queries.select(columns).to_batches()
-
-    return find_radii
-
-
-def _list_finder(settings: SearchSettings, reach: float, keys: list[str], carried: list[str]) -> Callable:
-    def find_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries, points, block = _open_unit(batches, settings, reach)
-        if not block:
-            return
-        placed, radii = _placed(queries, settings), queries["_radius"].to_numpy().copy()
-        unbounded = np.isinf(radii)
-        if unbounded.any():
-            radii[unbounded] = block.radii(placed[unbounded], settings.k)
-        for some, owners, rows, distances in block.search(placed, to_matrix(queries["embedding"]), radii, settings.k):
-            hits = points.select(carried).take(rows).add_column(0, "distance", pa.array(distances))
-            structs = pa.StructArray.from_arrays([column.combine_chunks() for column in hits], hits.column_names)
-            lists = to_lists(owners, structs, len(some))
-            yield from queries.select(keys).take(some).append_column("neighbours", lists).to_batches()
-
-    return find_lists
+            if reach is None:
+                yield batch.append_column("_cell", pa.array(cells.locate(settings.placed(batch))))
+            else:
+                visitors, reached = cells.within(settings.placed(batch), batch["_radius"].to_numpy() * reach)
+                yield batch.take(visitors).append_column("_cell", pa.array(reached))
+
+    return rows.mapInArrow(route, f"{_ddl(rows)}, _cell int")

@@ -10,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.functions import vectors
-from trackloom.functions.scalars import number, quoted
+from trackloom.kernels.linear import ordered_product
 from trackloom.operators.blocks import sum_batches
-from trackloom.operators.evaluation import bind_vector
+from trackloom.operators.evaluation import matrix_function
 from trackloom.session import small_frame
 
 _AXES_SCHEMA = """
@@ -54,10 +54,9 @@ class PrincipalAxes:
 
     def project(self, frame: DataFrame, output: str, components: int | None = None) -> DataFrame:
         """Add each row's coordinates on the first `components` axes, or on all, as an array."""
-        centred = [f"{quoted(name)} - {number(mean)}" for name, mean in zip(self.columns, self.means, strict=True)]
-        bound, names = bind_vector(frame, centred, "_centred")
-        coordinates = [vectors.dot(vectors.constants(axis), names) for axis in self.axes[:components]]
-        return bound.selectExpr("*", f"{vectors.as_array(coordinates)} AS {quoted(output)}").drop(*names)
+        means, axes = self.means, self.axes[:components].T
+        projected = matrix_function(lambda rows: ordered_product(rows - means, axes), vectors.columns(self.columns))
+        return frame.withColumn(output, projected)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per axis, with its share of the variance and the running total of those shares."""

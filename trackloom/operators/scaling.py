@@ -1,12 +1,14 @@
-"""Column scaling. NaN and infinities count as null, null stays null, and a constant column becomes 0."""
+"""Column scaling. Fits use finite values only, null stays null, and a constant column becomes 0."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackloom.functions.scalars import finite, quoted, rescaled
 from trackloom.session import small_frame
@@ -27,11 +29,8 @@ class Scaler:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Replace the fitted columns by their scaled values. Nothing is clipped to the fitted range."""
-        missing = sorted(set(self.scales) - set(frame.columns))
-        if missing:
-            raise ValueError(f"columns to scale are missing: {missing}")
-        scaled = {name: rescaled(finite(quoted(name)), *scale) for name, scale in self.scales.items()}
-        return frame.selectExpr(*(f"{scaled.get(name, quoted(name))} AS {quoted(name)}" for name in frame.columns))
+        scaled = {name: rescaled(f"double({quoted(name)})", *scale) for name, scale in self.scales.items()}
+        return _replace(frame, scaled)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The scales as a table with one row per column."""
@@ -44,21 +43,30 @@ class Scaler:
         return cls({row.column_name: Scale(row.origin, row.unit) for row in scales.collect()})
 
 
+def finite_only(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn NaN and infinities into null, in those of the `columns` that can hold them."""
+    types = dict(frame.dtypes)
+    return _replace(frame, {name: finite(quoted(name)) for name in columns if types[name] in ("float", "double")})
+
+
 def fit_min_max(frame: DataFrame, columns: Sequence[str]) -> Scaler:
     """Fit the scaling of each column to [0, 1]."""
     found = _measure(frame, columns, ("min", "max"))
-    return Scaler({name: Scale() if low == high else Scale(low, high - low) for name, (low, high) in found})
+    return Scaler({name: Scale() if low == high else Scale(low, high - low) for name, (low, high) in found.items()})
 
 
 def fit_standard(frame: DataFrame, columns: Sequence[str]) -> Scaler:
     """Fit z-scores, using the population standard deviation."""
     found = _measure(frame, columns, ("min", "max", "avg", "stddev_pop"))
-    return Scaler({name: Scale() if low == high else Scale(*moments) for name, (low, high, *moments) in found})
+    return Scaler({name: Scale() if low == high else Scale(*moments) for name, (low, high, *moments) in found.items()})
 
 
-def _measure(frame: DataFrame, columns: Sequence[str], aggregates: Sequence[str]) -> list[tuple[str, Row]]:
+def _measure(frame: DataFrame, columns: Sequence[str], aggregates: Sequence[str]) -> dict[str, tuple]:
     """Each column's aggregates over its finite values, all from one scan."""
-    names = [quoted(name) for name in columns]
-    cleaned = frame.selectExpr(*(f"{finite(name)} AS {name}" for name in names))
-    measures = [f"struct({', '.join(f'{aggregate}({name})' for aggregate in aggregates)})" for name in names]
-    return list(zip(columns, cleaned.selectExpr(*measures).first(), strict=True))
+    measures = [f"double({aggregate}({quoted(name)}))" for name in columns for aggregate in aggregates]
+    found = finite_only(frame, columns).selectExpr(*measures).first()
+    return dict(zip(columns, batched(found, len(aggregates)), strict=True))
+
+
+def _replace(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    return frame.withColumns({name: F.expr(expression) for name, expression in expressions.items()})

@@ -36,18 +36,18 @@ def find_seed(rows: DataFrame, unique_id: int | None = None) -> Row | None:
     return seed
 
 
-def best_rows(frame: DataFrame, distance: str, k: int, carried: Sequence[str] = ()) -> DataFrame:
-    """One row whose `neighbours` lists the k rows of least `distance`. Each task passes on only its best k."""
-    scored = frame.selectExpr(f"{distance} AS distance", "unique_id", *map(quoted, carried))
-    best = scored.orderBy("distance", "unique_id").limit(k)
-    return best.selectExpr("sort_array(collect_list(struct(*))) AS neighbours")
+def best_rows(frame: DataFrame, order: Sequence[str], k: int) -> DataFrame:
+    """The first k rows by the `order` expressions, with their `rank`. Each task passes on only its best k."""
+    best = frame.orderBy(*map(F.expr, order)).limit(k)
+    listed = best.selectExpr(f"sort_array(collect_list(struct({', '.join(order)}, struct(*) AS row))).row AS rows")
+    return listed.selectExpr("posexplode(rows) AS (place, row)").selectExpr("place + 1 AS rank", "row.*")
 
 
 def nearest_to_seed(index: DataFrame, k: int, unique_id: int | None = None) -> DataFrame:
-    """`(query_id, neighbours)` for one indexed vector, by squared distance. The seed is among its neighbours."""
-    seed = find_seed(index, unique_id)
-    if seed is None:
-        return best_rows(index, "0D", k).selectExpr("bigint(NULL) AS query_id", "neighbours")
-    embedding = vectors.elements("embedding", len(seed.embedding))
-    nearest = best_rows(index, vectors.squared_l2(embedding, vectors.constants(seed.embedding)), k)
-    return nearest.selectExpr(f"{seed.unique_id}L AS query_id", "neighbours")
+    """`(query_id, rank, unique_id, distance)` of the k vectors nearest to an indexed one, itself included."""
+    query_id, distance = "NULL", "0D"
+    if seed := find_seed(index, unique_id):
+        embedding = vectors.elements("embedding", len(seed.embedding))
+        query_id, distance = seed.unique_id, vectors.squared_l2(embedding, vectors.constants(seed.embedding))
+    nearest = best_rows(index.selectExpr("unique_id", f"{distance} AS distance"), ["distance", "unique_id"], k)
+    return nearest.selectExpr(f"bigint({query_id}) AS query_id", "*")

@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from trackloom.functions import vectors
 from trackloom.kernels.arrow import to_matrix
-from trackloom.kernels.search import squared_distances
-from trackloom.operators.clusters import MAX_INLINE_CENTRES, Centres, cluster_moments
+from trackloom.kernels.linear import squared_distances
+from trackloom.operators.clusters import MAX_INLINE_CENTRES, cluster_moments, nearest_other_centre
 from trackloom.operators.joins import lookup_join
 from trackloom.session import checkpoint
 
 STRIP_ROWS = 8_192
-_ROWS_AT_ONCE = 32
+_ROWS_AT_ONCE = 128
 _SCORE = "coalesce(try_divide(b - a, greatest(a, b)), 0D) AS silhouette"
 
 
@@ -38,13 +38,8 @@ def squared_silhouette(rows: DataFrame, width: int, max_inline: int = MAX_INLINE
     terms = vectors.elements("embedding", width)
     to_own_centre = vectors.squared_l2(terms, vectors.elements("centre", width))
     return (
-        lookup_join(Centres(lifted, max_inline).nearest(clustered, [*terms, "0D"], 2), moments, "cluster")
-        .selectExpr(
-            "unique_id",
-            "cluster",
-            f"try_divide(size * {to_own_centre} + inertia, size - 1) AS a",
-            "inline(slice(filter(nearest, other -> other.cluster != cluster), 1, 1)) AS (b, nearest_cluster)",
-        )
+        lookup_join(nearest_other_centre(clustered, [*terms, "0D"], lifted, max_inline), moments, "cluster")
+        .selectExpr("*", f"try_divide(size * {to_own_centre} + inertia, size - 1) AS a", "distance AS b")
         .selectExpr("unique_id", "cluster", "nearest_cluster", _SCORE)
     )
 

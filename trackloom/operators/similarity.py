@@ -15,8 +15,7 @@ from trackloom.functions import vectors
 from trackloom.functions.scalars import number
 from trackloom.operators.joins import lookup_join
 from trackloom.operators.keyed import top_per_key
-from trackloom.operators.neighbours import CELL_ROWS, NeighbourIndex, SearchSettings, explode_neighbours
-from trackloom.operators.recommendation import best_others
+from trackloom.operators.neighbours import CELL_ROWS, NeighbourIndex, SearchSettings, Shortlist
 from trackloom.operators.scaling import fit_min_max
 from trackloom.session import checkpoint
 
@@ -85,11 +84,15 @@ def most_similar(rows: DataFrame, count: int, cell_rows: int = CELL_ROWS) -> Dat
     smallest_ids = (
         top_per_key(points.drop("embedding"), ["cluster_id"], ["unique_id"], count + 1)
         .groupBy("cluster_id")
-        .agg(F.expr("sort_array(collect_list(struct(0D AS distance, unique_id))) AS neighbours"))
+        .agg(F.expr("sort_array(collect_list(unique_id)) AS ids"))
     )
-    of_zeros = lookup_join(queries.where(_IS_ZERO).drop("embedding"), smallest_ids, "cluster_id")
-    lists = index.nearest(queries.where(f"NOT ({_IS_ZERO})")).unionByName(of_zeros)
-    return _as_pairs(best_others(lists, count), "rank")
+    of_zeros = (
+        lookup_join(queries.where(_IS_ZERO).drop("embedding"), smallest_ids, "cluster_id")
+        .selectExpr("*", f"posexplode(slice(array_remove(ids, query_id), 1, {count})) AS (place, unique_id)")
+        .selectExpr("query_id", "cluster_id", "0D AS distance", "unique_id", "place + 1 AS rank")
+    )
+    hits = index.nearest(queries.where(f"NOT ({_IS_ZERO})"), Shortlist(count))
+    return _as_pairs(hits.unionByName(of_zeros), "rank")
 
 
 def similar_pairs(rows: DataFrame, min_similarity: float, cell_rows: int = CELL_ROWS) -> DataFrame:
@@ -103,7 +106,7 @@ def similar_pairs(rows: DataFrame, min_similarity: float, cell_rows: int = CELL_
     return _as_pairs(near).where(f"id < other_id AND cosine_similarity >= {number(min_similarity)}")
 
 
-def _as_pairs(lists: DataFrame, *kept: str) -> DataFrame:
-    return explode_neighbours(lists).selectExpr(
+def _as_pairs(hits: DataFrame, *kept: str) -> DataFrame:
+    return hits.selectExpr(
         "query_id AS id", "unique_id AS other_id", "cluster_id", *kept, "0 - distance AS cosine_similarity"
     )

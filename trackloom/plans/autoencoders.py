@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from trackloom.operators.autoencoder import (
     Autoencoder,
     Inputs,
-    encode_jointly,
+    encode,
     networks_from_frame,
     networks_to_frame,
     reconstruction_errors,
 )
 from trackloom.operators.encoding import Vocabulary
-from trackloom.operators.features import complete_rows, model_inputs
+from trackloom.operators.features import model_inputs
 from trackloom.operators.training import Design, Schedule, Trained, descend, train
 from trackloom.schemas import ATTRIBUTES, AUDIO_FEATURES, SCALED_COLUMNS
 from trackloom.session import concurrently, output_folder, small_frame
@@ -125,7 +125,7 @@ def train_and_store(rows: DataFrame, designs: Sequence[Design], folder: str, sch
 
 
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return complete_rows(model_inputs(load(spark, data_dir, "track_catalog"), numbered=False).rows)
+    return model_inputs(load(spark, data_dir, "track_catalog"), numbered=False).complete
 
 
 def _layer_report(spark: SparkSession, trained: Sequence[Trained]) -> DataFrame:
@@ -138,5 +138,5 @@ def _encode(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFra
     networks, inputs = concurrently(
         spark, lambda: saved_networks(spark, data_dir), lambda: model_inputs(load(spark, data_dir, "track_catalog"))
     )
-    encoded = encode_jointly(complete_rows(inputs.rows), [networks[name] for name in names], "embedding")
+    encoded = encode(inputs.complete, [networks[name] for name in names], "embedding")
     return encoded.select("unique_id", "src_pos", "embedding")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trackloom.functions import vectors
 from trackloom.functions.scalars import finite
 from trackloom.operators.clusters import cluster_moments, refine_clusters
-from trackloom.operators.features import complete_rows, model_inputs
+from trackloom.operators.features import model_inputs
 from trackloom.operators.keyed import first_per_key
 from trackloom.operators.kmeans import fit_kmeans
 from trackloom.operators.sampling import sample_per_group, sample_with_replacement
@@ -24,7 +24,7 @@ def kmeans_k_sweep(
     spark: SparkSession, data_dir: str, min_k: int = 2, max_k: int = 10, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Cluster the scaled audio features for a range of k, and report centres and inertia to choose one by."""
-    rows = complete_rows(model_inputs(load(spark, data_dir, "track_catalog"), numbered=False).rows)
+    rows = model_inputs(load(spark, data_dir, "track_catalog"), numbered=False).complete
     fitted = fit_kmeans(rows, "src_pos", vectors.columns(AUDIO_FEATURES), range(min_k, max_k + 1), seed)
     report = [
         (k, cluster, *measures)

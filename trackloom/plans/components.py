@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.operators.catalog import first_listings
 from trackloom.operators.entities import lookup_audio_features
-from trackloom.operators.features import complete_rows, model_inputs
+from trackloom.operators.features import model_inputs
 from trackloom.operators.keyed import last_per_key
 from trackloom.operators.pca import PrincipalAxes
 from trackloom.operators.sampling import sample_fraction
-from trackloom.operators.scaling import Scaler
+from trackloom.operators.scaling import Scaler, finite_only
 from trackloom.schemas import AUDIO_FEATURES, DEFAULT_SEED, EMBEDDING_COMPONENTS
 from trackloom.session import checkpoint, concurrently, output_folder
 from trackloom.sources.responses import parse_lookups
@@ -20,21 +20,21 @@ from trackloom.sources.versions import write_table
 
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Project every complete track onto all principal components."""
-    rows = complete_rows(model_inputs(load(spark, data_dir, "track_catalog")).rows)
+    rows = model_inputs(load(spark, data_dir, "track_catalog")).complete
     projected = PrincipalAxes.fit(rows, AUDIO_FEATURES).project(rows, "components")
     return projected.select("unique_id", "src_pos", "components")
 
 
 def explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each component's variance, its share, the running total of the shares, and its loadings."""
-    rows = complete_rows(model_inputs(load(spark, data_dir, "track_catalog"), numbered=False).rows)
+    rows = model_inputs(load(spark, data_dir, "track_catalog"), numbered=False).complete
     axes = PrincipalAxes.fit(rows, AUDIO_FEATURES).to_frame(spark).where("fitted_rows >= 2")
     return axes.select("component", "variance", "ratio", "cumulative_ratio", "loadings")
 
 
 def pca_sample_fit(spark: SparkSession, data_dir: str, fraction: float = 0.5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Fit the principal axes on a random share of the complete tracks."""
-    rows = complete_rows(model_inputs(load(spark, data_dir, "track_catalog"), numbered=False).rows)
+    rows = model_inputs(load(spark, data_dir, "track_catalog"), numbered=False).complete
     sample = sample_fraction(rows, "src_pos", fraction, seed)
     axes = PrincipalAxes.fit(sample, AUDIO_FEATURES).to_frame(spark).where("fitted_rows >= 2")
     return axes.selectExpr("component", "fitted_rows AS sample_rows", "ratio", "loadings")
@@ -45,19 +45,19 @@ def embed_fetched_tracks(spark: SparkSession, data_dir: str, output_dir: str | N
     output = output_folder(spark, output_dir)
     catalog = load(spark, data_dir, "track_catalog")
     entries = lookup_audio_features(parse_lookups(load(spark, data_dir, "lookup_responses"), "audio_features"))
-    rows, audio_scaler = model_inputs(catalog, numbered=False)
+    rows, _, audio_scaler = model_inputs(catalog, numbered=False)
 
     def stored_axes() -> PrincipalAxes:
-        fitted = PrincipalAxes.fit(complete_rows(rows), AUDIO_FEATURES)
+        fitted = PrincipalAxes.fit(rows, AUDIO_FEATURES)
         return PrincipalAxes.from_frame(write_table(fitted.to_frame(spark), f"{output}/principal_axes"))
 
     axes, scaler, fetched = concurrently(
         spark,
         stored_axes,
         lambda: Scaler.from_frame(write_table(audio_scaler.to_frame(spark), f"{output}/audio_scaling")),
-        lambda: checkpoint(last_per_key(entries, ["track_id"], ["revision"])),
+        lambda: checkpoint(finite_only(last_per_key(entries, ["track_id"], ["revision"]), AUDIO_FEATURES)),
     )
-    scaled = scaler.transform(fetched).dropna(subset=list(AUDIO_FEATURES))
+    scaled = scaler.transform(fetched.dropna(subset=list(AUDIO_FEATURES)))
     listed = first_listings(catalog, fetched.select("track_id"))
     placed = axes.project(scaled, "components", EMBEDDING_COMPONENTS).join(listed, "track_id", "left")
     return placed.selectExpr("track_id", "listings IS NOT NULL AS in_catalog", "components")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.functions import vectors
-from trackloom.operators.autoencoder import encode_jointly
-from trackloom.operators.features import complete_rows, incomplete_rows, model_inputs
+from trackloom.operators.autoencoder import encode, with_row_error
+from trackloom.operators.features import model_inputs
 from trackloom.operators.kmeans import fit_kmeans
 from trackloom.operators.pca import PrincipalAxes
 from trackloom.operators.training import Schedule
@@ -54,7 +54,7 @@ def build_latent_embeddings(
     result = small_frame(spark, [], _LATENT_SCHEMA)
     if trained := train_and_store(rows, [PLAIN], folder, schedule):
         network = trained[0].network
-        encoded = network.with_error(network.encode(rows, "embedding"), "embedding", "squared_error")
+        encoded = with_row_error(encode(rows, [network], "embedding"), network, "squared_error")
         result = _cluster_codes(encoded, result.columns, PLAIN.encoder_widths[-1], clusters, schedule.seed)
     return write_table(result, f"{folder}/embeddings")
 
@@ -73,7 +73,7 @@ def build_ensemble_embeddings(
     )
     result = small_frame(spark, [], _ENSEMBLE_SCHEMA)
     if trained := train_and_store(rows, designs, folder, schedule):
-        encoded = encode_jointly(rows, [entry.network for entry in trained], "embedding")
+        encoded = encode(rows, [entry.network for entry in trained], "embedding")
         width = sum(design.encoder_widths[-1] for design in designs)
         result = _cluster_codes(encoded, result.columns, width, clusters, schedule.seed)
     return write_table(result, f"{folder}/embeddings")
@@ -87,9 +87,9 @@ def with_pca_embedding(rows: DataFrame) -> DataFrame:
 
 def _complete_tracks(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """The rows that models can use. The others are set aside in `folder`."""
-    rows = model_inputs(load(spark, data_dir, "track_catalog")).rows
-    write_table(incomplete_rows(rows), f"{folder}/incomplete_rows")
-    return complete_rows(rows)
+    inputs = model_inputs(load(spark, data_dir, "track_catalog"))
+    write_table(inputs.incomplete, f"{folder}/incomplete_rows")
+    return inputs.complete
 
 
 def _cluster_codes(encoded: DataFrame, columns: list[str], width: int, clusters: int, seed: int) -> DataFrame:

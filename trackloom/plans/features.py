@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from trackloom.functions import vectors
 from trackloom.operators.encoding import Vocabulary
-from trackloom.operators.features import complete_rows, feature_table, standardise
-from trackloom.operators.neighbours import explode_neighbours
+from trackloom.operators.features import feature_table, model_inputs, standardise
 from trackloom.operators.search import best_rows, find_seed
 from trackloom.schemas import AUDIO_FEATURES, SCALED_COLUMNS
 from trackloom.session import output_folder
@@ -37,31 +36,33 @@ def one_hot_genres(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def seed_cosine_scores(spark: SparkSession, data_dir: str, seed_id: int | None = None) -> DataFrame:
     """Score every track against a seed by cosine: on sound alone, and with popularity and genre added."""
-    rows, seed = _rows_and_seed(spark, data_dir, seed_id)
+    catalog = load(spark, data_dir, "track_catalog")
+    rows, seed = _rows_and_seed(catalog, seed_id)
     sound, seed_sound = vectors.columns(AUDIO_FEATURES), vectors.constants(seed[name] for name in AUDIO_FEATURES)
     # Seen from the seed, a one-hot genre has only two directions: the seed's genre, and any other.
     rows = rows.withColumn("same_genre", F.coalesce(F.col("genre") == F.lit(seed["genre"]), F.lit(False)))
     context = ["popularity", "double(same_genre)", "double(genre IS NOT NULL AND NOT same_genre)"]
     seed_context = vectors.constants([seed["popularity"], seed["genre"] is not None, 0])
-    return rows.selectExpr(
+    scores = rows.selectExpr(
+        "src_pos",
         "unique_id",
-        "track_id",
         f"{vectors.cosine(sound, seed_sound)} AS feature_cosine",
-        f"{vectors.cosine(context + sound, seed_context + seed_sound)} AS genre_cosine",
+        f"{vectors.cosine(sound + context, seed_sound + seed_context)} AS genre_cosine",
     )
+    return scores.join(catalog, "src_pos").select("unique_id", "track_id", "feature_cosine", "genre_cosine")
 
 
 def topk_cosine(spark: SparkSession, data_dir: str, seed_id: int | None = None, k: int = 10) -> DataFrame:
     """Find the tracks most cosine-similar to a seed, itself included, on all scaled values."""
-    rows, seed = _rows_and_seed(spark, data_dir, seed_id)
+    catalog = load(spark, data_dir, "track_catalog")
+    rows, seed = _rows_and_seed(catalog, seed_id)
     cosine = vectors.cosine(vectors.columns(SCALED_COLUMNS), vectors.constants(seed[name] for name in SCALED_COLUMNS))
-    names = ("track_id", "track_name", "artist_name")
-    best = explode_neighbours(best_rows(rows, f"0 - {cosine}", k, names))
-    return best.selectExpr("rank", "unique_id", *names, "0 - distance AS similarity")
+    best = best_rows(rows.selectExpr("src_pos", "unique_id", f"{cosine} AS similarity"), ["-similarity", "unique_id"], k)
+    return best.join(catalog, "src_pos").select("rank", "unique_id", "track_id", "track_name", "artist_name", "similarity")
 
 
-def _rows_and_seed(spark: SparkSession, data_dir: str, seed_id: int | None) -> tuple[DataFrame, dict]:
+def _rows_and_seed(catalog: DataFrame, seed_id: int | None) -> tuple[DataFrame, dict]:
     """The complete feature rows, and the seed's values. Without rows there is nothing to score, so zeros do."""
-    rows = complete_rows(feature_table(load(spark, data_dir, "track_catalog")))
-    seed = find_seed(rows.selectExpr("unique_id", "genre", *SCALED_COLUMNS), seed_id)
+    rows = model_inputs(catalog).complete
+    seed = find_seed(rows, seed_id)
     return rows, seed.asDict() if seed else {"genre": None, **dict.fromkeys(SCALED_COLUMNS, 0.0)}

@@ -68,8 +68,13 @@ class KeyedTable:
         return self.initial, pending
 
     def _merge(self, whole: DataFrame, batches: Sequence[DataFrame]) -> DataFrame:
+        """Only rows of touched keys are compared. The rest of the table passes through."""
         if not batches:
             return whole
+        if whole is self.initial:
+            return upsert(whole, *batches, self.keys)
         numbered = [part.withColumn("_batch", F.lit(number)) for number, part in enumerate([whole, *batches])]
         updates = reduce(DataFrame.unionByName, numbered[1:])
-        return upsert(numbered[0], updates, self.keys, ["revision", "_batch"]).drop("_batch")
+        defending = numbered[0].where("revision IS NOT NULL").join(updates, self.keys, "left_semi")
+        winners = last_per_key(updates.unionByName(defending), self.keys, ["revision", "_batch"]).drop("_batch")
+        return winners.unionByName(whole.join(updates, self.keys, "left_anti"))

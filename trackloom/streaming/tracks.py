@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.operators import entities
-from trackloom.operators.scaling import fit_min_max
+from trackloom.operators.autoencoder import encode
+from trackloom.operators.scaling import finite_only, fit_min_max
 from trackloom.plans.autoencoders import saved_networks
 from trackloom.plans.stores import track_table
 from trackloom.schemas import AUDIO_FEATURES
@@ -67,7 +68,8 @@ def stream_encode_features(
     nothing = small_frame(spark, [], "track_id string, response_id bigint, embedding array<double>")
     codes = KeyedTable(f"{output_dir}/track_codes", ["track_id"], nothing)
     lookups = parse_lookups(landed(spark, landing_dir, "lookup_responses", pace), "audio_features")
-    encoded = networks["plain"].encode(scaler.transform(entities.lookup_audio_features(lookups)), "code")
+    features = finite_only(entities.lookup_audio_features(lookups), AUDIO_FEATURES)
+    encoded = encode(scaler.transform(features), [networks["plain"]], "code")
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in AUDIO_FEATURES)
     updates = encoded.selectExpr("track_id", "response_id", f"if({is_complete}, code, NULL) AS embedding", "revision")
     run_stream(updates.writeStream.foreachBatch(lambda batch, _: codes.upsert(batch)), output_dir, "track_codes", pace)
