@@ -55,3 +55,9 @@ def awkward_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return data_folder(tmp_path_factory.mktemp("empty"), network_layers=network_rows())
+
+
+@pytest.fixture(scope="session", params=["data_dir", "awkward_dir"])
+def any_dir(request):
+    """The test tables, and then the awkward ones."""
+    return request.getfixturevalue(request.param)

@@ -20,7 +20,7 @@ def sorted_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Spark chooses the slice boundaries by sampling, so the result is checkpointed to hold them fixed.
     """
-    ordered = frame.orderBy(*order)
+    ordered = frame.repartitionByRange(*order).sortWithinPartitions(*order)
     return checkpoint(ordered.selectExpr("*", "spark_partition_id() AS _slice", f"{_ROW_IN_PARTITION} AS _row"))
 
 

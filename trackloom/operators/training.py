@@ -10,6 +10,8 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -22,6 +24,9 @@ from trackloom.schemas import DEFAULT_SEED
 from trackloom.session import concurrently
 from trackloom.sources.folders import Folder
 
+_RESTING_RELU = 0.25
+_SIGMOID_SLOPE = 0.25
+
 
 class Design(NamedTuple):
     """A network to train: its encoder's widths, which the decoder mirrors, and each input's weight in the loss."""
@@ -74,8 +79,9 @@ def train(
             return np.split(blocks.total(of_block) / blocks.rows, np.cumsum(sizes)[:-1])
 
         widths = [len(design.inputs.names) for design in designs]
-        means = per_network(lambda n, values, _: np.multiply(*designs[n].inputs.expand(values)).sum(axis=0), widths)
-        shapes = [_initial_layers(design, mean, schedule.seed) for design, mean in zip(designs, means, strict=True)]
+        lengths = [len(_moments(design.inputs, np.zeros((1, len(places[n]))))) for n, design in enumerate(designs)]
+        moments = per_network(lambda n, values, _: _moments(designs[n].inputs, values), lengths)
+        shapes = [_initial_layers(design, moments[n], schedule.seed) for n, design in enumerate(designs)]
 
         def run_epoch(epoch: int, states: list[AdamState]) -> tuple[list[AdamState], list[float]]:
             averages = per_network(
@@ -159,26 +165,48 @@ def _iterate(
     return states, history
 
 
-def _initial_layers(design: Design, means: np.ndarray, seed: int) -> list[Layer]:
+def _moments(inputs: Inputs, values: np.ndarray) -> np.ndarray:
+    """The sums of a block's inputs, followed for numeric inputs by the sums of their products."""
+    rows, counts = inputs.expand(values)
+    sums = (rows * counts).sum(axis=0)
+    return sums if inputs.category else np.append(sums, rows.T @ rows)
+
+
+def _initial_layers(design: Design, moments: np.ndarray, seed: int) -> list[Layer]:
     """Random weights, with biases under which the mean row keeps every ReLU active and reproduces itself.
 
-    Networks this narrow rarely recover from a unit that starts dead.
+    Networks this narrow rarely recover from a unit that starts dead, or from a code that starts on minor
+    directions of the data. For numeric inputs, the outer layers therefore start on the principal axes.
     """
     random = np.random.default_rng(seed)
+    means, products = np.split(moments, [len(design.inputs.names)])
     *hidden, code = design.encoder_widths
-    widths = [*hidden, code, *reversed(hidden), len(means)]
-    activations = [*["relu"] * len(hidden), "linear", *["relu"] * len(hidden), "sigmoid"]
+    widths = [len(means), *hidden, code]
+    encoder = [_orthonormal(random, after, before) for before, after in pairwise(widths)]
+    decoder = [weights.T for weights in reversed(encoder)]
     shares = np.clip(means, 0.01, 0.99)
-    resting = {"relu": 1.0, "linear": 0.0, "sigmoid": np.log(shares / (1 - shares))}
+    if design.inputs.category:
+        encoder[0] = random.normal(0, 0.5, encoder[0].shape)
+    else:
+        axes = np.linalg.eigh(products.reshape(len(means), -1) - np.outer(means, means))[1].T[-code:]
+        encoder[0] = reduce(np.matmul, [*decoder[-2::-1], axes])
+        decoder[-1] = encoder[0].T / _SIGMOID_SLOPE
+    activations = [*["relu"] * len(hidden), "linear", *["relu"] * len(hidden), "sigmoid"]
+    resting = {"relu": _RESTING_RELU, "linear": 0.0, "sigmoid": np.log(shares / (1 - shares))}
     layers, signal = [], means
-    for width, activation in zip(widths, activations, strict=True):
-        weights = random.normal(0, 1 / math.sqrt(len(signal)) if layers else 0.5, (width, len(signal)))
-        target = np.zeros(width) + resting[activation]
+    for plain_weights, activation in zip([*encoder, *decoder], activations, strict=True):
+        weights = plain_weights + random.normal(0, 0.05, plain_weights.shape)
+        target = np.zeros(len(weights)) + resting[activation]
         layers.append(Layer(activation, weights, target - weights @ signal))
         signal = target
     return layers
 
 
+def _orthonormal(random: np.random.Generator, rows: int, columns: int) -> np.ndarray:
+    left, _, right = np.linalg.svd(random.normal(size=(rows, columns)), full_matrices=False)
+    return left @ right
+
+
 def _local_epoch(
     design: Design, shape: list[Layer], state: AdamState, values: np.ndarray, schedule: Schedule, epoch: int, block: int
 ) -> np.ndarray:

@@ -13,7 +13,8 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     # tasks. With NUL as separator and no quoting, a line is one field, or else lands whole in `unsplit`.
     reader = spark.read.schema("line string, unsplit string")
     lines = reader.csv(pattern, header=True, sep="\0", quote="", columnNameOfCorruptRecord="unsplit")
-    return lines.selectExpr("_metadata.file_name", "coalesce(unsplit, line) AS line")
+    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+    return lines.selectExpr(file_name, "coalesce(unsplit, line) AS line")
 
 
 def archived_lines(archive: DataFrame) -> DataFrame:
