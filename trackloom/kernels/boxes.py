@@ -5,10 +5,13 @@ Coordinate 0 of every point is its scope. Points of different scopes are infinit
 
 from __future__ import annotations
 
+from collections import deque
 from typing import NamedTuple
 
 import numpy as np
 
+_PROBED_POINTS = 512
+
 
 class Boxes(NamedTuple):
     """Box i is cut on `axis[i]` at `cut[i]` into boxes `child[i]` and `child[i] + 1`, unless it is a leaf."""
@@ -54,32 +57,34 @@ def divide(points: np.ndarray, leaf_rows: int, cover_space: bool) -> tuple[Boxes
     Otherwise each box shrinks to fit its points.
     """
     everywhere = np.full(points.shape[1], np.inf)
-    queue = [(np.arange(len(points)), -everywhere, everywhere)]
+    queue = deque([(np.arange(len(points)), points.T.copy(), -everywhere, everywhere)])
     boxes, members = [], {}
-    for number, (rows, low, high) in enumerate(queue):
-        inside = points[rows].T.copy()
+    while queue:
+        rows, coordinates, low, high = queue.popleft()
         if not cover_space:
-            low, high = inside.min(axis=1), inside.max(axis=1)
-        split = _median_cut(inside) if len(rows) > leaf_rows else None
+            low, high = coordinates.min(axis=1), coordinates.max(axis=1)
+        split = _median_cut(coordinates) if len(rows) > leaf_rows else None
         if split is None:
-            boxes.append((0, np.inf, number, low, high))
-            members[number] = rows
+            members[len(boxes)] = rows
+            boxes.append((0, np.inf, len(boxes), low, high))
             continue
         axis, cut = split
-        boxes.append((axis, cut, len(queue), low, high))
-        above, on_axis = inside[axis] >= cut, np.arange(len(low)) == axis
-        queue.append((rows[~above], low, np.where(on_axis, np.nextafter(cut, -np.inf), high)))
-        queue.append((rows[above], np.where(on_axis, cut, low), high))
+        boxes.append((axis, cut, len(boxes) + len(queue) + 1, low, high))
+        above, on_axis = coordinates[axis] >= cut, np.arange(len(low)) == axis
+        lower = (np.flatnonzero(~above), low, np.where(on_axis, np.nextafter(cut, -np.inf), high))
+        upper = (np.flatnonzero(above), np.where(on_axis, cut, low), high)
+        queue += [(rows[part], coordinates.take(part, axis=1), *corners) for part, *corners in (lower, upper)]
     return Boxes(*map(np.array, zip(*boxes, strict=True))), members
 
 
 def _median_cut(coordinates: np.ndarray) -> tuple[int, float] | None:
     """Scopes are parted first, then the axis that is widest once its outer tenths are ignored."""
-    ordered = np.sort(coordinates, axis=1)
-    count = ordered.shape[1]
-    whole, bulk = ordered[:, -1] - ordered[:, 0], ordered[:, -1 - count // 10] - ordered[:, count // 10]
+    whole = np.ptp(coordinates, axis=1)
     if not whole.any():
         return None
+    some = np.sort(coordinates[:, :: coordinates.shape[1] // _PROBED_POINTS + 1], axis=1)
+    bulk = some[:, -1 - some.shape[1] // 10] - some[:, some.shape[1] // 10]
     axis = 0 if whole[0] else int(np.argmax(bulk if bulk.any() else whole))
-    steps = np.flatnonzero(np.diff(ordered[axis])) + 1
-    return axis, ordered[axis, steps[np.argmin(np.abs(steps - count / 2))]]
+    ordered = np.sort(coordinates[axis])
+    steps = np.flatnonzero(np.diff(ordered)) + 1
+    return axis, ordered[steps[np.argmin(np.abs(steps - len(ordered) / 2))]]

@@ -4,26 +4,31 @@ from __future__ import annotations
 
 import numpy as np
 
-from trackloom.kernels.linear import squared_distances
-
-_DISTANCES_AT_ONCE = 1 << 17
+_POINTS_AT_ONCE = 4_096
 _LOCAL_ITERATIONS = 60
 
 
-def nearest_centre(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest centre, the first of equally near ones, and its squared distance."""
+def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of each point's nearest centre, or of the first of equally near ones."""
+    shifted = centres - centres[0]
+    half_norms = np.square(shifted).sum(axis=1, keepdims=True) / 2
+    count_and_number = np.vstack([np.ones(len(centres)), np.arange(len(centres))])
     labels = []
-    for some in np.array_split(points, -(-len(points) * len(centres) // _DISTANCES_AT_ONCE)):
-        estimates = squared_distances(some, centres).T.copy()
-        close = estimates <= estimates.min(axis=0) + 1e-12 * estimates.max(axis=0)
-        chosen = close.argmax(axis=0)
+    for some in np.array_split(points, len(points) // _POINTS_AT_ONCE + 1):
+        # These scores are half the squared distances, less a term that all centres share.
+        scores = half_norms - shifted @ (some - centres[0]).T
+        least = scores.min(axis=0)
+        contenders, chosen = count_and_number @ (scores <= least + 1e-12 * (half_norms.max() - least))
         # Where the matrix product's rounding could decide, the plain formula does.
-        doubtful = np.flatnonzero(close.sum(axis=0) > 1)
+        doubtful = np.flatnonzero(contenders != 1)
         chosen[doubtful] = np.square(some[doubtful, None] - centres).sum(axis=2).argmin(axis=1)
-        labels.append(chosen)
-    labels = np.concatenate(labels)
-    offsets = points - centres[labels]
-    return labels, np.einsum("ij,ij->i", offsets, offsets)
+        labels.append(chosen.astype(int))
+    return np.concatenate(labels)
+
+
+def offsets_from(points: np.ndarray, centres: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Each point less its centre."""
+    return points - centres.T.take(labels, axis=1).T
 
 
 def cluster_sums(points: np.ndarray, labels: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
@@ -32,11 +37,6 @@ def cluster_sums(points: np.ndarray, labels: np.ndarray, clusters: int) -> tuple
     return np.bincount(labels, minlength=clusters), np.column_stack(sums)
 
 
-def cluster_means(centres: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> np.ndarray:
-    """Each cluster's mean. An empty cluster keeps its centre."""
-    return np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
-
-
 def propose_centres(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Up to k starting centres: greedy k-means++ (Arthur and Vassilvitskii, 2007), settled on these points."""
     centres = points[random.integers(len(points), size=1)]
@@ -46,9 +46,12 @@ def propose_centres(points: np.ndarray, k: int, random: np.random.Generator) ->
         outcomes = np.minimum(distances, np.square(points - trials[:, None]).sum(axis=2))
         best = outcomes.sum(axis=1).argmin()
         centres, distances = np.vstack([centres, trials[best]]), outcomes[best]
+    labels = None
     for _ in range(_LOCAL_ITERATIONS):
-        labels = (np.square(centres).sum(axis=1) / 2 - points @ centres.T).argmin(axis=1)
-        centres, before = cluster_means(centres, *cluster_sums(points, labels, len(centres))), centres
-        if np.array_equal(centres, before):
+        labels, before = nearest_centre(points, centres), labels
+        if np.array_equal(labels, before):
             break
+        membership = (labels == np.arange(len(centres))[:, None]).astype(float)
+        sizes = membership.sum(axis=1, keepdims=True)
+        centres = np.where(sizes > 0, membership @ points / np.maximum(sizes, 1), centres)
     return centres

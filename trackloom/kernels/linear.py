@@ -5,6 +5,11 @@ from __future__ import annotations
 import numpy as np
 
 
+def fast_product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """`rows @ matrix` laid out by column, on which NumPy is much faster when rows are short."""
+    return (matrix.T @ rows.T).T
+
+
 def ordered_product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """`rows @ matrix` summed in a fixed order, so that equal rows give equal bits wherever they stand."""
     result = np.zeros((matrix.shape[1], len(rows)))

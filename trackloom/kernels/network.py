@@ -7,6 +7,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from trackloom.kernels.linear import fast_product
+
 # Adam's constants (Kingma and Ba, 2015), and the L2 penalty that is added to every gradient.
 BETA_1 = 0.9
 BETA_2 = 0.999
@@ -47,7 +49,7 @@ def with_parameters(layers: Sequence[Layer], parameters: np.ndarray) -> list[Lay
     return filled
 
 
-def forward(layers: Sequence[Layer], inputs: np.ndarray, product: Callable = np.matmul) -> list[np.ndarray]:
+def forward(layers: Sequence[Layer], inputs: np.ndarray, product: Callable = fast_product) -> list[np.ndarray]:
     """The inputs, followed by each layer's outputs."""
     signals = [inputs]
     for activation, weights, bias in layers:
@@ -62,17 +64,17 @@ def forward(layers: Sequence[Layer], inputs: np.ndarray, product: Callable = np.
 
 def loss_gradient(layers: Sequence[Layer], inputs: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
     """The sum of `weights * (input - output)²` over rows and inputs, and its gradient in `flatten` order."""
-    signals = forward(layers, inputs)
-    error = signals[-1] - inputs
+    signals = forward(layers, np.asfortranarray(inputs))
+    error = signals[-1] - signals[0]
     slope, gradients = 2 * weights * error, []
-    loss = float(np.vdot(slope, error)) / 2
+    loss = float(np.einsum("ij,ij", slope, error)) / 2
     for layer, before, after in reversed(list(zip(layers, signals, signals[1:], strict=False))):
         if layer.activation == "relu":
             slope = slope * (after > 0)
         elif layer.activation == "sigmoid":
             slope = slope * after * (1 - after)
         gradients.insert(0, Layer(layer.activation, slope.T @ before, slope.sum(axis=0)))
-        slope = slope @ layer.weights
+        slope = fast_product(slope, layer.weights)
     return loss, flatten(gradients)
 
 

@@ -13,7 +13,7 @@ import numpy as np
 from trackloom.kernels.boxes import divide
 from trackloom.kernels.linear import squared_distances
 
-_TILE_ROWS = 512
+_TILE_ROWS = 1_024
 _NEARBY_PER_NEIGHBOUR = 16
 _QUERIES_AT_ONCE = 1_024
 _PAIRS_AT_ONCE = 4_000_000

@@ -39,7 +39,7 @@ def _partial_sums(frame: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarr
 
 
 class Block(NamedTuple):
-    """Some rows of a table, in random order."""
+    """Some rows of a table, in random order. `points` is laid out by column, which suits so narrow a matrix."""
 
     number: int
     ids: np.ndarray
@@ -104,11 +104,11 @@ class RowBlocks:
 
 def _pack(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by([("key", "ascending"), ("id", "ascending")])
-    ids, points = rows["id"].to_numpy().tobytes(), to_matrix(rows["point"]).tobytes()
+    ids, points = rows["id"].to_numpy().tobytes(), to_matrix(rows["point"]).T.tobytes()
     return pa.table({"block": rows["block"][:1], "ids": [ids], "points": [points]})
 
 
 def _unpack(batch: pa.RecordBatch) -> Iterator[Block]:
     for number, ids, points in zip(*batch.columns, strict=True):
         id_values = np.frombuffer(ids.as_buffer(), np.int64)
-        yield Block(number.as_py(), id_values, np.frombuffer(points.as_buffer()).reshape(len(id_values), -1))
+        yield Block(number.as_py(), id_values, np.frombuffer(points.as_buffer()).reshape(-1, len(id_values)).T)

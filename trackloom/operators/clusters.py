@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.functions import vectors
-from trackloom.kernels.centres import cluster_sums, nearest_centre
+from trackloom.kernels.centres import cluster_sums, nearest_centre, offsets_from
 from trackloom.operators.blocks import Block, RowBlocks
 from trackloom.operators.evaluation import matrix_function
 from trackloom.operators.joins import lookup_join
@@ -94,19 +94,20 @@ def _nearest_by_join(rows: DataFrame, vector: vectors.Vector, centres: DataFrame
 def _iterate_on_blocks(
     points: DataFrame, vector: vectors.Vector, labels: np.ndarray, centres: np.ndarray, iterations: int
 ) -> tuple[DataFrame, DataFrame]:
-    def sums(block: Block, centres: np.ndarray) -> np.ndarray:
-        nearest, _ = nearest_centre(block.points, centres)
-        return np.column_stack(cluster_sums(block.points - centres[nearest], nearest, len(centres))).ravel()
+    def measure(block: Block, current: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+        nearest = nearest_centre(block.points, current)
+        sums = cluster_sums(offsets_from(block.points, current, nearest), nearest, len(current))
+        return np.append(np.column_stack(sums), np.sum(nearest != nearest_centre(block.points, earlier)))
 
     assigning = centres
     with RowBlocks(points, "unique_id", vector, DEFAULT_SEED) as blocks:
-        for _ in range(iterations if len(labels) else 0):
-            assigning = centres
-            totals = blocks.total(partial(sums, centres=assigning)).reshape(len(labels), -1)
-            centres = assigning + totals[:, 1:] / np.maximum(totals[:, :1], 1)
-            if np.array_equal(centres, assigning):
+        for iteration in range(iterations if len(labels) else 0):
+            *sums, moved_rows = blocks.total(partial(measure, current=centres, earlier=assigning))
+            sizes, offsets = np.hsplit(np.reshape(sums, (len(labels), -1)), [1])
+            assigning, centres = centres, centres + offsets / np.maximum(sizes, 1)
+            if iteration and not moved_rows:
                 break
-    label = matrix_function(lambda values: labels[nearest_centre(values, assigning)[0], None], vector)
+    label = matrix_function(lambda values: labels[nearest_centre(values, assigning), None], vector)
     assigned = points.where(F.lit(len(labels) > 0)).select("*", F.explode(label.cast("array<int>")).alias("cluster"))
     moved = list(zip(labels.tolist(), centres, strict=True))
     return assigned, small_frame(points.sparkSession, moved, "cluster int, centre array<double>")

@@ -47,7 +47,7 @@ def matrix_function(function: Callable[[np.ndarray], np.ndarray], vector: Vector
     """
 
     def apply(*columns: pa.Array) -> pa.Array:
-        result = function(np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]))
+        result = function(np.vstack([column.to_numpy(zero_copy_only=False) for column in columns]).T)
         offsets = np.arange(len(result) + 1, dtype=np.int32) * result.shape[1]
         return pa.ListArray.from_arrays(offsets, result.astype(np.float64).ravel())
 

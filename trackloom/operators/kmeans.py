@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from trackloom.functions import vectors
-from trackloom.kernels.centres import cluster_sums, nearest_centre, propose_centres
+from trackloom.kernels.centres import cluster_sums, nearest_centre, offsets_from, propose_centres
 from trackloom.operators.blocks import Block, RowBlocks
 from trackloom.operators.evaluation import matrix_function
 from trackloom.schemas import DEFAULT_SEED
@@ -36,7 +36,7 @@ class Clustering:
     def assign(self, frame: DataFrame, vector: vectors.Vector, output: str = "cluster") -> DataFrame:
         """Add the number of each row's nearest centre."""
         centres = self.centres
-        labels = matrix_function(lambda points: nearest_centre(points, centres)[0][:, None], vector)
+        labels = matrix_function(lambda points: nearest_centre(points, centres)[:, None], vector)
         return frame.withColumn(output, labels[0].cast("int"))
 
 
@@ -85,7 +85,7 @@ def _starting_centres(blocks: RowBlocks, cluster_counts: Sequence[int], seed: in
         for k in cluster_counts:
             for start in range(block.number, _STARTS, proposers):
                 centres = propose_centres(sample, k, np.random.default_rng([seed, k, start]))
-                cost = nearest_centre(sample, centres)[1].mean()
+                cost = np.square(offsets_from(sample, centres, nearest_centre(sample, centres))).mean()
                 yield {"cost": cost, "start": start, "k": k, "centres": centres.tolist()}
 
     proposals = blocks.summarise(propose, "cost double, start int, k int, centres array<array<double>>", proposers)
@@ -100,9 +100,11 @@ def _measure(
 
     def describe(block: Block) -> Iterator[dict[str, Any]]:
         for k, current in centres.items():
-            labels, distances = nearest_centre(block.points, current)
-            moved = labels != (nearest_centre(block.points, earlier[k])[0] if k in earlier else labels)
-            sizes, offsets = cluster_sums(block.points - current[labels], labels, len(current))
+            labels = nearest_centre(block.points, current)
+            moved = labels != (nearest_centre(block.points, earlier[k]) if k in earlier else labels)
+            offsets = offsets_from(block.points, current, labels)
+            distances = np.einsum("ij,ij->i", offsets, offsets)
+            sizes, offset_sums = cluster_sums(offsets, labels, len(current))
             for cluster in np.flatnonzero(sizes):
                 members = np.flatnonzero(labels == cluster)
                 farthest = members[distances[members].argmax()]
@@ -113,7 +115,7 @@ def _measure(
                     "moved": moved[members].sum(),
                     "inertia": distances[members].sum(),
                     "first_id": block.ids[members].min(),
-                    "offsets": offsets[cluster],
+                    "offsets": offset_sums[cluster],
                     "farthest": {"distance": distances[farthest], "point": block.points[farthest]},
                 }
 

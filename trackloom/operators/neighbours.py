@@ -171,7 +171,7 @@ def _fit_cells(points: DataFrame, rows: int, settings: SearchSettings, cell_rows
     """Cut space on a sample of about a million vectors at most, and say how many shards each cell needs."""
     share = min(1.0, _SAMPLES_PER_CELL * min(rows / cell_rows, _MAX_CELLS) / rows)
     drawn = points.where(f"{random_key('unique_id', DEFAULT_SEED)} <= {share * 2**63}D")
-    sample = drawn.select("embedding", *settings.scope_columns).toArrow()
+    sample = drawn.select("unique_id", "embedding", *settings.scope_columns).toArrow().sort_by("unique_id")
     cells, members = divide(settings.placed(sample), _SAMPLES_PER_CELL, cover_space=True)
     sizes = [len(members.get(cell, ())) / share for cell in range(len(cells.child))]
     return cells, [max(1, round(size / cell_rows)) for size in sizes]

@@ -22,7 +22,7 @@ from trackloom.operators.joins import lookup_join
 from trackloom.session import checkpoint
 
 STRIP_ROWS = 8_192
-_ROWS_AT_ONCE = 128
+_ROWS_AT_ONCE = 192
 _SCORE = "coalesce(try_divide(b - a, greatest(a, b)), 0D) AS silhouette"
 
 

@@ -29,7 +29,7 @@ def describe(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _report(moments.join(_exact_quartiles(values), "column_no"), columns)
 
 
-def describe_approx(frame: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
+def describe_approx(frame: DataFrame, columns: Sequence[str], accuracy: int = 2_000) -> DataFrame:
     """As `describe`, in one scan and without a sort. A quartile's rank is off by at most `n / accuracy`."""
     shares = ", ".join(map(str, QUARTILES.values()))
     sketch = f"percentile_approx(value, array({shares}), {accuracy}) AS quartiles"

@@ -14,7 +14,7 @@ from trackloom.operators.catalog import first_track_per_artist, missing_track_id
 from trackloom.operators.joins import lookup_join
 from trackloom.operators.keyed import last_per_key
 from trackloom.plans.stores import artist_table, chart_table, track_table
-from trackloom.schemas import ARTIST_COLUMNS, AUDIO_FEATURES, TRACK_COLUMNS
+from trackloom.schemas import AUDIO_FEATURES, TRACK_COLUMNS
 from trackloom.session import checkpoint, concurrently, output_folder
 from trackloom.sources.csv_files import write_csv
 from trackloom.sources.keyed_table import KeyedTable
@@ -84,11 +84,12 @@ def backfill_missing_tracks(spark: SparkSession, data_dir: str, output_dir: str
     """
     output = output_folder(spark, output_dir)
     responses = load(spark, data_dir, "lookup_responses")
-    missing = missing_track_ids(load(spark, data_dir, "track_catalog"), load(spark, data_dir, "stored_tracks"))
+    catalog, stored = load(spark, data_dir, "track_catalog"), load(spark, data_dir, "stored_tracks")
     fetched = entities.lookup_tracks(parse_lookups(responses, "tracks")).select(*TRACK_COLUMNS, "revision")
-    answers = last_per_key(fetched, ["track_id"], ["isnotnull(track_preview_url)", "revision"])
-    attempts = checkpoint(missing.join(answers, "track_id", "left"))
-    added = entities.playable(attempts)
+    best = last_per_key(fetched, ["track_id"], ["isnotnull(track_preview_url)", "revision"])
+    missing = checkpoint(missing_track_ids(catalog, stored).select("track_id"))
+    answers = checkpoint(best.join(missing, "track_id"))
+    added = entities.playable(answers)
     their_artists = added.select("artist_id").distinct()
     tracks, artists = track_table(spark, data_dir, output), artist_table(spark, data_dir, output)
     fetched_artists = entities.lookup_artists(parse_lookups(responses, "artists"))
@@ -100,14 +101,14 @@ def backfill_missing_tracks(spark: SparkSession, data_dir: str, output_dir: str
     )
     current_artists = artists.read()
     write_csv(current_artists.join(their_artists, "artist_id", "left_semi"), f"{output}/added_artists_csv")
-    outcome = """CASE
-        WHEN track_preview_url IS NOT NULL THEN 'added'
-        WHEN revision IS NOT NULL THEN 'no_preview'
-        ELSE 'unanswered'
-    END AS outcome"""
-    report = attempts.selectExpr("track_id", outcome, "if(track_preview_url IS NULL, NULL, artist_id) AS artist_id")
-    named = lookup_join(report, current_artists.select("artist_id", "artist_name"), "artist_id", "left")
-    return named.select("track_id", "outcome", "artist_id", "artist_name")
+    outcomes = answers.selectExpr(
+        "track_id",
+        "if(track_preview_url IS NULL, 'no_preview', 'added') AS outcome",
+        "if(track_preview_url IS NULL, NULL, artist_id) AS artist_id",
+    )
+    named = lookup_join(outcomes, current_artists.select("artist_id", "artist_name"), "artist_id", "left")
+    report = missing.join(named, "track_id", "left").fillna({"outcome": "unanswered"})
+    return report.select("track_id", "outcome", "artist_id", "artist_name")
 
 
 def resolve_catalog_artists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

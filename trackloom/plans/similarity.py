@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackloom.operators.evaluation import spread
 from trackloom.operators.similarity import all_pairs, most_similar, scale_features, similar_pairs
 from trackloom.schemas import EMBEDDING_WIDTH
 from trackloom.session import checkpoint, concurrently, output_folder
@@ -53,4 +54,5 @@ def cluster_similar_pairs(spark: SparkSession, data_dir: str, min_similarity: fl
 
 
 def _distinct_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return first_vector_per_id(parse_vector_lines(archived_lines(load(spark, data_dir, "vector_lines"))))
+    lines = spread(archived_lines(load(spark, data_dir, "vector_lines")), "file_name", "line_no")
+    return first_vector_per_id(parse_vector_lines(lines))

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -21,7 +22,11 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterative jobs plan many short stages. These settings lower the fixed cost of each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 _folder_lock = threading.Lock()
@@ -39,15 +44,17 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out. It then gets a temporary folder until it exits.
     """
     context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder:
-                if not context.master.startswith("local"):
-                    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-                folder = tempfile.mkdtemp(prefix="trackloom-")
-                atexit.register(shutil.rmtree, folder, ignore_errors=True)
-            context.setCheckpointDir(folder)
+        current = context.getCheckpointDir()
+        if configured and (current is None or urlparse(configured).path not in current):
+            context.setCheckpointDir(configured)
+        elif current is None:
+            if not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+            temporary = tempfile.mkdtemp(prefix="trackloom-")
+            atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+            context.setCheckpointDir(temporary)
         return context.getCheckpointDir()
 
 
