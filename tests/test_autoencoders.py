@@ -66,8 +66,9 @@ CURVE_DESIGN = Design("curve", Inputs(("x", "y", "z")), (4, 1))
 def test_plain_training(spark, data_dir, tmp_path):
     layers = autoencoders.autoencoder_train(spark, data_dir, str(tmp_path)).orderBy("layer").collect()
     assert_learned(layers, complete_tracks(data_dir).sound, [8, 4, 2, 4, 8], 0.8)
-    assert [row.weights for row in stored_layers(spark, f"{tmp_path}/plain", "plain")] == [row.weights for row in layers]
-    epochs, losses = zip(*rows_of(read_table(spark, f"{tmp_path}/plain/epoch_losses"), "epoch", "mean_loss"), strict=True)
+    folder = f"{tmp_path}/plain"
+    assert [row.weights for row in stored_layers(spark, folder, "plain")] == [row.weights for row in layers]
+    epochs, losses = zip(*rows_of(read_table(spark, f"{folder}/epoch_losses"), "epoch", "mean_loss"), strict=True)
     assert epochs == tuple(range(1, 11))
     assert losses[-1] < losses[0]
 
@@ -111,7 +112,8 @@ def test_whole_table_steps_follow_adam_and_survive_a_stop(spark, awkward_dir, tm
     sound = complete_tracks(awkward_dir).sound
     layers = [row for row in reversed(network_rows()) if row["network"] == "plain"]
     layers = [row | {name: np.array(row[name], complex) for name in ("weights", "bias")} for row in layers]
-    cells = [(row[name], place) for row in layers for name in ("weights", "bias") for place in np.ndindex(row[name].shape)]
+    arrays = [row[name] for row in layers for name in ("weights", "bias")]
+    cells = [(values, place) for values in arrays for place in np.ndindex(values.shape)]
 
     def loss() -> complex:
         return np.mean((through_layers(layers, sound) - sound) ** 2)
@@ -137,7 +139,8 @@ def test_whole_table_steps_follow_adam_and_survive_a_stop(spark, awkward_dir, tm
     steps = autoencoders.autoencoder_continue_training(spark, awkward_dir, str(tmp_path)).orderBy("step").collect()
     assert saved == list(range(1, 11))
     assert_allclose(column(steps, "loss"), expected, rtol=1e-9)
-    assert_allclose(stored_layers(spark, f"{tmp_path}/continued", "plain")[0].weights, layers[0]["weights"].real, atol=1e-8)
+    stored = stored_layers(spark, f"{tmp_path}/continued", "plain")
+    assert_allclose(stored[0].weights, layers[0]["weights"].real, atol=1e-8)
 
 
 def test_latent_embeddings_stay_with_their_rows(spark, any_dir, tmp_path):

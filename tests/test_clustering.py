@@ -67,7 +67,8 @@ def test_refinement_breaks_ties_low_and_keeps_emptied_centres(spark, max_inline)
     rows = on_a_line(spark, (7, 0), (-2, 4), (9, 4), (None, 2), (None, 5))
     once = [(0, 7, 7, 0), (1, -2, -2, 1 / 16), (2, 9, -2, 1 / 16), (3, None, -2, 49 / 16), (4, None, -2, 25 / 16)]
     assert_same_rows(refine_clusters(rows, 1, 1, max_inline).collect(), once)
-    assert rows_of(refine_clusters(rows, 1, 20, max_inline), "unique_id", "cluster") == list(enumerate([7, 9, 9, -2, 9]))
+    settled = refine_clusters(rows, 1, 20, max_inline)
+    assert rows_of(settled, "unique_id", "cluster") == list(enumerate([7, 9, 9, -2, 9]))
 
 
 def test_refinement_needs_a_stored_cluster(spark):
@@ -88,9 +89,11 @@ def test_lone_and_coinciding_rows_score_zero(spark):
 
 
 def test_one_cluster_has_no_silhouette(spark, tmp_path):
-    folder = data_folder(tmp_path, track_vectors=[{"unique_id": n, "cluster": 0, "embedding": [n] * 7} for n in range(3)])
-    for job in (clustering.silhouette_squared, clustering.silhouette_per_cluster_sample, clustering.silhouette_uniform_draws):
-        assert job(spark, folder).isEmpty()
+    vectors = [{"unique_id": n, "cluster": 0, "embedding": [n] * 7} for n in range(3)]
+    folder = data_folder(tmp_path, track_vectors=vectors)
+    assert clustering.silhouette_squared(spark, folder).isEmpty()
+    assert clustering.silhouette_per_cluster_sample(spark, folder).isEmpty()
+    assert clustering.silhouette_uniform_draws(spark, folder).isEmpty()
 
 
 def test_many_centres_are_joined_with_the_same_result(spark, like_a_large_table):

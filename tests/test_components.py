@@ -10,10 +10,10 @@ from tests.support import data_folder, listing, rows_of, run_sql
 from trackloom.operators.pca import PrincipalAxes
 from trackloom.plans import components
 from trackloom.plans.catalog_sql import FINITE_CATALOG
-from trackloom.plans.embeddings import build_pca_embeddings
+from trackloom.plans.embeddings import build_pca_embeddings, serve_embeddings
 from trackloom.plans.features_sql import FEATURE_TABLE
 from trackloom.plans.ingest_sql import LATEST_AUDIO_FEATURES
-from trackloom.plans.recommendations import catalog_to_recommendations
+from trackloom.plans.recommendations import catalog_to_recommendations, recommend
 from trackloom.schemas import AUDIO_FEATURES
 from trackloom.sources.versions import read_table, require_version, versions
 
@@ -107,10 +107,19 @@ def test_recommendations_from_the_raw_catalog(spark, any_dir):
     assert [row.score for row in rows] == pytest.approx(scores[best], rel=1e-6)
 
 
+def test_served_embeddings_recommend_the_same_tracks(spark, tmp_path):
+    folder = data_folder(tmp_path, track_catalog=catalog_rows())
+    build_pca_embeddings(spark, folder, folder)
+    serve_embeddings(spark, f"{folder}/pca/embeddings", folder)
+    served = rows_of(recommend(spark, folder).where("unique_id != query_id"), "score")
+    assert_allclose(served[:10], rows_of(catalog_to_recommendations(spark, folder), "score"), rtol=1e-6)
+
+
 def test_finished_stages_are_reused_until_the_catalog_changes(spark, tmp_path):
     def run() -> list[int]:
         catalog_to_recommendations(spark, folder, f"{tmp_path}/out")
-        return [len(list(versions(spark, f"{tmp_path}/out/{stage}"))) for stage in ("features", "embeddings", "embedding_index")]
+        stages = ("features", "embeddings", "embedding_index")
+        return [len(list(versions(spark, f"{tmp_path}/out/{stage}"))) for stage in stages]
 
     folder = data_folder(tmp_path / "in", track_catalog=catalog_rows())
     assert run() == run() == [1, 1, 1]

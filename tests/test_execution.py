@@ -78,7 +78,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_command_line_passes_options_to_the_job(spark, awkward_dir, tmp_path):
-    cli.main(["recommend", "--data-dir", awkward_dir, "--seed-id", "9", "--k", "4", "--descending", "--save", str(tmp_path)])
+    options = ["--seed-id", "9", "--k", "4", "--descending"]
+    cli.main(["recommend", "--data-dir", awkward_dir, *options, "--save", str(tmp_path)])
     expected = recommendations.recommend(spark, awkward_dir, seed_id=9, k=4, descending=True)
     assert rows_of(read_table(spark, str(tmp_path))) == rows_of(expected)
 

@@ -17,7 +17,8 @@ from trackloom.sources.versions import read_table, require_version
 def deliver(folder: Path, lines: list[dict], line_end: str = "\n") -> str:
     folder.mkdir()
     for name in {row["file_name"] for row in lines}:
-        (folder / name).write_bytes("".join(row["line"] + line_end for row in lines if row["file_name"] == name).encode())
+        text = "".join(row["line"] + line_end for row in lines if row["file_name"] == name)
+        (folder / name).write_bytes(text.encode())
     return f"{folder}/*.csv"
 
 
@@ -46,7 +47,8 @@ def test_catalog_delivery(spark, tmp_path, settings, line_end):
     assert {row.danceability for row in rows} == {0.5, 0.001, 5.0, 2.0, None}
     reasons = {"broken_quotes": 3, "wrong_field_count": 2, "not_a_number": 8, "number_out_of_range": 3, "no_index": 2}
     assert dict(rejected.groupBy("reason").count().collect()) == reasons
-    records = [(row["file_name"], row["line"]) for row in catalog_line_rows() if row["line_no"] > 1 and row["line"].strip()]
+    delivered = [row for row in catalog_line_rows() if row["line_no"] > 1 and row["line"].strip()]
+    records = [(row["file_name"], row["line"]) for row in delivered]
     assert set(rows_of(rejected, "file_name", "line")) <= set(records)
     assert len(rows) + rejected.count() == len(records)
     assert not features.prepare_features(spark, f"{tmp_path}/out").isEmpty()
@@ -58,20 +60,23 @@ def test_similarity_job_reads_and_writes_text(spark, awkward_dir, tmp_path):
     lines = [line for shard in shards(spark, tmp_path / "out/similarities") for line in shard.read_text().splitlines()]
     assert len(lines) == pairs.count()
     assert "100,101,0,0.0" in lines
-    assert read_table(spark, f"{tmp_path}/out/quarantine/vector_lines").groupBy("file_name").count().collect() == [("a b.csv", 14)]
+    rejected = read_table(spark, f"{tmp_path}/out/quarantine/vector_lines")
+    assert rejected.groupBy("file_name").count().collect() == [("a b.csv", 14)]
 
 
 def test_exported_embeddings_feed_the_similarity_job(spark, tmp_path):
     vectors = [{"unique_id": n, "cluster": n % 2, "embedding": [n / 3, 1e-9, 2, 3, 4, 5, 6]} for n in range(5)]
     exports.export_embeddings_csv(spark, data_folder(tmp_path, track_vectors=vectors), str(tmp_path), cluster_last=True)
-    pairs = similarity.similarity_job(spark, require_version(spark, f"{tmp_path}/embeddings_csv").path, unique_pairs=True)
+    exported = require_version(spark, f"{tmp_path}/embeddings_csv")
+    pairs = similarity.similarity_job(spark, exported.path, unique_pairs=True)
     assert rows_of(pairs, "id", "other_id", "cluster_id") == [(0, 2, 0), (0, 4, 0), (1, 3, 1), (2, 4, 0)]
 
 
 def test_track_csv_is_standard_csv(spark, awkward_dir, tmp_path):
     exports.export_tracks_csv(spark, awkward_dir, str(tmp_path))
     stored = run_sql("SELECT coalesce(COLUMNS(*)::VARCHAR, '') FROM stored_tracks", awkward_dir).to_pylist()
-    assert csv_records(spark, tmp_path / "tracks_csv", list(TRACK_COLUMNS)) == sorted(list(row.values()) for row in stored)
+    records = csv_records(spark, tmp_path / "tracks_csv", list(TRACK_COLUMNS))
+    assert records == sorted(list(row.values()) for row in stored)
 
 
 def test_a_null_track_id_is_still_a_record(spark, tmp_path):

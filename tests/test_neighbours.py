@@ -154,7 +154,7 @@ def clustered(spark):
     points, numbers = np.abs(shaped_points("copies", 600)), np.arange(600)
     points[::10] = 0
     clusters = np.where(numbers % 4, 0, numbers // 20)
-    frame = vector_frame(spark, points, clusters).selectExpr("unique_id AS id", "scope AS cluster_id", "embedding AS features")
+    frame = vector_frame(spark, points, clusters).drop("popularity").toDF("id", "cluster_id", "features")
     return frame, np.where(clusters[:, None] == clusters, cosine_matrix(points), -np.inf)
 
 
@@ -187,6 +187,7 @@ def test_a_cluster_of_equal_lines_is_spread_over_tasks(spark, like_a_large_table
 
 
 def test_pair_counts(spark):
-    frame = spark.range(6).selectExpr("id", "element_at(array(0, 0, 0, 1, 1, 2), int(id) + 1) AS cluster_id", "array(1D) AS features")
+    rows = [(n, cluster, [1.0]) for n, cluster in enumerate([0, 0, 0, 1, 1, 2])]
+    frame = small_frame(spark, rows, "id bigint, cluster_id int, features array<double>")
     assert Counter(row.cluster_id for row in all_pairs(frame, 1).collect()) == {0: 9, 1: 4, 2: 1}
     assert rows_of(all_pairs(frame, 1, unique_pairs=True), "id", "other_id") == [(0, 1), (0, 2), (1, 2), (3, 4)]

@@ -54,7 +54,8 @@ def test_page(spark):
 
 
 def test_first_and_last_keep_whole_rows_and_null_keys(spark):
-    frame = small_frame(spark, [("a", 1, None), ("a", 2, "x"), (None, 4, None), (None, 3, "y")], "k string, n int, v string")
+    rows = [("a", 1, None), ("a", 2, "x"), (None, 4, None), (None, 3, "y")]
+    frame = small_frame(spark, rows, "k string, n int, v string")
     assert rows_of(first_per_key(frame, ["k"], ["n"])) == [(None, 3, "y"), ("a", 1, None)]
     assert rows_of(last_per_key(frame, ["k"], ["n"])) == [(None, 4, None), ("a", 2, "x")]
 
@@ -130,7 +131,8 @@ def test_describe_interpolates_and_keeps_columns_without_values(spark):
 def test_quartiles_of_a_skewed_column(spark):
     frame = spark.range(30_000).selectExpr("if(id % 3 = 0, 0.5D, hash(id) / 1e9) AS x")
     values = np.sort(frame.toArrow()["x"].to_numpy())
-    exact, approximate = (summary(frame, ["x"]).select("q25", "q50", "q75").first() for summary in (describe, describe_approx))
+    exact = describe(frame, ["x"]).select("q25", "q50", "q75").first()
+    approximate = describe_approx(frame, ["x"]).select("q25", "q50", "q75").first()
     assert list(exact) == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]), abs=1e-12)
     for position, value in zip((7_500, 15_000, 22_500), approximate, strict=True):
         assert value in values[position - 30 : position + 30]

@@ -51,7 +51,7 @@ def test_catalog_sample_is_half_of_the_kept_listings(spark, awkward_dir):
 
 
 def test_vector_samples_do_not_check_embeddings(spark, awkward_dir, empty_dir):
-    vectors = {tuple(row.values()) for row in run_sql("SELECT unique_id, cluster FROM track_vectors", awkward_dir).to_pylist()}
+    vectors = {(row["unique_id"], row["cluster"]) for row in run_sql("FROM track_vectors", awkward_dir).to_pylist()}
     clustered = {row for row in vectors if row[1] is not None}
     assert set(rows_of(samples.sample_per_cluster(spark, awkward_dir), "unique_id", "cluster")) == clustered
     assert set(rows_of(samples.sample_with_replacement(spark, awkward_dir), "unique_id", "cluster")) == vectors

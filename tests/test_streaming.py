@@ -112,7 +112,8 @@ def test_track_stream_never_lets_a_late_update_win(spark, tmp_path):
         playlist(5, "p", 7, "abc", http_status=500),
     ]
     stream.land("playlist_responses", later)
-    stream.land("lookup_responses", [lookup(2, "tracks", 9, [track("a", preview_url=None)]), lookup(3, "tracks", 9, [])])
+    unplayable = lookup(2, "tracks", 9, [track("a", preview_url=None)])
+    stream.land("lookup_responses", [unplayable, lookup(3, "tracks", 9, [])])
     stream.run()
     stream.forget_last_commit()
     assert rows_of(stream.run(), "track_id", "track_popularity") == [("a", 1), ("b", 2), ("c", None), ("idle", 0)]
@@ -121,7 +122,8 @@ def test_track_stream_never_lets_a_late_update_win(spark, tmp_path):
 
 
 def test_an_unknown_artist_is_listed_once(spark, tmp_path):
-    stream = Stream(spark, stream_artist_worklist, data_folder(tmp_path, stored_artists=[{"artist_id": "by-a"}]), tmp_path)
+    folder = data_folder(tmp_path, stored_artists=[{"artist_id": "by-a"}])
+    stream = Stream(spark, stream_artist_worklist, folder, tmp_path)
     stream.land("playlist_responses", [playlist(1, "p", 500, ["a", "b", "b", track("x", artists=[]), track(None)])])
     assert rows_of(stream.run()) == [("by-b",)]
     stream.land("playlist_responses", [playlist(2, "q", 1, "bc"), playlist(3, "q", 9_000, "cb")])

@@ -96,6 +96,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     embeddings.build_pca_embeddings,
     embeddings.build_latent_embeddings,
     embeddings.build_ensemble_embeddings,
+    embeddings.serve_embeddings,
     search.build_vector_index,
     search.search_stored_index,
     search.search_vector_index,

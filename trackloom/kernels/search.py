@@ -1,6 +1,6 @@
 """Exact neighbours within one block of vectors.
 
-Matrix products find candidates quickly but round differently from the definition of a distance. They are
+Matrix products find candidates quickly but lose digits that the definition of a distance keeps. They are
 only used as bounds, with room for that error. Candidates are then ranked by the plain formula.
 """
 

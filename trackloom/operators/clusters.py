@@ -86,7 +86,8 @@ def _collect_if_few(centres: DataFrame, limit: int) -> tuple[np.ndarray, np.ndar
 
 
 def _nearest_by_join(rows: DataFrame, vector: vectors.Vector, centres: DataFrame, count: int) -> DataFrame:
-    index = NeighbourIndex.build(centres.selectExpr("cluster AS unique_id", "centre AS embedding"), SearchSettings(count))
+    points = centres.selectExpr("cluster AS unique_id", "centre AS embedding")
+    index = NeighbourIndex.build(points, SearchSettings(count))
     hits = index.nearest(rows.selectExpr("unique_id AS query_id", f"{vectors.as_array(vector)} AS embedding"))
     return hits.selectExpr("query_id AS unique_id", "unique_id AS nearest_cluster", "distance")
 

@@ -177,7 +177,9 @@ def _fit_cells(points: DataFrame, rows: int, settings: SearchSettings, cell_rows
     return cells, [max(1, round(size / cell_rows)) for size in sizes]
 
 
-def _with_cells(rows: DataFrame, cells: Boxes | None, settings: SearchSettings, reach: float | None = None) -> DataFrame:
+def _with_cells(
+    rows: DataFrame, cells: Boxes | None, settings: SearchSettings, reach: float | None = None
+) -> DataFrame:
     """Add each row's own `_cell`. With a `reach`, repeat a query for every cell that its `_radius` touches."""
     if cells is None:
         return rows.withColumn("_cell", F.lit(0))

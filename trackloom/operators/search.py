@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from trackloom.functions import vectors
-from trackloom.functions.scalars import quoted
 from trackloom.operators.evaluation import compute_once
 from trackloom.schemas import EMBEDDING_WIDTH
 

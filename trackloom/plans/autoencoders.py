@@ -42,7 +42,8 @@ def autoencoder_train(
 ) -> DataFrame:
     """Train and store the autoencoder that compresses the audio features to two values."""
     folder = f"{output_folder(spark, output_dir)}/plain"
-    return _layer_report(spark, train_and_store(_training_rows(spark, data_dir), [PLAIN], folder, schedule)).drop("network")
+    trained = train_and_store(_training_rows(spark, data_dir), [PLAIN], folder, schedule)
+    return _layer_report(spark, trained).drop("network")
 
 
 def weighted_autoencoder_train(
@@ -129,9 +130,14 @@ def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _layer_report(spark: SparkSession, trained: Sequence[Trained]) -> DataFrame:
-    losses = small_frame(spark, [(result.network.name, result.loss) for result in trained], "network string, loss double")
-    layers = networks_to_frame(spark, [result.network for result in trained])
-    return layers.join(losses, "network").select("network", "layer", "activation", "weights", "bias", "loss")
+    rows = [
+        (network.name, number, layer.activation, layer.weights.tolist(), layer.bias.tolist(), loss)
+        for network, loss, _ in trained
+        for number, layer in enumerate(network.layers, start=1)
+    ]
+    schema = """
+        network string, layer int, activation string, weights array<array<double>>, bias array<double>, loss double"""
+    return small_frame(spark, rows, schema)
 
 
 def _encode(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:

@@ -29,9 +29,9 @@ def update_trending_chart(spark: SparkSession, data_dir: str, output_dir: str |
 def chart_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the climbers, fallers, entrants and leavers of each playlist's latest snapshot, writing nothing."""
     stored = chart_table(spark, data_dir, output_folder(spark)).read(with_revision=True)
-    return charts.latest_moves(_snapshots(spark, data_dir), stored).selectExpr(
-        "playlist_id", "track_id", "track_rank", "previous_rank", "previous_rank - track_rank AS places_gained", "movement"
-    )
+    moves = charts.latest_moves(_snapshots(spark, data_dir), stored)
+    gain = "previous_rank - track_rank AS places_gained"
+    return moves.selectExpr("playlist_id", "track_id", "track_rank", "previous_rank", gain, "movement")
 
 
 def chart_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -71,7 +71,8 @@ def trending_board(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_chart_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track rows of each playlist's latest snapshot."""
-    return entities.playlist_tracks(charts.latest_responses(parse_playlists(load(spark, data_dir, "playlist_responses"))))
+    parsed = parse_playlists(load(spark, data_dir, "playlist_responses"))
+    return entities.playlist_tracks(charts.latest_responses(parsed))
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

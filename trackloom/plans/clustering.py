@@ -1,4 +1,4 @@
-"""Choosing, improving, judging and describing clusters of tracks."""
+"""Choosing, improving, rating and describing clusters of tracks."""
 
 from __future__ import annotations
 
@@ -54,7 +54,7 @@ def silhouette_squared(spark: SparkSession, data_dir: str) -> DataFrame:
 def silhouette_per_cluster_sample(
     spark: SparkSession, data_dir: str, size: int = ROWS_PER_CLUSTER, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Judge each stored cluster by the Euclidean silhouette, on an equal sample from every cluster."""
+    """Rate each stored cluster by the Euclidean silhouette, on an equal sample from every cluster."""
     sample = sample_per_group(_clustered_vectors(spark, data_dir), "cluster", "unique_id", size, seed)
     scores = checkpoint(euclidean_silhouette(sample))
     return scores.withColumn("overall", _overall(scores).select("silhouette").scalar())
@@ -92,4 +92,5 @@ def _clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _overall(scores: DataFrame) -> DataFrame:
-    return scores.selectExpr("sum(sample_rows) AS draws", "sum(sample_rows * silhouette) / sum(sample_rows) AS silhouette")
+    mean = "sum(sample_rows * silhouette) / sum(sample_rows) AS silhouette"
+    return scores.selectExpr("sum(sample_rows) AS draws", mean)

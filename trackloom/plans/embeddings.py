@@ -16,7 +16,7 @@ from trackloom.schemas import AUDIO_FEATURES, DEFAULT_SEED, EMBEDDING_COMPONENTS
 from trackloom.session import checkpoint, concurrently, output_folder, small_frame
 from trackloom.sources.csv_files import write_csv
 from trackloom.sources.tables import load
-from trackloom.sources.versions import write_table
+from trackloom.sources.versions import read_table, write_table
 
 CLUSTERS = 6
 
@@ -25,7 +25,11 @@ _ENSEMBLE_SCHEMA = "unique_id bigint, src_pos bigint, genre string, cluster int,
 
 
 def build_pca_embeddings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, clusters: int = CLUSTERS, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clusters: int = CLUSTERS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Build and store embeddings of the leading principal components and the year, clustered by sound."""
     folder = f"{output_folder(spark, output_dir)}/pca"
@@ -36,7 +40,8 @@ def build_pca_embeddings(
         spark, lambda: with_pca_embedding(rows), lambda: fit_kmeans(rows, "unique_id", sound, [clusters], seed)
     )
     clustered = fitted[clusters].assign(embedded, sound)
-    table = write_table(clustered.select("unique_id", "src_pos", "cluster", "year_encoded", "embedding"), f"{folder}/embeddings")
+    columns = ("unique_id", "src_pos", "cluster", "year_encoded", "embedding")
+    table = write_table(clustered.select(*columns), f"{folder}/embeddings")
     write_csv(flat_embeddings(table), f"{folder}/embeddings_csv", skip_empty=False)
     return table
 
@@ -79,6 +84,16 @@ def build_ensemble_embeddings(
     return write_table(result, f"{folder}/embeddings")
 
 
+def serve_embeddings(spark: SparkSession, embeddings_path: str, data_dir: str) -> DataFrame:
+    """Publish stored PCA embeddings as a data folder's `track_vectors`, which searches are served from.
+
+    A served vector is named by its listing's `src_pos`, which stays the same when the catalog grows.
+    """
+    built = read_table(spark, embeddings_path)
+    bundle = built.selectExpr("src_pos AS unique_id", "cluster", "year_encoded", "embedding")
+    return write_table(bundle, f"{data_dir}/track_vectors")
+
+
 def with_pca_embedding(rows: DataFrame) -> DataFrame:
     """Add to complete feature rows their `embedding`: the leading components, then the scaled year."""
     projected = PrincipalAxes.fit(rows, AUDIO_FEATURES).project(rows, "components", EMBEDDING_COMPONENTS)

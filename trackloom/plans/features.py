@@ -57,8 +57,9 @@ def topk_cosine(spark: SparkSession, data_dir: str, seed_id: int | None = None,
     catalog = load(spark, data_dir, "track_catalog")
     rows, seed = _rows_and_seed(catalog, seed_id)
     cosine = vectors.cosine(vectors.columns(SCALED_COLUMNS), vectors.constants(seed[name] for name in SCALED_COLUMNS))
-    best = best_rows(rows.selectExpr("src_pos", "unique_id", f"{cosine} AS similarity"), ["-similarity", "unique_id"], k)
-    return best.join(catalog, "src_pos").select("rank", "unique_id", "track_id", "track_name", "artist_name", "similarity")
+    scored = rows.selectExpr("src_pos", "unique_id", f"{cosine} AS similarity")
+    best = best_rows(scored, ["-similarity", "unique_id"], k).join(catalog, "src_pos")
+    return best.select("rank", "unique_id", "track_id", "track_name", "artist_name", "similarity")
 
 
 def _rows_and_seed(catalog: DataFrame, seed_id: int | None) -> tuple[DataFrame, dict]:

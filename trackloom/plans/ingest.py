@@ -14,7 +14,7 @@ from trackloom.operators.catalog import first_track_per_artist, missing_track_id
 from trackloom.operators.joins import lookup_join
 from trackloom.operators.keyed import last_per_key
 from trackloom.plans.stores import artist_table, chart_table, track_table
-from trackloom.schemas import AUDIO_FEATURES, TRACK_COLUMNS
+from trackloom.schemas import AUDIO_FEATURE_SCHEMA, TRACK_COLUMNS
 from trackloom.session import checkpoint, concurrently, output_folder
 from trackloom.sources.csv_files import write_csv
 from trackloom.sources.keyed_table import KeyedTable
@@ -71,7 +71,7 @@ def ingest_audio_features(spark: SparkSession, data_dir: str, output_dir: str |
     output = output_folder(spark, output_dir)
     parsed = _parsed_lookups(spark, data_dir, "audio_features")
     fetched = entities.lookup_audio_features(parsed)
-    features = KeyedTable(f"{output}/audio_features", ["track_id"], fetched.select("track_id", *AUDIO_FEATURES).limit(0))
+    features = KeyedTable.from_nothing(spark, f"{output}/audio_features", ["track_id"], AUDIO_FEATURE_SCHEMA)
     concurrently(spark, lambda: features.upsert(fetched), lambda: _quarantine_lookups(parsed, output, "audio_features"))
     return features.read()
 
@@ -79,7 +79,7 @@ def ingest_audio_features(spark: SparkSession, data_dir: str, output_dir: str |
 def backfill_missing_tracks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the playable catalog tracks that the track table lacks, refresh their artists, and report each id.
 
-    What is missing is judged by the stored table and not by the written one, so a run that stopped
+    The stored table, and not the written one, says what is missing, so a run that stopped
     between the two upserts still finds the same tracks and finishes their artists.
     """
     output = output_folder(spark, output_dir)

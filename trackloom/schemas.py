@@ -44,6 +44,10 @@ ARTIST_COLUMNS = (
     "artist_url",
 )
 CHART_COLUMNS = ("playlist_id", "track_id", "track_rank", "status")
+AUDIO_FEATURE_SCHEMA = """
+    track_id string, danceability double, energy double, key int, loudness double, mode int,
+    speechiness double, acousticness double, instrumentalness double, liveness double, valence double,
+    tempo double, time_signature int, duration_ms bigint"""
 
 TABLE_SCHEMAS = {
     "track_catalog": """

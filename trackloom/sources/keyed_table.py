@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.operators.keyed import last_per_key, upsert
-from trackloom.session import checkpoint
+from trackloom.session import checkpoint, small_frame
 from trackloom.sources.versions import versions, write_table
 
 # Where a row came from. The fields compare in this order, and the greater revision wins.
@@ -33,6 +33,11 @@ class KeyedTable:
         self._spark = initial.sparkSession
         self.initial = initial.selectExpr("*", f"CAST(NULL AS {REVISION_TYPE}) AS revision")
 
+    @classmethod
+    def from_nothing(cls, spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> KeyedTable:
+        """A table that starts without rows."""
+        return cls(path, keys, small_frame(spark, [], schema))
+
     def read(self, with_revision: bool = False) -> DataFrame:
         """The current rows."""
         rows = self._merge(*self._parts())

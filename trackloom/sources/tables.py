@@ -13,13 +13,12 @@ from trackloom.sources.versions import latest_version
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """`<data_dir>/<name>.parquet`, or else the newest version that a job published as `<data_dir>/<name>`."""
-    if Folder(spark, data_dir).holds(f"{name}.parquet"):
-        return f"{data_dir}/{name}.parquet"
-    version = latest_version(spark, f"{data_dir}/{name}")
-    if version is None:
+    """The newest version that a job published as `<data_dir>/<name>`, or else `<data_dir>/<name>.parquet`."""
+    if version := latest_version(spark, f"{data_dir}/{name}"):
+        return version.path
+    if not Folder(spark, data_dir).holds(f"{name}.parquet"):
         raise FileNotFoundError(f"{data_dir} has no table {name}")
-    return version.path
+    return f"{data_dir}/{name}.parquet"
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from trackloom.functions.movement import LABEL_STYLES
 from trackloom.operators import charts
 from trackloom.operators.keyed import top_per_key
 from trackloom.plans.stores import chart_table
-from trackloom.session import checkpoint, small_frame
+from trackloom.session import checkpoint
 from trackloom.sources.keyed_table import REVISION_TYPE, KeyedTable
 from trackloom.sources.responses import ID_ONLY, parse_playlists
 from trackloom.streaming.landing import CATCH_UP, Pace, landed, run_stream
@@ -27,7 +27,7 @@ def stream_trending_chart(
 ) -> DataFrame:
     """Keep the chart table current as playlist snapshots land, in any order."""
     chart = chart_table(spark, data_dir, output_dir)
-    recent = KeyedTable(f"{output_dir}/recent_snapshots", ["playlist_id"], small_frame(spark, [], _RECENT_SCHEMA))
+    recent = KeyedTable.from_nothing(spark, f"{output_dir}/recent_snapshots", ["playlist_id"], _RECENT_SCHEMA)
     stored = checkpoint(charts.standing_charts(chart.initial))
     snapshots = charts.snapshots(parse_playlists(landed(spark, landing_dir, "playlist_responses", pace), ID_ONLY))
     writer = snapshots.writeStream.foreachBatch(lambda batch, _: apply_snapshots(batch, stored, recent, chart))
@@ -54,10 +54,11 @@ def apply_snapshots(batch: DataFrame, stored: DataFrame, recent: KeyedTable, cha
         pairs.selectExpr("*", "snapshots[0].ranks AS ranks", "get(snapshots, 1).ranks AS previous_ranks")
     )
     # Every known track is marked as gone, under a revision that only the moves above can beat.
+    just_before = pairs.select("playlist_id", F.col("revision").withField("position", F.lit(-1)).alias("revision"))
     departures = (
         known.selectExpr("playlist_id", "explode(map_keys(ranks)) AS track_id")
         .distinct()
-        .join(pairs.select("playlist_id", F.col("revision").withField("position", F.lit(-1)).alias("revision")), "playlist_id")
+        .join(just_before, "playlist_id")
         .withColumn("status", F.lit(LABEL_STYLES["numeric"].left))
     )
     chart.upsert(moves.unionByName(departures, allowMissingColumns=True))

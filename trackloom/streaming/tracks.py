@@ -10,7 +10,7 @@ from trackloom.operators.scaling import finite_only, fit_min_max
 from trackloom.plans.autoencoders import saved_networks
 from trackloom.plans.stores import track_table
 from trackloom.schemas import AUDIO_FEATURES
-from trackloom.session import checkpoint, concurrently, small_frame
+from trackloom.session import checkpoint, concurrently
 from trackloom.sources.keyed_table import KeyedTable
 from trackloom.sources.responses import TRACK_CREDITS, parse_lookups, parse_playlists, rejected_responses
 from trackloom.sources.tables import load
@@ -65,8 +65,8 @@ def stream_encode_features(
         lambda: fit_min_max(load(spark, data_dir, "track_catalog"), AUDIO_FEATURES),
         lambda: saved_networks(spark, data_dir),
     )
-    nothing = small_frame(spark, [], "track_id string, response_id bigint, embedding array<double>")
-    codes = KeyedTable(f"{output_dir}/track_codes", ["track_id"], nothing)
+    schema = "track_id string, response_id bigint, embedding array<double>"
+    codes = KeyedTable.from_nothing(spark, f"{output_dir}/track_codes", ["track_id"], schema)
     lookups = parse_lookups(landed(spark, landing_dir, "lookup_responses", pace), "audio_features")
     features = finite_only(entities.lookup_audio_features(lookups), AUDIO_FEATURES)
     encoded = encode(scaler.transform(features), [networks["plain"]], "code")
