@@ -50,13 +50,14 @@ def best_inertia(points: np.ndarray, k: int) -> float:
     return min(distances_to(points, centres).min(axis=1).sum() for centres in runs)
 
 
-def silhouettes(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    scores = []
-    for point, label in zip(points, labels, strict=True):
-        distances, own = np.linalg.norm(points - point, axis=1), labels == label
-        a = distances[own].sum() / max(own.sum() - 1, 1)
-        b = min(distances[labels == other].mean() for other in np.unique(labels[~own]))
-        scores.append((b - a) / max(a, b) if own.sum() > 1 and max(a, b) else 0.0)
+def silhouettes(points: np.ndarray, labels: np.ndarray, count_self: bool = False) -> np.ndarray:
+    """With `count_self` a point is also compared with itself, as it is among many draws with replacement."""
+    _, groups, sizes = np.unique(labels, return_inverse=True, return_counts=True)
+    coordinates, scores = points.T.copy(), []
+    for point, own in zip(points, groups, strict=True):
+        sums = np.bincount(groups, np.sqrt(np.square(coordinates - point[:, None]).sum(axis=0)))
+        a, b = sums[own] / max(sizes[own] - 1 + count_self, 1), np.delete(sums / sizes, own).min()
+        scores.append((b - a) / max(a, b) if sizes[own] > 1 and max(a, b) else 0.0)
     return np.array(scores)
 
 

@@ -89,7 +89,7 @@ def test_ensemble_training(spark, any_dir, tmp_path):
 
 def test_averaged_blocks_generalise_to_held_out_rows(curve, tmp_path, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 700)
-    monkeypatch.setattr(blocks, "_MAX_COLLECTED_PARTIALS", 1)
+    monkeypatch.setattr(blocks, "_FAN_IN", 4)
     (trained,) = train(curve.where("id % 3 != 0"), "id", [CURVE_DESIGN], str(tmp_path), Schedule(epochs=4))
     assert reconstruction_errors(curve.where("id % 3 = 0"), [trained.network], {}).first().mse < 0.003
 
@@ -108,6 +108,13 @@ def test_training_resumes_from_the_last_epoch(curve, tmp_path, stop_at_pass):
     assert run(curve.where("id > 0"), "stopped") != expected
 
 
+def test_blocks_that_were_lost_are_rebuilt_identically(spark, curve):
+    with blocks.RowBlocks(curve.repartition(3), "id", ["x", "y"], seed=1) as cached:
+        before = cached.checksum()
+        spark.catalog.clearCache()
+        assert cached.checksum() == before
+
+
 def test_whole_table_steps_follow_adam_and_survive_a_stop(spark, awkward_dir, tmp_path, stop_at_pass):
     sound = complete_tracks(awkward_dir).sound
     layers = [row for row in reversed(network_rows()) if row["network"] == "plain"]

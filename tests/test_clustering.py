@@ -6,13 +6,22 @@ from numpy.testing import assert_allclose
 
 from tests.plain_numpy import best_inertia, column, complete_tracks, distances_to, lloyd, silhouettes
 from tests.support import assert_same_rows, data_folder, listing, rows_of, run_sql
+from trackloom.operators.blocks import RowBlocks
 from trackloom.operators.clusters import cluster_moments, refine_clusters
 from trackloom.operators.kmeans import fit_kmeans
+from trackloom.operators.sampling import sample_with_replacement
 from trackloom.operators.silhouette import euclidean_silhouette, squared_silhouette
 from trackloom.plans import clustering
 from trackloom.plans.clustering_sql import CLUSTERED_VECTORS
+from trackloom.plans.embeddings import build_pca_embeddings
 from trackloom.plans.search_sql import VALID_VECTORS
 from trackloom.session import small_frame
+from trackloom.sources.versions import read_table
+
+
+def fit(frame, cluster_counts: list[int]):
+    with RowBlocks(frame, "id", frame.columns[1:], seed=44) as blocks:
+        return fit_kmeans(blocks, cluster_counts)
 
 
 def on_a_line(spark, *members: tuple):
@@ -41,14 +50,14 @@ def test_sweep_skips_a_k_above_the_distinct_points(spark, tmp_path):
 
 def test_rare_points_that_no_start_has_seen_get_clusters(spark):
     frame = spark.range(120_000).selectExpr("id", "if(id % 30000 = 7, id / 1e4, 0.1D) AS x")
-    fitted = fit_kmeans(frame, "id", ["x"], [5, 6])
+    fitted = fit(frame, [5, 6])
     assert list(fitted[5].sizes) == list(fitted[6].sizes) == [119_996, 1, 1, 1, 1]
 
 
 def test_fit_does_not_depend_on_partitioning(spark, like_a_large_table):
     frame = spark.range(20_000).selectExpr("id", "hash(id) / 2e9 AS x", "hash(id, 1) / 2e9 AS y")
-    first, second = (fit_kmeans(frame.repartition(parts), "id", ["x", "y"], [4])[4] for parts in (1, 7))
-    assert_allclose(first.centres, second.centres)
+    first, second = (fit(frame.repartition(parts), [4])[4] for parts in (1, 7))
+    assert np.array_equal(first.centres, second.centres)
     assert rows_of(first.assign(frame, ["x", "y"]).groupBy("cluster").count()) == list(enumerate(second.sizes))
 
 
@@ -71,6 +80,11 @@ def test_refinement_breaks_ties_low_and_keeps_emptied_centres(spark, max_inline)
     assert rows_of(settled, "unique_id", "cluster") == list(enumerate([7, 9, 9, -2, 9]))
 
 
+def test_many_centres_are_refined_by_joins_with_the_same_result(spark):
+    rows = on_a_line(spark, *((min(n, 3), n * 1.01**n) for n in range(300)))
+    assert_same_rows(refine_clusters(rows, 1, 12, max_inline=1).collect(), refine_clusters(rows, 1, 12).collect())
+
+
 def test_refinement_needs_a_stored_cluster(spark):
     assert refine_clusters(on_a_line(spark, (None, 1), (None, 2)), 1).isEmpty()
 
@@ -116,4 +130,27 @@ def test_sampled_silhouettes_match_the_full_one(spark, any_dir):
     expected = [(n, sum(labels == n), scores[labels == n].mean(), scores.mean()) for n in np.unique(labels)]
     assert_same_rows(clustering.silhouette_per_cluster_sample(spark, any_dir).collect(), expected, 1e-7)
     drawn = clustering.silhouette_uniform_draws(spark, any_dir).collect()
-    assert_same_rows(drawn, [(len(stored), 20_000, scores.mean())], 0.02)
+    with_repeats = silhouettes(column(stored, "embedding"), labels, count_self=True)
+    assert_same_rows(drawn, [(len(stored), 20_000, with_repeats.mean())], 0.02)
+
+
+def test_quality_of_the_pca_clusters(spark, awkward_dir):
+    sound = complete_tracks(awkward_dir).sound
+    labels = column(build_pca_embeddings(spark, awkward_dir).orderBy("unique_id").collect(), "cluster")
+    scores, sizes = silhouettes(sound, labels), np.bincount(labels)
+    expected = [
+        (n, size, size * sound[labels == n].var(axis=0).sum(), size, scores[labels == n].mean())
+        for n, size in enumerate(sizes)
+    ]
+    assert_same_rows(clustering.pca_cluster_quality(spark, awkward_dir).collect(), expected, 1e-7)
+
+
+def test_quality_of_the_latent_clusters(spark, data_dir, tmp_path):
+    report = clustering.latent_cluster_quality(spark, data_dir, str(tmp_path)).orderBy("cluster").collect()
+    stored = read_table(spark, f"{tmp_path}/plain/embeddings")
+    drawn = sample_with_replacement(stored, "unique_id", 20_000).collect()
+    labels = column(drawn, "cluster")
+    scores = silhouettes(column(drawn, "embedding"), labels)
+    assert [(row.cluster, row.size) for row in report] == rows_of(stored.groupBy("cluster").count())
+    assert list(column(report, "sample_rows")) == list(np.bincount(labels))
+    assert_allclose(column(report, "silhouette"), np.bincount(labels, scores) / np.bincount(labels), atol=1e-7)

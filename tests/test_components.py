@@ -7,6 +7,7 @@ from numpy.testing import assert_allclose
 from tests.awkward import catalog_rows
 from tests.plain_numpy import assert_settled_clusters, best_inertia, column, complete_tracks, principal_axes
 from tests.support import data_folder, listing, rows_of, run_sql
+from trackloom.operators.blocks import RowBlocks
 from trackloom.operators.pca import PrincipalAxes
 from trackloom.plans import components
 from trackloom.plans.catalog_sql import FINITE_CATALOG
@@ -64,6 +65,17 @@ def test_variance_survives_a_large_mean(spark):
     assert_allclose(PrincipalAxes.fit(frame, ["x", "y"]).variances, [250 / 999, 0], atol=1e-12)
 
 
+def test_a_fit_on_blocks_gives_the_same_bits_however_the_input_is_split(spark):
+    def fit(partitions: int) -> PrincipalAxes:
+        with RowBlocks(frame.repartition(partitions), "id", ["x", "y"], seed=1) as blocks:
+            return PrincipalAxes.fit_blocks(blocks, ["x", "y"])
+
+    frame = spark.range(40_000).selectExpr("id", "sin(id) AS x", "sin(id) + cos(id * id) / 3 AS y")
+    first, second = fit(2), fit(7)
+    assert np.array_equal(first.axes, second.axes) and np.array_equal(first.means, second.means)
+    assert_allclose(first.axes, PrincipalAxes.fit(frame, ["x", "y"]).axes)
+
+
 def test_fetched_tracks_are_placed_by_the_catalogs_fit(spark, any_dir):
     def raw(rows):
         return np.array([[row[name] for name in AUDIO_FEATURES] for row in rows], float)

@@ -93,5 +93,6 @@ def test_payloads_give_back_the_table(spark, any_dir, tmp_path, like_a_large_tab
         (number, len(batch), batch[0]["track_id"], batch[-1]["track_id"], {"payload": batch})
         for number, batch in enumerate(batches)
     ]
-    written = [line for shard in shards(spark, tmp_path / "track_payloads") for line in shard.read_bytes().splitlines()]
+    files = shards(spark, tmp_path / "payloads/stored_tracks")
+    written = [line for shard in files for line in shard.read_bytes().splitlines()]
     assert sorted(written) == sorted(row.payload.encode() for row in payloads)

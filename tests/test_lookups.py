@@ -1,11 +1,15 @@
 """Batched lookups through a made-up service."""
 
+import json
 import uuid
 from collections import Counter
 
-from tests.support import rows_of
+from tests.support import data_folder, listing, rows_of, track
 from trackloom.operators.lookups import Refusal, batched_lookup
+from trackloom.plans.responses import fetch_and_land, missing_tracks
 from trackloom.session import small_frame
+from trackloom.sources.versions import read_log
+from trackloom.streaming.tracks import stream_track_upserts
 
 
 def test_each_batch_is_asked_once_per_attempt_and_failures_stay_local(spark, tmp_path):
@@ -29,3 +33,17 @@ def test_each_batch_is_asked_once_per_attempt_and_failures_stay_local(spark, tmp
     ]
     calls = Counter(file.read_text() for file in tmp_path.iterdir())
     assert calls == Counter(["0 1 ab", "1 1 cd", "1 2 cd", "1 3 cd", "2 1 e", "2 2 e"])
+
+
+def test_fetched_tracks_reach_the_track_table_through_the_stream(spark, tmp_path):
+    documents = {"t1": json.dumps(track("t1")), "t9": json.dumps(track("t9"))}
+
+    def service(call):
+        return Refusal("busy") if "t9" in call.ids else [documents.get(id_) for id_ in call.ids]
+
+    folder = data_folder(tmp_path, track_catalog=[listing(n) for n in range(60)], stored_tracks=[{"track_id": "t0"}])
+    landing, output = f"{tmp_path}/landing", f"{tmp_path}/output"
+    assert fetch_and_land(missing_tracks(spark, folder), "tracks", service, landing).count() == 59
+    tracks = stream_track_upserts(spark, folder, landing, output)
+    assert rows_of(tracks, "track_id", "track_name") == [("t0", None), ("t1", "song t1")]
+    assert rows_of(read_log(spark, f"{output}/quarantine/track_stream", "reason string")) == [("no_answer",)]

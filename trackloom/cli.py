@@ -57,6 +57,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     responses.quarantine_responses,
     responses.lookup_outcomes,
     responses.artist_worklist,
+    responses.missing_tracks,
     responses.resume_request_batches,
     ingest.ingest_playlist,
     ingest.ingest_track_details,
@@ -86,6 +87,8 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     clustering.silhouette_per_cluster_sample,
     clustering.silhouette_uniform_draws,
     clustering.cluster_profile,
+    clustering.pca_cluster_quality,
+    clustering.latent_cluster_quality,
     autoencoders.autoencoder_train,
     autoencoders.weighted_autoencoder_train,
     autoencoders.ensemble_train,

@@ -61,12 +61,12 @@ def row_minmax(column: str, width: int) -> list[str]:
     return [f"coalesce(try_divide({value} - {low}, {high} - {low}), 0D)" for value in elements(column, width)]
 
 
-def defect(column: str, width: int) -> str:
-    """Why an array is not `width` finite numbers, or null if it is."""
+def defect(column: str, width: int, data_type: str = "double") -> str:
+    """Why an array is not `width` numbers that are finite as `data_type`, or null if it is."""
+    extremes = [is_finite(f"{data_type}(array_{side}({column}))") for side in ("min", "max")]
     return f"""CASE
         WHEN {column} IS NULL THEN 'missing'
         WHEN size({column}) != {width} THEN 'wrong_length'
         WHEN {" OR ".join(f"isnull({value})" for value in elements(column, width))} THEN 'null_value'
-        WHEN NOT ({is_finite(f"array_min({column})")} AND {is_finite(f"array_max({column})")})
-            THEN 'not_finite'
+        WHEN NOT ({" AND ".join(extremes)}) THEN 'not_finite'
     END"""

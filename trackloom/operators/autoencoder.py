@@ -111,10 +111,10 @@ def networks_from_frame(layers: DataFrame, categories: Mapping[str, str]) -> dic
     return networks
 
 
-def squared_errors(layers: Sequence[Layer], inputs: Inputs, values: np.ndarray) -> np.ndarray:
+def squared_errors(network: Autoencoder, values: np.ndarray) -> np.ndarray:
     """Each input's squared reconstruction error, summed over a block of shipped values."""
-    rows, counts = inputs.expand(values)
-    return (counts * np.square(forward(layers, rows)[-1] - rows)).sum(axis=0)
+    rows, counts = network.inputs.expand(values)
+    return (counts * np.square(forward(network.layers, rows)[-1] - rows)).sum(axis=0)
 
 
 def reconstruction_errors(
@@ -128,9 +128,9 @@ def reconstruction_errors(
 
     def measure(batch: pa.RecordBatch) -> np.ndarray:
         values, sums = np.column_stack(batch.columns), [batch.num_rows]
-        for (_, inputs, layers), own in zip(networks, places, strict=True):
-            errors = squared_errors(layers, inputs, values[:, own])
-            sums += [errors.mean(), (errors * [input_weights.get(name, 1.0) for name in inputs.names]).mean()]
+        for network, own in zip(networks, places, strict=True):
+            errors = squared_errors(network, values[:, own])
+            sums += [errors.mean(), (errors * [input_weights.get(name, 1.0) for name in network.inputs.names]).mean()]
         return np.array(sums)
 
     totals = sum_batches(frame.selectExpr(*(f"{term} AS input{n}" for n, term in enumerate(terms))), measure)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any, NamedTuple
 
@@ -20,22 +21,20 @@ BLOCK_ROWS = 131_072
 _SMALL_BLOCK_ROWS = 4_096
 _SMALL_BLOCKS = 8
 _BLOCKS_PER_TASK = 8
-_MAX_COLLECTED_PARTIALS = 64
+_FAN_IN = 64
+_PARTIAL_SCHEMA = "part bigint, total array<double>"
 
 
 def sum_batches(frame: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
     """The sum of a fixed-length vector that `measure` computes from each batch. Empty if there are no rows."""
-    terms = _partial_sums(frame, measure).selectExpr("posexplode(partial) AS (place, term)")
-    return np.array([total for _, total in sorted(terms.groupBy("place").sum("term").collect())])
 
-
-def _partial_sums(frame: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(measure(batch) for batch in batches if batch.num_rows)
         if isinstance(total, np.ndarray):
-            yield pa.record_batch({"partial": [total.astype(np.float64)]})
+            yield pa.record_batch({"place": np.arange(len(total)), "term": total.astype(np.float64)})
 
-    return frame.mapInArrow(add_up, "partial array<double>")
+    totals = frame.mapInArrow(add_up, "place bigint, term double").groupBy("place").sum("term")
+    return np.array([total for _, total in sorted(totals.collect())])
 
 
 class Block(NamedTuple):
@@ -55,7 +54,7 @@ class RowBlocks:
     """
 
     def __init__(self, frame: DataFrame, id_column: str, vector: Vector, seed: int):
-        self.rows = frame.count()
+        self.rows, self.width = frame.count(), len(vector)
         self.count = max(1, min(self.rows // _SMALL_BLOCK_ROWS, _SMALL_BLOCKS), math.ceil(self.rows / BLOCK_ROWS))
         cores = frame.sparkSession.sparkContext.defaultParallelism
         self._tasks = max(min(self.count, cores), math.ceil(self.count / _BLOCKS_PER_TASK))
@@ -77,14 +76,20 @@ class RowBlocks:
         self._packed.unpersist()
 
     def total(self, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
-        """The sum over all blocks of a fixed-length vector."""
+        """The sum over all blocks of a fixed-length vector.
 
-        def of_batch(batch: pa.RecordBatch) -> np.ndarray:
-            return sum(measure(block) for block in _unpack(batch))
+        The blocks are added up in a fixed tree, so that every run gives the same bits.
+        """
+        partials = self.summarise(lambda block: [{"part": block.number, "total": measure(block)}], _PARTIAL_SCHEMA)
+        parts = self.count
+        while parts > _FAN_IN:
+            groups = partials.selectExpr(f"part div {_FAN_IN} AS parent", "*").groupBy("parent")
+            partials, parts = groups.applyInArrow(_add_in_order, _PARTIAL_SCHEMA), math.ceil(parts / _FAN_IN)
+        return np.sum([total for _, total in sorted(partials.collect())], axis=0)
 
-        if self._tasks > _MAX_COLLECTED_PARTIALS:
-            return sum_batches(self._packed, of_batch)
-        return np.sum([row.partial for row in _partial_sums(self._packed, of_batch).collect()], axis=0)
+    def checksum(self) -> int:
+        """A number that changes with the rows."""
+        return int(self.total(lambda block: np.array([zlib.crc32(block.points.T)], float))[0])
 
     def summarise(
         self, describe: Callable[[Block], Iterable[dict[str, Any]]], schema: str, first: int | None = None
@@ -102,6 +107,11 @@ class RowBlocks:
         return chosen.mapInArrow(of_batches, struct)
 
 
+def _add_in_order(partials: pa.Table) -> pa.Table:
+    total = to_matrix(partials.sort_by("part")["total"]).sum(axis=0)
+    return pa.table({"part": partials["parent"][:1], "total": [total]})
+
+
 def _pack(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by([("key", "ascending"), ("id", "ascending")])
     ids, points = rows["id"].to_numpy().tobytes(), to_matrix(rows["point"]).T.tobytes()

@@ -16,7 +16,7 @@ from trackloom.operators.joins import lookup_join
 from trackloom.operators.keyed import first_per_key
 from trackloom.operators.neighbours import NeighbourIndex, SearchSettings
 from trackloom.schemas import DEFAULT_SEED
-from trackloom.session import checkpoint, small_frame
+from trackloom.session import measured, small_frame
 
 MAX_INLINE_CENTRES = 2_048
 
@@ -121,7 +121,7 @@ def _iterate_by_join(
         nearest = _nearest_by_join(points, vector, centres, 1).selectExpr("unique_id", "nearest_cluster AS cluster")
         assigned = points.join(nearest, "unique_id")
         means = cluster_moments(assigned, len(vector)).selectExpr("cluster", "centre AS mean")
-        moves = checkpoint(centres.join(means, "cluster", "left"))
+        moves = measured(centres.join(means, "cluster", "left"))
         centres = moves.selectExpr("cluster", "coalesce(mean, centre) AS centre")
         if moves.where("mean != centre").isEmpty():
             break

@@ -40,10 +40,14 @@ class Clustering:
         return frame.withColumn(output, labels[0].cast("int"))
 
 
+def with_clusters(frame: DataFrame, id_column: str, vector: vectors.Vector, k: int, seed: int) -> DataFrame:
+    """Fit k clusters, and add each row's `cluster`."""
+    with RowBlocks(frame, id_column, vector, seed) as blocks:
+        return fit_kmeans(blocks, [k], seed)[k].assign(frame, vector)
+
+
 def fit_kmeans(
-    frame: DataFrame,
-    id_column: str,
-    vector: vectors.Vector,
+    blocks: RowBlocks,
     cluster_counts: Sequence[int],
     seed: int = DEFAULT_SEED,
     tolerance: float = 0.005,
@@ -55,25 +59,24 @@ def fit_kmeans(
     Lloyd iterations over the whole table, until a further one would move at most `tolerance` of the
     rows, and no centre by more than twice that share of the rows' typical distance to their centre.
     """
-    fitted = {k: Clustering(np.empty((0, len(vector))), [], []) for k in cluster_counts}
-    with RowBlocks(frame, id_column, vector, seed) as blocks:
-        centres = _starting_centres(blocks, cluster_counts, seed) if blocks.rows else {}
-        earlier: dict[int, np.ndarray] = {}
-        for _ in range(max_iterations):
-            if not centres:
-                break
-            for k, clusters in _measure(blocks, centres, earlier).items():
-                if k in earlier and _has_settled(clusters, centres[k], earlier.pop(k), tolerance):
-                    del centres[k]
-                    continue
-                occupied = centres[k][[row.cluster for row in clusters]]
-                fitted[k] = Clustering(occupied, [row.size for row in clusters], [row.inertia for row in clusters])
-                centres[k] = occupied + np.array([np.divide(row.offsets, row.size) for row in clusters])
-                farthest = max(row.farthest for row in clusters)
-                if len(clusters) < k and farthest.distance > 0:
-                    centres[k] = np.vstack([centres[k], farthest.point])
-                else:
-                    earlier[k] = occupied
+    fitted = {k: Clustering(np.empty((0, blocks.width)), [], []) for k in cluster_counts}
+    centres = _starting_centres(blocks, cluster_counts, seed) if blocks.rows else {}
+    earlier: dict[int, np.ndarray] = {}
+    for _ in range(max_iterations):
+        if not centres:
+            break
+        for k, clusters in _measure(blocks, centres, earlier).items():
+            if k in earlier and _has_settled(clusters, centres[k], earlier.pop(k), tolerance):
+                del centres[k]
+                continue
+            occupied = centres[k][[row.cluster for row in clusters]]
+            fitted[k] = Clustering(occupied, [row.size for row in clusters], [row.inertia for row in clusters])
+            centres[k] = occupied + np.array([np.divide(row.offsets, row.size) for row in clusters])
+            farthest = max(row.farthest for row in clusters)
+            if len(clusters) < k and farthest.distance > 0:
+                centres[k] = np.vstack([centres[k], farthest.point])
+            else:
+                earlier[k] = occupied
     return fitted
 
 

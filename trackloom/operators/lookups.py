@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from trackloom.functions.scalars import quoted
 from trackloom.operators.keyed import last_per_key
 from trackloom.operators.ordering import collect_batches
 from trackloom.session import checkpoint
@@ -82,6 +85,30 @@ def _ask(service: LookupService, batch_no: int, ids: list[str], max_attempts: in
     return [(id_, batch_no, max_attempts, None, answer.error) for id_ in ids]
 
 
+def as_responses(answers: DataFrame, id_column: str, endpoint: str, fetched_at: datetime) -> DataFrame:
+    """The result of `batched_lookup`, whose records are JSON documents, as rows of `lookup_responses`.
+
+    Responses are numbered from the time in microseconds, so that a later run's come after an earlier one's.
+    """
+    entry = f"struct({quoted(id_column)} AS id, coalesce(record, 'null') AS json)"
+    batches = answers.groupBy("batch_no", "attempts").agg(
+        F.expr(f"sort_array(collect_list({entry})) AS rows"),
+        F.expr("every(error IS NULL OR error = 'not_found') AS answered"),
+    )
+    before, after = ("[", "]") if endpoint == "audio_features" else (f'{{"{endpoint}":[', "]}")
+    number = F.unix_micros(F.lit(fetched_at)) + F.col("batch_no")
+    return batches.select(
+        number.alias("response_id"),
+        number.alias("batch_id"),
+        F.col("attempts").alias("attempt"),
+        F.lit(endpoint).alias("endpoint"),
+        F.col("rows.id").alias("requested_ids"),
+        F.lit(fetched_at).alias("fetched_at"),
+        F.when(F.col("answered"), 200).alias("http_status"),
+        F.when(F.col("answered"), F.concat(F.lit(before), F.array_join("rows.json", ","), F.lit(after))).alias("body"),
+    )
+
+
 def lookup_outcomes(parsed: DataFrame) -> DataFrame:
     """Whether each requested id was found, was not found or failed, by its batch's last attempt."""
     attempts = parsed.selectExpr(

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.functions import vectors
@@ -34,19 +33,24 @@ class PrincipalAxes:
     def fit(cls, frame: DataFrame, columns: Sequence[str]) -> PrincipalAxes:
         """Fit on finite columns in one scan. Only the matrix of their second moments is collected."""
         points = frame.selectExpr(*(f"double({name})" for name in vectors.columns(columns)))
-        width = len(columns)
-        first = points.first()
-        if first is None:
-            return cls(columns, 0, np.zeros(width), np.eye(width), np.zeros(width))
         # Moments about one of the rows do not lose the variance to a large mean.
-        origin = np.array(first)
+        origin = np.array(points.first() or [0.0] * len(columns))
+        sums = sum_batches(points, lambda batch: _moments(np.column_stack(batch.columns) - origin))
+        return cls._from_moments(columns, origin, sums)
 
-        def moments(batch: pa.RecordBatch) -> np.ndarray:
-            shifted = np.column_stack([np.ones(batch.num_rows), np.column_stack(batch.columns) - origin])
-            return (shifted.T @ shifted).ravel()
+    @classmethod
+    def fit_blocks(cls, blocks: RowBlocks, columns: Sequence[str]) -> PrincipalAxes:
+        """Fit on rows that are cached anyway. Unlike `fit`, this gives the same bits in every run."""
+        origin = blocks.total(lambda block: block.points.sum(axis=0)) / max(blocks.rows, 1)
+        return cls._from_moments(columns, origin, blocks.total(lambda block: _moments(block.points - origin)))
 
-        sums = sum_batches(points, moments).reshape(width + 1, width + 1)
-        rows, offset = round(sums[0, 0]), sums[0, 1:] / sums[0, 0]
+    @classmethod
+    def _from_moments(cls, columns: Sequence[str], origin: np.ndarray, moments: np.ndarray) -> PrincipalAxes:
+        width = len(columns)
+        if not moments.any():
+            return cls(columns, 0, np.zeros(width), np.eye(width), np.zeros(width))
+        sums = moments.reshape(width + 1, width + 1)
+        rows, offset = int(sums[0, 0]), sums[0, 1:] / sums[0, 0]
         variances, axes = np.linalg.eigh((sums[1:, 1:] - rows * np.outer(offset, offset)) / max(rows - 1, 1))
         axes = axes.T[::-1]
         signs = np.sign(axes[np.arange(width), np.abs(axes).argmax(axis=1)])
@@ -73,3 +77,9 @@ class PrincipalAxes:
         rows = sorted(table.collect(), key=lambda row: row.component)
         axes, variances = np.array([row.loadings for row in rows]), np.array([row.variance for row in rows])
         return cls(rows[0].input_names, rows[0].fitted_rows, np.array(rows[0].means), axes, variances)
+
+
+def _moments(points: np.ndarray) -> np.ndarray:
+    """The count, the sums and the sums of products of some points, as one flattened matrix."""
+    padded = np.column_stack([np.ones(len(points)), points])
+    return (padded.T @ padded).ravel()

@@ -13,6 +13,7 @@ from trackloom.functions.scalars import quoted, random_key
 from trackloom.operators.joins import lookup_join
 from trackloom.operators.ordering import with_position
 from trackloom.schemas import DEFAULT_SEED
+from trackloom.session import checkpoint, measured
 
 _BUCKET_SHIFT = 63 - 12
 
@@ -31,8 +32,9 @@ def sample_fraction(frame: DataFrame, id_column: str, fraction: float, seed: int
     remaining = round(fraction * sum(count for _, count in histogram))
     for last_bucket, count in histogram:
         if remaining < count:
-            boundary = with_position(keyed.where(f"{bucket} = {last_bucket}"), ["_key", id_column], "_place")
-            chosen = boundary.where(f"_place < {remaining}").drop("_place")
+            boundary = checkpoint(keyed.where(f"{bucket} = {last_bucket}"))
+            placed = with_position(boundary, ["_key", id_column], "_place")
+            chosen = placed.where(f"_place < {remaining}").drop("_place")
             return keyed.where(f"{bucket} < {last_bucket}").unionByName(chosen).drop("_key")
         remaining -= count
     return frame
@@ -62,7 +64,7 @@ def sample_per_group(
         )
     )
     place = f"row_number() OVER (PARTITION BY {key} ORDER BY _key, {quoted(id_column)}) AS _place"
-    candidates = lookup_join(levelled, cuts, group).where("_level <= _last_level")
+    candidates = lookup_join(levelled, measured(cuts), group).where("_level <= _last_level")
     return candidates.selectExpr("*", place).where(f"_place <= {size}").select(*frame.columns, "group_size")
 
 
@@ -72,5 +74,5 @@ def sample_with_replacement(frame: DataFrame, id_column: str, draws: int, seed:
     picks = frame.sparkSession.range(draws).selectExpr(
         "id AS draw_id", f"pmod({random_key('id', seed)}, {max(positions.count(), 1)}) AS _position"
     )
-    drawn = positions.join(picks, "_position").drop("_position")
+    drawn = measured(positions.join(picks, "_position").drop("_position"))
     return frame.join(drawn, id_column).select("draw_id", *frame.columns)

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from trackloom.functions import vectors
-from trackloom.operators.evaluation import compute_once
 from trackloom.schemas import EMBEDDING_WIDTH
 
 
@@ -19,10 +18,9 @@ def valid_vectors(bundle: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
 
 def check_for_index(bundle: DataFrame, width: int = EMBEDDING_WIDTH) -> tuple[DataFrame, DataFrame]:
     """The rows that are valid as 32-bit vectors, so rounded; and all others as they came, with a `reason`."""
-    rounded = compute_once(bundle, _rounded=F.expr("CAST(embedding AS array<float>)"))
-    checked = rounded.selectExpr("*", f"{vectors.defect('_rounded', width)} AS reason")
-    accepted = checked.where("reason IS NULL").selectExpr("unique_id", "cluster", "_rounded AS embedding")
-    return accepted, checked.where("reason IS NOT NULL").drop("_rounded")
+    checked = bundle.selectExpr("*", f"{vectors.defect('embedding', width, 'float')} AS reason")
+    stored = ("unique_id", "cluster", "CAST(embedding AS array<float>) AS embedding")
+    return checked.where("reason IS NULL").selectExpr(*stored), checked.where("reason IS NOT NULL")
 
 
 def find_seed(rows: DataFrame, unique_id: int | None = None) -> Row | None:

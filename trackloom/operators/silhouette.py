@@ -19,7 +19,7 @@ from trackloom.kernels.arrow import to_matrix
 from trackloom.kernels.linear import squared_distances
 from trackloom.operators.clusters import MAX_INLINE_CENTRES, cluster_moments, nearest_other_centre
 from trackloom.operators.joins import lookup_join
-from trackloom.session import checkpoint
+from trackloom.session import checkpoint, measured
 
 STRIP_ROWS = 8_192
 _ROWS_AT_ONCE = 192
@@ -33,7 +33,7 @@ def squared_silhouette(rows: DataFrame, width: int, max_inline: int = MAX_INLINE
     centre by its standard deviation on an extra axis turns the sum into a plain squared distance.
     """
     clustered = rows.where("cluster IS NOT NULL").select("unique_id", "cluster", "embedding")
-    moments = checkpoint(cluster_moments(clustered, width))
+    moments = measured(cluster_moments(clustered, width))
     lifted = moments.selectExpr("cluster", "array_append(centre, sqrt(inertia / size)) AS centre")
     terms = vectors.elements("embedding", width)
     to_own_centre = vectors.squared_l2(terms, vectors.elements("centre", width))

@@ -17,7 +17,7 @@ from trackloom.operators.joins import lookup_join
 from trackloom.operators.keyed import top_per_key
 from trackloom.operators.neighbours import CELL_ROWS, NeighbourIndex, SearchSettings, Shortlist
 from trackloom.operators.scaling import fit_min_max
-from trackloom.session import checkpoint
+from trackloom.session import checkpoint, measured
 
 TILE_ROWS = 1_024
 _PAIRS_PER_TASK = 8_000_000
@@ -50,7 +50,7 @@ def all_pairs(rows: DataFrame, width: int, unique_pairs: bool = False, tile_rows
     pair_count = sizes.selectExpr("coalesce(sum(double(count) * count), 0)").first()[0]
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(pair_count / _PAIRS_PER_TASK))
     large = sizes.where(f"count > {tile_rows}").selectExpr("cluster_id", f"ceil(count / {tile_rows}) AS strips")
-    dealt = lookup_join(numbered, large, "cluster_id", "left").selectExpr(
+    dealt = lookup_join(numbered, measured(large), "cluster_id", "left").selectExpr(
         "*",
         f"{vectors.length(vectors.elements('features', width))} AS length",
         "pmod(xxhash64(line), coalesce(strips, 1)) AS own",

@@ -10,18 +10,17 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.kernels.network import AdamState, Layer, adam_step, flatten, loss_gradient, start_adam, with_parameters
 from trackloom.operators.autoencoder import Autoencoder, Inputs, gather_inputs, squared_errors
 from trackloom.operators.blocks import Block, RowBlocks
 from trackloom.schemas import DEFAULT_SEED
-from trackloom.session import concurrently
 from trackloom.sources.folders import Folder
 
 _RESTING_RELU = 0.25
@@ -36,6 +35,10 @@ class Design(NamedTuple):
     encoder_widths: tuple[int, ...]
     input_weights: tuple[float, ...] | float = 1.0
 
+    def loss_weights(self) -> np.ndarray:
+        """The factor of each input's squared error: its weight over the number of inputs."""
+        return np.full(len(self.inputs.names), self.input_weights) / len(self.inputs.names)
+
 
 class Schedule(NamedTuple):
     """How to train. The rate decays from `rate` to zero along a cosine.
@@ -67,40 +70,27 @@ def train(
     and a later call with the same rows and settings goes on from the last one. No rows give no networks.
     """
     terms, places = gather_inputs([design.inputs for design in designs])
-    progress, row_blocks = _prepare(frame, id_column, terms, progress_dir, (designs, schedule), schedule.seed)
-    with row_blocks as blocks:
+    with RowBlocks(frame, id_column, terms, schedule.seed) as blocks:
         if not blocks.rows:
             return []
-
-        def per_network(measure: Callable[[int, np.ndarray, int], np.ndarray], sizes: list[int]) -> list[np.ndarray]:
-            def of_block(block: Block) -> np.ndarray:
-                return np.concatenate([measure(n, block.points[:, own], block.number) for n, own in enumerate(places)])
-
-            return np.split(blocks.total(of_block) / blocks.rows, np.cumsum(sizes)[:-1])
-
-        widths = [len(design.inputs.names) for design in designs]
-        lengths = [len(_moments(design.inputs, np.zeros((1, len(places[n]))))) for n, design in enumerate(designs)]
-        moments = per_network(lambda n, values, _: _moments(designs[n].inputs, values), lengths)
-        shapes = [_initial_layers(design, moments[n], schedule.seed) for n, design in enumerate(designs)]
+        average = partial(_average_per_network, blocks, places)
+        moments = average([partial(_moments, design.inputs) for design in designs])
+        shapes = [_initial_layers(*pair, schedule.seed) for pair in zip(designs, moments, strict=True)]
 
         def run_epoch(epoch: int, states: list[AdamState]) -> tuple[list[AdamState], list[float]]:
-            averages = per_network(
-                lambda n, values, block: _local_epoch(designs[n], shapes[n], states[n], values, schedule, epoch, block),
-                [2 + 3 * len(state.parameters) for state in states],
-            )
-            # Rounding hides the order in which the blocks were added, which training would amplify.
-            rounded = [average.astype(np.float32).astype(float) for average in averages]
-            return [AdamState(*np.split(part[2:], 3), part[1]) for part in rounded], [part[0] for part in rounded]
+            networks = zip(designs, shapes, states, strict=True)
+            results = average([partial(_local_epoch, *network, schedule, epoch) for network in networks])
+            return [AdamState(*np.split(part[2:], 3), part[1]) for part in results], [part[0] for part in results]
 
+        progress = _progress_folder(frame.sparkSession, progress_dir, blocks, (designs, schedule))
         states, history = _iterate(progress, [start_adam(layers) for layers in shapes], schedule.epochs, run_epoch)
-        final = [with_parameters(layers, state.parameters) for layers, state in zip(shapes, states, strict=True)]
-        errors = per_network(lambda n, values, _: squared_errors(final[n], designs[n].inputs, values), widths)
+        final = [
+            Autoencoder(design.name, design.inputs, with_parameters(layers, state.parameters))
+            for design, layers, state in zip(designs, shapes, states, strict=True)
+        ]
+        errors = average([partial(squared_errors, network) for network in final])
     return [
-        Trained(
-            Autoencoder(design.name, design.inputs, final[n]),
-            float(np.mean(errors[n] * design.input_weights)),
-            [losses[n] for losses in history],
-        )
+        Trained(final[n], float(errors[n] @ design.loss_weights()), [losses[n] for losses in history])
         for n, design in enumerate(designs)
     ]
 
@@ -113,10 +103,7 @@ def descend(
     Every step is saved under `progress_dir`, as the epochs of `train` are. No rows give None.
     """
     inputs, shape = network.inputs, network.layers
-    terms, _ = gather_inputs([inputs])
-    settings = (flatten(shape).tolist(), rate)
-    progress, row_blocks = _prepare(frame, id_column, terms, progress_dir, settings, DEFAULT_SEED)
-    with row_blocks as blocks:
+    with RowBlocks(frame, id_column, inputs.terms(), DEFAULT_SEED) as blocks:
         if not blocks.rows:
             return None
         cells = blocks.rows * len(inputs.names)
@@ -126,23 +113,30 @@ def descend(
             total = blocks.total(lambda block: np.append(*loss_gradient(layers, *inputs.expand(block.points))))
             return [adam_step(states[0], total[1:] / cells, rate)], [total[0] / cells]
 
+        progress = _progress_folder(frame.sparkSession, progress_dir, blocks, (flatten(shape).tolist(), rate))
         (state,), history = _iterate(progress, [start_adam(shape)], steps, run_step)
-        final = with_parameters(shape, state.parameters)
-        loss = blocks.total(lambda block: squared_errors(final, inputs, block.points)).sum() / cells
-    return Trained(Autoencoder(network.name, inputs, final), float(loss), [losses[0] for losses in history])
+        final = network._replace(layers=with_parameters(shape, state.parameters))
+        loss = blocks.total(lambda block: squared_errors(final, block.points)).sum() / cells
+    return Trained(final, float(loss), [losses[0] for losses in history])
+
+
+def _average_per_network(
+    blocks: RowBlocks, places: Sequence[list[int]], measures: Sequence[Callable[[np.ndarray], np.ndarray]]
+) -> list[np.ndarray]:
+    """Sum each network's measure of its own columns over all blocks, in one pass, and divide by the rows."""
+
+    def of_block(block: Block) -> np.ndarray:
+        parts = [measure(block.points[:, own]) for measure, own in zip(measures, places, strict=True)]
+        return np.concatenate([np.cumsum([len(part) for part in parts]), *parts])
+
+    ends, sums = np.split(blocks.total(of_block), [len(measures)])
+    return np.split(sums / blocks.rows, ends[:-1].astype(int) // blocks.count)
 
 
-def _prepare(
-    frame: DataFrame, id_column: str, terms: list[str], progress_dir: str, settings: Any, seed: int
-) -> tuple[Folder, RowBlocks]:
-    """The rows as blocks, and a progress folder named after rows and settings, so no other run resumes from it."""
-    digest, blocks = concurrently(
-        frame.sparkSession,
-        frame.selectExpr(f"bit_xor(xxhash64({id_column}, {', '.join(terms)}))").first,
-        lambda: RowBlocks(frame, id_column, terms, seed),
-    )
-    name = hashlib.sha256(repr((blocks.rows, digest[0], settings)).encode()).hexdigest()[:16]
-    return Folder(frame.sparkSession, f"{progress_dir}/run-{name}"), blocks
+def _progress_folder(spark: SparkSession, progress_dir: str, blocks: RowBlocks, settings: Any) -> Folder:
+    """A folder named after the rows and the settings, so that no other training resumes from it."""
+    name = hashlib.sha256(repr((blocks.rows, blocks.checksum(), settings)).encode()).hexdigest()[:16]
+    return Folder(spark, f"{progress_dir}/run-{name}")
 
 
 def _iterate(
@@ -208,12 +202,12 @@ def _orthonormal(random: np.random.Generator, rows: int, columns: int) -> np.nda
 
 
 def _local_epoch(
-    design: Design, shape: list[Layer], state: AdamState, values: np.ndarray, schedule: Schedule, epoch: int, block: int
+    design: Design, shape: list[Layer], state: AdamState, schedule: Schedule, epoch: int, values: np.ndarray
 ) -> np.ndarray:
     """One block's pass over its rows: its mean loss, step count and state, all multiplied by its row count."""
-    shuffled = np.random.default_rng([schedule.seed, epoch, block]).permutation(values)
+    shuffled = np.random.default_rng([schedule.seed, epoch]).permutation(values)
     batches = np.array_split(shuffled, min(schedule.steps_per_epoch, len(values)))
-    input_weights = np.divide(design.input_weights, len(design.inputs.names))
+    input_weights = design.loss_weights()
     total_loss = 0.0
     for number, batch in enumerate(batches):
         rows, counts = design.inputs.expand(batch)

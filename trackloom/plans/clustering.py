@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from trackloom.functions import vectors
 from trackloom.functions.scalars import finite
+from trackloom.operators.blocks import RowBlocks
 from trackloom.operators.clusters import cluster_moments, refine_clusters
 from trackloom.operators.features import model_inputs
 from trackloom.operators.keyed import first_per_key
-from trackloom.operators.kmeans import fit_kmeans
+from trackloom.operators.kmeans import fit_kmeans, with_clusters
 from trackloom.operators.sampling import sample_per_group, sample_with_replacement
 from trackloom.operators.search import valid_vectors
 from trackloom.operators.silhouette import euclidean_silhouette, squared_silhouette
+from trackloom.plans.autoencoders import PLAIN
+from trackloom.plans.embeddings import CLUSTERS, build_latent_embeddings
 from trackloom.plans.samples import ROWS_PER_CLUSTER, UNIFORM_DRAWS
 from trackloom.schemas import AUDIO_FEATURES, DEFAULT_SEED, EMBEDDING_WIDTH
 from trackloom.session import checkpoint, small_frame
@@ -25,7 +28,8 @@ def kmeans_k_sweep(
 ) -> DataFrame:
     """Cluster the scaled audio features for a range of k, and report centres and inertia to choose one by."""
     rows = model_inputs(load(spark, data_dir, "track_catalog"), numbered=False).complete
-    fitted = fit_kmeans(rows, "src_pos", vectors.columns(AUDIO_FEATURES), range(min_k, max_k + 1), seed)
+    with RowBlocks(rows, "src_pos", vectors.columns(AUDIO_FEATURES), seed) as blocks:
+        fitted = fit_kmeans(blocks, range(min_k, max_k + 1), seed)
     report = [
         (k, cluster, *measures)
         for k, clustering in fitted.items()
@@ -70,6 +74,29 @@ def silhouette_uniform_draws(
     return _overall(scores).where("draws > 0").select(row_count, "draws", "silhouette")
 
 
+def pca_cluster_quality(
+    spark: SparkSession, data_dir: str, clusters: int = CLUSTERS, size: int = ROWS_PER_CLUSTER, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Rate the clusters that `build_pca_embeddings` would make, by inertia and a sampled Euclidean silhouette."""
+    rows = model_inputs(load(spark, data_dir, "track_catalog")).complete
+    sound = vectors.columns(AUDIO_FEATURES)
+    assigned = with_clusters(rows, "unique_id", sound, clusters, seed)
+    members = checkpoint(assigned.selectExpr("unique_id", "cluster", f"{vectors.as_array(sound)} AS embedding"))
+    return _quality(members, len(sound), sample_per_group(members, "cluster", "unique_id", size, seed))
+
+
+def latent_cluster_quality(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    draws: int = UNIFORM_DRAWS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Run `build_latent_embeddings`, and rate its clusters by inertia and the silhouette of uniform draws."""
+    codes = build_latent_embeddings(spark, data_dir, output_dir)
+    return _quality(codes, PLAIN.encoder_widths[-1], sample_with_replacement(codes, "unique_id", draws, seed))
+
+
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each stored cluster by its tracks' artists, mean attributes and most frequent genre."""
     measures = ("popularity", "year", "energy", "danceability")
@@ -91,6 +118,10 @@ def _clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_vectors(bundle.where("cluster IS NOT NULL"))
 
 
+def _quality(members: DataFrame, width: int, sample: DataFrame) -> DataFrame:
+    return cluster_moments(members, width).drop("centre").join(euclidean_silhouette(sample), "cluster", "left")
+
+
 def _overall(scores: DataFrame) -> DataFrame:
     mean = "sum(sample_rows * silhouette) / sum(sample_rows) AS silhouette"
     return scores.selectExpr("sum(sample_rows) AS draws", mean)

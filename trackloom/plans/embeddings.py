@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.functions import vectors
 from trackloom.operators.autoencoder import encode, with_row_error
+from trackloom.operators.blocks import RowBlocks
 from trackloom.operators.features import model_inputs
-from trackloom.operators.kmeans import fit_kmeans
+from trackloom.operators.kmeans import fit_kmeans, with_clusters
 from trackloom.operators.pca import PrincipalAxes
 from trackloom.operators.training import Schedule
 from trackloom.plans.autoencoders import DEFAULT_SCHEDULE, PLAIN, ensemble_designs, train_and_store
@@ -36,10 +37,9 @@ def build_pca_embeddings(
     rows = _complete_tracks(spark, data_dir, folder)
     # All components together are a rotation of the features, so clustering either gives the same groups.
     sound = vectors.columns(AUDIO_FEATURES)
-    embedded, fitted = concurrently(
-        spark, lambda: with_pca_embedding(rows), lambda: fit_kmeans(rows, "unique_id", sound, [clusters], seed)
-    )
-    clustered = fitted[clusters].assign(embedded, sound)
+    with RowBlocks(rows, "unique_id", sound, seed) as blocks:
+        axes, clustering = PrincipalAxes.fit_blocks(blocks, AUDIO_FEATURES), fit_kmeans(blocks, [clusters], seed)
+    clustered = with_pca_embedding(clustering[clusters].assign(rows, sound), axes)
     columns = ("unique_id", "src_pos", "cluster", "year_encoded", "embedding")
     table = write_table(clustered.select(*columns), f"{folder}/embeddings")
     write_csv(flat_embeddings(table), f"{folder}/embeddings_csv", skip_empty=False)
@@ -94,9 +94,9 @@ def serve_embeddings(spark: SparkSession, embeddings_path: str, data_dir: str) -
     return write_table(bundle, f"{data_dir}/track_vectors")
 
 
-def with_pca_embedding(rows: DataFrame) -> DataFrame:
+def with_pca_embedding(rows: DataFrame, axes: PrincipalAxes) -> DataFrame:
     """Add to complete feature rows their `embedding`: the leading components, then the scaled year."""
-    projected = PrincipalAxes.fit(rows, AUDIO_FEATURES).project(rows, "components", EMBEDDING_COMPONENTS)
+    projected = axes.project(rows, "components", EMBEDDING_COMPONENTS)
     return projected.selectExpr("* EXCEPT (components)", "concat(components, array(year_encoded)) AS embedding")
 
 
@@ -109,5 +109,4 @@ def _complete_tracks(spark: SparkSession, data_dir: str, folder: str) -> DataFra
 
 def _cluster_codes(encoded: DataFrame, columns: list[str], width: int, clusters: int, seed: int) -> DataFrame:
     codes = checkpoint(encoded.select(*(name for name in columns if name != "cluster")))
-    code = vectors.elements("embedding", width)
-    return fit_kmeans(codes, "unique_id", code, [clusters], seed)[clusters].assign(codes, code).select(columns)
+    return with_clusters(codes, "unique_id", vectors.elements("embedding", width), clusters, seed).select(columns)

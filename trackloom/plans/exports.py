@@ -51,11 +51,16 @@ def export_embeddings_csv(
 
 
 def export_json_payloads(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_size: int = PAYLOAD_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = "stored_tracks",
+    batch_size: int = PAYLOAD_ROWS,
 ) -> DataFrame:
-    """Save the track table as upsert payloads for a remote database, one per line."""
-    payloads = checkpoint(to_payloads(load(spark, data_dir, "stored_tracks"), "track_id", batch_size))
-    write_payloads(payloads, f"{output_folder(spark, output_dir)}/track_payloads")
+    """Save the track table, or another keyed by its first column, as upsert payloads for a remote database."""
+    rows = load(spark, data_dir, table)
+    payloads = checkpoint(to_payloads(rows, rows.columns[0], batch_size))
+    write_payloads(payloads, f"{output_folder(spark, output_dir)}/payloads/{table}")
     return payloads
 
 

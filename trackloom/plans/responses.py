@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from trackloom.operators.ordering import collect_batches
 from trackloom.schemas import ARTIST_COLUMNS, AUDIO_FEATURES, TRACK_COLUMNS
 from trackloom.session import output_folder
 from trackloom.sources.responses import (
+    ENDPOINT_ENTRIES,
     ID_ONLY,
     TRACK_CREDITS,
     once_per_response,
@@ -77,12 +80,29 @@ def artist_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.join(stored, "artist_id", "left").fillna({"is_stored": False})
 
 
+def missing_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the catalog's track ids that the track table lacks, each with its first `src_pos`."""
+    return missing_track_ids(load(spark, data_dir, "track_catalog"), load(spark, data_dir, "stored_tracks"))
+
+
+def fetch_and_land(ids: DataFrame, endpoint: str, service: lookups.LookupService, landing_dir: str) -> DataFrame:
+    """Look up the ids in a table's first column, and land the answers for the ingest streams to pick up.
+
+    The service's records must be the endpoint's JSON documents. Returns each id's record or error.
+    """
+    if endpoint not in ENDPOINT_ENTRIES:
+        raise ValueError(f"endpoint must be one of {sorted(ENDPOINT_ENTRIES)}, not {endpoint!r}")
+    answers = lookups.batched_lookup(ids, ids.columns[0], service)
+    landed = lookups.as_responses(answers, ids.columns[0], endpoint, datetime.now(UTC))
+    landed.write.mode("append").parquet(f"{landing_dir}/lookup_responses")
+    return answers
+
+
 def resume_request_batches(
     spark: SparkSession, data_dir: str, offset: int = 98, batch_size: int = lookups.IDS_PER_CALL
 ) -> DataFrame:
     """Cut the ids that still lack details into requests, skipping the first `offset` as already done."""
-    missing = missing_track_ids(load(spark, data_dir, "track_catalog"), load(spark, data_dir, "stored_tracks"))
-    batches = collect_batches(missing, ["src_pos"], "track_id", batch_size, offset)
+    batches = collect_batches(missing_tracks(spark, data_dir), ["src_pos"], "track_id", batch_size, offset)
     return batches.selectExpr("batch_no", "size(items) AS id_count", "items AS track_ids")
 
 

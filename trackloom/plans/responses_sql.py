@@ -117,11 +117,13 @@ FROM (
 WHERE artist_id IS NOT NULL GROUP BY artist_id
 """
 
-REMAINING_BATCHES = """
-WITH missing AS (
-    SELECT track_id, row_number() OVER (ORDER BY min(src_pos)) - 99 AS place
-    FROM track_catalog ANTI JOIN stored_tracks USING (track_id) WHERE track_id IS NOT NULL GROUP BY track_id
-)
+MISSING_TRACKS = """
+SELECT track_id, min(src_pos) AS src_pos
+FROM track_catalog ANTI JOIN stored_tracks USING (track_id) WHERE track_id IS NOT NULL GROUP BY track_id
+"""
+
+REMAINING_BATCHES = f"""
+WITH missing AS (SELECT track_id, row_number() OVER (ORDER BY src_pos) - 99 AS place FROM ({MISSING_TRACKS}))
 SELECT place // 50 AS batch_no, count(*)::INT AS id_count, list(track_id ORDER BY place) AS track_ids
 FROM missing WHERE place >= 0 GROUP BY batch_no
 """

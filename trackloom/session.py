@@ -64,6 +64,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def measured(frame: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table, whose true size the optimizer can see.
+
+    Spark guesses that an aggregate is as large as its input. Once measured, a summary that turns out to
+    be under the broadcast threshold is joined without shuffling the other side.
+    """
+    path = f"{shared_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     """The folder that a job writes to: the caller's, or else a new one in the shared folder."""
     return str(output_dir).rstrip("/") if output_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"

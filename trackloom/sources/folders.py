@@ -17,6 +17,10 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def create(self) -> None:
+        """Make the folder if it does not exist yet."""
+        self._files.mkdirs(self._hadoop_path(self.path))
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of that name exists here."""
         return self._files.exists(self._child(name))

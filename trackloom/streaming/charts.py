@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.movement import LABEL_STYLES
 from trackloom.operators import charts
-from trackloom.operators.keyed import top_per_key
+from trackloom.operators.keyed import last_per_key, top_per_key
 from trackloom.plans.stores import chart_table
 from trackloom.session import checkpoint
 from trackloom.sources.keyed_table import REVISION_TYPE, KeyedTable
@@ -53,13 +53,13 @@ def apply_snapshots(batch: DataFrame, stored: DataFrame, recent: KeyedTable, cha
     moves = charts.compare_charts(
         pairs.selectExpr("*", "snapshots[0].ranks AS ranks", "get(snapshots, 1).ranks AS previous_ranks")
     )
-    # Every known track is marked as gone, under a revision that only the moves above can beat.
-    just_before = pairs.select("playlist_id", F.col("revision").withField("position", F.lit(-1)).alias("revision"))
-    departures = (
-        known.selectExpr("playlist_id", "explode(map_keys(ranks)) AS track_id")
-        .distinct()
-        .join(just_before, "playlist_id")
-        .withColumn("status", F.lit(LABEL_STYLES["numeric"].left))
+    # Every track of a known snapshot is marked as gone, unless it also has a move, which then wins.
+    departures = known.select(
+        "playlist_id",
+        "revision",
+        F.explode(F.map_keys("ranks")).alias("track_id"),
+        F.lit(LABEL_STYLES["numeric"].left).alias("status"),
     )
-    chart.upsert(moves.unionByName(departures, allowMissingColumns=True))
+    both = moves.unionByName(departures, allowMissingColumns=True)
+    chart.upsert(last_per_key(both, chart.keys, ["revision", "isnotnull(track_rank)"]))
     recent.upsert(pairs)

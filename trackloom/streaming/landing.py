@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from trackloom.schemas import TABLE_SCHEMAS
+from trackloom.sources.folders import Folder
 
 
 class Pace(NamedTuple):
@@ -21,7 +22,8 @@ CATCH_UP = Pace()
 
 
 def landed(spark: SparkSession, landing_dir: str, table: str, pace: Pace) -> DataFrame:
-    """The rows of a table's landed files, as a stream."""
+    """The rows of a table's landed files, as a stream. None need to have landed yet."""
+    Folder(spark, f"{landing_dir}/{table}").create()
     reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", pace.files_per_batch)
     return reader.parquet(f"{landing_dir}/{table}")
 
