@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from trackloom.schemas import AUDIO_FEATURES, TABLE_SCHEMAS
+from trackloom.session import concurrently
 
 WHOLE_FEATURES = ("key", "mode", "time_signature", "duration_ms")
 
@@ -117,6 +119,19 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(*(zip(*table.to_pydict().values(), strict=True) for table in (actual, expected)))
 
 
+def assert_job_matches_sql(spark, job, sql: str, *folders: str) -> None:
+    """Compare a job with its SQL on several data folders at the same time."""
+
+    def compare(folder: str) -> None:
+        try:
+            assert_matches_sql(job(spark, folder), sql, folder)
+        except AssertionError as mismatch:
+            mismatch.add_note(f"on the tables in {folder}")
+            raise
+
+    concurrently(spark, *(partial(compare, folder) for folder in folders))
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

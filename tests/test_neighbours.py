@@ -77,6 +77,7 @@ def test_search_is_exact(spark, shape, cell_rows):
 
 def test_search_is_exact_when_cells_are_sharded(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_MAX_CELLS", 2)
+    monkeypatch.setattr(neighbours, "_CELLS_PER_SHARD", 1)
     points = shaped_points("spread")
     frame = vector_frame(spark, points)
     index = NeighbourIndex.build(frame, SearchSettings(12), cell_rows=100)

@@ -20,7 +20,7 @@ _IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in SCALED_COLUMNS)
 
 
 class ModelInputs(NamedTuple):
-    """Scaled recordings with and without all their values, and the scaling for further tracks' audio features."""
+    """The complete recordings scaled, the others as they are, and the scaling for further tracks' audio features."""
 
     complete: DataFrame
     incomplete: DataFrame
@@ -48,10 +48,10 @@ def model_inputs(catalog: DataFrame, numbered: bool = True) -> ModelInputs:
     kept, years, scaler = _while_fitting(
         catalog, lambda: with_position(recordings, ["src_pos"], "unique_id") if numbered else checkpoint(recordings)
     )
-    rows = years.encode(kept, "year_encoded").drop("year")
+    rows = years.encode(kept, "year_encoded")
     return ModelInputs(
         complete=scaler.transform(complete_rows(rows)),
-        incomplete=scaler.transform(rows.where(f"NOT ({_IS_COMPLETE})")),
+        incomplete=rows.where(f"NOT ({_IS_COMPLETE})"),
         audio_scaler=Scaler({name: scaler.scales[name] for name in AUDIO_FEATURES}),
     )
 

@@ -30,9 +30,11 @@ from trackloom.schemas import DEFAULT_SEED
 from trackloom.session import checkpoint
 from trackloom.sources.versions import require_version, write_table
 
-CELL_ROWS = 262_144
+_CELL_ROWS = (32_768, 262_144)
+_MIN_CELLS = 8
 _MAX_CELLS = 32_768
 _SAMPLES_PER_CELL = 32
+_CELLS_PER_SHARD = 4
 _QUERIES_PER_TASK = (256, 65_536)
 _HITS_PER_MERGE = 200_000
 _MERGES_PER_TASK = 64
@@ -52,8 +54,8 @@ class NeighbourIndex:
     shards: list[int]
 
     @classmethod
-    def build(cls, vectors: DataFrame, settings: SearchSettings, cell_rows: int = CELL_ROWS) -> NeighbourIndex:
-        """Index finite vectors of equal length."""
+    def build(cls, vectors: DataFrame, settings: SearchSettings, cell_rows: int | None = None) -> NeighbourIndex:
+        """Index finite vectors of equal length. By default, the size of a cell follows their number."""
         if settings.metric not in ("l2", "cosine"):
             raise ValueError(f"metric must be 'l2' or 'cosine', not {settings.metric!r}")
         if settings.k is not None:
@@ -61,6 +63,7 @@ class NeighbourIndex:
             vectors = top_per_key(vectors, copies, ["unique_id"], settings.k).drop("rank")
         points = checkpoint(vectors)
         rows = points.count()
+        cell_rows = cell_rows or int(np.clip(rows / _MIN_CELLS, *_CELL_ROWS))
         if rows <= cell_rows:
             return cls(_with_cells(points, None, settings), settings, None, [1])
         cells, shards = _fit_cells(points, rows, settings, cell_rows)
@@ -174,7 +177,7 @@ def _fit_cells(points: DataFrame, rows: int, settings: SearchSettings, cell_rows
     sample = drawn.select("unique_id", "embedding", *settings.scope_columns).toArrow().sort_by("unique_id")
     cells, members = divide(settings.placed(sample), _SAMPLES_PER_CELL, cover_space=True)
     sizes = [len(members.get(cell, ())) / share for cell in range(len(cells.child))]
-    return cells, [max(1, round(size / cell_rows)) for size in sizes]
+    return cells, [max(1, math.ceil(size / cell_rows / _CELLS_PER_SHARD)) for size in sizes]
 
 
 def _with_cells(

@@ -15,7 +15,7 @@ from trackloom.functions import vectors
 from trackloom.functions.scalars import number
 from trackloom.operators.joins import lookup_join
 from trackloom.operators.keyed import top_per_key
-from trackloom.operators.neighbours import CELL_ROWS, NeighbourIndex, SearchSettings, Shortlist
+from trackloom.operators.neighbours import NeighbourIndex, SearchSettings, Shortlist
 from trackloom.operators.scaling import fit_min_max
 from trackloom.session import checkpoint, measured
 
@@ -47,14 +47,17 @@ def all_pairs(rows: DataFrame, width: int, unique_pairs: bool = False, tile_rows
     # Equal lines must be able to land in different strips, so rows are told apart by a checkpointed number.
     numbered = checkpoint(rows.select("id", "cluster_id", "features", F.monotonically_increasing_id().alias("line")))
     sizes = checkpoint(numbered.groupBy("cluster_id").count())
-    pair_count = sizes.selectExpr("coalesce(sum(double(count) * count), 0)").first()[0]
+    pair_count, largest = sizes.selectExpr("coalesce(sum(double(count) * count), 0)", "coalesce(max(count), 0)").first()
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(pair_count / _PAIRS_PER_TASK))
-    large = sizes.where(f"count > {tile_rows}").selectExpr("cluster_id", f"ceil(count / {tile_rows}) AS strips")
-    dealt = lookup_join(numbered, measured(large), "cluster_id", "left").selectExpr(
+    strips = "1L"
+    if largest > tile_rows:
+        numbered = lookup_join(numbered, measured(sizes.where(f"count > {tile_rows}")), "cluster_id", "left")
+        strips = f"coalesce(ceil(count / {tile_rows}), 1)"
+    dealt = numbered.selectExpr(
         "*",
         f"{vectors.length(vectors.elements('features', width))} AS length",
-        "pmod(xxhash64(line), coalesce(strips, 1)) AS own",
-        "explode(sequence(0, coalesce(strips, 1) - 1)) AS partner",
+        f"pmod(xxhash64(line), {strips}) AS own",
+        f"explode(sequence(0, {strips} - 1)) AS partner",
     )
     tile = ["cluster_id", "first_strip", "second_strip"]
     left = dealt.selectExpr("cluster_id", "own AS first_strip", "partner AS second_strip", "id", "features", "length")
@@ -75,7 +78,7 @@ def all_pairs(rows: DataFrame, width: int, unique_pairs: bool = False, tile_rows
     return wanted.selectExpr("id", "other_id", "cluster_id", f"{cosine} AS cosine_similarity")
 
 
-def most_similar(rows: DataFrame, count: int, cell_rows: int = CELL_ROWS) -> DataFrame:
+def most_similar(rows: DataFrame, count: int, cell_rows: int | None = None) -> DataFrame:
     """For each unique id, the `count` most similar others of its cluster, with ties to the smaller id."""
     points = checkpoint(rows.selectExpr("id AS unique_id", "cluster_id", "features AS embedding"))
     index = NeighbourIndex.build(points, SearchSettings(count + 1, "cosine", "cluster_id"), cell_rows)
@@ -95,7 +98,7 @@ def most_similar(rows: DataFrame, count: int, cell_rows: int = CELL_ROWS) -> Dat
     return _as_pairs(hits.unionByName(of_zeros), "rank")
 
 
-def similar_pairs(rows: DataFrame, min_similarity: float, cell_rows: int = CELL_ROWS) -> DataFrame:
+def similar_pairs(rows: DataFrame, min_similarity: float, cell_rows: int | None = None) -> DataFrame:
     """Every pair of unique ids in one cluster, once, whose similarity reaches a positive threshold."""
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")

@@ -8,7 +8,7 @@ from trackloom.operators.catalog import duplicate_listings, first_listings, matc
 from trackloom.operators.ordering import page
 from trackloom.operators.summaries import describe, describe_approx
 from trackloom.schemas import AUDIO_FEATURES
-from trackloom.session import checkpoint, concurrently, output_folder
+from trackloom.session import checkpoint, meanwhile, output_folder
 from trackloom.sources.catalog_csv import catalog_rows, parse_catalog_lines
 from trackloom.sources.tables import load
 from trackloom.sources.text_lines import read_lines, rejected_lines, without_good_text
@@ -21,12 +21,8 @@ def load_catalog_csv(spark: SparkSession, input_pattern: str, output_dir: str |
     """Read delivered catalog CSV files, quarantine their bad lines and store the typed table."""
     output = output_folder(spark, output_dir)
     parsed = checkpoint(without_good_text(parse_catalog_lines(read_lines(spark, input_pattern))))
-    catalog, _ = concurrently(
-        spark,
-        lambda: write_table(catalog_rows(parsed), f"{output}/track_catalog"),
-        lambda: write_table(rejected_lines(parsed), f"{output}/quarantine/catalog_lines"),
-    )
-    return catalog
+    with meanwhile(spark, lambda: write_table(rejected_lines(parsed), f"{output}/quarantine/catalog_lines")):
+        return write_table(catalog_rows(parsed), f"{output}/track_catalog")
 
 
 def describe_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.operators import charts, entities
 from trackloom.operators.joins import lookup_join
-from trackloom.plans.stores import artist_table, chart_table, track_table
+from trackloom.operators.keyed import last_per_key, upsert
+from trackloom.plans.stores import chart_table
 from trackloom.schemas import CHART_COLUMNS
 from trackloom.session import checkpoint, concurrently, output_folder
+from trackloom.sources.keyed_table import never_updated
 from trackloom.sources.responses import ID_ONLY, parse_lookups, parse_playlists, parse_stored_charts
 from trackloom.sources.tables import load
 from trackloom.sources.versions import write_table
@@ -28,7 +30,7 @@ def update_trending_chart(spark: SparkSession, data_dir: str, output_dir: str |
 
 def chart_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the climbers, fallers, entrants and leavers of each playlist's latest snapshot, writing nothing."""
-    stored = chart_table(spark, data_dir, output_folder(spark)).read(with_revision=True)
+    stored = never_updated(read_stored_charts(spark, data_dir))
     moves = charts.latest_moves(_snapshots(spark, data_dir), stored)
     gain = "previous_rank - track_rank AS places_gained"
     return moves.selectExpr("playlist_id", "track_id", "track_rank", "previous_rank", gain, "movement")
@@ -51,15 +53,15 @@ def chart_new_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trending_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each playlist's chart with track and artist details, as they stand once all responses are applied."""
-    blank = output_folder(spark)
-    chart = chart_table(spark, data_dir, blank)
+    stored = read_stored_charts(spark, data_dir)
     playlists = checkpoint(parse_playlists(load(spark, data_dir, "playlist_responses")))
+    moves = charts.latest_moves(charts.snapshots(playlists), never_updated(stored))
     fetched_artists = entities.lookup_artists(parse_lookups(load(spark, data_dir, "lookup_responses"), "artists"))
     chart_rows, tracks, artists = concurrently(
         spark,
-        lambda: chart.preview(charts.latest_moves(charts.snapshots(playlists), chart.read(with_revision=True))),
-        lambda: track_table(spark, data_dir, blank).preview(entities.playlist_tracks(playlists)),
-        lambda: artist_table(spark, data_dir, blank).preview(fetched_artists),
+        lambda: _updated(stored, moves, "playlist_id", "track_id"),
+        lambda: _updated(load(spark, data_dir, "stored_tracks"), entities.playlist_tracks(playlists), "track_id"),
+        lambda: _updated(load(spark, data_dir, "stored_artists"), fetched_artists, "artist_id"),
     )
     track_details = ("track_name", "track_preview_url", "track_image_url", "artist_id")
     artist_details = ("artist_name", "artist_followers")
@@ -75,5 +77,10 @@ def latest_chart_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.playlist_tracks(charts.latest_responses(parsed))
 
 
+def _updated(table: DataFrame, updates: DataFrame, *keys: str) -> DataFrame:
+    winners = last_per_key(updates.select(*table.columns, "revision"), keys, ["revision"]).drop("revision")
+    return upsert(table, checkpoint(winners), keys)
+
+
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.snapshots(parse_playlists(load(spark, data_dir, "playlist_responses"), ID_ONLY))

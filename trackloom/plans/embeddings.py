@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.functions import vectors
@@ -14,7 +17,7 @@ from trackloom.operators.training import Schedule
 from trackloom.plans.autoencoders import DEFAULT_SCHEDULE, PLAIN, ensemble_designs, train_and_store
 from trackloom.plans.exports import flat_embeddings
 from trackloom.schemas import AUDIO_FEATURES, DEFAULT_SEED, EMBEDDING_COMPONENTS
-from trackloom.session import checkpoint, concurrently, output_folder, small_frame
+from trackloom.session import checkpoint, concurrently, meanwhile, output_folder, small_frame
 from trackloom.sources.csv_files import write_csv
 from trackloom.sources.tables import load
 from trackloom.sources.versions import read_table, write_table
@@ -34,12 +37,15 @@ def build_pca_embeddings(
 ) -> DataFrame:
     """Build and store embeddings of the leading principal components and the year, clustered by sound."""
     folder = f"{output_folder(spark, output_dir)}/pca"
-    rows = _complete_tracks(spark, data_dir, folder)
     # All components together are a rotation of the features, so clustering either gives the same groups.
     sound = vectors.columns(AUDIO_FEATURES)
-    with RowBlocks(rows, "unique_id", sound, seed) as blocks:
-        axes, clustering = PrincipalAxes.fit_blocks(blocks, AUDIO_FEATURES), fit_kmeans(blocks, [clusters], seed)
-    clustered = with_pca_embedding(clustering[clusters].assign(rows, sound), axes)
+    with _complete_tracks(spark, data_dir, folder) as rows, RowBlocks(rows, "unique_id", sound, seed) as blocks:
+        axes, clustering = concurrently(
+            spark,
+            lambda: PrincipalAxes.fit_blocks(blocks, AUDIO_FEATURES),
+            lambda: fit_kmeans(blocks, [clusters], seed)[clusters],
+        )
+    clustered = with_pca_embedding(clustering.assign(rows, sound), axes)
     columns = ("unique_id", "src_pos", "cluster", "year_encoded", "embedding")
     table = write_table(clustered.select(*columns), f"{folder}/embeddings")
     write_csv(flat_embeddings(table), f"{folder}/embeddings_csv", skip_empty=False)
@@ -55,9 +61,10 @@ def build_latent_embeddings(
 ) -> DataFrame:
     """Train an autoencoder, encode every complete track to two values, cluster the codes and store them."""
     folder = f"{output_folder(spark, output_dir)}/plain"
-    rows = _complete_tracks(spark, data_dir, folder)
+    with _complete_tracks(spark, data_dir, folder) as rows:
+        trained = train_and_store(rows, [PLAIN], folder, schedule)
     result = small_frame(spark, [], _LATENT_SCHEMA)
-    if trained := train_and_store(rows, [PLAIN], folder, schedule):
+    if trained:
         network = trained[0].network
         encoded = with_row_error(encode(rows, [network], "embedding"), network, "squared_error")
         result = _cluster_codes(encoded, result.columns, PLAIN.encoder_widths[-1], clusters, schedule.seed)
@@ -73,11 +80,11 @@ def build_ensemble_embeddings(
 ) -> DataFrame:
     """Train the genre and audio autoencoders, join each track's codes, cluster them and store them."""
     folder = f"{output_folder(spark, output_dir)}/ensemble"
-    rows, designs = concurrently(
-        spark, lambda: _complete_tracks(spark, data_dir, folder), lambda: ensemble_designs(spark, data_dir, folder)
-    )
+    with _complete_tracks(spark, data_dir, folder) as rows:
+        designs = ensemble_designs(spark, data_dir, folder)
+        trained = train_and_store(rows, designs, folder, schedule)
     result = small_frame(spark, [], _ENSEMBLE_SCHEMA)
-    if trained := train_and_store(rows, designs, folder, schedule):
+    if trained:
         encoded = encode(rows, [entry.network for entry in trained], "embedding")
         width = sum(design.encoder_widths[-1] for design in designs)
         result = _cluster_codes(encoded, result.columns, width, clusters, schedule.seed)
@@ -100,11 +107,12 @@ def with_pca_embedding(rows: DataFrame, axes: PrincipalAxes) -> DataFrame:
     return projected.selectExpr("* EXCEPT (components)", "concat(components, array(year_encoded)) AS embedding")
 
 
-def _complete_tracks(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """The rows that models can use. The others are set aside in `folder`."""
+@contextmanager
+def _complete_tracks(spark: SparkSession, data_dir: str, folder: str) -> Iterator[DataFrame]:
+    """The rows that models can use. While they are in use, the others are set aside in `folder`."""
     inputs = model_inputs(load(spark, data_dir, "track_catalog"))
-    write_table(inputs.incomplete, f"{folder}/incomplete_rows")
-    return inputs.complete
+    with meanwhile(spark, lambda: write_table(inputs.incomplete, f"{folder}/incomplete_rows")):
+        yield inputs.complete
 
 
 def _cluster_codes(encoded: DataFrame, columns: list[str], width: int, clusters: int, seed: int) -> DataFrame:

@@ -15,7 +15,7 @@ from trackloom.operators.joins import lookup_join
 from trackloom.operators.keyed import last_per_key
 from trackloom.plans.stores import artist_table, chart_table, track_table
 from trackloom.schemas import AUDIO_FEATURE_SCHEMA, TRACK_COLUMNS
-from trackloom.session import checkpoint, concurrently, output_folder
+from trackloom.session import checkpoint, concurrently, meanwhile, output_folder
 from trackloom.sources.csv_files import write_csv
 from trackloom.sources.keyed_table import KeyedTable
 from trackloom.sources.responses import once_per_response, parse_lookups, parse_playlists, rejected_responses
@@ -58,11 +58,8 @@ def ingest_artist_details(spark: SparkSession, data_dir: str, output_dir: str |
     output = output_folder(spark, output_dir)
     artists = artist_table(spark, data_dir, output)
     parsed = _parsed_lookups(spark, data_dir, "artists")
-    concurrently(
-        spark,
-        lambda: artists.upsert(entities.lookup_artists(parsed)),
-        lambda: _quarantine_lookups(parsed, output, "artists"),
-    )
+    with meanwhile(spark, lambda: _quarantine_lookups(parsed, output, "artists")):
+        artists.upsert(entities.lookup_artists(parsed))
     return artists.read()
 
 
@@ -70,9 +67,9 @@ def ingest_audio_features(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep each track's latest audio features from feature lookups, and return that table."""
     output = output_folder(spark, output_dir)
     parsed = _parsed_lookups(spark, data_dir, "audio_features")
-    fetched = entities.lookup_audio_features(parsed)
     features = KeyedTable.from_nothing(spark, f"{output}/audio_features", ["track_id"], AUDIO_FEATURE_SCHEMA)
-    concurrently(spark, lambda: features.upsert(fetched), lambda: _quarantine_lookups(parsed, output, "audio_features"))
+    with meanwhile(spark, lambda: _quarantine_lookups(parsed, output, "audio_features")):
+        features.upsert(entities.lookup_audio_features(parsed))
     return features.read()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackloom.operators.evaluation import spread
 from trackloom.operators.similarity import all_pairs, most_similar, scale_features, similar_pairs
 from trackloom.schemas import EMBEDDING_WIDTH
-from trackloom.session import checkpoint, concurrently, output_folder
+from trackloom.session import checkpoint, meanwhile, output_folder
 from trackloom.sources.csv_files import write_csv
 from trackloom.sources.tables import load
 from trackloom.sources.text_lines import archived_lines, read_lines, rejected_lines, without_good_text
@@ -30,16 +30,10 @@ def similarity_job(
     """
     output = output_folder(spark, output_dir)
     parsed = checkpoint(without_good_text(parse_vector_lines(read_lines(spark, input_pattern), width)))
-
-    def write_pairs() -> DataFrame:
+    with meanwhile(spark, lambda: write_table(rejected_lines(parsed), f"{output}/quarantine/vector_lines")):
         pairs = all_pairs(scale_features(vector_rows(parsed), width, scale), width, unique_pairs)
         return write_csv(pairs, f"{output}/similarities", header=False, skip_empty=False)
 
-    written, _ = concurrently(
-        spark, write_pairs, lambda: write_table(rejected_lines(parsed), f"{output}/quarantine/vector_lines")
-    )
-    return written
-
 
 def cluster_top_similar(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = 10) -> DataFrame:
     """Keep and store, for each row-scaled vector, the most similar others in its cluster."""

@@ -9,29 +9,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.operators.keyed import last_per_key, upsert
-from trackloom.session import checkpoint, small_frame
-from trackloom.sources.versions import versions, write_table
+from trackloom.session import checkpoint, estimated_bytes, small_frame
+from trackloom.sources.versions import latest_version, write_table
 
 # Where a row came from. The fields compare in this order, and the greater revision wins.
 REVISION_TYPE = "struct<fetched_at: timestamp, source: int, response_id: bigint, position: int>"
 
 
+def never_updated(rows: DataFrame) -> DataFrame:
+    """Add a null `revision`, which loses to any other."""
+    return rows.selectExpr("*", f"CAST(NULL AS {REVISION_TYPE}) AS revision")
+
+
 class KeyedTable:
     """A table with one row per key, in which the row of the greatest `revision` wins whole.
 
     The table starts as `initial`, whose rows lose to any update. Because revisions are stored, a late
-    update never displaces a newer row, and applying a batch twice changes nothing.
+    update never displaces a newer row, and applying a batch twice changes nothing. Of equal revisions,
+    the one written later wins.
 
-    The first upsert writes the whole table. Later ones write only their own rows, at a cost that follows
-    the batch, until `max_pending` of those have gathered and the next one writes the whole table again.
+    The first upsert writes the whole table. Later ones write only their own rows, and name in their
+    manifest the versions that they build on. Beyond `max_pending` such parts, the parts are combined;
+    the whole table is rewritten only once they have grown to `rewrite_share` of its size.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], initial: DataFrame, max_pending: int = 8):
+    def __init__(
+        self, path: str, keys: Sequence[str], initial: DataFrame, max_pending: int = 8, rewrite_share: float = 0.1
+    ):
         self.path = path
         self.keys = list(keys)
+        self.initial = never_updated(initial)
         self.max_pending = max_pending
+        self.rewrite_share = rewrite_share
         self._spark = initial.sparkSession
-        self.initial = initial.selectExpr("*", f"CAST(NULL AS {REVISION_TYPE}) AS revision")
 
     @classmethod
     def from_nothing(cls, spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> KeyedTable:
@@ -40,46 +50,44 @@ class KeyedTable:
 
     def read(self, with_revision: bool = False) -> DataFrame:
         """The current rows."""
-        rows = self._merge(*self._parts())
+        names = self._part_names()
+        rows = self._combine(*map(self._open, names)) if names else self.initial
         return rows if with_revision else rows.drop("revision")
 
     def upsert(self, updates: DataFrame) -> None:
         """Apply rows that have the table's columns and a `revision`. An empty batch writes nothing."""
-        winners = self._winners(updates)
+        winners = checkpoint(last_per_key(updates.selectExpr(*self.initial.columns), self.keys, ["revision"]))
         if winners.isEmpty():
             return
-        whole, pending = self._parts()
-        if whole is self.initial or len(pending) >= self.max_pending:
-            write_table(self._merge(whole, [*pending, winners]), self.path)
+        names = self._part_names()
+        if not names:
+            write_table(upsert(self.initial, winners, self.keys), self.path, builds_on=[])
+        elif len(names) <= self.max_pending:
+            write_table(winners, self.path, builds_on=names)
         else:
-            write_table(winners, self.path, partial=True)
-
-    def preview(self, updates: DataFrame) -> DataFrame:
-        """The rows as they would be after `upsert`, without writing anything."""
-        whole, pending = self._parts()
-        return self._merge(whole, [*pending, self._winners(updates)]).drop("revision")
-
-    def _winners(self, updates: DataFrame) -> DataFrame:
-        return checkpoint(last_per_key(updates.selectExpr(*self.initial.columns), self.keys, ["revision"]))
-
-    def _parts(self) -> tuple[DataFrame, list[DataFrame]]:
-        """The last whole table, and the batches written since, oldest first."""
-        pending: list[DataFrame] = []
-        for version in versions(self._spark, self.path):
-            rows = self._spark.read.schema(self.initial.schema).parquet(version.path)
-            if not version.notes.get("partial"):
-                return rows, pending
-            pending.insert(0, rows)
-        return self.initial, pending
-
-    def _merge(self, whole: DataFrame, batches: Sequence[DataFrame]) -> DataFrame:
+            whole, *pending = map(self._open, names)
+            if sum(map(estimated_bytes, pending)) < self.rewrite_share * estimated_bytes(whole):
+                write_table(self._newest(*pending, winners), self.path, builds_on=names[:1])
+            else:
+                write_table(self._combine(whole, *pending, winners), self.path, builds_on=[])
+
+    def _part_names(self) -> list[str]:
+        """The versions that make up the table: a whole one, then partial ones, oldest first."""
+        version = latest_version(self._spark, self.path)
+        return [*version.notes["builds_on"], version.path.rpartition("/")[2]] if version else []
+
+    def _open(self, name: str) -> DataFrame:
+        return self._spark.read.schema(self.initial.schema).parquet(f"{self.path}/{name}")
+
+    def _combine(self, whole: DataFrame, *batches: DataFrame) -> DataFrame:
         """Only rows of touched keys are compared. The rest of the table passes through."""
         if not batches:
             return whole
-        if whole is self.initial:
-            return upsert(whole, *batches, self.keys)
-        numbered = [part.withColumn("_batch", F.lit(number)) for number, part in enumerate([whole, *batches])]
-        updates = reduce(DataFrame.unionByName, numbered[1:])
-        defending = numbered[0].where("revision IS NOT NULL").join(updates, self.keys, "left_semi")
-        winners = last_per_key(updates.unionByName(defending), self.keys, ["revision", "_batch"]).drop("_batch")
-        return winners.unionByName(whole.join(updates, self.keys, "left_anti"))
+        touched = reduce(DataFrame.unionByName, batches).select(self.keys)
+        defending = whole.where("revision IS NOT NULL").join(touched, self.keys, "left_semi")
+        untouched = whole.join(touched, self.keys, "left_anti")
+        return untouched.unionByName(self._newest(defending, *batches)).select(whole.columns)
+
+    def _newest(self, *parts: DataFrame) -> DataFrame:
+        numbered = (part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
+        return last_per_key(reduce(DataFrame.unionByName, numbered), self.keys, ["revision", "_part"]).drop("_part")
