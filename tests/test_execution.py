@@ -68,6 +68,7 @@ def test_results_hold_without_broadcasts(spark, awkward_dir, like_a_large_table,
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in output_folder(spark)
+    assert shared_folder(spark) == shared_folder(spark)
     assert "ReliableCheckpointRDD" in checkpoint(spark.range(3)).rdd.toDebugString().decode()
 
 

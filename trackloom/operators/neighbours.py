@@ -59,6 +59,8 @@ class NeighbourIndex:
         if settings.metric not in ("l2", "cosine"):
             raise ValueError(f"metric must be 'l2' or 'cosine', not {settings.metric!r}")
         if settings.k is not None:
+            if settings.k < 1:
+                raise ValueError("k must be positive")
             copies = ["xxhash64(embedding)", "embedding", *map(quoted, settings.scope_columns)]
             vectors = top_per_key(vectors, copies, ["unique_id"], settings.k).drop("rank")
         points = checkpoint(vectors)

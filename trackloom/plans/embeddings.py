@@ -17,7 +17,7 @@ from trackloom.operators.training import Schedule
 from trackloom.plans.autoencoders import DEFAULT_SCHEDULE, PLAIN, ensemble_designs, train_and_store
 from trackloom.plans.exports import flat_embeddings
 from trackloom.schemas import AUDIO_FEATURES, DEFAULT_SEED, EMBEDDING_COMPONENTS
-from trackloom.session import checkpoint, concurrently, meanwhile, output_folder, small_frame
+from trackloom.session import checkpoint, meanwhile, output_folder, small_frame
 from trackloom.sources.csv_files import write_csv
 from trackloom.sources.tables import load
 from trackloom.sources.versions import read_table, write_table
@@ -40,11 +40,8 @@ def build_pca_embeddings(
     # All components together are a rotation of the features, so clustering either gives the same groups.
     sound = vectors.columns(AUDIO_FEATURES)
     with _complete_tracks(spark, data_dir, folder) as rows, RowBlocks(rows, "unique_id", sound, seed) as blocks:
-        axes, clustering = concurrently(
-            spark,
-            lambda: PrincipalAxes.fit_blocks(blocks, AUDIO_FEATURES),
-            lambda: fit_kmeans(blocks, [clusters], seed)[clusters],
-        )
+        axes = PrincipalAxes.fit_blocks(blocks, AUDIO_FEATURES)
+        clustering = fit_kmeans(blocks, [clusters], seed)[clusters]
     clustered = with_pca_embedding(clustering.assign(rows, sound), axes)
     columns = ("unique_id", "src_pos", "cluster", "year_encoded", "embedding")
     table = write_table(clustered.select(*columns), f"{folder}/embeddings")

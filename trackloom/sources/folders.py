@@ -21,6 +21,10 @@ class Folder:
         """Make the folder if it does not exist yet."""
         self._files.mkdirs(self._hadoop_path(self.path))
 
+    def contains(self, qualified_path: str) -> bool:
+        """Whether a path, given in full with its scheme, lies under this folder."""
+        return qualified_path.startswith(self._files.makeQualified(self._hadoop_path(self.path)).toString() + "/")
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of that name exists here."""
         return self._files.exists(self._child(name))

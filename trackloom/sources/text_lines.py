@@ -8,7 +8,10 @@ DECIMAL_PATTERN = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """`(file_name, line)` for the files that match `pattern`, without their headers and blank lines."""
+    """`(file_name, line)` for the files that match `pattern`, without their headers and blank lines.
+
+    Spark logs for each file that its header does not match the schema. That is expected here.
+    """
     # Unlike the text reader, the CSV reader drops each header and still splits large files between
     # tasks. With NUL as separator and no quoting, a line is one field, or else lands whole in `unsplit`.
     reader = spark.read.schema("line string, unsplit string")
