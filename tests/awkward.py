@@ -26,6 +26,7 @@ AWKWARD_TEXTS = [
     "dos\r\nfile",
     "\n",
     "#hash",
+    'nul\0"quoted"',
     "${spark.app.name}",
     "it's",
     "ZÉVIM",
@@ -66,7 +67,8 @@ def vector_rows() -> list[dict]:
 
 
 def broken_bodies(good: str) -> list[str | None]:
-    return [None, "", " ", good[:-1], good[:40], good + "}", good + " x", good + good, good.replace('"', "'"), "<html>"]
+    damaged_inside = [good.replace('"', "'"), good.replace(", ", " ", 1), good.replace('"id":', '"id"', 1)]
+    return [None, "", " ", good[:-1], good[:40], good + "}", good + " x", good + good, "<html>", *damaged_inside]
 
 
 def odd_tracks() -> list[dict]:

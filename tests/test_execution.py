@@ -32,8 +32,10 @@ def test_relational_jobs_stay_distributed_and_in_the_jvm(spark, awkward_dir, lik
         assert unwanted not in plan
 
 
-def test_a_body_is_parsed_once(spark, awkward_dir):
-    assert physical_plan(responses.flatten_playlist(spark, awkward_dir)).count("from_json(") == 1
+def test_the_parser_is_not_copied_into_later_steps(spark, awkward_dir):
+    plan = physical_plan(responses.flatten_playlist(spark, awkward_dir))
+    assert plan.count("from_json(StructField(document") == 1
+    assert plan.count("from_json(StructField(marker") == 1
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, awkward_dir, settings):

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 from pathlib import Path
 
 import pytest
@@ -79,6 +80,15 @@ def test_track_csv_is_standard_csv(spark, awkward_dir, tmp_path):
     assert records == sorted(list(row.values()) for row in stored)
 
 
+def test_any_text_survives_the_csv_trip(spark, tmp_path):
+    # Made-up text from the characters that CSV dialects treat specially.
+    draw, alphabet = random.Random(1), 'a ,"\\\n\r\t#\0\x1a\x85\u2028\ufeff'
+    texts = ["".join(draw.choices(alphabet, k=draw.randint(1, 5))) for _ in range(3_000)] + ['"a,\n' * 100_000]
+    tracks = [{"track_id": f"{text}{n}", "track_name": text, "artist_id": text} for n, text in enumerate(texts)]
+    read_back = exports.export_tracks_csv(spark, data_folder(tmp_path, stored_tracks=tracks))
+    assert rows_of(read_back, *tracks[0]) == sorted(tuple(row.values()) for row in tracks)
+
+
 def test_a_null_track_id_is_still_a_record(spark, tmp_path):
     folder = data_folder(tmp_path, track_catalog=[listing(0, track_id=None), listing(1), listing(7)])
     exports.export_artist_first_tracks(spark, folder, folder)

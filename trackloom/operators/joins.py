@@ -19,14 +19,14 @@ def lookup_join(
 ) -> DataFrame:
     """Join `facts`, whose `key` may be skewed, to a `dimension` that has few rows per key.
 
-    A dimension under the session's broadcast threshold is left for Spark to broadcast. Otherwise the
+    If either side is under the session's broadcast threshold, the join is left to Spark. Otherwise the
     facts are counted by key hash, the rows of crowded hashes are salted, and the matching dimension
     rows are repeated once per salt. Unlike adaptive skew handling, this also works when the dimension
     comes straight out of an aggregate on the key. `how` is inner, left, left_semi or left_anti.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be of type {how!r}")
-    salts = [1] if _is_broadcast(dimension) else _salts_per_bucket(facts, key, rows_per_task)
+    salts = [1] if _is_small(dimension) or _is_small(facts) else _salts_per_bucket(facts, key, rows_per_task)
     if max(salts) == 1:
         return facts.join(dimension, key, how)
     salt_count = f"{constant(salts, 'array<int>')}[{_bucket(facts, key)}]"
@@ -35,7 +35,7 @@ def lookup_join(
     return salted.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
-def _is_broadcast(frame: DataFrame) -> bool:
+def _is_small(frame: DataFrame) -> bool:
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(frame) <= threshold
 

@@ -34,7 +34,7 @@ TRACK_CREDITS = """struct<
 
 ENDPOINT_ENTRIES = {"tracks": TRACK, "artists": ARTIST, "audio_features": FEATURES}
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "faulty"}
 
 
 def _read_list(document_type: str, *path: str) -> Column:
@@ -42,15 +42,17 @@ def _read_list(document_type: str, *path: str) -> Column:
 
     On its own, `from_json` ignores text after the first value, and cannot tell broken JSON from JSON of
     another shape. A marker placed after the body is reached only if the body is exactly one JSON value.
+    The parser also carries on past some errors; only then is the body read again, for its syntax alone.
     """
-    wrapped = F.expr("""concat('[{"document":', body, ',"marker":true}]')""")
-    parsed = F.from_json(wrapped, f"array<struct<document: {document_type}, marker: boolean>>", _STRICT_JSON)
+    wrapped = F.expr("""concat('{"document":', body, ',"marker":true}')""")
+    parsed = F.from_json(wrapped, f"document {document_type}, marker boolean, faulty string", _STRICT_JSON)
+    has_valid_syntax = F.from_json(wrapped, "marker boolean", _STRICT_JSON)["marker"]
 
     def unwrap(wrapper: Column) -> Column:
-        entries = reduce(getitem, path, wrapper["document"])
-        return F.when(wrapper["marker"], F.struct(entries.alias("entries")))
+        well_formed = wrapper["marker"] & (wrapper["faulty"].isNull() | has_valid_syntax)
+        return F.when(well_formed, F.struct(reduce(getitem, path, wrapper["document"]).alias("entries")))
 
-    return F.get(F.transform(parsed, unwrap), 0)
+    return F.transform(F.array(parsed), unwrap)[0]
 
 
 def _lookup_list(endpoint: str, entry: str) -> Column:
