@@ -26,15 +26,17 @@ def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate(labels)
 
 
-def offsets_from(points: np.ndarray, centres: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Each point less its centre."""
-    return points - centres.T.take(labels, axis=1).T
-
-
-def cluster_sums(points: np.ndarray, labels: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
-    """The number of points in each cluster, and their sum."""
-    sums = [np.bincount(labels, coordinate, clusters) for coordinate in points.T]
-    return np.bincount(labels, minlength=clusters), np.column_stack(sums)
+def assignment_sums(points: np.ndarray, centres: np.ndarray, earlier: np.ndarray | None = None) -> np.ndarray:
+    """One row per centre, summed over the points nearest to it.
+
+    The columns are their number, how many had another of the `earlier` centres, their squared distance
+    from the centre, and their offsets from it. Offsets, unlike plain sums, keep equal points' mean exact.
+    """
+    labels = nearest_centre(points, centres)
+    moved = labels != (labels if earlier is None else nearest_centre(points, earlier))
+    offsets = points.T - centres.T.take(labels, axis=1)
+    columns = [None, moved, np.einsum("ij,ij->j", offsets, offsets), *offsets]
+    return np.column_stack([np.bincount(labels, weights, len(centres)) for weights in columns])
 
 
 def propose_centres(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.functions import vectors
-from trackloom.kernels.centres import cluster_sums, nearest_centre, offsets_from
-from trackloom.operators.blocks import Block, RowBlocks
+from trackloom.kernels.centres import nearest_centre
+from trackloom.operators.blocks import RowBlocks
 from trackloom.operators.evaluation import matrix_function
 from trackloom.operators.joins import lookup_join
 from trackloom.operators.keyed import first_per_key
+from trackloom.operators.kmeans import lloyd_step
 from trackloom.operators.neighbours import NeighbourIndex, SearchSettings
 from trackloom.schemas import DEFAULT_SEED
 from trackloom.session import measured, small_frame
@@ -95,21 +94,15 @@ def _nearest_by_join(rows: DataFrame, vector: vectors.Vector, centres: DataFrame
 def _iterate_on_blocks(
     points: DataFrame, vector: vectors.Vector, labels: np.ndarray, centres: np.ndarray, iterations: int
 ) -> tuple[DataFrame, DataFrame]:
-    def measure(block: Block, current: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        nearest = nearest_centre(block.points, current)
-        sums = cluster_sums(offsets_from(block.points, current, nearest), nearest, len(current))
-        return np.append(np.column_stack(sums), np.sum(nearest != nearest_centre(block.points, earlier)))
-
-    assigning = centres
+    k, assigning = len(labels), centres
     with RowBlocks(points, "unique_id", vector, DEFAULT_SEED) as blocks:
-        for iteration in range(iterations if len(labels) else 0):
-            *sums, moved_rows = blocks.total(partial(measure, current=centres, earlier=assigning))
-            sizes, offsets = np.hsplit(np.reshape(sums, (len(labels), -1)), [1])
-            assigning, centres = centres, centres + offsets / np.maximum(sizes, 1)
-            if iteration and not moved_rows:
+        for iteration in range(iterations if k else 0):
+            step = lloyd_step(blocks, {k: centres}, {k: assigning})[k]
+            assigning, centres = centres, step.means
+            if iteration and not step.moved_rows:
                 break
     label = matrix_function(lambda values: labels[nearest_centre(values, assigning), None], vector)
-    assigned = points.where(F.lit(len(labels) > 0)).select("*", F.explode(label.cast("array<int>")).alias("cluster"))
+    assigned = points.where(F.lit(k > 0)).select("*", F.explode(label.cast("array<int>")).alias("cluster"))
     moved = list(zip(labels.tolist(), centres, strict=True))
     return assigned, small_frame(points.sparkSession, moved, "cluster int, centre array<double>")
 

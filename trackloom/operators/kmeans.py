@@ -8,15 +8,15 @@ in the same passes over the table.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import astuple, dataclass
+from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.functions import vectors
-from trackloom.kernels.centres import cluster_sums, nearest_centre, offsets_from, propose_centres
+from trackloom.kernels.centres import assignment_sums, nearest_centre, propose_centres
 from trackloom.operators.blocks import Block, RowBlocks
 from trackloom.operators.evaluation import matrix_function
 from trackloom.schemas import DEFAULT_SEED
@@ -30,8 +30,8 @@ class Clustering:
     """Centres, numbered by the smallest id among their rows, with each one's size and inertia."""
 
     centres: np.ndarray
-    sizes: Sequence[int]
-    inertias: Sequence[float]
+    sizes: np.ndarray
+    inertias: np.ndarray
 
     def assign(self, frame: DataFrame, vector: vectors.Vector, output: str = "cluster") -> DataFrame:
         """Add the number of each row's nearest centre."""
@@ -40,6 +40,33 @@ class Clustering:
         return frame.withColumn(output, labels[0].cast("int"))
 
 
+class Step(NamedTuple):
+    """What a Lloyd iteration found for each centre, and how many rows changed their centre in it."""
+
+    sizes: np.ndarray
+    inertias: np.ndarray
+    means: np.ndarray
+    moved_rows: int
+
+
+def lloyd_step(
+    blocks: RowBlocks, centres: Mapping[int, np.ndarray], earlier: Mapping[int, np.ndarray]
+) -> dict[int, Step]:
+    """One iteration for each of several sets of centres, in one pass. A centre without rows stays put."""
+
+    def measure(block: Block) -> np.ndarray:
+        return np.vstack([assignment_sums(block.points, centres[key], earlier.get(key)) for key in centres]).ravel()
+
+    totals = blocks.total(measure).reshape(-1, 3 + blocks.width)
+    steps = {}
+    for key, current in centres.items():
+        own, totals = np.split(totals, [len(current)])
+        sizes, moved, inertias = own[:, :3].T
+        means = current + own[:, 3:] / np.maximum(sizes, 1)[:, None]
+        steps[key] = Step(sizes.astype(np.int64), inertias, means, int(moved.sum()))
+    return steps
+
+
 def with_clusters(frame: DataFrame, id_column: str, vector: vectors.Vector, k: int, seed: int) -> DataFrame:
     """Fit k clusters, and add each row's `cluster`."""
     with RowBlocks(frame, id_column, vector, seed) as blocks:
@@ -59,25 +86,26 @@ def fit_kmeans(
     Lloyd iterations over the whole table, until a further one would move at most `tolerance` of the
     rows, and no centre by more than twice that share of the rows' typical distance to their centre.
     """
-    fitted = {k: Clustering(np.empty((0, blocks.width)), [], []) for k in cluster_counts}
-    centres = _starting_centres(blocks, cluster_counts, seed) if blocks.rows else {}
+    if not blocks.rows:
+        return {k: Clustering(np.empty((0, blocks.width)), np.empty(0), np.empty(0)) for k in cluster_counts}
+    centres = _starting_centres(blocks, cluster_counts, seed)
+    fitted: dict[int, Clustering] = {}
     earlier: dict[int, np.ndarray] = {}
     for _ in range(max_iterations):
         if not centres:
             break
-        for k, clusters in _measure(blocks, centres, earlier).items():
-            if k in earlier and _has_settled(clusters, centres[k], earlier.pop(k), tolerance):
+        for k, step in lloyd_step(blocks, centres, earlier).items():
+            if k in earlier and _has_settled(step, centres[k] - earlier.pop(k), tolerance):
                 del centres[k]
                 continue
-            occupied = centres[k][[row.cluster for row in clusters]]
-            fitted[k] = Clustering(occupied, [row.size for row in clusters], [row.inertia for row in clusters])
-            centres[k] = occupied + np.array([np.divide(row.offsets, row.size) for row in clusters])
-            farthest = max(row.farthest for row in clusters)
-            if len(clusters) < k and farthest.distance > 0:
-                centres[k] = np.vstack([centres[k], farthest.point])
+            occupied = step.sizes > 0
+            fitted[k] = Clustering(centres[k][occupied], step.sizes[occupied], step.inertias[occupied])
+            centres[k] = step.means[occupied]
+            if len(centres[k]) < k and step.inertias.any():
+                centres[k] = np.vstack([centres[k], _farthest_point(blocks, centres[k])])
             else:
-                earlier[k] = occupied
-    return fitted
+                earlier[k] = fitted[k].centres
+    return _in_order_of_first_id(blocks, fitted)
 
 
 def _starting_centres(blocks: RowBlocks, cluster_counts: Sequence[int], seed: int) -> dict[int, np.ndarray]:
@@ -88,7 +116,7 @@ def _starting_centres(blocks: RowBlocks, cluster_counts: Sequence[int], seed: in
         for k in cluster_counts:
             for start in range(block.number, _STARTS, proposers):
                 centres = propose_centres(sample, k, np.random.default_rng([seed, k, start]))
-                cost = np.square(offsets_from(sample, centres, nearest_centre(sample, centres))).mean()
+                cost = np.square(sample - centres[nearest_centre(sample, centres)]).mean()
                 yield {"cost": cost, "start": start, "k": k, "centres": centres.tolist()}
 
     proposals = blocks.summarise(propose, "cost double, start int, k int, centres array<array<double>>", proposers)
@@ -96,47 +124,33 @@ def _starting_centres(blocks: RowBlocks, cluster_counts: Sequence[int], seed: in
     return {row.k: np.array(row.centres) for row in cheapest_last}
 
 
-def _measure(
-    blocks: RowBlocks, centres: Mapping[int, np.ndarray], earlier: Mapping[int, np.ndarray]
-) -> dict[int, list[Row]]:
-    """Assign every row, and sum up each non-empty cluster. Clusters come in the order of their smallest id."""
+def _has_settled(step: Step, shifts: np.ndarray, tolerance: float) -> bool:
+    rows = step.sizes.sum()
+    typical_distance = np.sqrt(step.inertias.sum() / rows)
+    largest_shift = np.linalg.norm(shifts, axis=1).max()
+    return step.moved_rows <= tolerance * rows and largest_shift <= 2 * tolerance * typical_distance
+
+
+def _farthest_point(blocks: RowBlocks, centres: np.ndarray) -> list[float]:
+    """The point that is served worst, which is where a missing cluster is started."""
+
+    def farthest(block: Block) -> list[dict[str, Any]]:
+        distances = np.square(block.points - centres[nearest_centre(block.points, centres)]).sum(axis=1)
+        return [{"distance": distances.max(), "point": block.points[distances.argmax()]}]
 
-    def describe(block: Block) -> Iterator[dict[str, Any]]:
+    return blocks.summarise(farthest, "distance double, point array<double>").agg(F.max(F.struct("*"))).first()[0].point
+
+
+def _in_order_of_first_id(blocks: RowBlocks, fitted: Mapping[int, Clustering]) -> dict[int, Clustering]:
+    centres = {k: clustering.centres for k, clustering in fitted.items()}
+
+    def first_ids(block: Block) -> Iterator[dict[str, Any]]:
         for k, current in centres.items():
             labels = nearest_centre(block.points, current)
-            moved = labels != (nearest_centre(block.points, earlier[k]) if k in earlier else labels)
-            offsets = offsets_from(block.points, current, labels)
-            distances = np.einsum("ij,ij->i", offsets, offsets)
-            sizes, offset_sums = cluster_sums(offsets, labels, len(current))
-            for cluster in np.flatnonzero(sizes):
-                members = np.flatnonzero(labels == cluster)
-                farthest = members[distances[members].argmax()]
-                yield {
-                    "k": k,
-                    "cluster": cluster,
-                    "size": len(members),
-                    "moved": moved[members].sum(),
-                    "inertia": distances[members].sum(),
-                    "first_id": block.ids[members].min(),
-                    "offsets": offset_sums[cluster],
-                    "farthest": {"distance": distances[farthest], "point": block.points[farthest]},
-                }
-
-    schema = """
-        k int, cluster int, size bigint, moved bigint, inertia double, first_id bigint, offsets array<double>,
-        farthest struct<distance: double, point: array<double>>"""
-    width = next(iter(centres.values())).shape[1]
-    offsets = vectors.as_array([f"sum({term})" for term in vectors.elements("offsets", width)])
-    totals = [f"sum({name}) AS {name}" for name in ("size", "moved", "inertia")]
-    totals += ["min(first_id) AS first_id", f"{offsets} AS offsets", "max(farthest) AS farthest"]
-    rows = blocks.summarise(describe, schema).groupBy("k", "cluster").agg(*map(F.expr, totals)).collect()
-    rows.sort(key=lambda row: row.first_id)
-    return {k: [row for row in rows if row.k == k] for k in centres}
-
-
-def _has_settled(clusters: Sequence[Row], centres: np.ndarray, earlier: np.ndarray, tolerance: float) -> bool:
-    rows = sum(row.size for row in clusters)
-    typical_distance = np.sqrt(sum(row.inertia for row in clusters) / rows)
-    largest_shift = np.linalg.norm(centres - earlier, axis=1).max()
-    few_moved = sum(row.moved for row in clusters) <= tolerance * rows
-    return few_moved and largest_shift <= 2 * tolerance * typical_distance
+            for cluster in np.unique(labels):
+                yield {"k": k, "cluster": cluster, "id": block.ids[labels == cluster].min()}
+
+    firsts = blocks.summarise(first_ids, "k int, cluster int, id bigint").groupBy("k", "cluster").min("id").collect()
+    firsts.sort(key=lambda row: row[2])
+    orders = {k: [row.cluster for row in firsts if row.k == k] for k in fitted}
+    return {k: Clustering(*(values[orders[k]] for values in astuple(fitted[k]))) for k in fitted}
