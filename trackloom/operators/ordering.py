@@ -25,15 +25,14 @@ def sorted_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def with_position(frame: DataFrame, order: Sequence[str], name: str = "position") -> DataFrame:
-    """Number the rows 0, 1, 2, ... without gaps. The `order` columns must identify a row.
+    """Number the rows 0, 1, 2, ... without gaps. Rows that tie in the `order` columns follow in any order.
 
     A position is the row's place in its slice plus the sizes of the slices before it. Only those
     sizes are collected, one number per partition.
     """
     sliced = sorted_slices(frame, order)
-    slices = sliced.rdd.getNumPartitions()
-    sizes = dict(sliced.groupBy("_slice").count().collect()) if slices > 1 else {}
-    starts = [0, *accumulate(sizes.get(number, 0) for number in range(slices - 1))]
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    starts = [0, *accumulate(sizes.get(number, 0) for number in range(max(sizes, default=0)))]
     position = f"{constant(starts, 'array<bigint>')}[_slice] + _row AS {quoted(name)}"
     return sliced.selectExpr("* EXCEPT (_slice, _row)", position)
 

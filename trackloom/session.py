@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trackloom.sources.folders import Folder
+from trackloom.sources.folders import Folder, TemporaryFolder
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,6 +31,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+Keep = Callable[[DataFrame], DataFrame]
+
 _folder_lock = threading.Lock()
 
 
@@ -70,11 +72,42 @@ def measured(frame: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table, whose true size the optimizer can see.
 
     Spark guesses that an aggregate is as large as its input. Once measured, a summary that turns out to
-    be under the broadcast threshold is joined without shuffling the other side.
+    be under the broadcast threshold is joined without shuffling the other side. The table is removed
+    when the application exits; use `scratch` for tables that are not needed that long.
     """
-    path = f"{shared_folder(frame.sparkSession)}/table-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _stored(frame, TemporaryFolder(frame.sparkSession, shared_folder(frame.sparkSession)))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Keep]:
+    """Give a function that works like `measured`, but whose tables are removed at the end of the block."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    try:
+        yield lambda frame: _stored(frame, folder)
+    finally:
+        folder.remove()
+
+
+def _stored(frame: DataFrame, folder: Folder) -> DataFrame:
+    """Write a new table in the folder. Spark drops the shuffle files behind it, which nothing reads again."""
+    spark = frame.sparkSession
+    path = f"{folder.path}/table-{uuid.uuid4().hex}"
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the length of a block, unless the session has chosen one already."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:

@@ -54,3 +54,17 @@ class Folder:
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new folder under `parent`, which is removed on request or else when the application exits."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self.create()
+        self._files.deleteOnExit(self._hadoop_path(self.path))
+
+    def remove(self) -> None:
+        """Remove the folder and all that was written to it."""
+        self._files.delete(self._hadoop_path(self.path), True)
+        self._files.cancelDeleteOnExit(self._hadoop_path(self.path))
