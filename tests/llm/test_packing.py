@@ -16,7 +16,7 @@ from trackloom.llm.tokens import ID_TYPE, text_encoder, token_pieces
 from trackloom.session import small_frame
 
 CAPACITY = 24
-WORD_PARTS = [*"aZÉİΣß'.,!<|7 \n\x0b\x1c\xa0\N{COMBINING ACUTE ACCENT}", "'s", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+WORD_PARTS = [*"aZÉÍÿİΣß'.,!<|7 \n\x0b\x1c\xa0\N{COMBINING ACUTE ACCENT}", "'s", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
@@ -92,7 +92,7 @@ def test_dominant_sets_are_fixed_in_bulk():
 @settings(max_examples=300, deadline=None)
 @given(text=st.lists(st.sampled_from(WORD_PARTS), max_size=14).map("".join))
 def test_remembered_words_give_the_tokenizers_ids(name, text):
-    ids = np.frombuffer(text_encoder(tokenizer(name))(text.encode()), ID_TYPE)
+    ids = np.frombuffer(text_encoder(tokenizer(name))([text.encode()])[0], ID_TYPE)
     assert ids.tolist() == tokenizer(name).encode(text, add_special_tokens=False).ids
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+import struct
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -16,9 +19,12 @@ ID_TYPE = np.dtype("<u4")
 
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PIECE_TYPES = {"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"}
-_CACHED_WORDS = 500_000
-_CACHED_WORD_BYTES = 64
-_PROBE = " The  QUICK fox,\tit's said,\r\njumped 12 times (twice!). Déjà vu.\x0b\x0cOf the <b>end</b>... \n".encode()
+_CACHED_WORDS = 340_000
+_CACHED_WORD_LENGTH = 32
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# A byte-level vocabulary spells the bytes that Latin-1 cannot print with the characters from 256 on.
+_BYTE_STAND_INS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+_PROBE = " The  QUICK fox,\tit's said,\r\njumped 12 times (so!). Déjà aquí, Maß.\x0b\x0cOf the <b>end</b>... \n".encode()
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int) -> DataFrame:
@@ -32,58 +38,66 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
     its id is null or repeated. Other columns are ignored, and an empty table gives no pieces.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    end = np.array([end_id], ID_TYPE).tobytes()
-    width = ID_TYPE.itemsize
+    end, width = _packed([end_id]), ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = text_encoder(Tokenizer.from_str(definition))
         for batch in batches:
             doc_ids = iter(batch["doc_id"].to_pylist())
-            for texts in text_blocks(batch["text"], block_bytes=1 << 20):
+            for texts in text_blocks(batch["text"], block_bytes=1 << 22, block_rows=len(batch)):
                 pieces = []
-                for text, doc_id in zip(texts, doc_ids, strict=False):
-                    ids = encode(text) + end
+                for body, doc_id in zip(encode(texts), doc_ids, strict=False):
+                    ids = body + end
                     for piece, start in enumerate(range(0, len(ids) // width, max_length)):
                         part = ids[start * width : (start + max_length) * width]
                         pieces.append((doc_id, piece, start, len(part) // width, part))
                 yield pa.RecordBatch.from_struct_array(pa.array(pieces, pa.struct(_PIECE_TYPES)))
 
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").mapInArrow(cut, _PIECE_SCHEMA)
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(string(text)) AS text")
+    return texts.mapInArrow(cut, _PIECE_SCHEMA)
 
 
-def text_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to packed ids.
+def text_encoder(tokenizer: Tokenizer) -> Callable[[list[bytes]], list[bytes]]:
+    """A function from UTF-8 texts to their packed ids.
 
-    A tokenizer that drops white space and case gives a word the same ids wherever it stands, so each word is
-    encoded once and remembered, which is several times faster. A probe tells whether the tokenizer is of
+    A byte-level tokenizer that drops white space and case gives a word the same ids wherever it stands, so each
+    word is encoded once and remembered, which is several times faster. A probe tells whether the tokenizer is of
     that kind; any other is given whole texts.
     """
+    known = _WordIds(tokenizer)
 
-    def whole(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
+    def whole(texts: list[bytes]) -> list[bytes]:
+        return [_packed(tokenizer.encode(text.decode(), add_special_tokens=False).ids) for text in texts]
 
-    known = _WordIds(whole)
+    def by_word(texts: list[bytes]) -> list[bytes]:
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        coded = words.flatten().dictionary_encode()
+        ids = pa.array(list(map(known.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"").to_pylist()
 
-    def by_word(text: bytes) -> bytes:
-        return b"".join(map(known.__getitem__, text.split()))
+    return by_word if by_word([_PROBE]) == whole([_PROBE]) else whole
 
-    return by_word if by_word(_PROBE) == whole(_PROBE) else whole
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class _WordIds(dict):
     """The packed ids of the words met so far, up to a fixed number of words."""
 
-    def __init__(self, encode: Callable[[bytes], bytes]):
+    def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self._encode = encode
-
-    def __missing__(self, word: bytes) -> bytes:
-        if word.endswith((b".", b",")) and word[-2:-1].isalpha():
-            return self[word[:-1]] + self[word[-1:]]
-        if word[:1].isupper():
-            return self[word[:1].lower() + word[1:]]
-        ids = self._encode(word)
-        if len(self) < _CACHED_WORDS and len(word) <= _CACHED_WORD_BYTES:
+        self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            ids = _packed(self._encode(word, add_special_tokens=False).ids)
+        elif (letters := plain[1].lower()) != word:
+            return self[letters] + self[plain[2]]
+        else:
+            # Lower-case letters need no normalising or splitting, which would cost twice as much as the merges.
+            spelling = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_STAND_INS)
+            ids = _packed([token.id for token in self._merge(spelling)])
+        if len(self) < _CACHED_WORDS and len(word) <= _CACHED_WORD_LENGTH:
             self[word] = ids
         return ids
