@@ -50,6 +50,18 @@ def best_inertia(points: np.ndarray, k: int) -> float:
     return min(distances_to(points, centres).min(axis=1).sum() for centres in runs)
 
 
+def best_seeded_inertia(points: np.ndarray, k: int, iterations: int) -> float:
+    """The least inertia of ten runs that start from k-means++ on all points."""
+    random, inertias = np.random.default_rng(0), []
+    for _ in range(10):
+        centres, distances = [], np.full(len(points), 1e300)
+        while len(centres) < k:
+            centres.append(points[random.choice(len(points), p=distances / distances.sum())])
+            distances = np.minimum(distances, distances_to(points, centres[-1:])[:, 0])
+        inertias.append(distances_to(points, lloyd(points, np.array(centres), iterations)[1]).min(axis=1).sum())
+    return min(inertias)
+
+
 def silhouettes(points: np.ndarray, labels: np.ndarray, count_self: bool = False) -> np.ndarray:
     """With `count_self` a point is also compared with itself, as it is among many draws with replacement."""
     _, groups, sizes = np.unique(labels, return_inverse=True, return_counts=True)

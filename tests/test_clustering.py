@@ -4,8 +4,18 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from tests.plain_numpy import best_inertia, column, complete_tracks, distances_to, lloyd, silhouettes
-from tests.support import assert_same_rows, data_folder, listing, rows_of, run_sql
+from tests.plain_numpy import (
+    assert_settled_clusters,
+    best_inertia,
+    best_seeded_inertia,
+    column,
+    complete_tracks,
+    distances_to,
+    lloyd,
+    silhouettes,
+)
+from tests.support import WHOLE_FEATURES, assert_same_rows, data_folder, listing, rows_of, run_sql
+from trackloom.operators import blocks as row_blocks
 from trackloom.operators.blocks import RowBlocks
 from trackloom.operators.clusters import cluster_moments, refine_clusters
 from trackloom.operators.kmeans import fit_kmeans
@@ -15,6 +25,7 @@ from trackloom.plans import clustering
 from trackloom.plans.clustering_sql import CLUSTERED_VECTORS
 from trackloom.plans.embeddings import build_pca_embeddings
 from trackloom.plans.search_sql import VALID_VECTORS
+from trackloom.schemas import AUDIO_FEATURES
 from trackloom.session import small_frame
 from trackloom.sources.versions import read_table
 
@@ -54,6 +65,28 @@ def test_rare_points_that_no_start_has_seen_get_clusters(spark):
     assert list(fitted[5].sizes) == list(fitted[6].sizes) == [119_996, 1, 1, 1, 1]
 
 
+def test_a_few_far_rows_among_many_blocks_decide_the_starts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(row_blocks, "BLOCK_ROWS", 400)
+    random = np.random.default_rng(0)
+    catalog = [listing(n, **dict.fromkeys(WHOLE_FEATURES, 1)) for n in range(20_000)]
+    for name in sorted(set(AUDIO_FEATURES) - set(WHOLE_FEATURES)):
+        for row in random.choice(len(catalog), 4):
+            catalog[row][name] = 1000.0
+    folder = data_folder(tmp_path, track_catalog=catalog)
+    sound = complete_tracks(folder).sound
+    best = {k: best_seeded_inertia(sound, k, iterations=10) for k in range(2, 11)}
+    found = dict(clustering.kmeans_k_sweep(spark, folder).groupBy("k").sum("inertia").collect())
+    assert all(found[k] <= 1.2 * best[k] for k in best)
+    labels = column(build_pca_embeddings(spark, folder).orderBy("unique_id").collect(), "cluster")
+    assert assert_settled_clusters(sound, labels, 6) <= 1.2 * best[6]
+
+
+def test_an_unsettled_fit_is_reported(spark):
+    with RowBlocks(spark.range(100), "id", ["double(id)"], seed=44) as blocks:
+        with pytest.warns(RuntimeWarning, match=r"not settled after 1 iterations for k in \[3\]"):
+            assert len(fit_kmeans(blocks, [3], max_iterations=1)[3].centres) == 3
+
+
 def test_fit_does_not_depend_on_partitioning(spark, like_a_large_table):
     frame = spark.range(20_000).selectExpr("id", "hash(id) / 2e9 AS x", "hash(id, 1) / 2e9 AS y")
     first, second = (fit(frame.repartition(parts), [4])[4] for parts in (1, 7))

@@ -6,6 +6,7 @@ import numpy as np
 
 _POINTS_AT_ONCE = 4_096
 _LOCAL_ITERATIONS = 60
+_SAMPLING_ROUNDS = 5
 
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -39,21 +40,46 @@ def assignment_sums(points: np.ndarray, centres: np.ndarray, earlier: np.ndarray
     return np.column_stack([np.bincount(labels, weights, len(centres)) for weights in columns])
 
 
-def propose_centres(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Up to k starting centres: greedy k-means++ (Arthur and Vassilvitskii, 2007), settled on these points."""
-    centres = points[random.integers(len(points), size=1)]
-    distances = np.square(points - centres).sum(axis=1)
-    while len(centres) < k and distances.any():
-        trials = points[random.choice(len(points), size=4, p=distances / distances.sum())]
-        outcomes = np.minimum(distances, np.square(points - trials[:, None]).sum(axis=2))
+def condense(points: np.ndarray, weights: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
+    """At most about `size` rows of a weight and a mean, which together stand for all the weighted points.
+
+    Representatives are drawn in rounds, with chances that grow with the squared distance from those drawn before
+    (k-means||; Bahmani et al., 2012). A few far points thus keep their own place beside any number of close ones.
+    """
+    labels, distances, drawn = np.zeros(len(points), int), np.full(len(points), np.inf), 0
+    for _ in range(_SAMPLING_ROUNDS):
+        chances = weights * distances if drawn else weights
+        if not (count := min(-(-size // _SAMPLING_ROUNDS), np.count_nonzero(chances))):
+            break
+        chosen = points[np.argsort(-chances / random.exponential(size=len(points)))[:count]]
+        nearest = nearest_centre(points, chosen)
+        new_distances = np.square(points - chosen[nearest]).sum(axis=1)
+        labels = np.where(new_distances < distances, drawn + nearest, labels)
+        distances, drawn = np.minimum(distances, new_distances), drawn + count
+    _, firsts, labels = np.unique(labels, return_index=True, return_inverse=True)
+    return np.column_stack([np.bincount(labels, weights), _means(points, weights, labels, points[firsts])])
+
+
+def propose_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Up to k starting centres: greedy k-means++ (Arthur and Vassilvitskii, 2007), settled on the weighted points."""
+    centres = points[random.choice(len(points), size=1, p=weights / weights.sum())]
+    costs = weights * np.square(points - centres).sum(axis=1)
+    while len(centres) < k and costs.any():
+        trials = points[random.choice(len(points), size=4, p=costs / costs.sum())]
+        outcomes = np.minimum(costs, weights * np.square(points - trials[:, None]).sum(axis=2))
         best = outcomes.sum(axis=1).argmin()
-        centres, distances = np.vstack([centres, trials[best]]), outcomes[best]
+        centres, costs = np.vstack([centres, trials[best]]), outcomes[best]
     labels = None
     for _ in range(_LOCAL_ITERATIONS):
         labels, before = nearest_centre(points, centres), labels
         if np.array_equal(labels, before):
             break
-        membership = (labels == np.arange(len(centres))[:, None]).astype(float)
-        sizes = membership.sum(axis=1, keepdims=True)
-        centres = np.where(sizes > 0, membership @ points / np.maximum(sizes, 1), centres)
+        centres = _means(points, weights, labels, centres)
     return centres
+
+
+def _means(points: np.ndarray, weights: np.ndarray, labels: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each centre moved to the weighted mean of its points. Weights are row counts, so at least 1."""
+    offsets = (points - centres[labels]).T * weights
+    sums = np.column_stack([np.bincount(labels, values, len(centres)) for values in (weights, *offsets)])
+    return centres + sums[:, 1:] / np.maximum(sums[:, :1], 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -17,12 +18,12 @@ from trackloom.functions.scalars import quoted, random_key
 from trackloom.functions.vectors import Vector, as_array
 from trackloom.kernels.arrow import to_matrix
 
-BLOCK_ROWS = 131_072
-_SMALL_BLOCK_ROWS = 4_096
-_SMALL_BLOCKS = 8
-_BLOCKS_PER_TASK = 8
-_FAN_IN = 64
-_PARTIAL_SCHEMA = "part bigint, total array<double>"
+BLOCK_ROWS = 10_000
+_BLOCKS_PER_TASK = 100
+_FAN_IN = 32
+_PARTIAL_SCHEMA = "part bigint, numbers binary"
+
+Combine = Callable[[list[np.ndarray]], np.ndarray]
 
 
 def sum_batches(frame: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
@@ -55,7 +56,7 @@ class RowBlocks:
 
     def __init__(self, frame: DataFrame, id_column: str, vector: Vector, seed: int):
         self.rows, self.width = frame.count(), len(vector)
-        self.count = max(1, min(self.rows // _SMALL_BLOCK_ROWS, _SMALL_BLOCKS), math.ceil(self.rows / BLOCK_ROWS))
+        self.count = max(1, math.ceil(self.rows / BLOCK_ROWS))
         cores = frame.sparkSession.sparkContext.defaultParallelism
         self._tasks = max(min(self.count, cores), math.ceil(self.count / _BLOCKS_PER_TASK))
         key = random_key(quoted(id_column), seed)
@@ -76,25 +77,30 @@ class RowBlocks:
         self._packed.unpersist()
 
     def total(self, measure: Callable[[Block], np.ndarray]) -> np.ndarray:
-        """The sum over all blocks of a fixed-length vector.
+        """The sum over all blocks of a fixed-length vector."""
+        return self.reduce(measure, partial(np.sum, axis=0))
+
+    def reduce(self, measure: Callable[[Block], np.ndarray], combine: Combine) -> np.ndarray:
+        """Turn each block into a vector, and `combine` these in a fixed tree, so that every run gives the same bits."""
+
+        def of_block(block: Block) -> list[dict[str, Any]]:
+            return [{"part": block.number, "numbers": measure(block).astype(np.float64).tobytes()}]
+
+        def of_group(group: pa.Table) -> pa.Table:
+            return pa.table({"part": group["parent"][:1], "numbers": [combine(_in_order(group.to_pylist())).tobytes()]})
 
-        The blocks are added up in a fixed tree, so that every run gives the same bits.
-        """
-        partials = self.summarise(lambda block: [{"part": block.number, "total": measure(block)}], _PARTIAL_SCHEMA)
-        parts = self.count
+        partials, parts = self.summarise(of_block, _PARTIAL_SCHEMA), self.count
         while parts > _FAN_IN:
             groups = partials.selectExpr(f"part div {_FAN_IN} AS parent", "*").groupBy("parent")
-            partials, parts = groups.applyInArrow(_add_in_order, _PARTIAL_SCHEMA), math.ceil(parts / _FAN_IN)
-        return np.sum([total for _, total in sorted(partials.collect())], axis=0)
+            partials, parts = groups.applyInArrow(of_group, _PARTIAL_SCHEMA), math.ceil(parts / _FAN_IN)
+        return combine(_in_order(partials.collect()))
 
     def checksum(self) -> int:
         """A number that changes with the rows."""
         return int(self.total(lambda block: np.array([zlib.crc32(block.points.T)], float))[0])
 
-    def summarise(
-        self, describe: Callable[[Block], Iterable[dict[str, Any]]], schema: str, first: int | None = None
-    ) -> DataFrame:
-        """The rows that `describe` gives for each block, or for the `first` few."""
+    def summarise(self, describe: Callable[[Block], Iterable[dict[str, Any]]], schema: str) -> DataFrame:
+        """The rows that `describe` gives for each block."""
         struct = StructType.fromDDL(schema)
         arrow_schema = to_arrow_schema(struct)
 
@@ -103,13 +109,11 @@ class RowBlocks:
                 for block in _unpack(batch):
                     yield pa.RecordBatch.from_pylist(list(describe(block)), arrow_schema)
 
-        chosen = self._packed if first is None else self._packed.where(f"block < {first}")
-        return chosen.mapInArrow(of_batches, struct)
+        return self._packed.mapInArrow(of_batches, struct)
 
 
-def _add_in_order(partials: pa.Table) -> pa.Table:
-    total = to_matrix(partials.sort_by("part")["total"]).sum(axis=0)
-    return pa.table({"part": partials["parent"][:1], "total": [total]})
+def _in_order(partials: list) -> list[np.ndarray]:
+    return [np.frombuffer(row["numbers"]) for row in sorted(partials, key=lambda row: row["part"])]
 
 
 def _pack(rows: pa.Table) -> pa.Table:

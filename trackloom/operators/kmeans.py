@@ -7,7 +7,8 @@ in the same passes over the table.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import warnings
+from collections.abc import Hashable, Iterator, Mapping, Sequence
 from dataclasses import astuple, dataclass
 from typing import Any, NamedTuple
 
@@ -16,13 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.functions import vectors
-from trackloom.kernels.centres import assignment_sums, nearest_centre, propose_centres
+from trackloom.kernels.centres import assignment_sums, condense, nearest_centre, propose_centres
 from trackloom.operators.blocks import Block, RowBlocks
 from trackloom.operators.evaluation import matrix_function
 from trackloom.schemas import DEFAULT_SEED
 
-_STARTS = 8
-_ROWS_PER_START = 8_192
+_STARTS = 10
+_SUMMARY_ROWS_PER_CLUSTER = 16
 
 
 @dataclass(frozen=True)
@@ -50,8 +51,8 @@ class Step(NamedTuple):
 
 
 def lloyd_step(
-    blocks: RowBlocks, centres: Mapping[int, np.ndarray], earlier: Mapping[int, np.ndarray]
-) -> dict[int, Step]:
+    blocks: RowBlocks, centres: Mapping[Hashable, np.ndarray], earlier: Mapping[Hashable, np.ndarray]
+) -> dict[Hashable, Step]:
     """One iteration for each of several sets of centres, in one pass. A centre without rows stays put."""
 
     def measure(block: Block) -> np.ndarray:
@@ -82,9 +83,10 @@ def fit_kmeans(
 ) -> dict[int, Clustering]:
     """Fit a clustering for each k, with fewer clusters only if there are fewer distinct points.
 
-    A few tasks propose starting centres from their own rows. The best proposal is then improved by
-    Lloyd iterations over the whole table, until a further one would move at most `tolerance` of the
+    Several starts are proposed from a weighted summary of all rows, and the one with the least inertia over
+    the whole table is improved by Lloyd iterations, until a further one would move at most `tolerance` of the
     rows, and no centre by more than twice that share of the rows' typical distance to their centre.
+    A `RuntimeWarning` names each k that has not got there after `max_iterations`.
     """
     if not blocks.rows:
         return {k: Clustering(np.empty((0, blocks.width)), np.empty(0), np.empty(0)) for k in cluster_counts}
@@ -105,23 +107,31 @@ def fit_kmeans(
                 centres[k] = np.vstack([centres[k], _farthest_point(blocks, centres[k])])
             else:
                 earlier[k] = fitted[k].centres
+    if centres:
+        message = f"k-means has not settled after {max_iterations} iterations for k in {sorted(centres)}"
+        warnings.warn(message, RuntimeWarning, stacklevel=2)
     return _in_order_of_first_id(blocks, fitted)
 
 
 def _starting_centres(blocks: RowBlocks, cluster_counts: Sequence[int], seed: int) -> dict[int, np.ndarray]:
-    proposers = min(blocks.count, _STARTS)
-
-    def propose(block: Block) -> Iterator[dict[str, Any]]:
-        sample = block.points[:_ROWS_PER_START]
-        for k in cluster_counts:
-            for start in range(block.number, _STARTS, proposers):
-                centres = propose_centres(sample, k, np.random.default_rng([seed, k, start]))
-                cost = np.square(sample - centres[nearest_centre(sample, centres)]).mean()
-                yield {"cost": cost, "start": start, "k": k, "centres": centres.tolist()}
-
-    proposals = blocks.summarise(propose, "cost double, start int, k int, centres array<array<double>>", proposers)
-    cheapest_last = sorted(proposals.collect(), reverse=True)
-    return {row.k: np.array(row.centres) for row in cheapest_last}
+    size, row_width = _SUMMARY_ROWS_PER_CLUSTER * max(cluster_counts), 1 + blocks.width
+
+    def of_block(block: Block) -> np.ndarray:
+        return condense(block.points, np.ones(len(block.ids)), size, np.random.default_rng([seed, block.number]))
+
+    def of_summaries(summaries: list[np.ndarray]) -> np.ndarray:
+        rows = np.concatenate(summaries).reshape(-1, row_width)
+        return condense(rows[:, 1:], rows[:, 0], 4 * size, np.random.default_rng(seed))
+
+    summary = blocks.reduce(of_block, of_summaries)
+    starts = {
+        (k, start): propose_centres(summary[:, 1:], summary[:, 0], k, np.random.default_rng([seed, k, start]))
+        for k in cluster_counts
+        for start in range(_STARTS)
+    }
+    steps = lloyd_step(blocks, starts, {})
+    best_last = sorted(steps, key=lambda key: -steps[key].inertias.sum())
+    return {k: steps[k, start].means for k, start in best_last}
 
 
 def _has_settled(step: Step, shifts: np.ndarray, tolerance: float) -> bool:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.functions import vectors
 from trackloom.kernels.linear import ordered_product
-from trackloom.operators.blocks import sum_batches
+from trackloom.operators.blocks import RowBlocks, sum_batches
 from trackloom.operators.evaluation import matrix_function
 from trackloom.session import small_frame
 
