@@ -60,10 +60,15 @@ def curve(spark):
     return spark.range(30_000).selectExpr("id", "id / 3e4 AS x", "pow(id / 3e4, 2) AS y", "1 - id / 6e4 AS z")
 
 
+@pytest.fixture(params=[blocks.BLOCK_ROWS, 900], ids=["one block", "many blocks"])
+def any_blocks(request, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", request.param)
+
+
 CURVE_DESIGN = Design("curve", Inputs(("x", "y", "z")), (4, 1))
 
 
-def test_plain_training(spark, data_dir, tmp_path):
+def test_plain_training(spark, data_dir, tmp_path, any_blocks):
     layers = autoencoders.autoencoder_train(spark, data_dir, str(tmp_path)).orderBy("layer").collect()
     assert_learned(layers, complete_tracks(data_dir).sound, [8, 4, 2, 4, 8], 0.8)
     folder = f"{tmp_path}/plain"
@@ -73,20 +78,37 @@ def test_plain_training(spark, data_dir, tmp_path):
     assert losses[-1] < losses[0]
 
 
-def test_weighted_training(spark, data_dir):
+def test_weighted_training(spark, data_dir, any_blocks):
     rows, sound = complete_tracks(data_dir)
     inputs = np.column_stack([column(rows, "popularity"), column(rows, "year_encoded"), sound])
     layers = autoencoders.weighted_autoencoder_train(spark, data_dir).orderBy("layer").collect()
     assert_learned(layers, inputs, [8, 4, 2, 4, 8], 0.8, np.array([2, 2] + [1] * 13))
 
 
-def test_ensemble_training(spark, any_dir, tmp_path):
+def test_ensemble_training(spark, any_dir, tmp_path, any_blocks):
     rows, sound = complete_tracks(any_dir)
     layers = autoencoders.ensemble_train(spark, any_dir, str(tmp_path)).orderBy("network", "layer").collect()
     assert_learned(layers[:4], sound, [6, 2, 6], 0.8)
     assert_learned(layers[4:], genre_vectors(spark, f"{tmp_path}/ensemble", rows), [32, 1, 32], 0.95)
 
 
+def test_a_network_takes_any_number_of_genres(spark, tmp_path):
+    # Rows without a tempo add their genre to the list, and are not trained on.
+    catalog = [listing(n, sound=n % 500, genre=f"g{n:05d}", tempo=n if n % 100 == 0 else None) for n in range(20_000)]
+    folder, schedule = data_folder(tmp_path, track_catalog=catalog), Schedule(epochs=1, batch_size=200, min_steps=1)
+    rows = embeddings.build_ensemble_embeddings(spark, folder, folder, schedule=schedule).orderBy("src_pos").collect()
+    layers = stored_layers(spark, f"{folder}/ensemble", "genre")
+    assert [len(layer.bias) for layer in layers] == [32, 1, 32, 20_000]
+    one_hot = column(rows, "src_pos")[:, None] == np.arange(20_000)
+    assert_allclose(column(rows, "embedding")[:, :1], through_layers(layers[:2], one_hot), atol=1e-9)
+
+
+def test_genre_rows_are_expanded_in_bounded_chunks():
+    chunks = Inputs(tuple(map(str, range(20_000))), "genre").expand(np.arange(1000.0).repeat(2)[:, None])
+    sizes, ones = zip(*((rows.nbytes, (rows * counts).sum()) for rows, counts in chunks), strict=True)
+    assert max(sizes) < 20e6 and sum(ones) == 2 * 999
+
+
 def test_averaged_blocks_generalise_to_held_out_rows(curve, tmp_path, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 700)
     monkeypatch.setattr(blocks, "_FAN_IN", 4)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.functions import vectors
-from trackloom.functions.scalars import constant, quoted
 from trackloom.kernels.linear import ordered_product
 from trackloom.kernels.network import Layer, forward
 from trackloom.operators.blocks import sum_batches
+from trackloom.operators.encoding import Vocabulary
 from trackloom.operators.evaluation import matrix_function
 from trackloom.session import small_frame
 
@@ -22,6 +22,8 @@ LAYERS_SCHEMA = """
     layer_name string, network string, layer int, activation string, input_names array<string>,
     weights array<array<double>>, bias array<double>"""
 
+_CELLS_AT_ONCE = 1 << 21
+
 
 class Inputs(NamedTuple):
     """What a network reads: the columns `names`, or a 0/1 value for each of the `names` in a `category` column."""
@@ -29,24 +31,33 @@ class Inputs(NamedTuple):
     names: tuple[str, ...]
     category: str | None = None
 
-    def terms(self) -> list[str]:
-        """SQL for the values to ship. A category travels as one number: its place from 1, or 0 if unlisted."""
-        if self.category is None:
-            return vectors.columns(self.names)
-        return [f"coalesce(array_position({constant(self.names, 'array<string>')}, {quoted(self.category)}), 0)"]
+    def expand(self, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Turn shipped values into input rows, each with a column that says how many rows it stands for.
 
-    def expand(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Turn shipped values into input rows, and a column that says how many rows each one stands for."""
+        The 0/1 rows of a category come in chunks of bounded size, however many names there are.
+        """
         if self.category is None:
-            return values, np.ones((1, 1))
+            yield values, np.ones((1, 1))
+            return
         places, counts = np.unique(values, return_counts=True)
-        return (places[:, None] == np.arange(1, len(self.names) + 1)).astype(float), counts[:, None]
+        step = max(_CELLS_AT_ONCE // (len(self.names) + 1), 1)
+        for start in range(0, len(places), step):
+            some = slice(start, start + step)
+            yield (places[some, None] == np.arange(1, len(self.names) + 1)).astype(float), counts[some, None]
+
 
+def gather_inputs(frame: DataFrame, inputs: Sequence[Inputs]) -> tuple[DataFrame, list[str], list[list[int]]]:
+    """The frame with helper columns, the distinct terms that several networks need, and the places of each one's.
 
-def gather_inputs(inputs: Sequence[Inputs]) -> tuple[list[str], list[list[int]]]:
-    """The distinct terms that several networks need, and for each network the places of its own."""
-    terms = list(dict.fromkeys(term for entry in inputs for term in entry.terms()))
-    return [f"double({term})" for term in terms], [[terms.index(term) for term in entry.terms()] for entry in inputs]
+    A category travels as one number: its place among the names from 1, or 0 if it is not listed.
+    """
+    needed = []
+    for number, (names, category) in enumerate(inputs):
+        if category:
+            frame = Vocabulary.of_names(frame.sparkSession, category, names).encode(frame, f"_code{number}")
+        needed.append([f"coalesce(_code{number} + 1, 0)"] if category else vectors.columns(names))
+    terms = list(dict.fromkeys(term for own in needed for term in own))
+    return frame, [f"double({term})" for term in terms], [[terms.index(term) for term in own] for own in needed]
 
 
 class Autoencoder(NamedTuple):
@@ -59,18 +70,22 @@ class Autoencoder(NamedTuple):
 
 def encode(frame: DataFrame, networks: Sequence[Autoencoder], output: str) -> DataFrame:
     """Add each row's codes from the networks, one after the other, as one array. Equal inputs give equal codes."""
-    terms, places = gather_inputs([network.inputs for network in networks])
+    coded, terms, places = gather_inputs(frame, [network.inputs for network in networks])
 
     def codes(values: np.ndarray) -> np.ndarray:
         return np.hstack([_codes(network, values[:, own]) for network, own in zip(networks, places, strict=True)])
 
-    return frame.withColumn(output, matrix_function(codes, terms))
+    return coded.withColumn(output, matrix_function(codes, terms)).drop(*set(coded.columns) - set(frame.columns))
 
 
 def _codes(network: Autoencoder, values: np.ndarray) -> np.ndarray:
     encoder = network.layers[: len(network.layers) // 2]
-    codes = forward(encoder, network.inputs.expand(values)[0], ordered_product)[-1]
-    return codes[np.unique_inverse(values.ravel()).inverse_indices] if network.inputs.category else codes
+    first = forward(encoder[:1], values, _one_hot_product if network.inputs.category else ordered_product)[-1]
+    return forward(encoder[1:], first, ordered_product)[-1]
+
+
+def _one_hot_product(places: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    return np.pad(matrix, [(1, 0), (0, 0)])[places[:, 0].astype(int)]
 
 
 def with_row_error(frame: DataFrame, network: Autoencoder, output: str) -> DataFrame:
@@ -79,7 +94,7 @@ def with_row_error(frame: DataFrame, network: Autoencoder, output: str) -> DataF
     def error(values: np.ndarray) -> np.ndarray:
         return np.square(forward(network.layers, values, ordered_product)[-1] - values).mean(axis=1, keepdims=True)
 
-    return frame.withColumn(output, matrix_function(error, network.inputs.terms())[0])
+    return frame.withColumn(output, matrix_function(error, vectors.columns(network.inputs.names))[0])
 
 
 def networks_to_frame(spark: SparkSession, networks: Sequence[Autoencoder]) -> DataFrame:
@@ -113,8 +128,8 @@ def networks_from_frame(layers: DataFrame, categories: Mapping[str, str]) -> dic
 
 def squared_errors(network: Autoencoder, values: np.ndarray) -> np.ndarray:
     """Each input's squared reconstruction error, summed over a block of shipped values."""
-    rows, counts = network.inputs.expand(values)
-    return (counts * np.square(forward(network.layers, rows)[-1] - rows)).sum(axis=0)
+    chunks = network.inputs.expand(values)
+    return sum((counts * np.square(forward(network.layers, rows)[-1] - rows)).sum(axis=0) for rows, counts in chunks)
 
 
 def reconstruction_errors(
@@ -124,7 +139,7 @@ def reconstruction_errors(
 
     Both divide by rows times inputs, and not by the sum of the weights. Unnamed inputs weigh 1.
     """
-    terms, places = gather_inputs([network.inputs for network in networks])
+    frame, terms, places = gather_inputs(frame, [network.inputs for network in networks])
 
     def measure(batch: pa.RecordBatch) -> np.ndarray:
         values, sums = np.column_stack(batch.columns), [batch.num_rows]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +40,25 @@ class Vocabulary:
         table = with_position(distinct, [column], "code").selectExpr(quoted(column), "int(code) AS code")
         return cls(column, data_type, table.count(), table=table)
 
+    @classmethod
+    def from_frame(cls, table: DataFrame, max_inline: int = MAX_INLINE_VALUES) -> Vocabulary:
+        """The inverse of `to_frame`."""
+        column, data_type = table.dtypes[0]
+        values = [row[0] for row in table.orderBy("code").take(max_inline + 1)]
+        if len(values) <= max_inline:
+            return cls(column, data_type, len(values), values=values)
+        return cls(column, data_type, table.count(), table=table)
+
+    @classmethod
+    def of_names(cls, spark: SparkSession, column: str, names: Sequence[str]) -> Vocabulary:
+        """A vocabulary of distinct texts in a given order."""
+        listed = cls(column, "string", len(names), values=names)
+        return listed if len(names) <= MAX_INLINE_VALUES else replace(listed, table=listed.to_frame(spark))
+
+    def listed(self) -> Sequence[str | int]:
+        """The values in order, for a model or a schema that has one part for each of them."""
+        return self.values if self.table is None else [row[0] for row in self.table.orderBy("code").collect()]
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The values and their `code`."""
         if self.table is not None:
@@ -64,9 +83,7 @@ class Vocabulary:
 
     def indicator_columns(self, frame: DataFrame, prefix: str = "") -> DataFrame:
         """Add one 0/1 column per value, named by `prefix` and the value."""
-        if self.values is None:
-            raise ValueError(f"{self.size} values are too many for one column each; use one_hot")
         indicators = [
-            f"int(_code <=> {code}) AS {quoted(f'{prefix}{value}')}" for code, value in enumerate(self.values)
+            f"int(_code <=> {code}) AS {quoted(f'{prefix}{value}')}" for code, value in enumerate(self.listed())
         ]
         return self.encode(frame, "_code").selectExpr("* EXCEPT (_code)", *indicators)

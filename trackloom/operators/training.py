@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import zlib
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from itertools import pairwise
@@ -43,13 +44,14 @@ class Design(NamedTuple):
 class Schedule(NamedTuple):
     """How to train. The rate decays from `rate` to zero along a cosine.
 
-    A block makes the same number of steps per epoch whatever its size, so batches grow with the data while
-    the blocks' states stay close enough to be averaged.
+    A block of rows makes one step per `batch_size` rows, and has the same size however large the table is. A table
+    too small to fill `min_steps` batches is learned in smaller ones.
     """
 
     epochs: int = 10
     rate: float = 0.02
-    steps_per_epoch: int = 96
+    batch_size: int = 96
+    min_steps: int = 96
     seed: int = DEFAULT_SEED
 
 
@@ -69,7 +71,7 @@ def train(
     Inputs must lie in [0, 1], the range of the sigmoid outputs. Every epoch is saved under `progress_dir`,
     and a later call with the same rows and settings goes on from the last one. No rows give no networks.
     """
-    terms, places = gather_inputs([design.inputs for design in designs])
+    frame, terms, places = gather_inputs(frame, [design.inputs for design in designs])
     with RowBlocks(frame, id_column, terms, schedule.seed) as blocks:
         if not blocks.rows:
             return []
@@ -82,7 +84,8 @@ def train(
             results = average([partial(_local_epoch, *network, schedule, epoch) for network in networks])
             return [AdamState(*np.split(part[2:], 3), part[1]) for part in results], [part[0] for part in results]
 
-        progress = _progress_folder(frame.sparkSession, progress_dir, blocks, (designs, schedule))
+        rows = blocks.rows, zlib.crc32(np.concatenate(moments))
+        progress = _progress_folder(frame.sparkSession, progress_dir, rows, (designs, schedule))
         states, history = _iterate(progress, [start_adam(layers) for layers in shapes], schedule.epochs, run_epoch)
         final = [
             Autoencoder(design.name, design.inputs, with_parameters(layers, state.parameters))
@@ -103,17 +106,19 @@ def descend(
     Every step is saved under `progress_dir`, as the epochs of `train` are. No rows give None.
     """
     inputs, shape = network.inputs, network.layers
-    with RowBlocks(frame, id_column, inputs.terms(), DEFAULT_SEED) as blocks:
+    frame, terms, _ = gather_inputs(frame, [inputs])
+    with RowBlocks(frame, id_column, terms, DEFAULT_SEED) as blocks:
         if not blocks.rows:
             return None
         cells = blocks.rows * len(inputs.names)
 
         def run_step(_: int, states: list[AdamState]) -> tuple[list[AdamState], list[float]]:
             layers = with_parameters(shape, states[0].parameters)
-            total = blocks.total(lambda block: np.append(*loss_gradient(layers, *inputs.expand(block.points))))
+            total = blocks.total(lambda block: _loss_and_gradient(layers, inputs, block.points, 1.0))
             return [adam_step(states[0], total[1:] / cells, rate)], [total[0] / cells]
 
-        progress = _progress_folder(frame.sparkSession, progress_dir, blocks, (flatten(shape).tolist(), rate))
+        rows = blocks.rows, blocks.checksum()
+        progress = _progress_folder(frame.sparkSession, progress_dir, rows, (flatten(shape).tolist(), rate))
         (state,), history = _iterate(progress, [start_adam(shape)], steps, run_step)
         final = network._replace(layers=with_parameters(shape, state.parameters))
         loss = blocks.total(lambda block: squared_errors(final, block.points)).sum() / cells
@@ -133,9 +138,9 @@ def _average_per_network(
     return np.split(sums / blocks.rows, ends[:-1].astype(int) // blocks.count)
 
 
-def _progress_folder(spark: SparkSession, progress_dir: str, blocks: RowBlocks, settings: Any) -> Folder:
-    """A folder named after the rows and the settings, so that no other training resumes from it."""
-    name = hashlib.sha256(repr((blocks.rows, blocks.checksum(), settings)).encode()).hexdigest()[:16]
+def _progress_folder(spark: SparkSession, progress_dir: str, rows: tuple[int, int], settings: Any) -> Folder:
+    """A folder named after the rows' count and checksum and the settings, so that no other training resumes from it."""
+    name = hashlib.sha256(repr((rows, settings)).encode()).hexdigest()[:16]
     return Folder(spark, f"{progress_dir}/run-{name}")
 
 
@@ -161,9 +166,17 @@ def _iterate(
 
 def _moments(inputs: Inputs, values: np.ndarray) -> np.ndarray:
     """The sums of a block's inputs, followed for numeric inputs by the sums of their products."""
-    rows, counts = inputs.expand(values)
-    sums = (rows * counts).sum(axis=0)
-    return sums if inputs.category else np.append(sums, rows.T @ rows)
+    if inputs.category:
+        return np.bincount(values[:, 0].astype(int), minlength=len(inputs.names) + 1)[1:]
+    return np.append(values.sum(axis=0), values.T @ values)
+
+
+def _loss_and_gradient(
+    layers: list[Layer], inputs: Inputs, values: np.ndarray, input_weights: np.ndarray | float
+) -> np.ndarray:
+    """The weighted squared error summed over some shipped values, followed by its gradient."""
+    chunks = inputs.expand(values)
+    return sum(np.append(*loss_gradient(layers, rows, counts * input_weights)) for rows, counts in chunks)
 
 
 def _initial_layers(design: Design, moments: np.ndarray, seed: int) -> list[Layer]:
@@ -178,7 +191,7 @@ def _initial_layers(design: Design, moments: np.ndarray, seed: int) -> list[Laye
     widths = [len(means), *hidden, code]
     encoder = [_orthonormal(random, after, before) for before, after in pairwise(widths)]
     decoder = [weights.T for weights in reversed(encoder)]
-    shares = np.clip(means, 0.01, 0.99)
+    shares = np.clip(means, 1 / max(len(means), 100), 0.99)
     if design.inputs.category:
         encoder[0] = random.normal(0, 0.5, encoder[0].shape)
     else:
@@ -206,14 +219,14 @@ def _local_epoch(
 ) -> np.ndarray:
     """One block's pass over its rows: its mean loss, step count and state, all multiplied by its row count."""
     shuffled = np.random.default_rng([schedule.seed, epoch]).permutation(values)
-    batches = np.array_split(shuffled, min(schedule.steps_per_epoch, len(values)))
+    steps = max(math.ceil(len(values) / schedule.batch_size), schedule.min_steps)
+    batches = np.array_split(shuffled, min(steps, len(values)))
     input_weights = design.loss_weights()
     total_loss = 0.0
     for number, batch in enumerate(batches):
-        rows, counts = design.inputs.expand(batch)
-        loss, gradient = loss_gradient(with_parameters(shape, state.parameters), rows, counts * input_weights)
+        total = _loss_and_gradient(with_parameters(shape, state.parameters), design.inputs, batch, input_weights)
         done = (epoch + number / len(batches)) / schedule.epochs
-        state = adam_step(state, gradient / len(batch), schedule.rate * (1 + math.cos(math.pi * done)) / 2)
-        total_loss += loss
+        state = adam_step(state, total[1:] / len(batch), schedule.rate * (1 + math.cos(math.pi * done)) / 2)
+        total_loss += total[0]
     head = [total_loss / len(values), state.steps]
     return len(values) * np.concatenate([head, state.parameters, state.mean, state.variance])

@@ -25,14 +25,13 @@ from trackloom.sources.versions import write_table
 # In the weighted loss, popularity and year count double.
 ATTRIBUTE_WEIGHTS = dict.fromkeys(ATTRIBUTES, 2.0)
 
-# The encoders' layer widths. The genre network has one input per genre, which bounds how many there can be.
+# The encoders' layer widths. The genre network has one input per genre.
 PLAIN = Design("plain", Inputs(AUDIO_FEATURES), (8, 4, 2))
 WEIGHTED = Design(
     "weighted", Inputs(SCALED_COLUMNS), (8, 4, 2), tuple(ATTRIBUTE_WEIGHTS.get(name, 1.0) for name in SCALED_COLUMNS)
 )
 AUDIO = Design("audio", Inputs(AUDIO_FEATURES), (6, 2))
 GENRE_WIDTHS = (32, 1)
-MAX_GENRES = 16_384
 
 DEFAULT_SCHEDULE = Schedule()
 
@@ -103,11 +102,9 @@ def saved_networks(spark: SparkSession, data_dir: str) -> dict[str, Autoencoder]
 
 def ensemble_designs(spark: SparkSession, data_dir: str, folder: str) -> list[Design]:
     """The genre and audio networks for a catalog, whose genre list is stored in `folder`."""
-    genres = Vocabulary.fit(load(spark, data_dir, "track_catalog"), "genre", MAX_GENRES)
-    if genres.values is None:
-        raise ValueError(f"the catalog has {genres.size} genres, and a network takes at most {MAX_GENRES}")
+    genres = Vocabulary.fit(load(spark, data_dir, "track_catalog"), "genre")
     write_table(genres.to_frame(spark), f"{folder}/genres")
-    return [Design("genre", Inputs(tuple(genres.values), "genre"), GENRE_WIDTHS), AUDIO]
+    return [Design("genre", Inputs(tuple(genres.listed()), "genre"), GENRE_WIDTHS), AUDIO]
 
 
 def train_and_store(rows: DataFrame, designs: Sequence[Design], folder: str, schedule: Schedule) -> list[Trained]:
