@@ -12,6 +12,7 @@ from tests.support import assert_matches_sql, data_folder, listing, rows_of, run
 from trackloom.plans import catalog, exports, features, similarity
 from trackloom.plans.similarity_sql import GOOD_LINES, ROW_SCALED, scored_pairs
 from trackloom.schemas import TRACK_COLUMNS
+from trackloom.sources.text_lines import read_lines
 from trackloom.sources.versions import read_table, require_version
 
 
@@ -65,6 +66,20 @@ def test_similarity_job_reads_and_writes_text(spark, awkward_dir, tmp_path):
     assert rejected.groupBy("file_name").count().collect() == [("a b.csv", 14)]
 
 
+def test_only_the_first_line_of_each_file_is_a_header(spark, tmp_path, settings):
+    settings("spark.sql.files.maxPartitionBytes", "300")
+    settings("spark.sql.files.openCostInBytes", "1")
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    files = {"day=1": ["", "a", "b"], "day=2": ["a", "a"], "day=3": ["head", *map(str, range(400))], "day=4": []}
+    for day, lines in files.items():
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "part-0.csv").write_text("\n".join(lines))
+    read = read_lines(spark, f"{tmp_path}/day=*/part-0.csv").orderBy("file_path", "place").collect()
+    expected = [([day, "part-0.csv"], line) for day, lines in files.items() for line in lines[1:]]
+    assert [(row.file_path.split("/")[-2:], row.line) for row in read] == expected
+    assert len({row.place.start for row in read}) > 3
+
+
 def test_exported_embeddings_feed_the_similarity_job(spark, tmp_path):
     vectors = [{"unique_id": n, "cluster": n % 2, "embedding": [n / 3, 1e-9, 2, 3, 4, 5, 6]} for n in range(5)]
     exports.export_embeddings_csv(spark, data_folder(tmp_path, track_vectors=vectors), str(tmp_path), cluster_last=True)

@@ -19,8 +19,13 @@ NUMERIC_COLUMNS = ("popularity", "year", *AUDIO_FEATURES)
 
 def load_catalog_csv(spark: SparkSession, input_pattern: str, output_dir: str | None = None) -> DataFrame:
     """Read delivered catalog CSV files, quarantine their bad lines and store the typed table."""
-    output = output_folder(spark, output_dir)
-    parsed = checkpoint(without_good_text(parse_catalog_lines(read_lines(spark, input_pattern))))
+    return store_catalog_lines(read_lines(spark, input_pattern), output_folder(spark, output_dir))
+
+
+def store_catalog_lines(lines: DataFrame, output: str) -> DataFrame:
+    """The work of `load_catalog_csv`, on lines as `read_lines` gives them."""
+    spark = lines.sparkSession
+    parsed = checkpoint(without_good_text(parse_catalog_lines(lines)))
     with meanwhile(spark, lambda: write_table(rejected_lines(parsed), f"{output}/quarantine/catalog_lines")):
         return write_table(catalog_rows(parsed), f"{output}/track_catalog")
 

@@ -28,8 +28,16 @@ def similarity_job(
     A cluster of n lines gives n squared lines of `id,other_id,cluster_id,cosine_similarity`. Where that is
     too much to store, use `cluster_top_similar` or `cluster_similar_pairs`.
     """
-    output = output_folder(spark, output_dir)
-    parsed = checkpoint(without_good_text(parse_vector_lines(read_lines(spark, input_pattern), width)))
+    lines = read_lines(spark, input_pattern)
+    return score_vector_lines(lines, output_folder(spark, output_dir), width, scale, unique_pairs)
+
+
+def score_vector_lines(
+    lines: DataFrame, output: str, width: int = EMBEDDING_WIDTH, scale: str = "row", unique_pairs: bool = False
+) -> DataFrame:
+    """The work of `similarity_job`, on lines as `read_lines` gives them."""
+    spark = lines.sparkSession
+    parsed = checkpoint(without_good_text(parse_vector_lines(lines, width)))
     with meanwhile(spark, lambda: write_table(rejected_lines(parsed), f"{output}/quarantine/vector_lines")):
         pairs = all_pairs(scale_features(vector_rows(parsed), width, scale), width, unique_pairs)
         return write_csv(pairs, f"{output}/similarities", header=False, skip_empty=False)

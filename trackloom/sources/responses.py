@@ -41,16 +41,24 @@ def _read_list(document_type: str, *path: str) -> Column:
     """The list at `path` in `body`, as a struct with the one field `entries`. Null if the body is not JSON.
 
     On its own, `from_json` ignores text after the first value, and cannot tell broken JSON from JSON of
-    another shape. A marker placed after the body is reached only if the body is exactly one JSON value.
-    The parser also carries on past some errors; only then is the body read again, for its syntax alone.
+    another shape. The body is therefore read as the first entry of a map, which must have just one more, both
+    named by its hash. The parser also carries on past some errors; only then is the body read again, for its
+    syntax alone. Only a single value can stand both as a field of an object and as the content of a list.
     """
-    wrapped = F.expr("""concat('{"document":', body, ',"marker":true}')""")
-    parsed = F.from_json(wrapped, f"document {document_type}, marker boolean, faulty string", _STRICT_JSON)
-    has_valid_syntax = F.from_json(wrapped, "marker boolean", _STRICT_JSON)["marker"]
+    seal = "string(xxhash64(body))"
+    wrapped = F.expr(f"""concat('{{"document":{{"<', {seal}, '":', body, ',">', {seal}, '":null}}}}')""")
+    parsed = F.from_json(wrapped, f"document map<string, {document_type}>, faulty string", _STRICT_JSON)
+    openings = F.expr("""array(concat('{"skipped":', body), concat('{"skipped":[', body, ']'))""")
+
+    def reaches_marker(start: Column) -> Column:
+        text = F.concat(start, F.expr(f"""concat(',"marker":"', {seal}, '"}}')"""))
+        return F.from_json(text, "marker string", _STRICT_JSON)["marker"] == F.expr(seal)
 
     def unwrap(wrapper: Column) -> Column:
-        well_formed = wrapper["marker"] & (wrapper["faulty"].isNull() | has_valid_syntax)
-        return F.when(well_formed, F.struct(reduce(getitem, path, wrapper["document"]).alias("entries")))
+        is_sealed = F.map_keys(wrapper["document"]) == F.expr(f"array('<' || {seal}, '>' || {seal})")
+        well_formed = F.when(wrapper["faulty"].isNull(), is_sealed).otherwise(F.forall(openings, reaches_marker))
+        entries = reduce(getitem, path, F.get(F.map_values(wrapper["document"]), 0))
+        return F.when(well_formed, F.struct(entries.alias("entries")))
 
     return F.transform(F.array(parsed), unwrap)[0]
 

@@ -2,22 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 DECIMAL_PATTERN = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
-    """`(file_name, line)` for the files that match `pattern`, without their headers and blank lines.
+    """The lines of the files that match `pattern`, without each file's first line and without blank ones.
 
-    Spark logs for each file that its header does not match the schema. That is expected here.
+    The columns are `file_name`, `file_path`, `place` and `line`. `place` orders the lines of a file. Large files are
+    split between tasks.
     """
-    # Unlike the text reader, the CSV reader drops each header and still splits large files between
-    # tasks. With NUL as separator and no quoting, a line is one field, or else lands whole in `unsplit`.
-    reader = spark.read.schema("line string, unsplit string")
-    lines = reader.csv(pattern, header=True, sep="\0", quote="", columnNameOfCorruptRecord="unsplit")
-    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
-    return lines.selectExpr(file_name, "coalesce(unsplit, line) AS line")
+    # The CSV reader would take the first line that is not blank for the header, so lines are counted here.
+    splits = spark.read.text(pattern).selectExpr(
+        "_metadata.file_path AS uri",
+        "_metadata.file_block_start AS start",
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
+        "value AS line",
+    )
+    numbered = splits.mapInArrow(_number_within_splits, "uri string, start bigint, line string, row bigint")
+    path = "url_decode(replace(uri, '+', '%2B'))"
+    return numbered.where("(start > 0 OR row > 0) AND trim(line) != ''").selectExpr(
+        f"substring_index({path}, '/', -1) AS file_name", f"{path} AS file_path", "struct(start, row) AS place", "line"
+    )
+
+
+def _number_within_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task reads its splits one after the other, each in file order."""
+    current, seen = None, 0
+    for batch in batches:
+        splits, places = batch["split"].to_numpy(), np.arange(len(batch))
+        begins = np.append(splits[0] != current, splits[1:] != splits[:-1])
+        rows = places - np.maximum.accumulate(np.where(begins, places, -seen))
+        current, seen = splits[-1], rows[-1] + 1
+        yield batch.drop_columns("split").append_column("row", pa.array(rows))
 
 
 def archived_lines(archive: DataFrame) -> DataFrame:
@@ -27,7 +49,7 @@ def archived_lines(archive: DataFrame) -> DataFrame:
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that a parser gave a `reason`, as rows for a quarantine table."""
-    return parsed.where("reason IS NOT NULL").select("file_name", "line", "reason")
+    return parsed.where("reason IS NOT NULL").select("file_name", "file_path", "line", "reason")
 
 
 def without_good_text(parsed: DataFrame) -> DataFrame:
