@@ -40,6 +40,7 @@ class TiledVectors:
         self.metric = metric
         self.reach = reach
         self.columns = vectors.T.copy()
+        self.lengths = np.sqrt(sum(self.columns**2))
         self.points = place(scopes, vectors, metric)
         self.boxes, self.tiles = divide(self.points, _TILE_ROWS, cover_space=False)
 
@@ -62,10 +63,17 @@ class TiledVectors:
         return radii * (1 + _ROUNDING) + (_ROUNDING if self.metric == "cosine" else 0)
 
     def search(
-        self, points: np.ndarray, vectors: np.ndarray, radii: np.ndarray, k: int | None
+        self,
+        points: np.ndarray,
+        vectors: np.ndarray,
+        radii: np.ndarray,
+        k: int | None,
+        first_rows: np.ndarray | None = None,
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """Find the k nearest vectors inside each radius, or all of them if k is None.
 
+        With `first_rows`, each query leaves out the rows before its own entry there.
+
         Yields, for some of the queries at a time: their numbers, and for each hit its query's place among
         them, its row and its distance. Hits are sorted by query, distance and row.
         """
@@ -78,6 +86,9 @@ class TiledVectors:
                 pending += np.array_split(queries, 2)
             else:
                 owners, rows = candidates
+                if first_rows is not None:
+                    wanted = rows >= first_rows[queries][owners]
+                    owners, rows = owners[wanted], rows[wanted]
                 distances = self._distances(vectors[queries].T, owners, rows)
                 kept = best_per_owner(owners, distances, rows, k)
                 yield queries, owners[kept], rows[kept], distances[kept]
@@ -111,7 +122,7 @@ class TiledVectors:
         pairs = ((query[owners], column[rows]) for query, column in zip(queries, self.columns, strict=True))
         if self.metric == "l2":
             return sum(np.square(a - b) for a, b in pairs)
-        lengths = np.sqrt(sum(queries**2))[owners] * np.sqrt(sum(self.columns**2))[rows]
+        lengths = np.sqrt(sum(queries**2))[owners] * self.lengths[rows]
         return -sum(a * b for a, b in pairs) / np.where(lengths > 0, lengths, np.inf)
 
 

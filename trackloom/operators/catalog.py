@@ -11,6 +11,7 @@ from trackloom.operators.joins import lookup_join
 from trackloom.operators.keyed import first_per_key
 from trackloom.operators.scaling import finite_only
 from trackloom.schemas import AUDIO_FEATURES
+from trackloom.session import measured
 
 # Listings that agree in these columns are one recording, whatever their ids and names say.
 IDENTITY_COLUMNS = ("popularity", "year", "genre", *AUDIO_FEATURES)
@@ -50,18 +51,15 @@ def distinct_recordings(catalog: DataFrame) -> DataFrame:
     return recordings.agg(F.expr("min(src_pos) AS src_pos"), F.expr("count(*) AS group_size"))
 
 
+def with_recording(listings: DataFrame, *columns: str) -> DataFrame:
+    """Some `columns` of each listing, and its `recording`: a struct that is equal for duplicates."""
+    recording = f"struct({', '.join(IDENTITY_COLUMNS)}) AS recording"
+    return finite_only(listings, IDENTITY_COLUMNS).selectExpr(*columns, recording)
+
+
 def duplicate_listings(catalog: DataFrame) -> DataFrame:
     """Every listing of a recording but the first, with the listing that stands for it."""
-    listings = finite_only(catalog, IDENTITY_COLUMNS).selectExpr(
-        "src_pos", "track_id", f"struct({', '.join(IDENTITY_COLUMNS)}) AS recording"
-    )
-    repeated = (
-        distinct_recordings(catalog)
-        .where("group_size > 1")
-        .selectExpr(f"struct({', '.join(IDENTITY_COLUMNS)}) AS recording", "src_pos AS kept_src_pos", "group_size")
-    )
-    dropped = lookup_join(listings, repeated, "recording").where("src_pos != kept_src_pos").drop("recording")
-    kept = catalog.selectExpr("src_pos AS kept_src_pos", "track_id AS kept_track_id")
-    return lookup_join(dropped, kept, "kept_src_pos").select(
-        "src_pos", "track_id", "kept_src_pos", "kept_track_id", "group_size"
-    )
+    listings = with_recording(catalog, "src_pos", "track_id")
+    kept = "min(src_pos) AS kept_src_pos", "min_by(track_id, src_pos) AS kept_track_id", "count(*) AS group_size"
+    repeated = measured(listings.groupBy("recording").agg(*map(F.expr, kept)).where("group_size > 1"))
+    return lookup_join(listings, repeated, "recording").where("src_pos != kept_src_pos").drop("recording")

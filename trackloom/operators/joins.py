@@ -23,6 +23,8 @@ def lookup_join(
     facts are counted by key hash, the rows of crowded hashes are salted, and the matching dimension
     rows are repeated once per salt. Unlike adaptive skew handling, this also works when the dimension
     comes straight out of an aggregate on the key. `how` is inner, left, left_semi or left_anti.
+
+    The count reads the key of `facts` once more, so they should be stored or checkpointed, and not another join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup join cannot be of type {how!r}")

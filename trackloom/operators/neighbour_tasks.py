@@ -62,6 +62,7 @@ class SearchTask(NamedTuple):
     carried: list[str]
     reach: float = 1.0
     shortlist: Shortlist | None = None
+    larger_ids_only: bool = False
 
     def find_radii(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Give each query a `_radius` that holds k of these vectors."""
@@ -108,7 +109,8 @@ class SearchTask(NamedTuple):
         unbounded = np.isinf(radii)
         if unbounded.any():
             radii[unbounded] = tiled.radii(placed[unbounded], k)
-        for some, owners, rows, distances in tiled.search(placed, to_matrix(queries["embedding"]), radii, k):
+        first = np.searchsorted(points["unique_id"], queries["query_id"], "right") if self.larger_ids_only else None
+        for some, owners, rows, distances in tiled.search(placed, to_matrix(queries["embedding"]), radii, k, first):
             hits = points.select(self.carried).take(rows).add_column(0, "distance", pa.array(distances))
             yield queries.select(self.settings.query_keys).take(some), owners, hits
 

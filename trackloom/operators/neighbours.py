@@ -104,14 +104,15 @@ class NeighbourIndex:
         lists = _run(self._meet(visits, _count_visits(visits)), task.find_lists, self._schema(unbounded, "array<{}>"))
         return _run(_by_query(lists, sum(demand.values()) * self.settings.k), task.merge_lists, hit_schema)
 
-    def within(self, queries: DataFrame, squared_radius: float) -> DataFrame:
+    def within(self, queries: DataFrame, squared_radius: float, larger_ids_only: bool = False) -> DataFrame:
         """The vectors within a radius of each query, and perhaps some that lie a rounding error beyond.
 
-        For the cosine metric, the radius is measured between the vectors scaled to length 1.
+        For the cosine metric, the radius is measured between the vectors scaled to length 1. In a self-join,
+        `larger_ids_only` gives each pair once, and drops the rest before it is scored.
         """
         if self.settings.k is not None:
             raise ValueError("within needs an index built without k")
-        task = SearchTask(self.settings, self._carried())
+        task = SearchTask(self.settings, self._carried(), larger_ids_only=larger_ids_only)
         visits = checkpoint(_with_cells(self._as_queries(queries, squared_radius), self.cells, self.settings, 1.0))
         hits = _run(self._meet(visits, _count_visits(visits)), task.find_hits, f"{self._schema(visits)}, rank int")
         return hits.drop("rank")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackloom.functions.scalars import constant, quoted
@@ -13,6 +13,7 @@ from trackloom.session import checkpoint
 
 # `monotonically_increasing_id` counts the rows of a partition in its low 33 bits.
 _ROW_IN_PARTITION = f"monotonically_increasing_id() & {(1 << 33) - 1}"
+_HEAD_ROWS = 1_000
 
 
 def sorted_slices(frame: DataFrame, order: Sequence[str]) -> DataFrame:
@@ -60,7 +61,14 @@ def collect_batches(frame: DataFrame, order: Sequence[str], value: str, size: in
 
 
 def page(frame: DataFrame, order: Sequence[str], limit: int | None = 5, offset: int = 0) -> DataFrame:
-    """The `limit` rows that follow the first `offset`, or all of them. The offset may be of any size."""
+    """The `limit` rows that follow the first `offset`, or all of them. The offset may be of any size.
+
+    For a page near the start, each task passes on only its first rows, and nothing is sorted whole.
+    """
+    if limit is not None and offset + limit <= _HEAD_ROWS:
+        position = F.row_number().over(Window.orderBy(*order)).cast("bigint") - 1
+        head = frame.orderBy(*order).limit(offset + limit).select(position.alias("position"), "*")
+        return head.where(f"position >= {offset}")
     rest = with_position(frame.select(*order), order).where(f"position >= {offset}")
     wanted = rest if limit is None else rest.where(f"position < {offset + limit}")
     return frame.join(wanted, list(order)).select("position", *frame.columns)

@@ -105,8 +105,9 @@ def similar_pairs(rows: DataFrame, min_similarity: float, cell_rows: int | None
     points = rows.selectExpr("id AS unique_id", "cluster_id", "features AS embedding").where(f"NOT ({_IS_ZERO})")
     index = NeighbourIndex.build(points, SearchSettings(None, "cosine", "cluster_id"), cell_rows)
     # Vectors of length 1 with cosine c lie at squared distance 2 - 2c. The exact test follows the search.
-    near = index.within(index.points.withColumnRenamed("unique_id", "query_id"), 2 - 2 * min_similarity + 1e-9)
-    return _as_pairs(near).where(f"id < other_id AND cosine_similarity >= {number(min_similarity)}")
+    queries = index.points.withColumnRenamed("unique_id", "query_id")
+    near = index.within(queries, 2 - 2 * min_similarity + 1e-9, larger_ids_only=True)
+    return _as_pairs(near).where(f"cosine_similarity >= {number(min_similarity)}")
 
 
 def _as_pairs(hits: DataFrame, *kept: str) -> DataFrame:

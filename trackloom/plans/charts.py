@@ -65,8 +65,8 @@ def trending_board(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     track_details = ("track_name", "track_preview_url", "track_image_url", "artist_id")
     artist_details = ("artist_name", "artist_followers")
-    board = chart_rows.where("track_rank IS NOT NULL")
-    board = lookup_join(board, tracks.select("track_id", *track_details), "track_id", "left")
+    board = checkpoint(chart_rows.where("track_rank IS NOT NULL"))
+    board = checkpoint(lookup_join(board, tracks.select("track_id", *track_details), "track_id", "left"))
     board = lookup_join(board, artists.select("artist_id", *artist_details), "artist_id", "left")
     return board.select(*CHART_COLUMNS, *track_details, *artist_details)
 
