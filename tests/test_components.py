@@ -127,6 +127,15 @@ def test_served_embeddings_recommend_the_same_tracks(spark, tmp_path):
     assert_allclose(served[:10], rows_of(catalog_to_recommendations(spark, folder), "score"), rtol=1e-6)
 
 
+def test_models_with_one_output_folder_prepare_the_catalog_once(spark, tmp_path):
+    output = f"{tmp_path}/out"
+    for preparations, listings in enumerate([catalog_rows(), catalog_rows()[:50]], start=1):
+        folder = data_folder(tmp_path / "in", track_catalog=listings)
+        assert components.explained_variance(spark, folder, output).count() == 13
+        assert components.pca_project(spark, folder, output).count() == len(complete_tracks(folder).rows)
+        assert len(list(versions(spark, f"{output}/features"))) == preparations
+
+
 def test_finished_stages_are_reused_until_the_catalog_changes(spark, tmp_path):
     def run() -> list[int]:
         catalog_to_recommendations(spark, folder, f"{tmp_path}/out")

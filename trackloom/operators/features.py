@@ -20,11 +20,16 @@ _IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in SCALED_COLUMNS)
 
 
 class ModelInputs(NamedTuple):
-    """The complete recordings scaled, the others as they are, and the scaling for further tracks' audio features."""
+    """The recordings that have all their scaled values, and the others."""
 
     complete: DataFrame
     incomplete: DataFrame
-    audio_scaler: Scaler
+
+    @classmethod
+    def of_table(cls, features: DataFrame) -> ModelInputs:
+        """The same rows and columns as `model_inputs` gives, from a stored feature table."""
+        rows = features.drop("artist_name", "track_name", "track_id")
+        return cls(complete_rows(rows), rows.where(f"NOT ({_IS_COMPLETE})"))
 
 
 def feature_table(catalog: DataFrame) -> DataFrame:
@@ -49,11 +54,7 @@ def model_inputs(catalog: DataFrame, numbered: bool = True) -> ModelInputs:
         catalog, lambda: with_position(recordings, ["src_pos"], "unique_id") if numbered else checkpoint(recordings)
     )
     rows = years.encode(kept, "year_encoded")
-    return ModelInputs(
-        complete=scaler.transform(complete_rows(rows)),
-        incomplete=rows.where(f"NOT ({_IS_COMPLETE})"),
-        audio_scaler=Scaler({name: scaler.scales[name] for name in AUDIO_FEATURES}),
-    )
+    return ModelInputs(*map(scaler.transform, ModelInputs.of_table(rows.drop("year"))))
 
 
 def _while_fitting(catalog: DataFrame, deduplicate: Callable[[], DataFrame]) -> tuple[DataFrame, Vocabulary, Scaler]:

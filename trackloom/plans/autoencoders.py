@@ -15,8 +15,8 @@ from trackloom.operators.autoencoder import (
     reconstruction_errors,
 )
 from trackloom.operators.encoding import Vocabulary
-from trackloom.operators.features import model_inputs
 from trackloom.operators.training import Design, Schedule, Trained, descend, train
+from trackloom.plans.features import prepared_inputs
 from trackloom.schemas import ATTRIBUTES, AUDIO_FEATURES, SCALED_COLUMNS
 from trackloom.session import concurrently, output_folder, small_frame
 from trackloom.sources.tables import load
@@ -41,7 +41,7 @@ def autoencoder_train(
 ) -> DataFrame:
     """Train and store the autoencoder that compresses the audio features to two values."""
     folder = f"{output_folder(spark, output_dir)}/plain"
-    trained = train_and_store(_training_rows(spark, data_dir), [PLAIN], folder, schedule)
+    trained = train_and_store(_training_rows(spark, data_dir, output_dir), [PLAIN], folder, schedule)
     return _layer_report(spark, trained).drop("network")
 
 
@@ -50,7 +50,7 @@ def weighted_autoencoder_train(
 ) -> DataFrame:
     """Train and store an autoencoder on attributes and features, in which the attributes count double."""
     folder = f"{output_folder(spark, output_dir)}/weighted"
-    trained = train_and_store(_training_rows(spark, data_dir), [WEIGHTED], folder, schedule)
+    trained = train_and_store(_training_rows(spark, data_dir, output_dir), [WEIGHTED], folder, schedule)
     return _layer_report(spark, trained).drop("network")
 
 
@@ -60,7 +60,7 @@ def ensemble_train(
     """Train and store two independent autoencoders, one on genres and one on audio features."""
     folder = f"{output_folder(spark, output_dir)}/ensemble"
     rows, designs = concurrently(
-        spark, lambda: _training_rows(spark, data_dir), lambda: ensemble_designs(spark, data_dir, folder)
+        spark, lambda: _training_rows(spark, data_dir, output_dir), lambda: ensemble_designs(spark, data_dir, folder)
     )
     return _layer_report(spark, train_and_store(rows, designs, folder, schedule))
 
@@ -71,7 +71,8 @@ def autoencoder_continue_training(
     """Train the saved plain autoencoder further by whole-table steps, store it and return the loss curve."""
     folder = f"{output_folder(spark, output_dir)}/continued"
     network = saved_networks(spark, data_dir)["plain"]
-    trained = descend(_training_rows(spark, data_dir), "src_pos", network, f"{folder}/progress", steps, rate)
+    rows = _training_rows(spark, data_dir, output_dir)
+    trained = descend(rows, "src_pos", network, f"{folder}/progress", steps, rate)
     losses = []
     if trained:
         write_table(networks_to_frame(spark, [trained.network]), f"{folder}/network_layers")
@@ -79,20 +80,20 @@ def autoencoder_continue_training(
     return small_frame(spark, list(enumerate(losses)), "step int, loss double")
 
 
-def autoencoder_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+def autoencoder_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode every complete track to two values with the saved plain autoencoder."""
-    return _encode(spark, data_dir, ["plain"])
+    return _encode(spark, data_dir, output_dir, ["plain"])
 
 
-def ensemble_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+def ensemble_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Encode every complete track to three values with the saved genre and audio autoencoders."""
-    return _encode(spark, data_dir, ["genre", "audio"])
+    return _encode(spark, data_dir, output_dir, ["genre", "audio"])
 
 
-def reconstruction_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconstruction_loss(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure each saved autoencoder's plain and weighted reconstruction error over the catalog."""
     networks = list(saved_networks(spark, data_dir).values())
-    return reconstruction_errors(_training_rows(spark, data_dir), networks, ATTRIBUTE_WEIGHTS)
+    return reconstruction_errors(_training_rows(spark, data_dir, output_dir), networks, ATTRIBUTE_WEIGHTS)
 
 
 def saved_networks(spark: SparkSession, data_dir: str) -> dict[str, Autoencoder]:
@@ -122,8 +123,8 @@ def train_and_store(rows: DataFrame, designs: Sequence[Design], folder: str, sch
     return trained
 
 
-def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_inputs(load(spark, data_dir, "track_catalog"), numbered=False).complete
+def _training_rows(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    return prepared_inputs(spark, data_dir, output_dir, numbered=False).complete
 
 
 def _layer_report(spark: SparkSession, trained: Sequence[Trained]) -> DataFrame:
@@ -137,9 +138,9 @@ def _layer_report(spark: SparkSession, trained: Sequence[Trained]) -> DataFrame:
     return small_frame(spark, rows, schema)
 
 
-def _encode(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
+def _encode(spark: SparkSession, data_dir: str, output_dir: str | None, names: Sequence[str]) -> DataFrame:
     networks, inputs = concurrently(
-        spark, lambda: saved_networks(spark, data_dir), lambda: model_inputs(load(spark, data_dir, "track_catalog"))
+        spark, lambda: saved_networks(spark, data_dir), lambda: prepared_inputs(spark, data_dir, output_dir)
     )
     encoded = encode(inputs.complete, [networks[name] for name in names], "embedding")
     return encoded.select("unique_id", "src_pos", "embedding")

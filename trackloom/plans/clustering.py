@@ -9,7 +9,6 @@ from trackloom.functions import vectors
 from trackloom.functions.scalars import finite
 from trackloom.operators.blocks import RowBlocks
 from trackloom.operators.clusters import cluster_moments, refine_clusters
-from trackloom.operators.features import model_inputs
 from trackloom.operators.keyed import first_per_key
 from trackloom.operators.kmeans import fit_kmeans, with_clusters
 from trackloom.operators.sampling import sample_per_group, sample_with_replacement
@@ -17,6 +16,7 @@ from trackloom.operators.search import valid_vectors
 from trackloom.operators.silhouette import euclidean_silhouette, squared_silhouette
 from trackloom.plans.autoencoders import PLAIN
 from trackloom.plans.embeddings import CLUSTERS, build_latent_embeddings
+from trackloom.plans.features import prepared_inputs
 from trackloom.plans.samples import ROWS_PER_CLUSTER, UNIFORM_DRAWS
 from trackloom.schemas import AUDIO_FEATURES, DEFAULT_SEED, EMBEDDING_WIDTH
 from trackloom.session import checkpoint, small_frame
@@ -24,10 +24,15 @@ from trackloom.sources.tables import load
 
 
 def kmeans_k_sweep(
-    spark: SparkSession, data_dir: str, min_k: int = 2, max_k: int = 10, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    min_k: int = 2,
+    max_k: int = 10,
+    seed: int = DEFAULT_SEED,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Cluster the scaled audio features for a range of k, and report centres and inertia to choose one by."""
-    rows = model_inputs(load(spark, data_dir, "track_catalog"), numbered=False).complete
+    rows = prepared_inputs(spark, data_dir, output_dir, numbered=False).complete
     with RowBlocks(rows, "src_pos", vectors.columns(AUDIO_FEATURES), seed) as blocks:
         fitted = fit_kmeans(blocks, range(min_k, max_k + 1), seed)
     report = [
@@ -75,10 +80,15 @@ def silhouette_uniform_draws(
 
 
 def pca_cluster_quality(
-    spark: SparkSession, data_dir: str, clusters: int = CLUSTERS, size: int = ROWS_PER_CLUSTER, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    clusters: int = CLUSTERS,
+    size: int = ROWS_PER_CLUSTER,
+    seed: int = DEFAULT_SEED,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Rate the clusters that `build_pca_embeddings` would make, by inertia and a sampled Euclidean silhouette."""
-    rows = model_inputs(load(spark, data_dir, "track_catalog")).complete
+    rows = prepared_inputs(spark, data_dir, output_dir).complete
     sound = vectors.columns(AUDIO_FEATURES)
     assigned = with_clusters(rows, "unique_id", sound, clusters, seed)
     members = checkpoint(assigned.selectExpr("unique_id", "cluster", f"{vectors.as_array(sound)} AS embedding"))

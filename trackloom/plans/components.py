@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.operators.catalog import first_listings
 from trackloom.operators.entities import lookup_audio_features
-from trackloom.operators.features import model_inputs
 from trackloom.operators.keyed import last_per_key
 from trackloom.operators.pca import PrincipalAxes
 from trackloom.operators.sampling import sample_fraction
-from trackloom.operators.scaling import Scaler, finite_only
+from trackloom.operators.scaling import Scaler, finite_only, fit_min_max
+from trackloom.plans.features import prepared_inputs
 from trackloom.schemas import AUDIO_FEATURES, DEFAULT_SEED, EMBEDDING_COMPONENTS
 from trackloom.session import checkpoint, concurrently, output_folder
 from trackloom.sources.responses import parse_lookups
@@ -18,23 +18,25 @@ from trackloom.sources.tables import load
 from trackloom.sources.versions import write_table
 
 
-def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
+def pca_project(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Project every complete track onto all principal components."""
-    rows = model_inputs(load(spark, data_dir, "track_catalog")).complete
+    rows = prepared_inputs(spark, data_dir, output_dir).complete
     projected = PrincipalAxes.fit(rows, AUDIO_FEATURES).project(rows, "components")
     return projected.select("unique_id", "src_pos", "components")
 
 
-def explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def explained_variance(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Report each component's variance, its share, the running total of the shares, and its loadings."""
-    rows = model_inputs(load(spark, data_dir, "track_catalog"), numbered=False).complete
+    rows = prepared_inputs(spark, data_dir, output_dir, numbered=False).complete
     axes = PrincipalAxes.fit(rows, AUDIO_FEATURES).to_frame(spark).where("fitted_rows >= 2")
     return axes.select("component", "variance", "ratio", "cumulative_ratio", "loadings")
 
 
-def pca_sample_fit(spark: SparkSession, data_dir: str, fraction: float = 0.5, seed: int = DEFAULT_SEED) -> DataFrame:
+def pca_sample_fit(
+    spark: SparkSession, data_dir: str, fraction: float = 0.5, seed: int = DEFAULT_SEED, output_dir: str | None = None
+) -> DataFrame:
     """Fit the principal axes on a random share of the complete tracks."""
-    rows = model_inputs(load(spark, data_dir, "track_catalog"), numbered=False).complete
+    rows = prepared_inputs(spark, data_dir, output_dir, numbered=False).complete
     sample = sample_fraction(rows, "src_pos", fraction, seed)
     axes = PrincipalAxes.fit(sample, AUDIO_FEATURES).to_frame(spark).where("fitted_rows >= 2")
     return axes.selectExpr("component", "fitted_rows AS sample_rows", "ratio", "loadings")
@@ -42,10 +44,21 @@ def pca_sample_fit(spark: SparkSession, data_dir: str, fraction: float = 0.5, se
 
 def embed_fetched_tracks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Place looked-up tracks in the catalog's component space, using its stored scaling and axes."""
+    _, fetched = listed_and_fetched_components(spark, data_dir, output_dir)
+    listed = first_listings(load(spark, data_dir, "track_catalog"), fetched.select("track_id"))
+    placed = fetched.join(listed, "track_id", "left")
+    return placed.selectExpr("track_id", "listings IS NOT NULL AS in_catalog", "components")
+
+
+def listed_and_fetched_components(spark: SparkSession, data_dir: str, output_dir: str | None) -> list[DataFrame]:
+    """The catalog's complete rows and the complete looked-up tracks, with their leading `components` by one fit."""
     output = output_folder(spark, output_dir)
-    catalog = load(spark, data_dir, "track_catalog")
     entries = lookup_audio_features(parse_lookups(load(spark, data_dir, "lookup_responses"), "audio_features"))
-    rows, _, audio_scaler = model_inputs(catalog, numbered=False)
+    rows = prepared_inputs(spark, data_dir, output_dir, numbered=False).complete
+
+    def stored_scaler() -> Scaler:
+        fitted = fit_min_max(load(spark, data_dir, "track_catalog"), AUDIO_FEATURES)
+        return Scaler.from_frame(write_table(fitted.to_frame(spark), f"{output}/audio_scaling"))
 
     def stored_axes() -> PrincipalAxes:
         fitted = PrincipalAxes.fit(rows, AUDIO_FEATURES)
@@ -54,10 +67,8 @@ def embed_fetched_tracks(spark: SparkSession, data_dir: str, output_dir: str | N
     axes, scaler, fetched = concurrently(
         spark,
         stored_axes,
-        lambda: Scaler.from_frame(write_table(audio_scaler.to_frame(spark), f"{output}/audio_scaling")),
+        stored_scaler,
         lambda: checkpoint(finite_only(last_per_key(entries, ["track_id"], ["revision"]), AUDIO_FEATURES)),
     )
     scaled = scaler.transform(fetched.dropna(subset=list(AUDIO_FEATURES)))
-    listed = first_listings(catalog, fetched.select("track_id"))
-    placed = axes.project(scaled, "components", EMBEDDING_COMPONENTS).join(listed, "track_id", "left")
-    return placed.selectExpr("track_id", "listings IS NOT NULL AS in_catalog", "components")
+    return [axes.project(tracks, "components", EMBEDDING_COMPONENTS) for tracks in (rows, scaled)]

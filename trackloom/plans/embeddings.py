@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from trackloom.functions import vectors
 from trackloom.operators.autoencoder import encode, with_row_error
 from trackloom.operators.blocks import RowBlocks
-from trackloom.operators.features import model_inputs
+from trackloom.operators.features import ModelInputs
 from trackloom.operators.kmeans import fit_kmeans, with_clusters
 from trackloom.operators.pca import PrincipalAxes
 from trackloom.operators.training import Schedule
 from trackloom.plans.autoencoders import DEFAULT_SCHEDULE, PLAIN, ensemble_designs, train_and_store
 from trackloom.plans.exports import flat_embeddings
+from trackloom.plans.features import prepared_inputs
 from trackloom.schemas import AUDIO_FEATURES, DEFAULT_SEED, EMBEDDING_COMPONENTS
 from trackloom.session import checkpoint, meanwhile, output_folder, small_frame
 from trackloom.sources.csv_files import write_csv
@@ -39,7 +40,8 @@ def build_pca_embeddings(
     folder = f"{output_folder(spark, output_dir)}/pca"
     # All components together are a rotation of the features, so clustering either gives the same groups.
     sound = vectors.columns(AUDIO_FEATURES)
-    with _complete_tracks(spark, data_dir, folder) as rows, RowBlocks(rows, "unique_id", sound, seed) as blocks:
+    inputs = prepared_inputs(spark, data_dir, output_dir)
+    with complete_tracks(inputs, folder) as rows, RowBlocks(rows, "unique_id", sound, seed) as blocks:
         axes = PrincipalAxes.fit_blocks(blocks, AUDIO_FEATURES)
         clustering = fit_kmeans(blocks, [clusters], seed)[clusters]
     clustered = with_pca_embedding(clustering.assign(rows, sound), axes)
@@ -58,7 +60,7 @@ def build_latent_embeddings(
 ) -> DataFrame:
     """Train an autoencoder, encode every complete track to two values, cluster the codes and store them."""
     folder = f"{output_folder(spark, output_dir)}/plain"
-    with _complete_tracks(spark, data_dir, folder) as rows:
+    with complete_tracks(prepared_inputs(spark, data_dir, output_dir), folder) as rows:
         trained = train_and_store(rows, [PLAIN], folder, schedule)
     result = small_frame(spark, [], _LATENT_SCHEMA)
     if trained:
@@ -77,7 +79,7 @@ def build_ensemble_embeddings(
 ) -> DataFrame:
     """Train the genre and audio autoencoders, join each track's codes, cluster them and store them."""
     folder = f"{output_folder(spark, output_dir)}/ensemble"
-    with _complete_tracks(spark, data_dir, folder) as rows:
+    with complete_tracks(prepared_inputs(spark, data_dir, output_dir), folder) as rows:
         designs = ensemble_designs(spark, data_dir, folder)
         trained = train_and_store(rows, designs, folder, schedule)
     result = small_frame(spark, [], _ENSEMBLE_SCHEMA)
@@ -105,9 +107,9 @@ def with_pca_embedding(rows: DataFrame, axes: PrincipalAxes) -> DataFrame:
 
 
 @contextmanager
-def _complete_tracks(spark: SparkSession, data_dir: str, folder: str) -> Iterator[DataFrame]:
+def complete_tracks(inputs: ModelInputs, folder: str) -> Iterator[DataFrame]:
     """The rows that models can use. While they are in use, the others are set aside in `folder`."""
-    inputs = model_inputs(load(spark, data_dir, "track_catalog"))
+    spark = inputs.complete.sparkSession
     with meanwhile(spark, lambda: write_table(inputs.incomplete, f"{folder}/incomplete_rows")):
         yield inputs.complete
 

@@ -7,18 +7,33 @@ from pyspark.sql import functions as F
 
 from trackloom.functions import vectors
 from trackloom.operators.encoding import Vocabulary
-from trackloom.operators.features import feature_table, model_inputs, standardise
+from trackloom.operators.features import ModelInputs, feature_table, model_inputs, standardise
 from trackloom.operators.search import best_rows, find_seed
 from trackloom.schemas import AUDIO_FEATURES, SCALED_COLUMNS
 from trackloom.session import output_folder
-from trackloom.sources.tables import load, load_checked
-from trackloom.sources.versions import write_table
+from trackloom.sources.tables import file_fingerprint, load, load_checked
+from trackloom.sources.versions import reuse_or_write, write_table
 
 
 def prepare_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the raw catalog into the deduplicated, numbered and scaled feature table, and store it."""
-    features = feature_table(load_checked(spark, data_dir, "track_catalog"))
-    return write_table(features, f"{output_folder(spark, output_dir)}/features")
+    """Turn the raw catalog into the deduplicated, numbered and scaled feature table, and store it.
+
+    A table that `output_dir` already holds from the same catalog files is returned as it is.
+    """
+    catalog, path = load_checked(spark, data_dir, "track_catalog"), f"{output_folder(spark, output_dir)}/features"
+    if output_dir is None:
+        return write_table(feature_table(catalog), path)
+    return reuse_or_write(spark, path, file_fingerprint(catalog), lambda: feature_table(catalog))
+
+
+def prepared_inputs(spark: SparkSession, data_dir: str, output_dir: str | None, numbered: bool = True) -> ModelInputs:
+    """The rows that a model reads. All jobs with one `output_dir` share the feature table that is stored there.
+
+    Without such a folder nothing could be shared, so only the columns that models need are prepared.
+    """
+    if output_dir is None:
+        return model_inputs(load(spark, data_dir, "track_catalog"), numbered)
+    return ModelInputs.of_table(prepare_features(spark, data_dir, output_dir))
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +49,13 @@ def one_hot_genres(spark: SparkSession, data_dir: str, output_dir: str | None =
     return genres.one_hot(listings, "genre_index", "one_hot")
 
 
-def seed_cosine_scores(spark: SparkSession, data_dir: str, seed_id: int | None = None) -> DataFrame:
+def seed_cosine_scores(
+    spark: SparkSession, data_dir: str, seed_id: int | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Score every track against a seed by cosine: on sound alone, and with popularity and genre added."""
     catalog = load(spark, data_dir, "track_catalog")
-    rows, seed = _rows_and_seed(catalog, seed_id)
+    rows = prepared_inputs(spark, data_dir, output_dir).complete
+    seed = _seed_values(rows, seed_id)
     sound, seed_sound = vectors.columns(AUDIO_FEATURES), vectors.constants(seed[name] for name in AUDIO_FEATURES)
     # Seen from the seed, a one-hot genre has only two directions: the seed's genre, and any other.
     rows = rows.withColumn("same_genre", F.coalesce(F.col("genre") == F.lit(seed["genre"]), F.lit(False)))
@@ -52,18 +70,20 @@ def seed_cosine_scores(spark: SparkSession, data_dir: str, seed_id: int | None =
     return scores.join(catalog, "src_pos").select("unique_id", "track_id", "feature_cosine", "genre_cosine")
 
 
-def topk_cosine(spark: SparkSession, data_dir: str, seed_id: int | None = None, k: int = 10) -> DataFrame:
+def topk_cosine(
+    spark: SparkSession, data_dir: str, seed_id: int | None = None, k: int = 10, output_dir: str | None = None
+) -> DataFrame:
     """Find the tracks most cosine-similar to a seed, itself included, on all scaled values."""
     catalog = load(spark, data_dir, "track_catalog")
-    rows, seed = _rows_and_seed(catalog, seed_id)
+    rows = prepared_inputs(spark, data_dir, output_dir).complete
+    seed = _seed_values(rows, seed_id)
     cosine = vectors.cosine(vectors.columns(SCALED_COLUMNS), vectors.constants(seed[name] for name in SCALED_COLUMNS))
     scored = rows.selectExpr("src_pos", "unique_id", f"{cosine} AS similarity")
     best = best_rows(scored, ["-similarity", "unique_id"], k).join(catalog, "src_pos")
     return best.select("rank", "unique_id", "track_id", "track_name", "artist_name", "similarity")
 
 
-def _rows_and_seed(catalog: DataFrame, seed_id: int | None) -> tuple[DataFrame, dict]:
-    """The complete feature rows, and the seed's values. Without rows there is nothing to score, so zeros do."""
-    rows = model_inputs(catalog).complete
+def _seed_values(rows: DataFrame, seed_id: int | None) -> dict:
+    """The seed's row. Without rows there is nothing to score, so zeros do."""
     seed = find_seed(rows, seed_id)
-    return rows, seed.asDict() if seed else {"genre": None, **dict.fromkeys(SCALED_COLUMNS, 0.0)}
+    return seed.asDict() if seed else {"genre": None, **dict.fromkeys(SCALED_COLUMNS, 0.0)}
