@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 from typing import Any
 
@@ -28,7 +28,7 @@ from trackloom.operators.keyed import top_per_key
 from trackloom.operators.neighbour_tasks import SearchSettings, SearchTask, Shortlist
 from trackloom.schemas import DEFAULT_SEED
 from trackloom.session import checkpoint
-from trackloom.sources.versions import require_version, write_table
+from trackloom.sources.versions import is_current, publish, require_version
 
 _CELL_ROWS = (32_768, 262_144)
 _MIN_CELLS = 8
@@ -72,17 +72,36 @@ class NeighbourIndex:
         return cls(checkpoint(_with_cells(points, cells, settings)), settings, cells, shards)
 
     def write(self, path: str, **notes: Any) -> None:
-        """Publish the index sorted by cell, so that a few queries read only the files of their cells."""
+        """Publish the index with a folder per cell, so that a few queries read only the files of their cells."""
         cells = self.cells and [field.tolist() for field in self.cells]
-        ordered = self.points.orderBy("_cell") if self.cells else self.points
-        write_table(ordered, path, settings=self.settings, cells=cells, shards=self.shards, **notes)
+        grouped = self.points.hint("rebalance", "_cell") if self.cells else self.points
+        notes |= {"settings": self.settings, "cells": cells, "shards": self.shards, "schema": _ddl(self.points)}
+        publish(self.points.sparkSession, grouped.write.format("parquet").partitionBy("_cell"), path, **notes)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> NeighbourIndex:
         """Open a published index."""
         folder, notes = require_version(spark, path)
         cells = notes["cells"] and Boxes(*map(np.array, notes["cells"]))
-        return cls(spark.read.parquet(folder), SearchSettings(*notes["settings"]), cells, notes["shards"])
+        points = spark.read.schema(notes["schema"]).parquet(folder)
+        return cls(points, SearchSettings(*notes["settings"]), cells, notes["shards"])
+
+    @classmethod
+    def stored(cls, spark: SparkSession, path: str, source: str, build: Callable[[], NeighbourIndex]) -> NeighbourIndex:
+        """The index at `path` if it was made from the same `source`; otherwise build and publish it first."""
+        if not is_current(spark, path, source):
+            build().write(path, source=source)
+        return cls.read(spark, path)
+
+    def without(self, *columns: str) -> NeighbourIndex:
+        """The same index, with hits that do not carry these columns."""
+        return replace(self, points=self.points.drop(*columns))
+
+    def limited_to(self, k: int) -> NeighbourIndex:
+        """The same index, asked for fewer neighbours than it was built for."""
+        if not 1 <= k <= (self.settings.k or 0):
+            raise ValueError(f"k must be positive and at most the index's, which is {self.settings.k}")
+        return replace(self, settings=self.settings._replace(k=k))
 
     def nearest(self, queries: DataFrame, shortlist: Shortlist | None = None, reach: float = 1.0) -> DataFrame:
         """Each query's k nearest vectors, or all if there are fewer, with `rank` from 1 and ties to the smaller id.

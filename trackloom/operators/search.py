@@ -19,8 +19,20 @@ def valid_vectors(bundle: DataFrame, width: int = EMBEDDING_WIDTH) -> DataFrame:
 def check_for_index(bundle: DataFrame, width: int = EMBEDDING_WIDTH) -> tuple[DataFrame, DataFrame]:
     """The rows that are valid as 32-bit vectors, so rounded; and all others as they came, with a `reason`."""
     checked = bundle.selectExpr("*", f"{vectors.defect('embedding', width, 'float')} AS reason")
-    stored = ("unique_id", "cluster", "CAST(embedding AS array<float>) AS embedding")
-    return checked.where("reason IS NULL").selectExpr(*stored), checked.where("reason IS NOT NULL")
+    accepted = checked.where("reason IS NULL").drop("reason", "year_encoded")
+    rounded = accepted.withColumn("embedding", F.col("embedding").cast("array<float>"))
+    return rounded, checked.where("reason IS NOT NULL")
+
+
+def commonest_width(bundle: DataFrame) -> int:
+    """The length that most non-empty embeddings have, or 1 if there are none."""
+    widths = bundle.selectExpr("size(embedding) AS width").where("width > 0").groupBy("width").count()
+    return (widths.orderBy(F.desc("count"), "width").first() or [1])[0]
+
+
+def by_cluster(bundle: DataFrame) -> DataFrame:
+    """Arrange rows so that a file holds few clusters and a reader can skip the rest. Large clusters are split."""
+    return bundle.hint("rebalance", "cluster").sortWithinPartitions("cluster")
 
 
 def find_seed(rows: DataFrame, unique_id: int | None = None) -> Row | None:

@@ -13,6 +13,7 @@ from trackloom.operators.blocks import RowBlocks
 from trackloom.operators.features import ModelInputs
 from trackloom.operators.kmeans import fit_kmeans, with_clusters
 from trackloom.operators.pca import PrincipalAxes
+from trackloom.operators.search import by_cluster
 from trackloom.operators.training import Schedule
 from trackloom.plans.autoencoders import DEFAULT_SCHEDULE, PLAIN, ensemble_designs, train_and_store
 from trackloom.plans.exports import flat_embeddings
@@ -46,7 +47,7 @@ def build_pca_embeddings(
         clustering = fit_kmeans(blocks, [clusters], seed)[clusters]
     clustered = with_pca_embedding(clustering.assign(rows, sound), axes)
     columns = ("unique_id", "src_pos", "cluster", "year_encoded", "embedding")
-    table = write_table(clustered.select(*columns), f"{folder}/embeddings")
+    table = write_table(by_cluster(clustered.select(*columns)), f"{folder}/embeddings")
     write_csv(flat_embeddings(table), f"{folder}/embeddings_csv", skip_empty=False)
     return table
 
@@ -67,7 +68,7 @@ def build_latent_embeddings(
         network = trained[0].network
         encoded = with_row_error(encode(rows, [network], "embedding"), network, "squared_error")
         result = _cluster_codes(encoded, result.columns, PLAIN.encoder_widths[-1], clusters, schedule.seed)
-    return write_table(result, f"{folder}/embeddings")
+    return write_table(by_cluster(result), f"{folder}/embeddings")
 
 
 def build_ensemble_embeddings(
@@ -87,7 +88,7 @@ def build_ensemble_embeddings(
         encoded = encode(rows, [entry.network for entry in trained], "embedding")
         width = sum(design.encoder_widths[-1] for design in designs)
         result = _cluster_codes(encoded, result.columns, width, clusters, schedule.seed)
-    return write_table(result, f"{folder}/embeddings")
+    return write_table(by_cluster(result), f"{folder}/embeddings")
 
 
 def serve_embeddings(spark: SparkSession, embeddings_path: str, data_dir: str) -> DataFrame:

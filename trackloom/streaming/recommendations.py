@@ -10,7 +10,7 @@ from trackloom.plans.recommendations import RECOMMENDATION_COLUMNS, recommendati
 from trackloom.plans.search import indexed_vectors
 from trackloom.session import checkpoint, concurrently
 from trackloom.sources.tables import file_fingerprint, load
-from trackloom.sources.versions import append_batch, is_current, read_log, reuse_or_write
+from trackloom.sources.versions import append_batch, read_log, reuse_or_write
 from trackloom.streaming.landing import CATCH_UP, Pace, landed, run_stream
 
 _ANSWER_SCHEMA = """
@@ -41,15 +41,9 @@ def _serving_tables(spark: SparkSession, data_dir: str, output_dir: str) -> tupl
     catalog = load(spark, data_dir, "track_catalog")
     source = file_fingerprint(catalog, load(spark, data_dir, "track_vectors"))
 
-    def stored_index() -> NeighbourIndex:
-        path = f"{output_dir}/serving/index"
-        if not is_current(spark, path, source):
-            recommendation_index(spark, data_dir).write(path, source=source)
-        return NeighbourIndex.read(spark, path)
-
     def stored_seeds() -> DataFrame:
         seeds = all_seed_vectors(catalog, indexed_vectors(spark, data_dir))
         return reuse_or_write(spark, f"{output_dir}/serving/seeds", source, lambda: seeds)
 
-    index, seeds = concurrently(spark, stored_index, stored_seeds)
+    index, seeds = concurrently(spark, lambda: recommendation_index(spark, data_dir, output_dir), stored_seeds)
     return index, seeds
