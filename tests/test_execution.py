@@ -1,6 +1,8 @@
 """Properties of the physical plans, the shared folder and the command line."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -8,7 +10,7 @@ from tests.support import assert_matches_sql, physical_plan, rows_of
 from tests.test_sql_agreement import DEFINITIONS
 from trackloom import cli
 from trackloom.plans import catalog, charts, features, ingest, recommendations, responses, search
-from trackloom.session import checkpoint, output_folder, shared_folder
+from trackloom.session import checkpoint, output_folder, scratch, shared_folder
 from trackloom.sources.versions import read_table
 
 LAZY_RELATIONAL_JOBS = [
@@ -74,6 +76,25 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert "ReliableCheckpointRDD" in checkpoint(spark.range(3)).rdd.toDebugString().decode()
 
 
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with scratch(spark) as keep:
+        (file,) = keep(spark.range(0, 3, 1, 1)).inputFiles()
+        assert Path(urlparse(file).path).exists()
+    assert not Path(urlparse(file).path).parents[1].exists()
+
+
+def test_duplicates_take_one_join_with_the_catalog(spark, awkward_dir, like_a_large_table):
+    assert physical_plan(catalog.duplicate_tracks(spark, awkward_dir)).count("Join") == 1
+
+
+@pytest.mark.parametrize("offset", [0, 98, 5000])
+def test_catalog_pages(spark, data_dir, offset):
+    page = catalog.catalog_page(spark, data_dir, offset=offset, limit=5)
+    assert ("TakeOrderedAndProject" in physical_plan(page)) == (offset < 5000)
+    listings = DEFINITIONS[catalog.catalog_page]
+    assert_matches_sql(page, f"FROM ({listings}) ORDER BY src_pos LIMIT 5 OFFSET {offset}", data_dir)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

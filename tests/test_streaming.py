@@ -12,6 +12,7 @@ from tests.support import (
     assert_same_rows,
     data_folder,
     lookup,
+    physical_plan,
     playlist,
     rows_of,
     run_sql,
@@ -19,10 +20,11 @@ from tests.support import (
     track,
     write_rows,
 )
+from trackloom.operators.joins import rows_with_keys
 from trackloom.plans.autoencoders import autoencoder_encode
 from trackloom.plans.recommendations_sql import BEST_FOR_REQUESTS
 from trackloom.sources.keyed_table import KeyedTable
-from trackloom.sources.versions import read_log, versions
+from trackloom.sources.versions import read_log, versions, write_table
 from trackloom.streaming.charts import stream_trending_chart
 from trackloom.streaming.landing import Pace
 from trackloom.streaming.recommendations import stream_recommendations
@@ -132,6 +134,21 @@ def test_an_unknown_artist_is_listed_once(spark, tmp_path):
     assert rows_of(stream.run()) == [("by-b",), ("by-c",)]
 
 
+def test_a_repeat_after_many_batches_is_known_from_state_on_disk(spark, empty_dir, tmp_path):
+    stream = Stream(spark, stream_artist_worklist, empty_dir, tmp_path)
+    for number, letter in enumerate("abcdefga"):
+        stream.land("playlist_responses", [playlist(number, "p", 1000 * number, letter)])
+    assert rows_of(stream.run()) == [(f"by-{letter}",) for letter in "abcdefg"]
+    assert "RocksDBStateStoreProvider" in (stream.output / "checkpoints/unknown_artists/offsets/7").read_text()
+
+
+def test_a_small_batch_filters_a_side_table_at_the_scan(spark, tmp_path):
+    table = write_table(spark.range(2000), str(tmp_path))
+    few = rows_with_keys(table, spark.range(3), "id")
+    assert "In(id, [0,1,2])" in physical_plan(few) and few.count() == 3
+    assert rows_with_keys(table, spark.range(1000, 3000), "id").count() == 1000
+
+
 def test_each_request_is_answered_once_from_one_stored_index(spark, awkward_dir, tmp_path):
     requests = run_sql("FROM recommend_requests", awkward_dir).to_pylist()
     stream = Stream(spark, stream_recommendations, awkward_dir, tmp_path)

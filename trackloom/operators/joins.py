@@ -1,4 +1,4 @@
-"""A join that stays balanced when a few keys hold much of the table."""
+"""Joins for lopsided cases: a few keys that hold much of a table, and a small batch against a large table."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from trackloom.session import estimated_bytes
 ROWS_PER_TASK = 500_000
 _KEY_BUCKETS = 16_384
 _MAX_SALTS = 1_024
+_MAX_LISTED_KEYS = 256
 
 
 def lookup_join(
@@ -51,3 +52,15 @@ def _salts_per_bucket(facts: DataFrame, key: str, rows_per_task: int) -> list[in
     counts = dict(facts.selectExpr(f"{_bucket(facts, key)} AS bucket").groupBy("bucket").count().collect())
     rows_per_salt = max(rows_per_task, sum(counts.values()) / _MAX_SALTS)
     return [math.ceil(counts.get(bucket, 1) / rows_per_salt) for bucket in range(_KEY_BUCKETS)]
+
+
+def rows_with_keys(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of `table` whose `key` occurs in `batch`.
+
+    Few keys become a filter that reaches the scan, so that a table stored in order of the key is mostly skipped.
+    """
+    keys = batch.select(key).distinct()
+    listed = [row[0] for row in keys.take(_MAX_LISTED_KEYS + 1)]
+    if len(listed) > _MAX_LISTED_KEYS:
+        return table.join(keys, key, "left_semi")
+    return table.where(table[key].isin(listed))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -33,6 +34,16 @@ class Folder:
         """The sorted names of the entries that match a glob pattern."""
         return sorted(entry.getPath().getName() for entry in self._files.globStatus(self._child(pattern)) or [])
 
+    def names_backwards(self, pattern: str) -> Iterator[str]:
+        """The same names from the last one, each fetched only when it is asked for."""
+        entries = self._files.globStatus(self._child(pattern)) or []
+        return (entries[place].getPath().getName() for place in reversed(range(len(entries))))
+
+    def holders(self, pattern: str, name: str) -> list[str]:
+        """The names of the folders that match a glob pattern and have an entry called `name`."""
+        entries = self._files.globStatus(self._child(f"{pattern}/{name}")) or []
+        return [entry.getPath().getParent().getName() for entry in entries]
+
     def read_json(self, name: str) -> Any:
         """Read a document."""
         stream = self._files.open(self._child(name))

@@ -30,23 +30,33 @@ class KeyedTable:
 
     The first upsert writes the whole table. Later ones write only their own rows, and name in their
     manifest the versions that they build on. Beyond `max_pending` such parts, the parts are combined;
-    the whole table is rewritten only once they have grown to `rewrite_share` of its size.
+    the whole table is rewritten only once they have grown to `rewrite_share` of its size. If `ordered`, it is
+    written in order of its keys, so that a filter on a few keys skips most of it.
     """
 
     def __init__(
-        self, path: str, keys: Sequence[str], initial: DataFrame, max_pending: int = 8, rewrite_share: float = 0.1
+        self,
+        path: str,
+        keys: Sequence[str],
+        initial: DataFrame,
+        max_pending: int = 8,
+        rewrite_share: float = 0.1,
+        ordered: bool = False,
     ):
         self.path = path
         self.keys = list(keys)
         self.initial = never_updated(initial)
         self.max_pending = max_pending
         self.rewrite_share = rewrite_share
+        self.ordered = ordered
         self._spark = initial.sparkSession
 
     @classmethod
-    def from_nothing(cls, spark: SparkSession, path: str, keys: Sequence[str], schema: str) -> KeyedTable:
+    def from_nothing(
+        cls, spark: SparkSession, path: str, keys: Sequence[str], schema: str, ordered: bool = False
+    ) -> KeyedTable:
         """A table that starts without rows."""
-        return cls(path, keys, small_frame(spark, [], schema))
+        return cls(path, keys, small_frame(spark, [], schema), ordered=ordered)
 
     def read(self, with_revision: bool = False) -> DataFrame:
         """The current rows."""
@@ -61,7 +71,7 @@ class KeyedTable:
             return
         names = self._part_names()
         if not names:
-            write_table(upsert(self.initial, winners, self.keys), self.path, builds_on=[])
+            self._write_whole(upsert(self.initial, winners, self.keys))
         elif len(names) <= self.max_pending:
             write_table(winners, self.path, builds_on=names)
         else:
@@ -69,7 +79,10 @@ class KeyedTable:
             if sum(map(estimated_bytes, pending)) < self.rewrite_share * estimated_bytes(whole):
                 write_table(self._newest(*pending, winners), self.path, builds_on=names[:1])
             else:
-                write_table(self._combine(whole, *pending, winners), self.path, builds_on=[])
+                self._write_whole(self._combine(whole, *pending, winners))
+
+    def _write_whole(self, rows: DataFrame) -> None:
+        write_table(rows.orderBy(*self.keys) if self.ordered else rows, self.path, builds_on=[])
 
     def _part_names(self) -> list[str]:
         """The versions that make up the table: a whole one, then partial ones, oldest first."""

@@ -28,7 +28,7 @@ class Version(NamedTuple):
 def versions(spark: SparkSession, path: str) -> Iterator[Version]:
     """The finished versions of an output, newest first."""
     folder = Folder(spark, path)
-    for name in reversed(folder.names(_VERSION_NAMES)):
+    for name in folder.names_backwards(_VERSION_NAMES):
         if folder.holds(f"{name}/{MANIFEST}"):
             yield Version(f"{folder.path}/{name}", folder.read_json(f"{name}/{MANIFEST}"))
 
@@ -49,8 +49,8 @@ def require_version(spark: SparkSession, path: str) -> Version:
 def publish(spark: SparkSession, writer: DataFrameWriter, path: str, **notes: Any) -> str:
     """Save through a configured writer as the next version of `path`, and return that version's folder."""
     folder = Folder(spark, path)
-    taken = folder.names(_VERSION_NAMES)
-    name = f"v{int(taken[-1][1:]) + 1 if taken else 1:08d}"
+    last = next(folder.names_backwards(_VERSION_NAMES), "v0")
+    name = f"v{int(last[1:]) + 1:08d}"
     writer.mode("errorifexists").save(f"{folder.path}/{name}")
     folder.write_json(f"{name}/{MANIFEST}", notes)
     return f"{folder.path}/{name}"
@@ -76,8 +76,10 @@ def append_batch(frame: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All the batches of a log together."""
-    return spark.read.schema(schema).parquet(*(version.path for version in versions(spark, path)))
+    """All the batches of a log together. No manifest is opened."""
+    folder = Folder(spark, path)
+    finished = folder.holders(_VERSION_NAMES, MANIFEST)
+    return spark.read.schema(schema).parquet(*(f"{folder.path}/{name}" for name in finished))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from trackloom.functions.movement import LABEL_STYLES
 from trackloom.operators import charts
+from trackloom.operators.joins import rows_with_keys
 from trackloom.operators.keyed import last_per_key, top_per_key
 from trackloom.plans.stores import chart_table
 from trackloom.session import checkpoint
 from trackloom.sources.keyed_table import REVISION_TYPE, KeyedTable
 from trackloom.sources.responses import ID_ONLY, parse_playlists
+from trackloom.sources.tables import file_fingerprint, load
+from trackloom.sources.versions import reuse_or_write
 from trackloom.streaming.landing import CATCH_UP, Pace, landed, run_stream
 
 _RECENT_SCHEMA = f"playlist_id string, snapshots array<struct<revision: {REVISION_TYPE}, ranks: map<string, int>>>"
@@ -27,11 +30,15 @@ def stream_trending_chart(
 ) -> DataFrame:
     """Keep the chart table current as playlist snapshots land, in any order."""
     chart = chart_table(spark, data_dir, output_dir)
-    recent = KeyedTable.from_nothing(spark, f"{output_dir}/recent_snapshots", ["playlist_id"], _RECENT_SCHEMA)
-    stored = checkpoint(charts.standing_charts(chart.initial))
+    recent = KeyedTable.from_nothing(
+        spark, f"{output_dir}/recent_snapshots", ["playlist_id"], _RECENT_SCHEMA, ordered=True
+    )
+    standing = charts.standing_charts(chart.initial).orderBy("playlist_id")
+    source = file_fingerprint(load(spark, data_dir, "stored_charts"))
+    stored = reuse_or_write(spark, f"{output_dir}/serving/stored_charts", source, lambda: standing)
     snapshots = charts.snapshots(parse_playlists(landed(spark, landing_dir, "playlist_responses", pace), ID_ONLY))
     writer = snapshots.writeStream.foreachBatch(lambda batch, _: apply_snapshots(batch, stored, recent, chart))
-    run_stream(writer, output_dir, "charts", pace)
+    run_stream(spark, writer, output_dir, "charts", pace)
     return chart.read()
 
 
@@ -42,7 +49,7 @@ def apply_snapshots(batch: DataFrame, stored: DataFrame, recent: KeyedTable, cha
     """
     arrived = checkpoint(batch)
     remembered = stored.unionByName(recent.read().selectExpr("playlist_id", "inline(snapshots)"))
-    known = remembered.join(arrived.select("playlist_id").distinct(), "playlist_id", "left_semi").unionByName(arrived)
+    known = rows_with_keys(remembered, arrived, "playlist_id").unionByName(arrived)
     newest = top_per_key(known.dropDuplicates(["playlist_id", "revision"]), ["playlist_id"], ["revision DESC"], 2)
     latest, previous = (f"any_value(struct(revision, ranks)) FILTER (WHERE rank = {rank})" for rank in (1, 2))
     pairs = checkpoint(

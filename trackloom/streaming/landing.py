@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from trackloom.schemas import TABLE_SCHEMAS
+from trackloom.session import setting
 from trackloom.sources.folders import Folder
 
 
@@ -20,6 +21,8 @@ class Pace(NamedTuple):
 
 CATCH_UP = Pace()
 
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def landed(spark: SparkSession, landing_dir: str, table: str, pace: Pace) -> DataFrame:
     """The rows of a table's landed files, as a stream. None need to have landed yet."""
@@ -28,10 +31,14 @@ def landed(spark: SparkSession, landing_dir: str, table: str, pace: Pace) -> Dat
     return reader.parquet(f"{landing_dir}/{table}")
 
 
-def run_stream(writer: DataStreamWriter, output_dir: str, name: str, pace: Pace) -> None:
-    """Start a stream from its checkpoint and wait until it ends."""
+def run_stream(spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, pace: Pace) -> None:
+    """Start a stream from its checkpoint and wait until it ends.
+
+    A repeat may come at any time, so the keys seen are never forgotten. They are kept on disk, in RocksDB.
+    """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").trigger(**trigger).start()
+    with setting(spark, "spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK):
+        query = writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trackloom.operators.joins import rows_with_keys
 from trackloom.operators.neighbours import NeighbourIndex
 from trackloom.operators.recommendation import all_seed_vectors, answer_requests
 from trackloom.plans.recommendations import RECOMMENDATION_COLUMNS, recommendation_index
@@ -27,12 +28,13 @@ def stream_recommendations(
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         requests = checkpoint(batch)
-        wanted = checkpoint(seeds.join(requests.select("track_id").distinct(), "track_id", "left_semi"))
+        wanted = checkpoint(rows_with_keys(seeds, requests, "track_id"))
         answers = answer_requests(requests, wanted, index).select("request_id", *RECOMMENDATION_COLUMNS)
         append_batch(checkpoint(answers), path, batch_id)
 
     requests = landed(spark, landing_dir, "recommend_requests", pace).select("request_id", "track_id")
-    run_stream(requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(answer), output_dir, "requests", pace)
+    writer = requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(answer)
+    run_stream(spark, writer, output_dir, "requests", pace)
     return read_log(spark, path, _ANSWER_SCHEMA)
 
 
@@ -42,7 +44,7 @@ def _serving_tables(spark: SparkSession, data_dir: str, output_dir: str) -> tupl
     source = file_fingerprint(catalog, load(spark, data_dir, "track_vectors"))
 
     def stored_seeds() -> DataFrame:
-        seeds = all_seed_vectors(catalog, indexed_vectors(spark, data_dir))
+        seeds = all_seed_vectors(catalog, indexed_vectors(spark, data_dir)).orderBy("track_id")
         return reuse_or_write(spark, f"{output_dir}/serving/seeds", source, lambda: seeds)
 
     index, seeds = concurrently(spark, lambda: recommendation_index(spark, data_dir, output_dir), stored_seeds)

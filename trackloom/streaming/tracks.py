@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackloom.operators import entities
 from trackloom.operators.autoencoder import encode
+from trackloom.operators.joins import rows_with_keys
 from trackloom.operators.scaling import finite_only, fit_min_max
 from trackloom.plans.autoencoders import saved_networks
 from trackloom.plans.stores import track_table
@@ -13,8 +14,8 @@ from trackloom.schemas import AUDIO_FEATURES
 from trackloom.session import checkpoint, concurrently
 from trackloom.sources.keyed_table import KeyedTable
 from trackloom.sources.responses import TRACK_CREDITS, parse_lookups, parse_playlists, rejected_responses
-from trackloom.sources.tables import load
-from trackloom.sources.versions import append_batch
+from trackloom.sources.tables import file_fingerprint, load
+from trackloom.sources.versions import append_batch, read_log, reuse_or_write
 from trackloom.streaming.landing import CATCH_UP, Pace, landed, run_stream
 
 
@@ -39,7 +40,7 @@ def stream_track_upserts(
         parse_lookups(landed(spark, landing_dir, "lookup_responses", pace).drop("requested_ids"), "tracks"),
         allowMissingColumns=True,
     )
-    run_stream(both.writeStream.foreachBatch(apply), output_dir, "tracks", pace)
+    run_stream(spark, both.writeStream.foreachBatch(apply), output_dir, "tracks", pace)
     return tracks.read()
 
 
@@ -50,10 +51,18 @@ def stream_artist_worklist(
     path = f"{output_dir}/worklists/unknown_artists"
     playlists = parse_playlists(landed(spark, landing_dir, "playlist_responses", pace), TRACK_CREDITS)
     mentioned = entities.credited_artists(playlists).selectExpr("explode(array_distinct(artist_ids)) AS artist_id")
-    stored = load(spark, data_dir, "stored_artists").select("artist_id")
-    unknown = mentioned.dropDuplicates().join(stored, "artist_id", "left_anti")
-    run_stream(unknown.writeStream.format("parquet").option("path", path), output_dir, "unknown_artists", pace)
-    return spark.read.schema(unknown.schema).parquet(path)
+    artists = load(spark, data_dir, "stored_artists")
+    ids = artists.select("artist_id").orderBy("artist_id")
+    stored = reuse_or_write(spark, f"{output_dir}/serving/artist_ids", file_fingerprint(artists), lambda: ids)
+
+    def append_unknown(batch: DataFrame, batch_id: int) -> None:
+        fresh = checkpoint(batch)
+        unknown = fresh.join(rows_with_keys(stored, fresh, "artist_id"), "artist_id", "left_anti")
+        append_batch(checkpoint(unknown), path, batch_id)
+
+    writer = mentioned.dropDuplicates().writeStream.foreachBatch(append_unknown)
+    run_stream(spark, writer, output_dir, "unknown_artists", pace)
+    return read_log(spark, path, "artist_id string")
 
 
 def stream_encode_features(
@@ -72,5 +81,6 @@ def stream_encode_features(
     encoded = encode(scaler.transform(features), [networks["plain"]], "code")
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in AUDIO_FEATURES)
     updates = encoded.selectExpr("track_id", "response_id", f"if({is_complete}, code, NULL) AS embedding", "revision")
-    run_stream(updates.writeStream.foreachBatch(lambda batch, _: codes.upsert(batch)), output_dir, "track_codes", pace)
+    writer = updates.writeStream.foreachBatch(lambda batch, _: codes.upsert(batch))
+    run_stream(spark, writer, output_dir, "track_codes", pace)
     return codes.read()
