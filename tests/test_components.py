@@ -11,10 +11,11 @@ from trackloom.operators.blocks import RowBlocks
 from trackloom.operators.pca import PrincipalAxes
 from trackloom.plans import components
 from trackloom.plans.catalog_sql import FINITE_CATALOG
-from trackloom.plans.embeddings import build_pca_embeddings, serve_embeddings
+from trackloom.plans.embeddings import build_pca_embeddings
 from trackloom.plans.features_sql import FEATURE_TABLE
 from trackloom.plans.ingest_sql import LATEST_AUDIO_FEATURES
 from trackloom.plans.recommendations import catalog_to_recommendations, recommend
+from trackloom.plans.serving import publish_embeddings
 from trackloom.schemas import AUDIO_FEATURES
 from trackloom.sources.versions import read_table, require_version, versions
 
@@ -122,7 +123,7 @@ def test_recommendations_from_the_raw_catalog(spark, any_dir):
 def test_served_embeddings_recommend_the_same_tracks(spark, tmp_path):
     folder = data_folder(tmp_path, track_catalog=catalog_rows())
     build_pca_embeddings(spark, folder, folder)
-    serve_embeddings(spark, f"{folder}/pca/embeddings", folder)
+    publish_embeddings(spark, f"{folder}/pca/embeddings", folder)
     served = rows_of(recommend(spark, folder).where("unique_id != query_id"), "score")
     assert_allclose(served[:10], rows_of(catalog_to_recommendations(spark, folder), "score"), rtol=1e-6)
 

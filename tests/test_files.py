@@ -8,10 +8,20 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import catalog_line_rows, vector_line_rows
-from tests.support import assert_matches_sql, data_folder, listing, rows_of, run_sql
+from tests.support import (
+    assert_matches_sql,
+    data_folder,
+    listing,
+    lookup,
+    playlist,
+    rows_of,
+    run_sql,
+    stored_chart,
+    track,
+)
 from trackloom.plans import catalog, exports, features, similarity
 from trackloom.plans.similarity_sql import GOOD_LINES, ROW_SCALED, scored_pairs
-from trackloom.schemas import TRACK_COLUMNS
+from trackloom.schemas import ARTIST_COLUMNS, CHART_COLUMNS, TRACK_COLUMNS
 from trackloom.sources.text_lines import read_lines
 from trackloom.sources.versions import read_table, require_version
 
@@ -121,3 +131,31 @@ def test_payloads_give_back_the_table(spark, any_dir, tmp_path, like_a_large_tab
     files = shards(spark, tmp_path / "payloads/stored_tracks")
     written = [line for shard in files for line in shard.read_bytes().splitlines()]
     assert sorted(written) == sorted(row.payload.encode() for row in payloads)
+
+
+def test_a_collector_run_becomes_payloads_of_what_changed(spark, tmp_path):
+    ids = [f"t{n:02d}" for n in range(51)]
+    answers = [
+        lookup(1, "tracks", 1, [track("t00", popularity=7), track("silent", preview_url=None)]),
+        lookup(2, "artists", 1, [{"id": "x", "name": 'a "b"\n'}]),
+    ]
+    folder = data_folder(
+        tmp_path,
+        playlist_responses=[playlist(1, "q", 1, ids), playlist(2, "p", 1, ["t01", "t00"])],
+        lookup_responses=answers,
+        stored_charts=[stored_chart("p", ("t00", 1, "new"), ("gone", 2, "new"), ("old", None, "new"))],
+    )
+    rows = exports.export_ingest_payloads(spark, folder, folder).orderBy("endpoint", "batch_no").collect()
+    assert [row[:4] for row in rows] == [
+        ("artists", 0, None, ["x"]),
+        ("tracks", 0, None, ids[:50]),
+        ("tracks", 1, None, ids[50:]),
+        ("trending", 0, "p", ["gone", "t00", "t01"]),
+        ("trending", 1, "q", ids),
+    ]
+    artists, tracks, _, chart, _ = (json.loads(row.payload)["payload"] for row in rows)
+    assert artists == [dict.fromkeys(ARTIST_COLUMNS) | {"artist_id": "x", "artist_name": 'a "b"\n'}]
+    assert tuple(tracks[0]) == TRACK_COLUMNS and [row["track_popularity"] for row in tracks[:2]] == [7, 50]
+    moves = [("p", "gone", None, "new"), ("p", "t00", 2, "up"), ("p", "t01", 1, "new")]
+    assert chart == [dict(zip(CHART_COLUMNS, move, strict=True)) for move in moves]
+    assert sum(len(shard.read_text().splitlines()) for shard in shards(spark, tmp_path / "payloads/trending")) == 2

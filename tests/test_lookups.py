@@ -4,11 +4,14 @@ import json
 import uuid
 from collections import Counter
 
+import pytest
+
 from tests.support import data_folder, listing, rows_of, track
 from trackloom.operators.lookups import Refusal, batched_lookup
+from trackloom.plans.fetching import fetch_missing_details
 from trackloom.plans.responses import fetch_and_land, missing_tracks
 from trackloom.session import small_frame
-from trackloom.sources.versions import read_log
+from trackloom.sources.versions import read_log, read_table
 from trackloom.streaming.tracks import stream_track_upserts
 
 
@@ -46,4 +49,31 @@ def test_fetched_tracks_reach_the_track_table_through_the_stream(spark, tmp_path
     assert fetch_and_land(missing_tracks(spark, folder), "tracks", service, landing).count() == 59
     tracks = stream_track_upserts(spark, folder, landing, output)
     assert rows_of(tracks, "track_id", "track_name") == [("t0", None), ("t1", "song t1")]
-    assert rows_of(read_log(spark, f"{output}/quarantine/track_stream", "reason string")) == [("no_answer",)]
+    assert rows_of(read_log(spark, f"{output}/quarantine/track_stream", "reason string")) == [("no_answer",)] * 3
+
+
+def test_the_fetch_loop_finishes_the_artists_after_a_stop(spark, tmp_path):
+    documents = {id_: json.dumps(track(id_, preview_url=url)) for id_, url in [("t1", ""), ("t10", None), ("t11", "u")]}
+
+    def tracks(call):
+        return Refusal("busy") if "t9" in call.ids or call.attempt == 1 else [documents.get(id_) for id_ in call.ids]
+
+    def artists(call):
+        return [json.dumps({"id": id_, "name": "Fresh"}) if id_ == "by-t1" else None for id_ in call.ids]
+
+    stored = [{"artist_id": id_, "artist_name": "Stale"} for id_ in ("by-t1", "by-t11")]
+    folder = data_folder(tmp_path, track_catalog=[listing(n) for n in range(51)], stored_artists=stored)
+    with pytest.raises(KeyError, match="artists"):
+        fetch_missing_details(spark, folder, {"tracks": tracks}, folder)
+    report = fetch_missing_details(spark, folder, {"tracks": None, "artists": artists}, folder)
+    assert report.count() == 53
+    assert rows_of(report.where("outcome != 'not_found' OR endpoint = 'artists'")) == [
+        ("artists", "by-t1", 0, 1, "upserted", "Fresh", "by-t1"),
+        ("artists", "by-t11", 0, 1, "not_found", None, None),
+        ("tracks", "t1", 0, 2, "upserted", "song t1", "by-t1"),
+        ("tracks", "t10", 0, 2, "no_preview", None, None),
+        ("tracks", "t11", 0, 2, "upserted", "song t11", "by-t11"),
+        ("tracks", "t9", 1, 3, "failed", None, None),
+    ]
+    calls = read_table(spark, f"{folder}/landed/tracks").orderBy("response_id").select("attempt", "http_status")
+    assert calls.collect() == [(1, None), (2, 200), (1, None), (2, None), (3, None)]

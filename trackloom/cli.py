@@ -21,11 +21,13 @@ from trackloom.plans import (
     embeddings,
     exports,
     features,
+    indexes,
     ingest,
     recommendations,
     responses,
     samples,
     search,
+    serving,
     similarity,
 )
 from trackloom.session import build_session
@@ -76,6 +78,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     exports.export_artist_first_tracks,
     exports.export_embeddings_csv,
     exports.export_json_payloads,
+    exports.export_ingest_payloads,
     components.pca_project,
     components.explained_variance,
     components.pca_sample_fit,
@@ -99,7 +102,14 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     embeddings.build_pca_embeddings,
     embeddings.build_latent_embeddings,
     embeddings.build_ensemble_embeddings,
-    embeddings.serve_embeddings,
+    serving.serve_embeddings,
+    serving.publish_embeddings,
+    serving.append_catalog_delivery,
+    serving.recommend_by_track_id,
+    indexes.index_vectors,
+    indexes.search_vectors,
+    indexes.search_latent_codes,
+    indexes.search_fetched_tracks,
     search.build_vector_index,
     search.search_stored_index,
     search.search_vector_index,
@@ -160,10 +170,17 @@ def _parameters(function: Callable) -> list[tuple[str, type, Any]]:
     ]
 
 
+def _is_group(kind: Any) -> bool:
+    """Whether a parameter is a named tuple, whose fields become options of their own."""
+    return inspect.isclass(kind) and issubclass(kind, tuple)
+
+
 def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
     for name, kind, default in _parameters(function):
         flag = "--" + name.replace("_", "-")
-        if issubclass(kind, tuple):
+        if kind == list[str]:
+            command.add_argument(flag, nargs="+", default=default)
+        elif _is_group(kind):
             _add_options(command, kind)
         elif kind is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
@@ -175,6 +192,6 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
 
 def _job_arguments(function: Callable, options: dict[str, Any]) -> dict[str, Any]:
     return {
-        name: kind(**_job_arguments(kind, options)) if issubclass(kind, tuple) else options[name]
+        name: kind(**_job_arguments(kind, options)) if _is_group(kind) else options[name]
         for name, kind, _ in _parameters(function)
     }

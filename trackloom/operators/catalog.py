@@ -63,3 +63,33 @@ def duplicate_listings(catalog: DataFrame) -> DataFrame:
     kept = "min(src_pos) AS kept_src_pos", "min_by(track_id, src_pos) AS kept_track_id", "count(*) AS group_size"
     repeated = measured(listings.groupBy("recording").agg(*map(F.expr, kept)).where("group_size > 1"))
     return lookup_join(listings, repeated, "recording").where("src_pos != kept_src_pos").drop("recording")
+
+
+def seed_positions(track_ids: DataFrame, catalog: DataFrame, kept: DataFrame) -> DataFrame:
+    """`(track_id, src_pos)` of each listed id's first `kept` listing, or else of that which replaced its first."""
+    own = kept.selectExpr("track_id", "false AS dropped", "src_pos", "src_pos AS kept_src_pos")
+    redirected = duplicate_listings(catalog).selectExpr("track_id", "true", "src_pos", "kept_src_pos")
+    wanted = lookup_join(own.union(measured(redirected.toDF(*own.columns))), track_ids, "track_id", "left_semi")
+    return wanted.groupBy("track_id").agg(F.expr("min_by(kept_src_pos, struct(dropped, src_pos)) AS src_pos"))
+
+
+def screen_delivery(delivered: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the `reason` why a delivered listing cannot join the catalog's complete recordings, or null if it can.
+
+    Of listings with one `src_pos`, only the first by `origin` counts, and none if the catalog has that position.
+    """
+    positions = delivered.groupBy("src_pos").agg(F.expr("min(origin) AS first_origin"))
+    positions = positions.join(catalog.selectExpr("src_pos", "true AS is_taken"), "src_pos", "left")
+    lacks_a_value = " OR ".join(f"{name} IS NULL" for name in IDENTITY_COLUMNS if name != "genre")
+    reason = f"""CASE
+        WHEN is_taken THEN 'position_taken'
+        WHEN origin != first_origin THEN 'position_repeated'
+        WHEN {lacks_a_value} THEN 'incomplete'
+    END AS reason"""
+    placed = lookup_join(delivered, measured(positions), "src_pos")
+    marked = measured(with_recording(placed, *delivered.columns, reason))
+    firsts = measured(marked.where("reason IS NULL").groupBy("recording").agg(F.expr("min(src_pos) AS src_pos")))
+    known = lookup_join(with_recording(catalog), firsts, "recording").select("src_pos").distinct()
+    fresh = measured(firsts.join(known, "src_pos", "left_anti").selectExpr("src_pos", "true AS is_fresh"))
+    reason = "coalesce(reason, if(is_fresh, NULL, 'duplicate')) AS reason"
+    return lookup_join(marked, fresh, "src_pos", "left").selectExpr(*delivered.columns, reason)

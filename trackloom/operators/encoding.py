@@ -40,15 +40,6 @@ class Vocabulary:
         table = with_position(distinct, [column], "code").selectExpr(quoted(column), "int(code) AS code")
         return cls(column, data_type, table.count(), table=table)
 
-    @classmethod
-    def from_frame(cls, table: DataFrame, max_inline: int = MAX_INLINE_VALUES) -> Vocabulary:
-        """The inverse of `to_frame`."""
-        column, data_type = table.dtypes[0]
-        values = [row[0] for row in table.orderBy("code").take(max_inline + 1)]
-        if len(values) <= max_inline:
-            return cls(column, data_type, len(values), values=values)
-        return cls(column, data_type, table.count(), table=table)
-
     @classmethod
     def of_names(cls, spark: SparkSession, column: str, names: Sequence[str]) -> Vocabulary:
         """A vocabulary of distinct texts in a given order."""

@@ -28,17 +28,16 @@ _SUMMARY_ROWS_PER_CLUSTER = 16
 
 @dataclass(frozen=True)
 class Clustering:
-    """Centres, numbered by the smallest id among their rows, with each one's size and inertia."""
+    """Centres, numbered by the smallest id among their rows, with the size, inertia and mean of those rows."""
 
     centres: np.ndarray
     sizes: np.ndarray
     inertias: np.ndarray
+    means: np.ndarray
 
-    def assign(self, frame: DataFrame, vector: vectors.Vector, output: str = "cluster") -> DataFrame:
-        """Add the number of each row's nearest centre."""
-        centres = self.centres
-        labels = matrix_function(lambda points: nearest_centre(points, centres)[:, None], vector)
-        return frame.withColumn(output, labels[0].cast("int"))
+    def assign(self, frame: DataFrame, vector: vectors.Vector) -> DataFrame:
+        """Add each row's `cluster`."""
+        return with_nearest_centre(frame, vector, self.centres)
 
 
 class Step(NamedTuple):
@@ -50,6 +49,12 @@ class Step(NamedTuple):
     moved_rows: int
 
 
+def with_nearest_centre(frame: DataFrame, vector: vectors.Vector, centres: np.ndarray) -> DataFrame:
+    """Add the number of each row's nearest centre as `cluster`."""
+    labels = matrix_function(lambda points: nearest_centre(points, centres)[:, None], vector)
+    return frame.withColumn("cluster", labels[0].cast("int"))
+
+
 def lloyd_step(
     blocks: RowBlocks, centres: Mapping[Hashable, np.ndarray], earlier: Mapping[Hashable, np.ndarray]
 ) -> dict[Hashable, Step]:
@@ -89,7 +94,8 @@ def fit_kmeans(
     A `RuntimeWarning` names each k that has not got there after `max_iterations`.
     """
     if not blocks.rows:
-        return {k: Clustering(np.empty((0, blocks.width)), np.empty(0), np.empty(0)) for k in cluster_counts}
+        nothing = np.empty((0, blocks.width))
+        return dict.fromkeys(cluster_counts, Clustering(nothing, np.empty(0), np.empty(0), nothing))
     centres = _starting_centres(blocks, cluster_counts, seed)
     fitted: dict[int, Clustering] = {}
     earlier: dict[int, np.ndarray] = {}
@@ -101,7 +107,7 @@ def fit_kmeans(
                 del centres[k]
                 continue
             occupied = step.sizes > 0
-            fitted[k] = Clustering(centres[k][occupied], step.sizes[occupied], step.inertias[occupied])
+            fitted[k] = Clustering(*(part[occupied] for part in (centres[k], step.sizes, step.inertias, step.means)))
             centres[k] = step.means[occupied]
             if len(centres[k]) < k and step.inertias.any():
                 centres[k] = np.vstack([centres[k], _farthest_point(blocks, centres[k])])

@@ -88,6 +88,7 @@ def _ask(service: LookupService, batch_no: int, ids: list[str], max_attempts: in
 def as_responses(answers: DataFrame, id_column: str, endpoint: str, fetched_at: datetime) -> DataFrame:
     """The result of `batched_lookup`, whose records are JSON documents, as rows of `lookup_responses`.
 
+    Every call gives a row, and a refused one has no status or body.
     Responses are numbered from the time in microseconds, so that a later run's come after an earlier one's.
     """
     entry = f"struct({quoted(id_column)} AS id, coalesce(record, 'null') AS json)"
@@ -96,16 +97,17 @@ def as_responses(answers: DataFrame, id_column: str, endpoint: str, fetched_at:
         F.expr("every(error IS NULL OR error = 'not_found') AS answered"),
     )
     before, after = ("[", "]") if endpoint == "audio_features" else (f'{{"{endpoint}":[', "]}")
-    number = F.unix_micros(F.lit(fetched_at)) + F.col("batch_no")
-    return batches.select(
-        number.alias("response_id"),
-        number.alias("batch_id"),
-        F.col("attempts").alias("attempt"),
+    calls = batches.withColumn("attempt", F.expr("explode(sequence(1, attempts))"))
+    start, answered = F.unix_micros(F.lit(fetched_at)), F.expr("answered AND attempt = attempts")
+    return calls.select(
+        (start + F.expr(f"batch_no * {MAX_ATTEMPTS} + attempt")).alias("response_id"),
+        (start + F.col("batch_no")).alias("batch_id"),
+        "attempt",
         F.lit(endpoint).alias("endpoint"),
         F.col("rows.id").alias("requested_ids"),
         F.lit(fetched_at).alias("fetched_at"),
-        F.when(F.col("answered"), 200).alias("http_status"),
-        F.when(F.col("answered"), F.concat(F.lit(before), F.array_join("rows.json", ","), F.lit(after))).alias("body"),
+        F.when(answered, 200).alias("http_status"),
+        F.when(answered, F.concat(F.lit(before), F.array_join("rows.json", ","), F.lit(after))).alias("body"),
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trackloom.functions import vectors
 from trackloom.operators.autoencoder import encode, with_row_error
 from trackloom.operators.blocks import RowBlocks
+from trackloom.operators.embedding_model import with_pca_embedding
 from trackloom.operators.features import ModelInputs
 from trackloom.operators.kmeans import fit_kmeans, with_clusters
 from trackloom.operators.pca import PrincipalAxes
@@ -18,11 +19,10 @@ from trackloom.operators.training import Schedule
 from trackloom.plans.autoencoders import DEFAULT_SCHEDULE, PLAIN, ensemble_designs, train_and_store
 from trackloom.plans.exports import flat_embeddings
 from trackloom.plans.features import prepared_inputs
-from trackloom.schemas import AUDIO_FEATURES, DEFAULT_SEED, EMBEDDING_COMPONENTS
+from trackloom.schemas import AUDIO_FEATURES, DEFAULT_SEED
 from trackloom.session import checkpoint, meanwhile, output_folder, small_frame
 from trackloom.sources.csv_files import write_csv
-from trackloom.sources.tables import load
-from trackloom.sources.versions import read_table, write_table
+from trackloom.sources.versions import write_table
 
 CLUSTERS = 6
 
@@ -91,22 +91,6 @@ def build_ensemble_embeddings(
     return write_table(by_cluster(result), f"{folder}/embeddings")
 
 
-def serve_embeddings(spark: SparkSession, embeddings_path: str, data_dir: str) -> DataFrame:
-    """Publish stored PCA embeddings as a data folder's `track_vectors`, which searches are served from.
-
-    A served vector is named by its listing's `src_pos`, which stays the same when the catalog grows.
-    """
-    built = read_table(spark, embeddings_path)
-    bundle = built.selectExpr("src_pos AS unique_id", "cluster", "year_encoded", "embedding")
-    return write_table(bundle, f"{data_dir}/track_vectors")
-
-
-def with_pca_embedding(rows: DataFrame, axes: PrincipalAxes) -> DataFrame:
-    """Add to complete feature rows their `embedding`: the leading components, then the scaled year."""
-    projected = axes.project(rows, "components", EMBEDDING_COMPONENTS)
-    return projected.selectExpr("* EXCEPT (components)", "concat(components, array(year_encoded)) AS embedding")
-
-
 @contextmanager
 def complete_tracks(inputs: ModelInputs, folder: str) -> Iterator[DataFrame]:
     """The rows that models can use. While they are in use, the others are set aside in `folder`."""

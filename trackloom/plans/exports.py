@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trackloom.operators import charts, entities
 from trackloom.operators.catalog import first_track_per_artist
+from trackloom.operators.keyed import last_per_key
 from trackloom.operators.search import valid_vectors
-from trackloom.plans.charts import latest_chart_tracks
-from trackloom.schemas import EMBEDDING_COMPONENTS
-from trackloom.session import checkpoint, output_folder
+from trackloom.plans.charts import latest_chart_tracks, read_stored_charts
+from trackloom.schemas import ARTIST_COLUMNS, CHART_COLUMNS, EMBEDDING_COMPONENTS, TRACK_COLUMNS
+from trackloom.session import checkpoint, concurrently, output_folder
 from trackloom.sources.csv_files import write_csv
-from trackloom.sources.payloads import PAYLOAD_ROWS, to_payloads, write_payloads
+from trackloom.sources.keyed_table import never_updated
+from trackloom.sources.payloads import PAYLOAD_ROWS, grouped_payloads, keyed_payloads, to_payloads, write_payloads
+from trackloom.sources.responses import parse_lookups, parse_playlists
 from trackloom.sources.tables import load
 
 
@@ -64,6 +71,36 @@ def export_json_payloads(
     return payloads
 
 
+def export_ingest_payloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn a collector run into the upsert payloads that bring a remote database up to date.
+
+    Tracks and artists go in batches of their winning updates. Each new chart is one payload, with its leavers.
+    """
+    output = output_folder(spark, output_dir)
+    answers = load(spark, data_dir, "lookup_responses")
+    playlists = checkpoint(parse_playlists(load(spark, data_dir, "playlist_responses")))
+    fetched = entities.playable(entities.lookup_tracks(parse_lookups(answers, "tracks")))
+    tracks = entities.playlist_tracks(playlists).unionByName(fetched, allowMissingColumns=True)
+    moves = charts.latest_moves(charts.snapshots(playlists), never_updated(read_stored_charts(spark, data_dir)))
+
+    def of_winners(updates: DataFrame, key: str, *others: str) -> DataFrame:
+        winners = last_per_key(updates.select(key, *others, "revision"), [key], ["revision"]).drop("revision")
+        return keyed_payloads(winners, key).selectExpr("batch_no", "string(NULL) AS playlist_id", "ids", "payload")
+
+    builders = {
+        "tracks": lambda: of_winners(tracks, *TRACK_COLUMNS),
+        "artists": lambda: of_winners(entities.lookup_artists(parse_lookups(answers, "artists")), *ARTIST_COLUMNS),
+        "trending": lambda: grouped_payloads(moves.select(*CHART_COLUMNS), "playlist_id", "track_id"),
+    }
+
+    def export(endpoint: str) -> DataFrame:
+        payloads = checkpoint(builders[endpoint]())
+        write_payloads(payloads, f"{output}/payloads/{endpoint}")
+        return payloads.select(F.lit(endpoint).alias("endpoint"), "*")
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(export, endpoint) for endpoint in builders)))
+
+
 def flat_embeddings(embeddings: DataFrame, cluster_last: bool = False) -> DataFrame:
     """One column per embedding value. `cluster_last` gives the layout that the similarity job reads."""
     names = [*(f"feature_{index}" for index in range(EMBEDDING_COMPONENTS)), "year_encoded"]

@@ -49,10 +49,10 @@ def parse_catalog_lines(lines: DataFrame) -> DataFrame:
     return compute_once(compute_once(lines, record=record), reason=reason)
 
 
-def catalog_rows(parsed: DataFrame) -> DataFrame:
-    """The good lines of `parse_catalog_lines` as catalog rows, with NaN turned into null."""
+def catalog_rows(parsed: DataFrame, *further: str) -> DataFrame:
+    """The good lines of `parse_catalog_lines` as catalog rows, with NaN turned into null, then `further` terms."""
     values = [
         f"nanvl(record.{name}, NULL) AS {name}" if kind == "double" else f"record.{name}"
         for name, kind in _column_types().items()
     ]
-    return parsed.where("reason IS NULL").selectExpr(*values)
+    return parsed.where("reason IS NULL").selectExpr(*values, *further)

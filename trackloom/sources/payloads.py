@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackloom.operators.ordering import collect_batches
+from trackloom.operators.ordering import collect_batches, with_position
 from trackloom.sources.versions import publish
 
 PAYLOAD_ROWS = 50
@@ -13,16 +13,35 @@ PAYLOAD_ROWS = 50
 
 def to_payloads(table: DataFrame, key: str, batch_size: int = PAYLOAD_ROWS) -> DataFrame:
     """Cut a table into batches in the order of its unique `key`, and serialise each with explicit nulls."""
-    records = table.select(key, F.struct("*").alias("record"))
-    return collect_batches(records, [key], "record", batch_size).select(
+    return _batches(table, key, batch_size).select(
         "batch_no",
         F.size("items").alias("row_count"),
         F.element_at("items", 1)[key].alias(f"first_{key}"),
         F.element_at("items", -1)[key].alias(f"last_{key}"),
-        F.to_json(F.expr("struct(items AS payload)"), {"ignoreNullFields": "false"}).alias("payload"),
+        _payload(),
     )
 
 
+def keyed_payloads(table: DataFrame, key: str, batch_size: int = PAYLOAD_ROWS) -> DataFrame:
+    """The batches of `to_payloads` as `(batch_no, ids, payload)`."""
+    return _batches(table, key, batch_size).select("batch_no", F.col("items")[key].alias("ids"), _payload())
+
+
+def grouped_payloads(table: DataFrame, group: str, key: str) -> DataFrame:
+    """`(batch_no, group, ids, payload)` with one payload per small group, in order of the group and then the key."""
+    items = F.sort_array(F.collect_list(F.struct(key, F.struct(*table.columns).alias("record"))))["record"]
+    batches = with_position(table.groupBy(group).agg(items.alias("items")), [group], "batch_no")
+    return batches.select("batch_no", group, F.col("items")[key].alias("ids"), _payload())
+
+
+def _batches(table: DataFrame, key: str, batch_size: int) -> DataFrame:
+    return collect_batches(table.select(key, F.struct("*").alias("record")), [key], "record", batch_size)
+
+
+def _payload() -> Column:
+    return F.to_json(F.expr("struct(items AS payload)"), {"ignoreNullFields": "false"}).alias("payload")
+
+
 def write_payloads(payloads: DataFrame, path: str) -> None:
     """Publish payloads as JSON lines. Nothing is written if there are none."""
     if not payloads.isEmpty():
