@@ -89,10 +89,10 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf("lang string, score double")
     def predict(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        letters = _letters()
+        letters = letter_table()
         for column in columns:
             labels, scores = [], []
-            for present, scale in _presence_blocks(column, letters, longest_gram):
+            for present, scale in presence_blocks(column, letters, longest_gram):
                 outputs = present.astype(np.float32) @ weights * scale
                 labels.append(np.where(scale[:, 0] > 0, outputs.argmax(axis=1), len(names) - 1))
                 scores.append(outputs.max(axis=1).clip(0, 1).astype(np.float64))
@@ -104,13 +104,13 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return unwrapped(rows, lang_pred=F.col("best.lang"), score=F.col("best.score"))
 
 
-def _letters() -> np.ndarray:
+def letter_table() -> np.ndarray:
     """For every code point, itself if it is a letter and else 0."""
     points = np.arange(sys.maxunicode + 1, dtype=np.uint32)
     return points * np.strings.isalpha(points.view("U1"))
 
 
-def _presence_blocks(column: pa.Array, letters: np.ndarray, longest_gram: int) -> Iterator[tuple[np.ndarray, ...]]:
+def presence_blocks(column: pa.Array, letters: np.ndarray, longest_gram: int) -> Iterator[tuple[np.ndarray, ...]]:
     """For each block of texts, which n-gram columns each one has, and the factor that gives its row length 1.
 
     Everything but letters is one blank symbol. N-grams of blanks alone hash to column 0, which is not used.
@@ -135,9 +135,9 @@ def _row_scale(present: np.ndarray) -> np.ndarray:
 
 
 def _packed_presence(longest_gram: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    letters = _letters()
+    letters = letter_table()
     for batch in batches:
-        for present, _ in _presence_blocks(batch["text"], letters, longest_gram):
+        for present, _ in presence_blocks(batch["text"], letters, longest_gram):
             yield pa.record_batch({"bits": [row.tobytes() for row in np.packbits(present, axis=1)]})
 
 
@@ -152,10 +152,10 @@ def _kernel_sums(
     longest_gram: int, bits: np.ndarray, languages: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A task's part of K'[K, Y], where K holds the kernels with the landmarks and Y the 0/1 targets."""
-    letters, (columns, basis) = _letters(), _landmark_rows(bits)
+    letters, (columns, basis) = letter_table(), _landmark_rows(bits)
     total = np.zeros((len(bits), len(bits) + languages))
     for batch in batches:
-        blocks = _presence_blocks(batch["text"], letters, longest_gram)
+        blocks = presence_blocks(batch["text"], letters, longest_gram)
         kernels = np.vstack([present.take(columns, axis=1) * scale @ basis.T for present, scale in blocks], dtype=float)
         total += kernels.T @ np.hstack([kernels, np.eye(languages)[batch["label"].to_numpy()]])
     yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
