@@ -25,12 +25,12 @@ from trackloom.session import scratch
 
 DISCOUNT = 0.75
 
-# A word gets its own symbol if the G statistic of its document counts is this high (chance: 1 in 100,000),
+# A word gets its own symbol if the G statistic of its document counts is this high (chance: 1 in 10,000),
 # and if it is so many times as frequent in one class as in the other.
-_MIN_EVIDENCE = 20.0
+_MIN_EVIDENCE = 15.0
 _MIN_RATIO = 4.0
-# Added to a text's length, so that one stray word does not decide a very short text.
-_PRIOR_WORDS = 20
+# Added to a text's length, so that one stray word does not decide a short text.
+_PRIOR_WORDS = 100
 
 
 class ToxicityModel(NamedTuple):
