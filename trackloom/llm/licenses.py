@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackloom.llm.license_texts import TEMPLATES, Template
+from trackloom.operators.evaluation import compute_once
 from trackloom.session import small_frame
 
 # A word is a run of digits, letters a-z and characters outside ASCII.
@@ -51,11 +52,12 @@ def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     words = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
     hits = _grams(words, "doc_id", "words").join(F.broadcast(places), "gram")
 
-    hit = F.struct("place", F.slice("words", F.col("place") + 1, _CARRIED_WORDS).alias("words"))
+    # Left to the aggregate, the slice would be cut from a copy of all the document's words for every hit.
+    hits = compute_once(hits, hit=F.expr(f"struct(place, slice(words, place + 1, {_CARRIED_WORDS}) AS words)"))
     diagonals = hits.groupBy("doc_id", "template", "slack", F.expr("place - template_place AS diagonal"))
     along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
     bands = (
-        diagonals.agg(F.collect_set(hit).alias("hits"))
+        diagonals.agg(F.collect_set("hit").alias("hits"))
         .withColumn("leap", F.col("diagonal") - F.lag("diagonal").over(along) > F.col("slack"))
         .withColumn("band", F.count_if("leap").over(along))
         .groupBy("doc_id", "template", "band")
@@ -81,7 +83,8 @@ def _grams(rows: DataFrame, *columns: str) -> DataFrame:
     """The hash `gram` of the run of `words` at each `place`."""
     run = ", ".join(f"get(words, place + {step})" for step in range(GRAM_WORDS))
     places = rows.select("*", F.posexplode_outer("words").alias("place", "word"))
-    return places.where(f"place + {GRAM_WORDS} <= size(words)").selectExpr(*columns, "place", f"xxhash64({run}) AS gram")
+    whole = places.where(f"place + {GRAM_WORDS} <= size(words)")
+    return whole.selectExpr(*columns, "place", f"xxhash64({run}) AS gram")
 
 
 def _verified(bands: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ Hashes only route. Whether bytes are equal is decided in the shards.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -28,6 +28,7 @@ from trackloom.kernels.arrow import to_lists
 from trackloom.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, text_blocks
 from trackloom.llm.bwt import repeated_stretches
 from trackloom.llm.frames import attach, row_key, unwrapped
+from trackloom.operators.evaluation import compute_once
 from trackloom.session import Keep, measured, scratch
 
 _SPANS = "array<struct<start: int, end: int>>"
@@ -59,13 +60,14 @@ def cut_repeated_passages(docs: DataFrame, words: int = 50, crowd: int = 256) ->
     """
     text = F.col("row.text")
 
-    def is_passage(span: Column) -> Column:
+    def is_passage(data: Column, span: Column) -> Column:
         size = span["end"] - span["start"]
-        covered = F.substring(text.cast("binary"), span["start"] + 1, size).cast("string")
+        covered = F.substring(data, span["start"] + 1, size).cast("string")
         return (size >= 8 * words) | (F.regexp_count(covered, F.lit(r"\S+")) > words)
 
-    rows = _with_spans(docs, 4 * words, crowd).withColumn("spans", F.filter("spans", is_passage))
-    rows = rows.withColumn("rest", F.when(F.size("spans") > 0, remaining_text(text, F.col("spans"))))
+    passages = _of_bytes(text, lambda data: F.filter("spans", lambda span: is_passage(data, span)))
+    rows = _with_spans(docs, 4 * words, crowd).withColumn("spans", passages)
+    rows = compute_once(rows, rest=F.when(F.size("spans") > 0, remaining_text(text, F.col("spans"))))
     shortened = F.col("row").withField("text", F.col("rest"))
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("rest").cast(docs.schema["n_chars"].dataType))
@@ -75,26 +77,38 @@ def cut_repeated_passages(docs: DataFrame, words: int = 50, crowd: int = 256) ->
 
 def remaining_bytes(text: Column, spans: Column) -> Column:
     """The UTF-8 bytes of a text outside its ordered `spans`, concatenated. A null text gives null."""
-    data = text.cast("binary")
-    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
-    gaps = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
-    return F.when(text.isNotNull(), F.array_join(gaps, "").cast("binary"))
+    return _of_bytes(text, lambda data: _outside(data, spans))
 
 
 def remaining_text(text: Column, spans: Column) -> Column:
     """The text outside its ordered `spans`. A character that a span covers in part is removed whole."""
 
-    def character_edge(position: Column, step: int) -> Column:
-        edge = position + 3 * step
-        for distance in (2, 1, 0):
-            byte = F.substring(text.cast("binary"), position + distance * step + 1, 1)
-            edge = F.when(byte.between(F.lit(b"\x80"), F.lit(b"\xbf")), edge).otherwise(position + distance * step)
-        return edge
+    def widened(data: Column, span: Column) -> Column:
+        start, end = _character_edge(data, span["start"], -1), _character_edge(data, span["end"], 1)
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    rest = _of_bytes(text, lambda data: _outside(data, F.transform(spans, lambda span: widened(data, span))))
+    return rest.cast("string")
+
+
+def _of_bytes(text: Column, function: Callable[[Column], Column]) -> Column:
+    """Apply a function to a text's bytes. Bound to a name, they are copied once and not once per span."""
+    return F.transform(F.array(text.cast("binary")), function)[0]
+
+
+def _outside(data: Column, spans: Column) -> Column:
+    starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
+    gaps = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
+    return F.when(data.isNotNull(), F.array_join(gaps, "").cast("binary"))
 
-    def widened(span: Column) -> Column:
-        return F.struct(character_edge(span["start"], -1).alias("start"), character_edge(span["end"], 1).alias("end"))
 
-    return remaining_bytes(text, F.transform(spans, widened)).cast("string")
+def _character_edge(data: Column, position: Column, step: int) -> Column:
+    """The nearest position in the direction of `step` whose byte does not continue a character."""
+    edge = position + 3 * step
+    for distance in (2, 1, 0):
+        byte = F.substring(data, position + distance * step + 1, 1)
+        edge = F.when(byte.between(F.lit(b"\x80"), F.lit(b"\xbf")), edge).otherwise(position + distance * step)
+    return edge
 
 
 def _with_spans(docs: DataFrame, length: int, crowd: int) -> DataFrame:
