@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.llm.arrays import SPLIT_AT_PUNCTUATION, fold, offsets_of, owners_of, text_blocks, word_hashes
+from trackloom.llm.frames import uniform
 from trackloom.session import scratch
 
 DISCOUNT = 0.75
@@ -55,7 +56,8 @@ def fit_toxicity(
     """
     labelled = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
     votes = labelled.groupBy("doc_id").agg(F.expr("avg(int(toxic)) AS vote"))
-    chosen = F.broadcast(votes.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    thinned = votes.where(uniform("doc_id") * votes.count() < 2 * max_examples)
+    chosen = F.broadcast(thinned.orderBy(uniform("doc_id"), "doc_id").limit(max_examples))
     texts = docs.selectExpr("doc_id", "string(text) AS text").join(chosen, "doc_id")
     with scratch(docs.sparkSession) as keep:
         examples = keep(texts.groupBy("text").agg(F.expr("avg(vote) >= 0.5 AS toxic")))
