@@ -23,6 +23,8 @@ from tests.support import (
 from trackloom.operators.joins import rows_with_keys
 from trackloom.plans.autoencoders import autoencoder_encode
 from trackloom.plans.recommendations_sql import BEST_FOR_REQUESTS
+from trackloom.session import shared_folder
+from trackloom.sources.folders import Folder
 from trackloom.sources.keyed_table import KeyedTable
 from trackloom.sources.versions import read_log, versions, write_table
 from trackloom.streaming.charts import stream_trending_chart
@@ -134,11 +136,14 @@ def test_an_unknown_artist_is_listed_once(spark, tmp_path):
     assert rows_of(stream.run()) == [("by-b",), ("by-c",)]
 
 
-def test_a_repeat_after_many_batches_is_known_from_state_on_disk(spark, empty_dir, tmp_path):
+def test_a_repeat_after_many_batches_is_known_and_no_scratch_is_left(spark, empty_dir, tmp_path):
     stream = Stream(spark, stream_artist_worklist, empty_dir, tmp_path)
     for number, letter in enumerate("abcdefga"):
         stream.land("playlist_responses", [playlist(number, "p", 1000 * number, letter)])
+    shared = Folder(spark, shared_folder(spark))
+    before = set(shared.names("*"))
     assert rows_of(stream.run()) == [(f"by-{letter}",) for letter in "abcdefg"]
+    assert set(shared.names("*")) <= before
     assert "RocksDBStateStoreProvider" in (stream.output / "checkpoints/unknown_artists/offsets/7").read_text()
 
 

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -34,6 +35,7 @@ DEFAULT_SETTINGS = {
 Keep = Callable[[DataFrame], DataFrame]
 
 _folder_lock = threading.Lock()
+_transient_keep: ContextVar[Keep | None] = ContextVar("transient_keep", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -64,6 +66,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and keep it in the shared folder, where it outlives any executor."""
+    if keep := _transient_keep.get():
+        return keep(frame)
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
@@ -75,6 +79,8 @@ def measured(frame: DataFrame) -> DataFrame:
     be under the broadcast threshold is joined without shuffling the other side. The table is removed
     when the application exits; use `scratch` for tables that are not needed that long.
     """
+    if keep := _transient_keep.get():
+        return keep(frame)
     return _stored(frame, TemporaryFolder(frame.sparkSession, shared_folder(frame.sparkSession)))
 
 
@@ -88,6 +94,17 @@ def scratch(spark: SparkSession) -> Iterator[Keep]:
         folder.remove()
 
 
+@contextmanager
+def transient(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block all that `checkpoint` and `measured` have kept within it."""
+    with scratch(spark) as keep:
+        token = _transient_keep.set(keep)
+        try:
+            yield
+        finally:
+            _transient_keep.reset(token)
+
+
 def _stored(frame: DataFrame, folder: Folder) -> DataFrame:
     """Write a new table in the folder. Spark drops the shuffle files behind it, which nothing reads again."""
     spark = frame.sparkSession
@@ -119,7 +136,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(in_callers_job_group(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_callers_job_group(action)) for action in actions]
         return [action.result() for action in running]
 
 
@@ -127,7 +144,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 def meanwhile(spark: SparkSession, action: Callable[[], Any]) -> Iterator[None]:
     """Run a Spark action beside the body of a `with` statement, which ends when both are done."""
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(inheritable_thread_target(spark)(action))
+        running = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
         yield
         running.result()
 

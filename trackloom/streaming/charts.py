@@ -37,8 +37,7 @@ def stream_trending_chart(
     source = file_fingerprint(load(spark, data_dir, "stored_charts"))
     stored = reuse_or_write(spark, f"{output_dir}/serving/stored_charts", source, lambda: standing)
     snapshots = charts.snapshots(parse_playlists(landed(spark, landing_dir, "playlist_responses", pace), ID_ONLY))
-    writer = snapshots.writeStream.foreachBatch(lambda batch, _: apply_snapshots(batch, stored, recent, chart))
-    run_stream(spark, writer, output_dir, "charts", pace)
+    run_stream(snapshots, lambda batch, _: apply_snapshots(batch, stored, recent, chart), output_dir, "charts", pace)
     return chart.read()
 
 

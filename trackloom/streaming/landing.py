@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from trackloom.schemas import TABLE_SCHEMAS
-from trackloom.session import setting
+from trackloom.session import setting, transient
 from trackloom.sources.folders import Folder
 
 
@@ -31,11 +31,21 @@ def landed(spark: SparkSession, landing_dir: str, table: str, pace: Pace) -> Dat
     return reader.parquet(f"{landing_dir}/{table}")
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, output_dir: str, name: str, pace: Pace) -> None:
-    """Start a stream from its checkpoint and wait until it ends.
+def run_stream(
+    rows: DataFrame, apply: Callable[[DataFrame, int], None], output_dir: str, name: str, pace: Pace
+) -> None:
+    """Start a stream from its checkpoint, `apply` each batch with its id, and wait until the stream ends.
 
-    A repeat may come at any time, so the keys seen are never forgotten. They are kept on disk, in RocksDB.
+    A batch's intermediate tables are removed when it is done. A repeat may come at any time, so the keys that a
+    stream has seen are never forgotten. They are kept on disk, in RocksDB.
     """
+    spark = rows.sparkSession
+
+    def apply_and_clean_up(batch: DataFrame, batch_id: int) -> None:
+        with transient(spark):
+            apply(batch, batch_id)
+
+    writer = rows.writeStream.foreachBatch(apply_and_clean_up)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     with setting(spark, "spark.sql.streaming.stateStore.providerClass", _STATE_ON_DISK):
         query = writer.option("checkpointLocation", f"{output_dir}/checkpoints/{name}").trigger(**trigger).start()

@@ -33,8 +33,7 @@ def stream_recommendations(
         append_batch(checkpoint(answers), path, batch_id)
 
     requests = landed(spark, landing_dir, "recommend_requests", pace).select("request_id", "track_id")
-    writer = requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(answer)
-    run_stream(spark, writer, output_dir, "requests", pace)
+    run_stream(requests.dropDuplicates(["request_id"]), answer, output_dir, "requests", pace)
     return read_log(spark, path, _ANSWER_SCHEMA)
 
 

@@ -40,7 +40,7 @@ def stream_track_upserts(
         parse_lookups(landed(spark, landing_dir, "lookup_responses", pace).drop("requested_ids"), "tracks"),
         allowMissingColumns=True,
     )
-    run_stream(spark, both.writeStream.foreachBatch(apply), output_dir, "tracks", pace)
+    run_stream(both, apply, output_dir, "tracks", pace)
     return tracks.read()
 
 
@@ -60,8 +60,7 @@ def stream_artist_worklist(
         unknown = fresh.join(rows_with_keys(stored, fresh, "artist_id"), "artist_id", "left_anti")
         append_batch(checkpoint(unknown), path, batch_id)
 
-    writer = mentioned.dropDuplicates().writeStream.foreachBatch(append_unknown)
-    run_stream(spark, writer, output_dir, "unknown_artists", pace)
+    run_stream(mentioned.dropDuplicates(), append_unknown, output_dir, "unknown_artists", pace)
     return read_log(spark, path, "artist_id string")
 
 
@@ -81,6 +80,5 @@ def stream_encode_features(
     encoded = encode(scaler.transform(features), [networks["plain"]], "code")
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in AUDIO_FEATURES)
     updates = encoded.selectExpr("track_id", "response_id", f"if({is_complete}, code, NULL) AS embedding", "revision")
-    writer = updates.writeStream.foreachBatch(lambda batch, _: codes.upsert(batch))
-    run_stream(spark, writer, output_dir, "track_codes", pace)
+    run_stream(updates, lambda batch, _: codes.upsert(batch), output_dir, "track_codes", pace)
     return codes.read()
