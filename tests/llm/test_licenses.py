@@ -3,6 +3,7 @@ import re
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
+from trackloom.llm import licenses
 from trackloom.llm.license_texts import NOTICES, Template
 from trackloom.llm.licenses import WORD, license_spans
 from trackloom.llm.queries import scan_licenses
@@ -42,7 +43,9 @@ def test_a_template_needs_enough_words(spark):
         license_spans(documents(spark, []), [Template("short", "two words")])
 
 
-def test_base_phrases_are_found_word_for_word(spark, tmp_path):
+@pytest.mark.parametrize("per_pass", [licenses.BROADCAST_CHARACTERS, 900])
+def test_base_phrases_are_found_word_for_word(spark, tmp_path, monkeypatch, per_pass):
+    monkeypatch.setattr(licenses, "BROADCAST_CHARACTERS", per_pass)
     texts = [
         "CC BY-NC cc_by_nc cc by cc by nc",
         "UNDER\tTHE\nMIT...LICENSE; Apache License, Version 2.0",

@@ -16,7 +16,8 @@ from trackloom.llm.tokens import ID_TYPE, text_encoder, token_pieces
 from trackloom.session import small_frame
 
 CAPACITY = 24
-WORD_PARTS = [*"aZÉÍÿİΣß'.,!<|7 \n\x0b\x1c\xa0\N{COMBINING ACUTE ACCENT}", "'s", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+WORD_PARTS = [*"aZÉÍÿİΣß'.,!<|7 \n\x0b\x1c\xa0\N{COMBINING ACUTE ACCENT}"]
+WORD_PARTS += ["'s", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def tokenizer_path(name: str = TOKENIZER_FILE) -> str:

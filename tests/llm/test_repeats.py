@@ -70,7 +70,8 @@ def test_a_partly_covered_character_goes_whole(spark):
 
 def test_only_long_passages_are_cut(spark):
     passage, notice = prose(1, 52), prose(2, 42)
-    rows = [(1, f"one:{passage}!"), (2, f"two;{passage}?"), (3, passage), (4, f"a{notice}"), (5, f"b{notice}"), *ODD_ROWS]
+    rows = [(1, f"one:{passage}!"), (2, f"two;{passage}?"), (3, passage)]
+    rows += [(4, f"a{notice}"), (5, f"b{notice}"), *ODD_ROWS]
     docs = documents(spark, rows).withColumn("n_chars", F.lit(-1).cast("bigint"))
     cut = cut_repeated_passages(docs)
     assert cut.dtypes == docs.dtypes

@@ -35,7 +35,8 @@ def test_a_hot_key_and_odd_rows_stay_balanced(spark, like_a_large_table):
 
 @pytest.mark.parametrize("slack, most_moved", [(0.0, 0.17), (1.0, 0.12)])
 def test_one_more_shard_moves_few_rows(spark, slack, most_moved):
-    before, after = (dict(assign_shards(spark.range(9900), "id", n, slack=slack).drop("slot").collect()) for n in (10, 11))
+    keys = spark.range(9900)
+    before, after = (dict(assign_shards(keys, "id", n, slack=slack).drop("slot").collect()) for n in (10, 11))
     moves = Counter(after[key] for key in before if before[key] != after[key])
     assert 0.07 < moves.total() / len(before) < most_moved
     assert not slack or set(moves) == {10}

@@ -32,14 +32,16 @@ def test_kneser_ney_by_hand():
 
 def test_unseen_texts_are_classified_despite_noisy_labels_and_copies(spark):
     training = [(n, comment(n, n % 8 == 0)) for n in range(600)] + [(n, comment(0, True)) for n in range(600, 900)]
-    marks = [(n, int(n % 8 == 0 or n % 25 == 1 or n >= 600)) for n in range(900)] + [(None, 1), (-1, 0), (3, None), (0, 1)]
+    marks = [(n, int(n % 8 == 0 or n % 25 == 1 or n >= 600)) for n in range(900)]
+    marks += [(None, 1), (-1, 0), (3, None), (0, 1)]
     model = fit_toxicity(documents(spark, training + ODD_ROWS), small_frame(spark, marks, "doc_id bigint, toxic int"))
     rows = [(n, comment(n, n % 2 == 1, 40_000 if n < 1002 else 80)) for n in range(1000, 1100)]
     docs = documents(spark, rows + ODD_ROWS, ("score", "predicted", "row"))
     clean = drop_toxic(docs, model)
     assert clean.dtypes == docs.dtypes
     assert bag(clean.select("doc_id", "text").collect()) == bag(rows[::2] + ODD_ROWS)
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in score_toxicity(docs, model).collect())
+    scored = score_toxicity(docs, model).collect()
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
 
 
 def test_held_out_labels_are_predicted_and_never_learned(spark, data_dir, tmp_path):

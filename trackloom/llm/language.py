@@ -41,28 +41,25 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn `lang` from `text`, on at most `max_examples` rows chosen by a hash of `doc_id`.
 
-    Examples and landmarks are shared evenly between the languages, so there must be at least as many of both as
-    there are languages. Rows with a null language, or with no letter, teach nothing. Without any rows the model
-    knows no language.
+    Examples and landmarks are shared evenly between the languages, and every language gets one example at least.
+    Rows with a null language, or with no letter, teach nothing. Without any rows the model knows no language.
     """
     spark = docs.sparkSession
     labelled = docs.selectExpr("doc_id", "string(text) AS text", "string(lang) AS lang").dropna(subset=["text", "lang"])
-    sizes = labelled.groupBy("lang").count().orderBy("lang").limit(landmarks + 1).collect()
-    if len(sizes) > min(landmarks, max_examples):
-        raise ValueError("there are more languages than landmarks or examples")
+    sizes = sorted(labelled.groupBy("lang").agg(F.count("*"), F.min(uniform("doc_id"))).collect())
     if not sizes:
         return LanguageModel([], longest_gram, np.zeros((1 << _COLUMN_BITS, 0), np.float32))
 
     # The filter thins every language to about its quota, so that the window never sees a whole language.
-    quota = max_examples // len(sizes)
-    numbered = [(lang, size, label) for label, (lang, size) in enumerate(sizes)]
-    known = F.broadcast(small_frame(spark, numbered, "lang string, size bigint, label int"))
-    thinned = labelled.join(known, "lang").where(uniform("doc_id") * F.col("size") < quota + 32)
+    quota = max(max_examples // len(sizes), 1)
+    numbered = [(lang, least + (quota + 32) / size, label) for label, (lang, size, least) in enumerate(sizes)]
+    known = F.broadcast(small_frame(spark, numbered, "lang string, cut double, label int"))
+    thinned = labelled.join(known, "lang").where(uniform("doc_id") <= F.col("cut"))
     rank = F.row_number().over(Window.partitionBy("label").orderBy(uniform("doc_id"), "text"))
     with scratch(spark) as keep:
         examples = thinned.select("text", "label", rank.alias("rank")).where(f"rank <= {quota}")
         examples = keep(examples.repartition("rank"))
-        chosen = examples.where(f"rank <= {landmarks // len(sizes)}")
+        chosen = examples.where(f"(rank - 1) * {len(sizes)}L + label < {landmarks}")
         packed = chosen.mapInArrow(partial(_packed_presence, longest_gram), "bits binary").collect()
         bits = np.stack([np.frombuffer(row.bits, np.uint8) for row in sorted(packed)])
         sums = examples.mapInArrow(partial(_kernel_sums, longest_gram, bits, len(sizes)), "cell bigint, part double")
@@ -157,5 +154,5 @@ def _kernel_sums(
     for batch in batches:
         blocks = presence_blocks(batch["text"], letters, longest_gram)
         kernels = np.vstack([present.take(columns, axis=1) * scale @ basis.T for present, scale in blocks], dtype=float)
-        total += kernels.T @ np.hstack([kernels, np.eye(languages)[batch["label"].to_numpy()]])
+        total += kernels.T @ np.hstack([kernels, batch["label"].to_numpy()[:, None] == np.arange(languages)])
     yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import accumulate, groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackloom.llm.license_texts import TEMPLATES, Template
@@ -24,10 +26,11 @@ from trackloom.session import small_frame
 # A word is a run of digits, letters a-z and characters outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 GRAM_WORDS = 3
-MAX_TEMPLATE_WORDS = 1_000_000
+BROADCAST_CHARACTERS = 4_000_000
 
 _WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _CARRIED_WORDS = 12
+_TEMPLATE_SCHEMA = "template int, label string, words array<string>, min_score double, slack int"
 
 
 def word_count(text: Column) -> Column:
@@ -40,13 +43,19 @@ def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
     `template` is the place in `templates`. Words are numbered from 0 and compared with A-Z in lower case. `words`
     is the span, with `_` for words that lie far from any hit, and `score` is 1 less its share of edited characters.
-    The templates are broadcast, and may hold `MAX_TEMPLATE_WORDS` words in all; scan for more in several calls.
+    Templates of up to `BROADCAST_CHARACTERS` in all are broadcast. More are scanned for in several passes.
 
     Null and empty texts have no spans, and texts of any length are read whole. Rows that share an id, a null one
     too, count as one document, so repeated rows give their spans once. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    wordings = _template_table(spark, templates)
+    ends = accumulate(len(template.text) for template in templates)
+    passes = groupby(zip(ends, _template_rows(templates), strict=True), lambda pair: pair[0] // BROADCAST_CHARACTERS)
+    blocks = [[row for _, row in block] for _, block in passes] or [[]]
+    tables = (small_frame(docs.sparkSession, block, _TEMPLATE_SCHEMA) for block in blocks)
+    return reduce(DataFrame.union, (_spans_of(docs, wordings) for wordings in tables))
+
+
+def _spans_of(docs: DataFrame, wordings: DataFrame) -> DataFrame:
     places = _grams(wordings, "template", "slack").selectExpr("gram", "template", "slack", "place AS template_place")
     lowered = F.translate(F.col("text").cast("string"), string.ascii_uppercase, string.ascii_lowercase)
     words = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
@@ -66,17 +75,13 @@ def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     return _verified(bands.join(F.broadcast(wordings), "template"))
 
 
-def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    """The templates as words. `slack` is how many words a match may gain or lose in one place."""
-    rows = []
+def _template_rows(templates: Sequence[Template]) -> Iterator[tuple]:
+    """The templates as words, each with its `slack`: how many words a match may gain or lose in one place."""
     for number, (label, text, min_score) in enumerate(templates):
         words = re.findall(WORD, text.encode().lower().decode())
         if len(words) < GRAM_WORDS or not 0 < min_score <= 1:
             raise ValueError(f"template {label!r} needs {GRAM_WORDS} words and a score above 0, up to 1")
-        rows.append((number, label, words, float(min_score), int((1 - min_score) * len(words) / 2)))
-    if sum(len(row[2]) for row in rows) > MAX_TEMPLATE_WORDS:
-        raise ValueError(f"the templates have more than {MAX_TEMPLATE_WORDS} words")
-    return small_frame(spark, rows, "template int, label string, words array<string>, min_score double, slack int")
+        yield number, label, words, float(min_score), int((1 - min_score) * len(words) / 2)
 
 
 def _grams(rows: DataFrame, *columns: str) -> DataFrame:

@@ -24,7 +24,7 @@ _CACHED_WORD_LENGTH = 32
 _PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 # A byte-level vocabulary spells the bytes that Latin-1 cannot print with the characters from 256 on.
 _BYTE_STAND_INS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
-_PROBE = " The  QUICK fox,\tit's said,\r\njumped 12 times (so!). Déjà aquí, Maß.\x0b\x0cOf the <b>end</b>... \n".encode()
+_PROBE = " The  QUICK fox,\tit's said,\r\nran 12 times (so!). Déjà aquí, Maß.\x0b\x0cOf the <b>end</b>... \n".encode()
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id: int) -> DataFrame:
