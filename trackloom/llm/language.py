@@ -70,7 +70,7 @@ def fit_languages(
     duals = np.linalg.solve(gram + ridge * (basis @ basis.T + 1e-4 * np.eye(len(bits))), targets)
     weights = np.zeros((1 << _COLUMN_BITS, len(sizes)), np.float32)
     weights[columns] = basis.T @ duals.astype(np.float32)
-    return LanguageModel([lang for lang, _ in sizes], longest_gram, weights)
+    return LanguageModel([row.lang for row in sizes], longest_gram, weights)
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
