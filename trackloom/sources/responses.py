@@ -45,22 +45,26 @@ def _read_list(document_type: str, *path: str) -> Column:
     named by its hash. The parser also carries on past some errors; only then is the body read again, for its
     syntax alone. Only a single value can stand both as a field of an object and as the content of a list.
     """
-    seal = "string(xxhash64(body))"
-    wrapped = F.expr(f"""concat('{{"document":{{"<', {seal}, '":', body, ',">', {seal}, '":null}}}}')""")
-    parsed = F.from_json(wrapped, f"document map<string, {document_type}>, faulty string", _STRICT_JSON)
-    openings = F.expr("""array(concat('{"skipped":', body), concat('{"skipped":[', body, ']'))""")
-
-    def reaches_marker(start: Column) -> Column:
-        text = F.concat(start, F.expr(f"""concat(',"marker":"', {seal}, '"}}')"""))
-        return F.from_json(text, "marker string", _STRICT_JSON)["marker"] == F.expr(seal)
-
-    def unwrap(wrapper: Column) -> Column:
-        is_sealed = F.map_keys(wrapper["document"]) == F.expr(f"array('<' || {seal}, '>' || {seal})")
-        well_formed = F.when(wrapper["faulty"].isNull(), is_sealed).otherwise(F.forall(openings, reaches_marker))
-        entries = reduce(getitem, path, F.get(F.map_values(wrapper["document"]), 0))
-        return F.when(well_formed, F.struct(entries.alias("entries")))
-
-    return F.transform(F.array(parsed), unwrap)[0]
+    body = F.col("body")
+
+    def text(*parts: str | Column) -> Column:
+        return F.concat(*map(F.lit, parts))
+
+    def read(seal: Column) -> Column:
+        def reaches_marker(opening: Column) -> Column:
+            return F.from_json(text(opening, ',"marker":"', seal, '"}'), "marker string", _STRICT_JSON).marker == seal
+
+        def unwrap(wrapper: Column) -> Column:
+            is_sealed = F.map_keys(wrapper["document"]) == F.array(text("<", seal), text(">", seal))
+            is_one_value = F.forall(F.array(text('{"skipped":', body), text('{"skipped":[', body, "]")), reaches_marker)
+            entries = reduce(getitem, path, F.get(F.map_values(wrapper["document"]), 0))
+            return F.when(F.nvl2(wrapper["faulty"], is_one_value, is_sealed), F.struct(entries.alias("entries")))
+
+        wrapped = text('{"document":{"<', seal, '":', body, ',">', seal, '":null}}')
+        parsed = F.from_json(wrapped, f"document map<string, {document_type}>, faulty string", _STRICT_JSON)
+        return F.transform(F.array(parsed), unwrap)[0]
+
+    return F.transform(F.array(F.xxhash64(body).cast("string")), read)[0]
 
 
 def _lookup_list(endpoint: str, entry: str) -> Column:
