@@ -6,7 +6,7 @@ import numpy as np
 
 _POINTS_AT_ONCE = 4_096
 _LOCAL_ITERATIONS = 60
-_SAMPLING_ROUNDS = 5
+_SAMPLING_STEPS = 5
 
 
 def nearest_centre(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -43,13 +43,13 @@ def assignment_sums(points: np.ndarray, centres: np.ndarray, earlier: np.ndarray
 def condense(points: np.ndarray, weights: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
     """At most about `size` rows of a weight and a mean, which together stand for all the weighted points.
 
-    Representatives are drawn in rounds, with chances that grow with the squared distance from those drawn before
+    Representatives are drawn in steps, with chances that grow with the squared distance from those drawn before
     (k-means||; Bahmani et al., 2012). A few far points thus keep their own place beside any number of close ones.
     """
     labels, distances, drawn = np.zeros(len(points), int), np.full(len(points), np.inf), 0
-    for _ in range(_SAMPLING_ROUNDS):
+    for _ in range(_SAMPLING_STEPS):
         chances = weights * distances if drawn else weights
-        if not (count := min(-(-size // _SAMPLING_ROUNDS), np.count_nonzero(chances))):
+        if not (count := min(-(-size // _SAMPLING_STEPS), np.count_nonzero(chances))):
             break
         chosen = points[np.argsort(-chances / random.exponential(size=len(points)))[:count]]
         nearest = nearest_centre(points, chosen)
