@@ -32,8 +32,8 @@ def repeated_stretches(texts: list[bytes], copied: np.ndarray, length: int) -> t
 def sort_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:
     """The suffix array, in order of at least the first `depth` symbols.
 
-    A backward search for up to `depth` symbols does not depend on the order beyond them. Each round sorts
-    by as many ranks of the previous round as fit into one 64-bit key.
+    A backward search for up to `depth` symbols does not depend on the order beyond them. Each pass sorts
+    by as many ranks of the previous pass as fit into one 64-bit key.
     """
     ranks, sorted_by = symbols, 1
     while True:

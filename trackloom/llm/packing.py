@@ -44,7 +44,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             counts[length] = count
         ranked = with_position(wrapped, ["length", "doc_id", "piece"])
 
-    # There are at most four patterns per length, so the capacity bounds this table.
+    # There are only a few patterns per length, so the capacity bounds this table.
     schema = "size bigint, first bigint, stop bigint, first_sequence bigint, each bigint, first_offset bigint"
     places = F.broadcast(small_frame(spark, _places(plan_patterns(counts), offsets_of(counts).tolist()), schema))
     return unwrapped(

@@ -56,7 +56,7 @@ def assign_shards(rows: DataFrame, key: str, shards: int, virtual_nodes: int = 2
 def walk_ring(owners: Sequence[int], arc_sizes: Sequence[int], capacities: Sequence[int]) -> list[tuple[int, int, int]]:
     """Runs of rows in ring order that share a shard, as sorted `(first position, shard, first slot)`.
 
-    Arc i ends at point i, and the last arc wraps round to point 0. All rows try their own point before any
+    Arc i ends at point i, and the last arc wraps around to point 0. All rows try their own point before any
     overflow is placed, so an overflow never pushes a row out of its home shard.
     """
     loads = [0] * len(capacities)

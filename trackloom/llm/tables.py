@@ -1,4 +1,4 @@
-"""The corpus tables of a data folder, and the split between rows to learn from and rows to judge by."""
+"""The corpus tables of a data folder, and the split between rows to learn from and rows to test on."""
 
 from __future__ import annotations
 
