@@ -89,7 +89,7 @@ def backfill_missing_tracks(spark: SparkSession, data_dir: str, output_dir: str
     added = entities.playable(answers)
     their_artists = added.select("artist_id").distinct()
     tracks, artists = track_table(spark, data_dir, output), artist_table(spark, data_dir, output)
-    fetched_artists = entities.lookup_artists(parse_lookups(responses, "artists"))
+    fetched_artists = entities.lookup_artists(_parsed_lookups(spark, data_dir, "artists"))
     concurrently(
         spark,
         lambda: tracks.upsert(added),
@@ -112,7 +112,7 @@ def resolve_catalog_artists(spark: SparkSession, data_dir: str, output_dir: str
     """Give each catalog artist name its service id, by way of the lookup of its first track."""
     fetched = entities.lookup_tracks(parse_lookups(load(spark, data_dir, "lookup_responses"), "tracks"))
     credits = fetched.select("track_id", "artist_id", F.col("artist_name").alias("service_name"), "revision")
-    firsts = first_track_per_artist(load(spark, data_dir, "track_catalog"))
+    firsts = checkpoint(first_track_per_artist(load(spark, data_dir, "track_catalog")))
     matched = lookup_join(firsts, last_per_key(credits, ["track_id"], ["revision"]), "track_id")
     resolved = checkpoint(matched.select("src_pos", "artist_name", "track_id", "artist_id", "service_name"))
     listing = resolved.selectExpr("artist_id", "service_name AS artist_name")
