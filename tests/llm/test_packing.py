@@ -17,7 +17,7 @@ from trackloom.session import small_frame
 
 CAPACITY = 24
 WORD_PARTS = [*"aZÉÍÿİΣß'.,!<|7 \n\x0b\x1c\xa0\N{COMBINING ACUTE ACCENT}"]
-WORD_PARTS += ["'s", "The", "<|endoftext|>", "<|ENDOFTEXT|>"]
+WORD_PARTS += ["'s", "The", "aaa", "ing", "tion", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
@@ -29,6 +29,11 @@ def tokenizer(name: str = TOKENIZER_FILE) -> Tokenizer:
     return Tokenizer.from_file(tokenizer_path(name))
 
 
+@cache
+def encoder(name: str):
+    return text_encoder(tokenizer(name).to_str())
+
+
 def plain_pieces(rows, limit: int) -> list[tuple]:
     pieces = []
     for doc_id, text in rows:
@@ -92,8 +97,8 @@ def test_dominant_sets_are_fixed_in_bulk():
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 @settings(max_examples=300, deadline=None)
 @given(text=st.lists(st.sampled_from(WORD_PARTS), max_size=14).map("".join))
-def test_remembered_words_give_the_tokenizers_ids(name, text):
-    ids = np.frombuffer(text_encoder(tokenizer(name))([text.encode()])[0], ID_TYPE)
+def test_words_encoded_together_give_the_tokenizers_ids(name, text):
+    ids = np.frombuffer(encoder(name)([text.encode()])[0], ID_TYPE)
     assert ids.tolist() == tokenizer(name).encode(text, add_special_tokens=False).ids
 
 

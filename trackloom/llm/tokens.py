@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import re
-import struct
+import json
+import string
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -14,16 +14,11 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from trackloom.llm.arrays import text_blocks
-
-ID_TYPE = np.dtype("<u4")
+from trackloom.llm.word_merges import ID_TYPE, WordMerges
 
 _PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PIECE_TYPES = {"doc_id": "int64", "piece": "int32", "start": "int64", "length": "int64", "ids": "binary"}
-_CACHED_WORDS = 340_000
-_CACHED_WORD_LENGTH = 32
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
-# A byte-level vocabulary spells the bytes that Latin-1 cannot print with the characters from 256 on.
-_BYTE_STAND_INS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
 _PROBE = " The  QUICK fox,\tit's said,\r\nran 12 times (so!). Déjà aquí, Maß.\x0b\x0cOf the <b>end</b>... \n".encode()
 
 
@@ -38,10 +33,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
     its id is null or repeated. Other columns are ignored, and an empty table gives no pieces.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    end, width = _packed([end_id]), ID_TYPE.itemsize
+    end, width = np.array([end_id], ID_TYPE).tobytes(), ID_TYPE.itemsize
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(Tokenizer.from_str(definition))
+        encode = text_encoder(definition)
         for batch in batches:
             doc_ids = iter(batch["doc_id"].to_pylist())
             for texts in text_blocks(batch["text"], block_bytes=1 << 22, block_rows=len(batch)):
@@ -57,47 +52,42 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
     return texts.mapInArrow(cut, _PIECE_SCHEMA)
 
 
-def text_encoder(tokenizer: Tokenizer) -> Callable[[list[bytes]], list[bytes]]:
-    """A function from UTF-8 texts to their packed ids.
+def text_encoder(definition: str) -> Callable[[list[bytes]], list[bytes]]:
+    """A function from UTF-8 texts to their packed ids, given the content of a tokenizer file.
 
     A byte-level tokenizer that drops white space and case gives a word the same ids wherever it stands, so each
-    word is encoded once and remembered, which is several times faster. A probe tells whether the tokenizer is of
-    that kind; any other is given whole texts.
+    distinct word is encoded once. Words of Latin letters need only lower case and the merges, which are applied to
+    all of them together, and the tokenizer gets the rest. That is several times faster than giving it whole texts,
+    as is done if a probe shows that it is of another kind.
     """
-    known = _WordIds(tokenizer)
+    tokenizer, model = Tokenizer.from_str(definition), json.loads(definition)["model"]
 
     def whole(texts: list[bytes]) -> list[bytes]:
-        return [_packed(tokenizer.encode(text.decode(), add_special_tokens=False).ids) for text in texts]
-
-    def by_word(texts: list[bytes]) -> list[bytes]:
-        words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
-        coded = words.flatten().dictionary_encode()
-        ids = pa.array(list(map(known.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False))), pa.binary())
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"").to_pylist()
+        encodings = (tokenizer.encode(text.decode(), add_special_tokens=False) for text in texts)
+        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
 
-    return by_word if by_word([_PROBE]) == whole([_PROBE]) else whole
+    if not model.get("end_of_word_suffix"):
+        return whole
+    merges = WordMerges(model)
 
+    def of_others(words: pa.Array) -> pa.Array:
+        return pa.array(whole(words.cast(pa.binary()).to_pylist()), pa.binary())
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    def of_words(words: pa.Array) -> pa.Array:
+        stems = pc.ascii_rtrim(words, string.punctuation + string.digits)
+        plain = pc.match_substring_regex(stems, f"^[{_LATIN_LETTERS}]{{1,32}}$")
+        letters = _once_each(merges.encode, pc.if_else(plain, pc.utf8_lower(stems), ""))
+        others = _once_each(of_others, pc.if_else(plain, pc.utf8_ltrim(words, _LATIN_LETTERS), words))
+        return pc.binary_join_element_wise(letters, others, b"")
 
+    def by_word(texts: list[bytes]) -> list[bytes]:
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        ids = pa.ListArray.from_arrays(words.offsets, _once_each(of_words, words.flatten()))
+        return pc.binary_join(ids, b"").to_pylist()
 
-class _WordIds(dict):
-    """The packed ids of the words met so far, up to a fixed number of words."""
+    return by_word if by_word([_PROBE]) == whole([_PROBE]) else whole
 
-    def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self._encode, self._merge = tokenizer.encode, tokenizer.model.tokenize
 
-    def __missing__(self, word: str) -> bytes:
-        if not (plain := _PLAIN_WORD.fullmatch(word)):
-            ids = _packed(self._encode(word, add_special_tokens=False).ids)
-        elif (letters := plain[1].lower()) != word:
-            return self[letters] + self[plain[2]]
-        else:
-            # Lower-case letters need no normalising or splitting, which would cost twice as much as the merges.
-            spelling = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_STAND_INS)
-            ids = _packed([token.id for token in self._merge(spelling)])
-        if len(self) < _CACHED_WORDS and len(word) <= _CACHED_WORD_LENGTH:
-            self[word] = ids
-        return ids
+def _once_each(encode: Callable[[pa.Array], pa.Array], words: pa.Array) -> pa.Array:
+    coded = words.dictionary_encode()
+    return encode(coded.dictionary).take(coded.indices)
