@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 from trackloom.llm.frames import attach
 from trackloom.session import Keep
 
-# Groups of copies are shallow and collapse onto their smallest id at once. What is left after these rounds
-# is ranked by hash, because a long chain of ascending ids would otherwise lose only one node per round.
-_ROUNDS_BY_ID = 3
+# Groups of copies are shallow and collapse onto their smallest id at once. What is left after these passes
+# is ranked by hash, because a long chain of ascending ids would otherwise lose only one node per pass.
+_PASSES_BY_ID = 3
 
 
 def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
     """`(node, component)` for each end of the links `(a, b)`, where the component is its smallest node.
 
-    In each round every node takes the name of its first-ranked neighbour, or keeps its own, and links
+    In each pass every node takes the name of its first-ranked neighbour, or keeps its own, and links
     between equal names disappear (local contraction: Łącki, Mirrokni and Włodarczyk, 2018). A node with
-    many links is reduced before the shuffle and split in the joins. Every round is stored with `keep`.
+    many links is reduced before the shuffle and split in the joins. Every pass is stored with `keep`.
     """
     edges = keep(_simple(links))
     renamings = []
@@ -31,10 +31,10 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
     labels = renamings[-1]
     for earlier in reversed(renamings[:-1]):
         labels = keep(relabel(earlier, labels, "component"))
-    if len(renamings) <= _ROUNDS_BY_ID:
+    if len(renamings) <= _PASSES_BY_ID:
         return labels
     smallest = labels.groupBy("component").agg(F.min("node")).toDF("node", "component")
-    return keep(relabel(labels, keep(smallest), "component"))
+    return keep(relabel(labels, smallest, "component"))
 
 
 def relabel(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
@@ -47,6 +47,6 @@ def _simple(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _ranked(node: str, round_no: int) -> Column:
-    rank = F.col(node) if round_no < _ROUNDS_BY_ID else F.xxhash64(node)
+def _ranked(node: str, pass_no: int) -> Column:
+    rank = F.col(node) if pass_no < _PASSES_BY_ID else F.xxhash64(node)
     return F.struct(rank.alias("rank"), F.col(node).alias("id"))

@@ -65,10 +65,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         linkable = sketches.where("size > 0 AND doc_id IS NOT NULL")
         originals = keep(linkable.groupBy("digest", "size", "registers").agg(F.min("doc_id").alias("doc_id")))
 
-        members = keep(_bucket_members(originals, similarity, keep))
-        centres = keep(members.groupBy("bucket").agg(F.expr("min(struct(-centrality, doc_id)).doc_id AS a")))
+        members = keep(_bucket_members(originals, similarity))
+        centres = members.groupBy("bucket").agg(F.expr("min(struct(-centrality, doc_id)).doc_id AS a"))
         pairs = attach(members, centres, "bucket").selectExpr("a", "doc_id AS b").where("a != b").distinct()
-        likely = keep(_likely(keep(pairs), originals, similarity))
+        likely = keep(_likely(pairs, originals, similarity))
 
         crowds = members.where("members > 2").select("bucket", "doc_id")
         needed = likely.selectExpr("explode(array(a, b)) AS doc_id").union(crowds.select("doc_id")).distinct()
@@ -77,14 +77,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         groups = connected_components(_verified(likely, sets, similarity), keep)
 
         unsettled = attach(sets, _members_of_split_buckets(crowds, groups, keep), "doc_id")
-        remaining = keep(_pairs_across_groups(keep(unsettled), similarity.percent, keep))
+        remaining = _pairs_across_groups(keep(unsettled), similarity.percent, keep)
         bridges = _verified(_likely(remaining, originals, similarity), sets, similarity)
         merged = connected_components(bridges.selectExpr("group_a AS a", "group_b AS b"), keep)
 
         rows = attach(sketches, originals.selectExpr("digest", "doc_id AS original"), "digest", "left").selectExpr(
             "doc_id", "size AS n_shingles", "nvl2(doc_id, coalesce(original, doc_id), NULL) AS component_id"
         )
-        rows = relabel(keep(relabel(rows, groups, "component_id")), merged, "component_id")
+        rows = relabel(relabel(rows, groups, "component_id"), merged, "component_id")
         return measured(rows.withColumn("kept", F.expr("doc_id <=> component_id")))
 
 
@@ -96,12 +96,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unwrapped(rows.withColumn("repeat_no", repeat_no).where("repeat_no = 1")).union(docs.where("doc_id IS NULL"))
 
 
-def _bucket_members(originals: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
+def _bucket_members(originals: DataFrame, similarity: Similarity) -> DataFrame:
     """`(doc_id, centrality, bucket, members)` for shared buckets. Centrality sums a document's bucket sizes."""
     width = similarity.band_registers * REGISTER_TYPE.itemsize
     bands = originals.selectExpr("doc_id", "registers", f"explode(sequence(0, {similarity.bands - 1})) AS band")
     bands = bands.selectExpr("doc_id", f"xxhash64(band, substring(registers, band * {width} + 1, {width})) AS bucket")
-    shared = keep(bands.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"))
+    shared = bands.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     return (
         attach(bands, shared, "bucket")
         .groupBy("doc_id")
@@ -145,7 +145,7 @@ def _members_of_split_buckets(members: DataFrame, groups: DataFrame, keep: Keep)
     """`(doc_id, component)` for the members of buckets that hold more than one group."""
     labelled = keep(relabel(members.withColumn("component", F.col("doc_id")), groups, "component"))
     split = labelled.groupBy("bucket").agg(F.expr("min(component) < max(component) AS split")).where("split")
-    return attach(labelled, keep(split), "bucket").select("doc_id", "component").distinct()
+    return attach(labelled, split, "bucket").select("doc_id", "component").distinct()
 
 
 def _pairs_across_groups(sets: DataFrame, percent: int, keep: Keep) -> DataFrame:
@@ -159,7 +159,7 @@ def _pairs_across_groups(sets: DataFrame, percent: int, keep: Keep) -> DataFrame
     shingles = sets.selectExpr("doc_id", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
     holders = shingles.groupBy("shingle").agg(F.expr("if(min(component) < max(component), count(*), 0) AS holders"))
     entries = keep(
-        attach(shingles, keep(holders.where("holders > 0")), "shingle")
+        attach(shingles, holders.where("holders > 0"), "shingle")
         .groupBy("doc_id", "component", "size")
         .agg(F.expr("sort_array(collect_set(struct(holders, shingle))).shingle AS shared"))
         .selectExpr("doc_id", "component", "size", "size(shared) AS most", "posexplode(shared) AS (place, shingle)")
@@ -168,7 +168,7 @@ def _pairs_across_groups(sets: DataFrame, percent: int, keep: Keep) -> DataFrame
     )
     by_group = entries.groupBy("shingle", "component").agg(F.count("*").alias("rows"), F.min("size").alias("size"))
     largest = F.expr("max(struct(rows, component)).component AS largest_group")
-    summary = keep(by_group.groupBy("shingle").agg(largest, F.min("size").alias("smallest_size")))
+    summary = by_group.groupBy("shingle").agg(largest, F.min("size").alias("smallest_size"))
     outsiders = keep(attach(entries, summary, "shingle").where("component != largest_group AND reach >= smallest_size"))
     within_reach = """a.shingle = b.shingle AND a.size <= b.reach AND b.size <= a.reach
                       AND (a.component = b.largest_group OR a.component < b.component)"""
