@@ -141,7 +141,7 @@ def _repeated_spans(texts: DataFrame, length: int, grams: int, crowd: int, keep:
         crowded = keep(distinct.where("shard IS NULL").selectExpr("digest AS id", "bytes", "copied"))
         found = found.union(_repeated_spans(crowded, length, max(grams // _NARROWING, 1), crowd, keep))
 
-    placed = attach(pieces.select("id", "first", "digest"), keep(found), "digest")
+    placed = attach(pieces.select("id", "first", "digest"), found, "digest")
     return _merged(placed.selectExpr("id", "first", "inline(spans)").selectExpr("id", "first + start", "first + end"))
 
 
