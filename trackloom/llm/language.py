@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.llm.arrays import text_blocks
@@ -41,25 +41,24 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn `lang` from `text`, on at most `max_examples` rows chosen by a hash of `doc_id`.
 
-    Examples and landmarks are shared evenly between the languages, and every language gets one example at least.
-    Rows with a null language, or with no letter, teach nothing. Without any rows the model knows no language.
+    Examples and landmarks are shared evenly between the languages. Rows with a null id, text or language, or with no
+    letter, teach nothing. Without any rows the model knows no language.
     """
     spark = docs.sparkSession
-    labelled = docs.selectExpr("doc_id", "string(text) AS text", "string(lang) AS lang").dropna(subset=["text", "lang"])
+    labelled = docs.selectExpr("doc_id", "string(text) AS text", "string(lang) AS lang").dropna()
     sizes = sorted(labelled.groupBy("lang").agg(F.count("*"), F.min(uniform("doc_id"))).collect())
     if not sizes:
         return LanguageModel([], longest_gram, np.zeros((1 << _COLUMN_BITS, 0), np.float32))
 
-    # The filter thins every language to about its quota, so that the window never sees a whole language.
-    quota = max(max_examples // len(sizes), 1)
-    numbered = [(lang, least + (quota + 32) / size, label) for label, (lang, size, least) in enumerate(sizes)]
-    known = F.broadcast(small_frame(spark, numbered, "lang string, cut double, label int"))
-    thinned = labelled.join(known, "lang").where(uniform("doc_id") <= F.col("cut"))
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(uniform("doc_id"), "text"))
+    # A row's hash, stretched by the size of its language, is about its rank there, and needs no sort.
+    numbered = [(*row, label) for label, row in enumerate(sizes)]
+    known = F.broadcast(small_frame(spark, numbered, "lang string, size bigint, least double, label int"))
+    rank = (uniform("doc_id") - F.col("least")) * F.col("size")
+    ranked = labelled.join(known, "lang").withColumn("rank", rank).where(f"rank < {2 * max_examples / len(sizes)}")
+    sampled_ids = F.broadcast(ranked.select("rank", "doc_id").orderBy("rank", "doc_id").limit(max_examples))
     with scratch(spark) as keep:
-        examples = thinned.select("text", "label", rank.alias("rank")).where(f"rank <= {quota}")
-        examples = keep(examples.repartition("rank"))
-        chosen = examples.where(f"(rank - 1) * {len(sizes)}L + label < {landmarks}")
+        examples = keep(ranked.join(sampled_ids, "doc_id", "left_semi").hint("rebalance"))
+        chosen = examples.where(f"rank < {landmarks}").orderBy("rank", "label", "text").limit(landmarks)
         packed = chosen.mapInArrow(partial(_packed_presence, longest_gram), "bits binary").collect()
         bits = np.stack([np.frombuffer(row.bits, np.uint8) for row in sorted(packed)])
         sums = examples.mapInArrow(partial(_kernel_sums, longest_gram, bits, len(sizes)), "cell bigint, part double")
