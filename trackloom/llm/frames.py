@@ -10,10 +10,16 @@ def attach(rows: DataFrame, side: DataFrame, on: str | list[str], how: str = "in
     """Join a narrow table that grows with the corpus and has few rows per key.
 
     The side is hashed partition by partition, so it is never broadcast and the wide rows are never sorted.
-    Adaptive execution spreads a hot key over many tasks, but only if both sides come straight from a shuffle. The
-    side therefore passes through a generator, which hides that an aggregate may have partitioned it already.
     """
-    return rows.join(side.select(F.inline(F.array(F.struct("*")))).hint("shuffle_hash"), on, how)
+    return rows.join(unpartitioned(side).hint("shuffle_hash"), on, how)
+
+
+def unpartitioned(frame: DataFrame) -> DataFrame:
+    """The same rows from a generator, which hides that an aggregate or a join may have partitioned them already.
+
+    Adaptive execution spreads the hot key of a join over many tasks only if both sides come straight from a shuffle.
+    """
+    return frame.select(F.inline(F.array(F.struct("*"))))
 
 
 def row_key() -> Column:

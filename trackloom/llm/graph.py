@@ -18,19 +18,20 @@ def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
 
     In each pass every node takes the name of its first-ranked neighbour, or keeps its own, and links
     between equal names disappear (local contraction: Łącki, Mirrokni and Włodarczyk, 2018). A node with
-    many links is reduced before the shuffle and split in the joins. Every pass is stored with `keep`.
+    many links is reduced before the shuffle and split in the joins. Each pass's links are stored with `keep`.
     """
     edges = keep(_simple(links))
     renamings = []
     while not renamings or not edges.isEmpty():
         ends = edges.union(edges.select("b", "a"))
         first = F.least(_ranked("a", len(renamings)), _ranked("b", len(renamings)))
-        renamings.append(keep(ends.groupBy(F.col("a").alias("node")).agg(F.min(first)["id"].alias("component"))))
+        renamings.append(ends.groupBy(F.col("a").alias("node")).agg(F.min(first)["id"].alias("component")))
         edges = keep(_simple(relabel(relabel(edges, renamings[-1], "a"), renamings[-1], "b")))
 
     labels = renamings[-1]
     for earlier in reversed(renamings[:-1]):
-        labels = keep(relabel(earlier, labels, "component"))
+        labels = relabel(earlier, labels, "component")
+    labels = keep(labels)
     if len(renamings) <= _PASSES_BY_ID:
         return labels
     smallest = labels.groupBy("component").agg(F.min("node")).toDF("node", "component")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackloom.llm.arrays import GOLDEN, SPLIT_AT_SPACES, mix, offsets_of, ranges, text_blocks, word_hashes
-from trackloom.llm.frames import attach, unwrapped
+from trackloom.llm.frames import attach, unpartitioned, unwrapped
 from trackloom.llm.graph import connected_components, relabel
 from trackloom.llm.setsketch import REGISTER_TYPE, estimate_similarity, sketch
 from trackloom.session import Keep, measured, scratch
@@ -76,7 +76,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         sets = keep(attach(texts, needed, "doc_id").mapInArrow(shingle, "doc_id bigint, shingles array<bigint>"))
         groups = connected_components(_verified(likely, sets, similarity), keep)
 
-        unsettled = attach(sets, _members_of_split_buckets(crowds, groups, keep), "doc_id")
+        unsettled = attach(sets, _members_of_split_buckets(crowds, groups), "doc_id")
         remaining = _pairs_across_groups(keep(unsettled), similarity.percent, keep)
         bridges = _verified(_likely(remaining, originals, similarity), sets, similarity)
         merged = connected_components(bridges.selectExpr("group_a AS a", "group_b AS b"), keep)
@@ -141,9 +141,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     return _with_both(pairs, sets, "shingles").where(similar).select(*pairs.columns)
 
 
-def _members_of_split_buckets(members: DataFrame, groups: DataFrame, keep: Keep) -> DataFrame:
+def _members_of_split_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     """`(doc_id, component)` for the members of buckets that hold more than one group."""
-    labelled = keep(relabel(members.withColumn("component", F.col("doc_id")), groups, "component"))
+    labelled = relabel(members.withColumn("component", F.col("doc_id")), groups, "component")
     split = labelled.groupBy("bucket").agg(F.expr("min(component) < max(component) AS split")).where("split")
     return attach(labelled, split, "bucket").select("doc_id", "component").distinct()
 
@@ -169,12 +169,12 @@ def _pairs_across_groups(sets: DataFrame, percent: int, keep: Keep) -> DataFrame
     by_group = entries.groupBy("shingle", "component").agg(F.count("*").alias("rows"), F.min("size").alias("size"))
     largest = F.expr("max(struct(rows, component)).component AS largest_group")
     summary = by_group.groupBy("shingle").agg(largest, F.min("size").alias("smallest_size"))
-    outsiders = keep(attach(entries, summary, "shingle").where("component != largest_group AND reach >= smallest_size"))
+    outsiders = attach(entries, summary, "shingle").where("component != largest_group AND reach >= smallest_size")
     within_reach = """a.shingle = b.shingle AND a.size <= b.reach AND b.size <= a.reach
                       AND (a.component = b.largest_group OR a.component < b.component)"""
     return (
         entries.alias("a")
-        .join(outsiders.hint("merge").alias("b"), F.expr(within_reach))
+        .join(unpartitioned(outsiders).hint("merge").alias("b"), F.expr(within_reach))
         .selectExpr("a.doc_id AS a", "b.doc_id AS b", "a.component AS group_a", "b.component AS group_b")
         .distinct()
     )
