@@ -38,6 +38,15 @@ def test_an_edited_notice_is_one_span_over_several_diagonals(spark):
     assert span.words == " ".join(edited) and 0.9 < span.score < 1
 
 
+def test_notices_are_found_beside_each_other_and_inside_repetitive_text(spark):
+    notice, echo = words_of(NOTICES[0].text), ["of", "this", "software"] * 5_000
+    rows = [(1, " ".join(echo + notice + echo)), (2, " ".join(notice * 3)), (3, " ".join(echo))]
+    buried, *stacked = license_spans(documents(spark, rows)).orderBy("doc_id", "first_word").collect()
+    assert (buried.doc_id, buried.label) == (1, "mit") and " ".join(notice) in buried.words
+    expected = [(2, copy * len(notice), 1) for copy in range(3)]
+    assert [(span.doc_id, span.first_word, span.score) for span in stacked] == expected
+
+
 def test_a_template_needs_enough_words(spark):
     with pytest.raises(ValueError, match="3 words"):
         license_spans(documents(spark, []), [Template("short", "two words")])

@@ -2,8 +2,9 @@
 
 Every run of a few words in a document is hashed and joined to the places where templates have the same run.
 A hit votes for its diagonal: its place in the document less its place in the template. An unchanged copy puts
-all its votes on one diagonal, and each inserted or dropped word moves the rest to the next. Neighbouring
-diagonals are therefore merged, and the span that they cover is verified by its edit distance to the template.
+all its votes on one diagonal, and each inserted or dropped word moves the rest to the next. A diagonal that
+outvotes its neighbours is therefore merged with them into a band, and the span that the band covers is verified
+by its edit distance to the template. The template bounds the size of a band, however a document repeats itself.
 
 Only hits are shuffled. Each carries the words up to the next hit, so that no text has to be joined back.
 """
@@ -16,7 +17,7 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import accumulate, groupby
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.llm.license_texts import TEMPLATES, Template
@@ -58,30 +59,42 @@ def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 def _spans_of(docs: DataFrame, wordings: DataFrame) -> DataFrame:
     places = _grams(wordings, "template", "slack").selectExpr("gram", "template", "slack", "place AS template_place")
     lowered = F.translate(F.col("text").cast("string"), string.ascii_uppercase, string.ascii_lowercase)
-    words = docs.select("doc_id", F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
-    hits = _grams(words, "doc_id", "words").join(F.broadcast(places), "gram")
+    # Out of a generator, an id that is costly to compute is computed once and not again for every hit.
+    words = F.struct("doc_id", F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
+    hits = _grams(docs.select(F.inline(F.array(words))), "doc_id", "words").join(F.broadcast(places), "gram")
 
     # Left to the aggregate, the slice would be cut from a copy of all the document's words for every hit.
     hits = compute_once(hits, hit=F.expr(f"struct(place, slice(words, place + 1, {_CARRIED_WORDS}) AS words)"))
     diagonals = hits.groupBy("doc_id", "template", "slack", F.expr("place - template_place AS diagonal"))
-    along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    bands = (
-        diagonals.agg(F.collect_set("hit").alias("hits"))
-        .withColumn("leap", F.col("diagonal") - F.lag("diagonal").over(along) > F.col("slack"))
-        .withColumn("band", F.count_if("leap").over(along))
-        .groupBy("doc_id", "template", "band")
-        .agg(F.expr("sort_array(array_distinct(flatten(collect_list(hits)))) AS hits"))
-    )
+    bands = _bands(diagonals.agg(F.collect_set("hit").alias("hits")))
     return _verified(bands.join(F.broadcast(wordings), "template"))
 
 
+def _bands(diagonals: DataFrame) -> DataFrame:
+    """The `hits` within `slack` of each diagonal that has the most votes there. The later one wins a tie.
+
+    Diagonals are gathered in strips of `slack + 1`. Only a strip's best can win, and all its rivals lie in that
+    strip or in the two beside it.
+    """
+    steps = "if(slack = 0, array(0), array(-1, 0, 1))"
+    shared = diagonals.selectExpr("*", "size(hits) AS votes", f"explode({steps}) AS step")
+    strips = shared.groupBy("doc_id", "template", "slack", F.expr("floor(diagonal / (slack + 1)) + step AS strip")).agg(
+        F.expr("max(struct(votes, diagonal)) FILTER (WHERE step = 0) AS best"),
+        F.expr("collect_list(struct(votes, diagonal, hits)) AS rivals"),
+    )
+    bands = compute_once(strips, band=F.expr("filter(rivals, rival -> abs(rival.diagonal - best.diagonal) <= slack)"))
+    winners = bands.where("array_max(band).diagonal = best.diagonal")
+    merged = compute_once(winners, hits=F.expr("sort_array(array_distinct(flatten(band.hits)))"))
+    return merged.select("doc_id", "template", "hits")
+
+
 def _template_rows(templates: Sequence[Template]) -> Iterator[tuple]:
-    """The templates as words, each with its `slack`: how many words a match may gain or lose in one place."""
+    """The templates as words, each with its `slack`: how many words a match may gain or lose."""
     for number, (label, text, min_score) in enumerate(templates):
         words = re.findall(WORD, text.encode().lower().decode())
         if len(words) < GRAM_WORDS or not 0 < min_score <= 1:
             raise ValueError(f"template {label!r} needs {GRAM_WORDS} words and a score above 0, up to 1")
-        yield number, label, words, float(min_score), int((1 - min_score) * len(words) / 2)
+        yield number, label, words, float(min_score), int((1 - min_score) * len(words))
 
 
 def _grams(rows: DataFrame, *columns: str) -> DataFrame:
@@ -96,14 +109,11 @@ def _verified(bands: DataFrame) -> DataFrame:
     """Put each band's span together from its hits, and keep it if it is close enough to the template."""
     reach = f"coalesce(get(hits, i + 1).place - hit.place, {GRAM_WORDS})"
     stretch = f"concat(slice(hit.words, 1, {reach}), array_repeat('_', {reach} - {_CARRIED_WORDS}))"
-    spans = bands.selectExpr(
-        "* EXCEPT (words)",
-        "array_join(words, ' ') AS wording",
-        f"array_join(flatten(transform(hits, (hit, i) -> {stretch})), ' ') AS words",
-    )
+    spans = compute_once(bands, span=F.expr(f"array_join(flatten(transform(hits, (hit, i) -> {stretch})), ' ')"))
+    spans = spans.selectExpr("* EXCEPT (words, span)", "array_join(words, ' ') AS wording", "span AS words")
     # Most bands are a stray hit, which its length rules out before any distance is computed.
     score = "1 - levenshtein(words, wording) / greatest(length(words), length(wording))"
-    scored = spans.withColumn("score", F.expr(f"if(length(words) >= min_score * length(wording), {score}, 0)"))
+    scored = compute_once(spans, score=F.expr(f"if(length(words) >= min_score * length(wording), {score}, 0)"))
     return scored.where("score >= min_score").selectExpr(
         "doc_id",
         "template",
