@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -54,6 +55,33 @@ def test_pieces_lose_no_match(error_rate):
     assert sorted(PieceIndex(items, error_rate).search(texts)) == expected
 
 
+@pytest.mark.parametrize("period", [b"a", b"0 ", b"abcab"])
+def test_periodic_texts_lose_no_match(period):
+    draw = random.Random(2)
+    items = [corrupted(period * (size // len(period)), edits, draw) for size in (30, 90) for edits in (0, 4, 12)]
+    texts = [
+        period * draw.randrange(150) + corrupted(item, edits, draw) + period * draw.randrange(3)
+        for item in items
+        for edits in (0, 2, 5, 9, 14)
+    ]
+    distances = [(t, i, plain_distance(item, text)) for t, text in enumerate(texts) for i, item in enumerate(items)]
+    expected = [(t, i, edits) for t, i, edits in distances if edits <= int(0.1 * len(items[i]))]
+    assert sorted(PieceIndex(items, 0.1).search(texts)) == expected
+
+
+def test_an_opening_that_all_items_share_is_checked_in_bounded_memory():
+    opening = "which of the following is true "
+    items = [(opening + prose(seed, 40))[:150].encode() for seed in range(500)]
+    index, text = PieceIndex(items, 0.1), " ".join(opening + prose(-seed, 30) for seed in range(600, 900)).encode()
+    tracemalloc.start()
+    try:
+        found = list(index.search([text.replace(b"following", b"following one"), items[7]]))
+        peak_bytes = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [(1, 7, 0)] and peak_bytes < 20e6
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 150])
 def test_items_are_found_through_case_punctuation_and_edits(spark, block_bytes):
     first, second = f"Große {prose(1, 30)}", prose(2, 30)

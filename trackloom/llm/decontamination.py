@@ -5,7 +5,8 @@ pieces are found exactly, and each hit is verified with the bit-parallel edit di
 
 Short pieces hit often, so the verification has two levels (Navarro and Baeza-Yates, 1999). By the same
 pigeonhole argument, some group of g neighbouring pieces has fewer than g edits. A group fits a machine word and
-is checked for many hits at once; only the hits that pass are checked against the whole item. No match is lost.
+is checked for many hits at once; only the hits that pass are checked against the whole item. Where one piece hits
+over and over, as in a table of zeros, the stretch goes straight to the whole item, once. No match is lost.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackloom.llm.arrays import SPLIT_AT_PUNCTUATION, fold, offsets_of, ranges, text_blocks
+from trackloom.llm.arrays import SPLIT_AT_PUNCTUATION, fold, offsets_of, owners_of, ranges, text_blocks
 from trackloom.llm.frames import attach, row_key, unwrapped
 from trackloom.session import measured, scratch
 
@@ -31,6 +32,10 @@ _MATCH_TYPES = {"item_id": "int64", "edits": "int32", "item_bytes": "int32"}
 _GROUP_PIECES = 3
 _WORD_BITS = 64
 _HITS_AT_ONCE = 8_192
+_CHECKS_AT_ONCE = 32_768
+# A piece is crowded in a stretch of so many bytes if it hits there more often than this.
+_STRETCH_BYTES = 128
+_CROWD = 4
 
 
 def mark_benchmark_items(
@@ -97,8 +102,11 @@ def myers_distances(columns: Iterable, length, ones) -> Iterator:
 def fewest_edits(pattern: bytes, text: bytes) -> int:
     """The edit distance between `pattern` and the closest stretch of `text`."""
     masks = _symbol_masks(pattern)
-    distances = myers_distances(map(masks.__getitem__, text), len(pattern), (1 << len(pattern)) - 1)
-    return min(distances, default=len(pattern))
+    fewest = len(pattern)
+    for distance in myers_distances(map(masks.__getitem__, text), len(pattern), (1 << len(pattern)) - 1):
+        if not (fewest := min(fewest, distance)):
+            break
+    return fewest
 
 
 def _symbol_masks(pattern: bytes) -> list[int]:
@@ -127,7 +135,8 @@ class PieceIndex:
         for number, piece in enumerate(uses):
             self.automaton.add_word(piece.decode("latin-1"), number)
         self.automaton.make_automaton()
-        self.first_use = offsets_of([len(places) for places in uses.values()])
+        self.use_counts = np.array([len(places) for places in uses.values()])
+        self.first_use = offsets_of(self.use_counts)
         self.uses = np.array(list(chain.from_iterable(uses.values()))).T
         self.groups = np.array(groups).T
 
@@ -140,36 +149,51 @@ class PieceIndex:
 
     def search(self, texts: list[bytes]) -> Iterator[tuple[int, int, int]]:
         """`(text, item, edits)` for each item that is within its budget somewhere in a normalised text."""
-        offsets = offsets_of([len(text) for text in texts])
+        data, offsets = b"".join(texts), offsets_of([len(text) for text in texts])
+        symbols = np.frombuffer(data.translate(self.column_of.tobytes()), np.uint8)
         starts = defaultdict(set)
-        for item, start, hit in self._passing_hits(b"".join(texts)):
-            text = np.searchsorted(offsets, hit, "right") - 1
-            starts[text, item].add(start - offsets[text])
+        for hits in self._hits(data, offsets):
+            owners, items, places = self._candidates(symbols, *hits)
+            for text, item, start in np.stack([owners, items, places - offsets[owners]], axis=1).tolist():
+                starts[text, item].add(start)
         for (text, item), places in starts.items():
             pattern, budget = self.items[item], self.budgets[item]
-            ordered = np.array(sorted(places))
-            near = np.split(ordered, np.flatnonzero(np.diff(ordered) > len(pattern)) + 1)
-            windows = (texts[text][max(run[0] - budget, 0) : run[-1] + len(pattern) + budget] for run in near)
+            ordered, reach = np.array(sorted(places)), len(pattern) + _STRETCH_BYTES
+            near = np.split(ordered, np.flatnonzero(np.diff(ordered) > reach) + 1)
+            windows = {texts[text][max(run[0] - budget, 0) : run[-1] + reach + budget] for run in near}
             if (edits := min(fewest_edits(pattern, window) for window in windows)) <= budget:
                 yield text, item, edits
 
-    def _passing_hits(self, data: bytes) -> Iterator[tuple[int, int, int]]:
-        """`(item, where it would start, where the piece ends)` for the piece hits whose group matches as well."""
-        symbols = np.frombuffer(data.translate(self.column_of.tobytes()), np.uint8)
-        hits = chain.from_iterable(self.automaton.iter(data.decode("latin-1")))
-        while len(some := np.fromiter(islice(hits, 2 * _HITS_AT_ONCE), np.int64)):
+    def _hits(self, data: bytes, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """Batches of exact hits, as the rows `text, end, piece, crowded`. A crowded stretch gives only its first.
+
+        A hit is checked once for every use of its piece, so batches are shorter where many items share a piece.
+        """
+        found = chain.from_iterable(self.automaton.iter(data.decode("latin-1")))
+        while len(some := np.fromiter(islice(found, 2 * _HITS_AT_ONCE), np.int64)):
             ends, pieces = some.reshape(-1, 2).T
-            counts = self.first_use[pieces + 1] - self.first_use[pieces]
-            group, end_in_item = self.uses[:, ranges(self.first_use[pieces], counts)]
-            item, group_start, length, budget = self.groups[:, group]
-            ends = np.repeat(ends, counts)
-            starts = ends - end_in_item
-            window, row = starts + group_start - budget, group * self.masks.shape[1]
-            steps = range((length + 2 * budget).max())
-            columns = (self.masks.take(row + symbols.take(window + step, mode="clip")) for step in steps)
-            ones = ~np.uint64(0) >> (_WORD_BITS - length).astype(np.uint64)
-            passed = reduce(np.minimum, myers_distances(columns, length, ones)) <= budget
-            yield from zip(item[passed].tolist(), starts[passed].tolist(), ends[passed].tolist(), strict=True)
+            texts = np.searchsorted(offsets, ends, "right") - 1
+            stretches = np.unique_all((texts + ends // _STRETCH_BYTES) * len(self.use_counts) + pieces)
+            crowded = stretches.counts[stretches.inverse_indices] > _CROWD
+            kept = ~crowded
+            kept[stretches.indices] = True
+            batch = self.use_counts[pieces[kept]].cumsum() // _CHECKS_AT_ONCE
+            yield from np.hsplit(np.stack([texts, ends, pieces, crowded])[:, kept], np.flatnonzero(np.diff(batch)) + 1)
+
+    def _candidates(
+        self, symbols: np.ndarray, texts: np.ndarray, ends: np.ndarray, pieces: np.ndarray, crowded: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """`(text, item, where it would start)` for the hits that are crowded or whose group matches as well."""
+        hit = owners_of(self.use_counts[pieces])
+        group, end_in_item = self.uses[:, ranges(self.first_use[pieces], self.use_counts[pieces])]
+        item, group_start, length, budget = self.groups[:, group]
+        starts = ends[hit] - end_in_item
+        window, row = starts + group_start - budget, group * self.masks.shape[1]
+        steps = range((length + 2 * budget).max())
+        columns = (self.masks.take(row + symbols.take(window + step, mode="clip")) for step in steps)
+        ones = ~np.uint64(0) >> (_WORD_BITS - length).astype(np.uint64)
+        passed = (reduce(np.minimum, myers_distances(columns, length, ones)) <= budget) | (crowded[hit] > 0)
+        return texts[hit[passed]], item[passed], starts[passed]
 
 
 def _matches(text: Column, items: list[tuple[int | None, bytes]], error_rate: float) -> Column:
