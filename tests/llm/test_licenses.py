@@ -5,7 +5,7 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 from trackloom.llm import licenses
 from trackloom.llm.license_texts import NOTICES, Template
-from trackloom.llm.licenses import WORD, license_spans
+from trackloom.llm.licenses import license_spans
 from trackloom.llm.queries import scan_licenses
 from trackloom.llm.tables import load
 
@@ -13,7 +13,7 @@ PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2
 
 
 def words_of(text: str | None) -> list[str]:
-    return re.findall(WORD, (text or "").encode().lower().decode())
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
 
 
 def plain_base(doc_id, text) -> tuple:
@@ -61,6 +61,7 @@ def test_base_phrases_are_found_word_for_word(spark, tmp_path, monkeypatch, per_
         "under the new mit license, under the mit licenses, apache license version 20",
         "under the MİT license, écc by nc, cc\N{NO-BREAK SPACE}by nc",
         "under the mit the mit license",
+        "\x00a\x7fb\x80c 😀 \U0010ffff@Z[`z{/0:9 cc by nc😀 cc by nc",
         "GNU General Public License, version 3",
     ]
     rows = [*enumerate(texts), (0, texts[0]), (0, "by nc cc"), (None, texts[1]), *ODD_ROWS]

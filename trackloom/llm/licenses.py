@@ -24,12 +24,12 @@ from trackloom.llm.license_texts import TEMPLATES, Template
 from trackloom.operators.evaluation import compute_once
 from trackloom.session import small_frame
 
-# A word is a run of digits, letters a-z and characters outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of letters a-z, digits and characters outside ASCII. Ranges are tried in order, commonest first.
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 GRAM_WORDS = 3
 BROADCAST_CHARACTERS = 4_000_000
 
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_WORD_IN_ANY_CASE = "[a-zA-Z0-9\x80-\U0010ffff]+"
 _CARRIED_WORDS = 12
 _TEMPLATE_SCHEMA = "template int, label string, words array<string>, min_score double, slack int"
 
