@@ -7,7 +7,7 @@ import numpy as np
 from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose
+from tests.llm.corpus import ODD_ROWS, bag, documents, prose, with_changed_words
 from trackloom.llm.queries import rate_toxicity
 from trackloom.llm.tables import held_out, load
 from trackloom.llm.toxicity import drop_toxic, fit_toxicity, kneser_ney, score_toxicity
@@ -22,8 +22,16 @@ def comment(seed: int, toxic: bool, length: int = 80) -> str:
     return " ".join(draw.sample(words, len(words)))
 
 
+def all_probabilities(counts: np.ndarray) -> np.ndarray:
+    cells = np.flatnonzero(counts.any(axis=0))
+    models = kneser_ney(cells, counts.reshape(2, -1)[:, cells], counts.shape[-1])
+    table = models.backoff[:, :, None] * models.continuation[:, None, :]
+    table.reshape(2, -1)[:, cells] = models.seen
+    return table
+
+
 def test_kneser_ney_by_hand():
-    probabilities = kneser_ney(np.array([[[4, 0], [0, 0]], [[2, 1], [1, 0]]]))
+    probabilities = all_probabilities(np.array([[[4, 0], [0, 0]], [[2, 1], [1, 0]]]))
     assert_allclose(probabilities.sum(axis=2), 1)
     # Symbol 1 ends one of three shared bigram types: (0.25 + 0.75) / 3. The ordinary class never saw it.
     assert_allclose(probabilities[0, :, 1], [0.75 / 4 * 0.75 / 3, 0.75 / 3])
@@ -44,6 +52,24 @@ def test_unseen_texts_are_classified_despite_noisy_labels_and_copies(spark):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
 
 
+def test_near_copies_of_a_long_text_do_not_displace_the_insults(spark):
+    long_text = prose(1, 2_000, "qrstuvwxyz")
+    training = [(n, comment(n, n % 4 == 0)) for n in range(600)]
+    training += [(n, with_changed_words(long_text, {n}, n)) for n in range(600, 900)]
+    marks = small_frame(spark, [(n, int(n % 4 == 0 or n >= 600)) for n in range(900)], "doc_id bigint, toxic int")
+    model = fit_toxicity(documents(spark, training), marks)
+    rows = [(n, comment(n, n % 2 == 1)) for n in range(1000, 1100)]
+    scored = score_toxicity(documents(spark, rows), model)
+    assert dict(scored.select("doc_id", "predicted").collect()) == {n: n % 2 for n, _ in rows}
+    assert len(model.words) >= len(set(long_text.split())) + 3
+
+
+def test_without_examples_nothing_is_toxic(spark):
+    docs = documents(spark, [(1, comment(1, True)), *ODD_ROWS])
+    model = fit_toxicity(docs, small_frame(spark, [], "doc_id bigint, toxic int"))
+    assert bag(drop_toxic(docs, model).collect()) == bag(docs.collect())
+
+
 def test_held_out_labels_are_predicted_and_never_learned(spark, data_dir, tmp_path):
     labels = load(spark, data_dir, "labels")
     report = rate_toxicity(spark, data_dir).collect()

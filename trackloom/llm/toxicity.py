@@ -34,22 +34,34 @@ _MIN_RATIO = 4.0
 _PRIOR_WORDS = 100
 
 
+class BigramModels(NamedTuple):
+    """P(symbol | previous symbol), with one row for each class.
+
+    `cells` are the sorted bigrams that either class has, as `previous * symbols + symbol`, and `seen` holds their
+    probabilities. That of any other bigram is `backoff[previous] * continuation[symbol]`.
+    """
+
+    cells: np.ndarray
+    seen: np.ndarray
+    backoff: np.ndarray
+    continuation: np.ndarray
+
+
 class ToxicityModel(NamedTuple):
-    """Sorted word hashes, log P(symbol | previous symbol) by class, and the logistic map from margin to score."""
+    """Sorted word hashes, the models of their symbols, and the logistic map from margin to score."""
 
     words: np.ndarray
-    log_probabilities: np.ndarray
+    bigrams: BigramModels
     slope: float = 1.0
     intercept: float = 0.0
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 50_000, max_words: int = 1_000
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> ToxicityModel:
     """Learn from the documents that `labels (doc_id, toxic)` marks as 1 or 0.
 
     At most `max_examples` labelled rows are used, chosen by a hash of their ids. Their ids are broadcast, so the
-    corpus is not shuffled. At most `max_words` words get their own symbol, which bounds the model.
+    corpus is not shuffled. Every word that tells the classes apart gets its own symbol. Only the bigrams that the
+    examples hold are stored, so the examples bound the model.
 
     Null ids and labels teach nothing. Copies of a text count once, with the label that most of them have and as
     toxic on a tie. Without examples every text scores below one half.
@@ -61,8 +73,8 @@ def fit_toxicity(
     texts = docs.selectExpr("doc_id", "string(text) AS text").join(chosen, "doc_id")
     with scratch(docs.sparkSession) as keep:
         examples = keep(texts.groupBy("text").agg(F.expr("avg(vote) >= 0.5 AS toxic")))
-        words = _telling_words(examples, max_words)
-        model = ToxicityModel(words, np.log(kneser_ney(_bigram_counts(examples, words))).astype(np.float32))
+        words = _telling_words(examples)
+        model = ToxicityModel(words, kneser_ney(*_bigram_counts(examples, words), len(words) + 1))
         # Margins are means of bounded log-ratios, so rounding them bounds the histogram.
         histogram = examples.groupBy(F.round(_margin(model), 3), "toxic").count().collect()
     slope, intercept = _calibrate(*np.array(sorted(histogram), float).reshape(-1, 3).T)
@@ -85,20 +97,26 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.where("predicted = 0").select("row.*")
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """P(symbol | previous) for each class from `counts[class, previous, symbol]`."""
+def kneser_ney(cells: np.ndarray, counts: np.ndarray, symbols: int) -> BigramModels:
+    """The models of so many `symbols`, where a class has the bigram `cells[i]` `counts[class, i]` times."""
+    previous, symbol = np.divmod(cells, symbols)
+
+    def totals(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.stack([np.bincount(groups, row, symbols) for row in values])
 
     def interpolate(seen: np.ndarray, lower_order: np.ndarray | float) -> np.ndarray:
         kept = np.maximum(seen - DISCOUNT, 0) / np.maximum(seen.sum(axis=-1, keepdims=True), 1)
         return kept + (1 - kept.sum(axis=-1, keepdims=True)) * lower_order
 
-    shared = interpolate(counts.any(axis=0).sum(axis=0), 1 / counts.shape[-1])
-    continuation = interpolate((counts > 0).sum(axis=1, keepdims=True), shared)
-    return interpolate(counts, continuation)
+    shared = interpolate(np.bincount(symbol, minlength=symbols), 1 / symbols)
+    continuation = interpolate(totals(symbol, counts > 0), shared)
+    kept = np.maximum(counts - DISCOUNT, 0) / np.maximum(totals(previous, counts), 1)[:, previous]
+    backoff = 1.0 - totals(previous, kept)
+    return BigramModels(cells, kept + backoff[:, previous] * continuation[:, symbol], backoff, continuation)
 
 
-def _telling_words(examples: DataFrame, max_words: int) -> np.ndarray:
-    """The sorted hashes of the words whose presence depends most clearly on the class."""
+def _telling_words(examples: DataFrame) -> np.ndarray:
+    """The sorted hashes of all words whose presence clearly depends on the class."""
     toxic, ordinary = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
     if not toxic or not ordinary:
         return np.empty(0, np.uint64)
@@ -112,8 +130,7 @@ def _telling_words(examples: DataFrame, max_words: int) -> np.ndarray:
     evidence = 2 * (fit(table.toxic, toxic) + fit(table.ordinary, ordinary) - pooled)
     rates = table.toxic / toxic, table.ordinary / ordinary
     telling = table.where((evidence >= _MIN_EVIDENCE) & (F.greatest(*rates) >= _MIN_RATIO * F.least(*rates)))
-    best = telling.orderBy(evidence.desc(), "word").limit(max_words).collect()
-    return np.sort(np.array([row.word for row in best], np.int64).view(np.uint64))
+    return np.sort(telling.select("word").toArrow()["word"].to_numpy().view(np.uint64))
 
 
 def _by_class(batch: pa.RecordBatch, block_bytes: int) -> Iterator[tuple[bool, list[bytes]]]:
@@ -146,33 +163,44 @@ def _bigrams(texts: list[bytes], words: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _count_bigrams(words: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, (len(words) + 1) ** 2), np.int64)
     for batch in batches:
-        for toxic, texts in _by_class(batch, 1 << 18):
-            np.add.at(counts[int(toxic)], _bigrams(texts, words)[0], 1)
-    cells = np.flatnonzero(counts)
-    yield pa.record_batch({"cell": cells, "seen": counts.ravel()[cells]})
+        for toxic, texts in _by_class(batch, 1 << 21):
+            cells, counts = np.unique(_bigrams(texts, words)[0], return_counts=True)
+            yield pa.record_batch({"cell": cells, "toxic": np.full(len(cells), toxic), "seen": counts})
 
 
-def _bigram_counts(examples: DataFrame, words: np.ndarray) -> np.ndarray:
-    partial_counts = examples.mapInArrow(partial(_count_bigrams, words), "cell bigint, seen bigint")
-    table = partial_counts.groupBy("cell").agg(F.sum("seen").alias("seen")).toArrow()
-    counts = np.zeros((2, len(words) + 1, len(words) + 1), np.int64)
-    counts.ravel()[table["cell"].to_numpy()] = table["seen"].to_numpy()
-    return counts
+def _bigram_counts(examples: DataFrame, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted cells that occur, and how often they do in the ordinary and in the toxic examples."""
+    cells = examples.mapInArrow(partial(_count_bigrams, words), "cell bigint, toxic boolean, seen bigint")
+    sums = F.expr("sum(if(toxic, 0, seen)) AS ordinary"), F.expr("sum(if(toxic, seen, 0)) AS toxic")
+    table = cells.groupBy("cell").agg(*sums).toArrow().sort_by("cell")
+    return table["cell"].to_numpy(), np.stack([table["ordinary"].to_numpy(), table["toxic"].to_numpy()])
 
 
 def _margin(model: ToxicityModel) -> Column:
     """The toxic less the ordinary log-likelihood of `text`, per word."""
-    words, ratios = model.words, (model.log_probabilities[1] - model.log_probabilities[0]).ravel()
+    words, (known, *tables) = model.words, model.bigrams
+    seen, backoff, continuation = (np.log(toxic / ordinary) for ordinary, toxic in tables)
+
+    def ratios(cells: np.ndarray) -> np.ndarray:
+        previous, symbol = np.divmod(cells, len(words) + 1)
+        found = backoff[previous] + continuation[symbol]
+        places = np.searchsorted(known, cells)
+        stored = np.searchsorted(known, cells, "right") > places
+        found[stored] = seen[places[stored]]
+        return found
+
+    # Most bigrams are two shared symbols, whose ratio is looked up once.
+    (usual,) = ratios(np.zeros(1, np.int64))
 
     @F.arrow_udf("double")
     def margin(column: pa.Array) -> pa.Array:
         margins = []
         for texts in text_blocks(column):
             cells, lengths = _bigrams(texts, words)
-            total = np.bincount(owners_of(lengths), ratios[cells], len(texts)) + _PRIOR_WORDS * float(ratios[0])
-            margins.append(total / (lengths + _PRIOR_WORDS))
+            telling = np.flatnonzero(cells)
+            excess = np.bincount(owners_of(lengths)[telling], ratios(cells[telling]) - usual, len(texts))
+            margins.append(usual + excess / (lengths + _PRIOR_WORDS))
         return pa.array(np.concatenate(margins))
 
     return margin(F.col("text").cast("string"))
