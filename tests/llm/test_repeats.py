@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_ROWS, bag, documents, merged, plain_repeats, prose
 from trackloom.llm.bwt import common_prefixes, repeated_stretches, sort_suffixes
 from trackloom.llm.queries import remove_repeated_passages
-from trackloom.llm.repeats import cut_repeated_passages, key_segments, mark_repeats, remaining_text
+from trackloom.llm.repeats import cut_repeated_passages, dense_stretches, key_segments, mark_repeats, remaining_text
 from trackloom.llm.tables import load
 
 short_texts = st.lists(st.lists(st.sampled_from(b"ab\0\xff"), max_size=40).map(bytes), min_size=1, max_size=6)
@@ -79,6 +79,28 @@ def test_only_long_passages_are_cut(spark):
     assert bag(cut.select("doc_id", "text", "n_chars").collect()) == bag([(1, "one:!", 5), (2, "two;?", 5), *untouched])
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text("aé \n", max_size=30).map(str.encode), min_size=1, max_size=4), st.integers(1, 4))
+def test_dense_stretches_equal_trying_every_string(texts, words):
+    expected = []
+    for number, text in enumerate(texts):
+        strings = ((start, min(start + 4 * words - 1, len(text))) for start in range(len(text)))
+        dense = merged((start, end) for start, end in strings if len(text[start:end].split()) > words)
+        expected += [(number, *span) for span in dense]
+    assert list(zip(*dense_stretches(texts, 4 * words, words), strict=True)) == expected
+
+
+@pytest.mark.parametrize("crowd", [256, 2])
+def test_passages_of_very_short_words_are_cut(spark, crowd):
+    passage, notice = (" ".join(word[0] for word in prose(words, words).split()) for words in (51, 50))
+    rows = [(1, f"{prose(1, 90)}:{passage}!"), (2, f"two;{passage}?"), (3, passage), *[(4, " ".join(["is"] * 51))] * 2]
+    # Fifty words are no passage, and neither are two shorter repeats of prose that happen to meet.
+    one, other = prose(7, 28), prose(8, 28)
+    untouched = [(5, notice), (6, notice), (7, f"{one} "), (8, other), (9, f"{one} {other}"), *ODD_ROWS]
+    cut = cut_repeated_passages(documents(spark, rows + untouched), crowd=crowd)
+    assert bag(cut.select("doc_id", "text").collect()) == bag([(1, f"{prose(1, 90)}:!"), (2, "two;?"), *untouched])
+
+
 def test_report_on_the_test_tables(spark, data_dir):
     docs = load(spark, data_dir, "documents").collect()
     texts = [(doc.text or "").encode() for doc in docs]

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackloom.kernels.arrow import to_lists
-from trackloom.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, text_blocks
+from trackloom.llm.arrays import GOLDEN, SPLIT_AT_SPACES, mix, offsets_of, owners_of, ranges, text_blocks
 from trackloom.llm.bwt import repeated_stretches
 from trackloom.llm.frames import attach, row_key, unwrapped
 from trackloom.operators.evaluation import compute_once
@@ -54,9 +54,12 @@ def mark_repeats(docs: DataFrame, min_length: int = 400, crowd: int = 256) -> Da
 def cut_repeated_passages(docs: DataFrame, words: int = 50, crowd: int = 256) -> DataFrame:
     """The documents without their repeated passages of more than so many `words`. Shorter repeats stay.
 
-    The search is for strings of four bytes per word, since words are hardly ever shorter on average. A range of twice
-    that length is a passage however few spaces it has. `n_chars` is updated if it is there, and a document of which
-    nothing is left is dropped. Rows without passages, and all other columns, are unchanged. See `mark_repeats`.
+    All text is searched for strings of four bytes per word. Where words are so short that a passage fits into less,
+    it is also searched for strings of `2 * words + 1` bytes, the least that a passage can have. Repeats that touch
+    count as one range, and a range of eight bytes per word is a passage however few spaces it has.
+
+    `n_chars` is updated if it is there, and a document of which nothing is left is dropped. Rows without passages,
+    and all other columns, are unchanged. See `mark_repeats`.
     """
     text = F.col("row.text")
 
@@ -66,7 +69,7 @@ def cut_repeated_passages(docs: DataFrame, words: int = 50, crowd: int = 256) ->
         return (size >= 8 * words) | (F.regexp_count(covered, F.lit(r"\S+")) > words)
 
     passages = _of_bytes(text, lambda data: F.filter("spans", lambda span: is_passage(data, span)))
-    rows = _with_spans(docs, 4 * words, crowd).withColumn("spans", passages)
+    rows = _with_spans(docs, 4 * words, crowd, words).withColumn("spans", passages)
     rows = compute_once(rows, rest=F.when(F.size("spans") > 0, remaining_text(text, F.col("spans"))))
     shortened = F.col("row").withField("text", F.col("rest"))
     if "n_chars" in docs.columns:
@@ -111,19 +114,32 @@ def _character_edge(data: Column, position: Column, step: int) -> Column:
     return edge
 
 
-def _with_spans(docs: DataFrame, length: int, crowd: int) -> DataFrame:
-    """Each document as the struct `row`, beside its `spans`."""
+def _with_spans(docs: DataFrame, length: int, crowd: int, words: int | None = None) -> DataFrame:
+    """Each document as the struct `row`, beside its `spans`. These include shorter repeats of over `words` words."""
     if length < 1:
         raise ValueError("the length of a repeat must be positive")
     texts = docs.select(row_key().alias("id"), F.expr("binary(text) AS bytes"), F.lit(False).alias("copied"))
     with scratch(docs.sparkSession) as keep:
-        spans = measured(_repeated_spans(texts, length, length - length // 3, crowd, keep))
+        found = _repeated_ranges(texts, length, length - length // 3, crowd, keep)
+        if words is not None:
+            found = found.union(_repeats_of_short_words(texts, length, words, crowd, keep))
+        spans = measured(_merged(found))
     rows = attach(docs.select(F.struct("*").alias("row"), row_key().alias("id")), spans, "id", "left")
     return rows.select("row", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
 
 
-def _repeated_spans(texts: DataFrame, length: int, grams: int, crowd: int, keep: Keep) -> DataFrame:
-    """`(id, spans)` for the texts `(id, bytes, copied)` that have repeats. A window has `grams` grams."""
+def _repeats_of_short_words(texts: DataFrame, length: int, words: int, crowd: int, keep: Keep) -> DataFrame:
+    """`(id, start, end)` for the repeats where more than so many `words` fit into fewer than `length` bytes."""
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, first int, bytes binary"
+    dense = texts.mapInArrow(partial(_dense_batches, length, words), schema)
+    dense = keep(dense.selectExpr("struct(id AS text, first) AS id", "bytes", "false AS copied"))
+    least = 2 * words + 1
+    found = _repeated_ranges(dense, least, least - least // 3, crowd, keep)
+    return found.selectExpr("id.text AS id", "id.first + start AS start", "id.first + end AS end")
+
+
+def _repeated_ranges(texts: DataFrame, length: int, grams: int, crowd: int, keep: Keep) -> DataFrame:
+    """`(id, start, end)` for the repeats in the texts `(id, bytes, copied)`. A window has `grams` grams."""
     texts = texts.where(f"length(bytes) >= {length}")
     schema = f"id {texts.schema['id'].dataType.simpleString()}, key bigint, first int, last int, recurs boolean"
     segments = keep(texts.mapInArrow(partial(_segment_batches, length, grams), schema))
@@ -139,10 +155,10 @@ def _repeated_spans(texts: DataFrame, length: int, grams: int, crowd: int, keep:
     found = shards.mapInArrow(partial(_search_shards, length), f"digest binary, spans {_SPANS}")
     if not routes.where("shard IS NULL").isEmpty():
         crowded = keep(distinct.where("shard IS NULL").selectExpr("digest AS id", "bytes", "copied"))
-        found = found.union(_repeated_spans(crowded, length, max(grams // _NARROWING, 1), crowd, keep))
+        found = found.union(_merged(_repeated_ranges(crowded, length, max(grams // _NARROWING, 1), crowd, keep)))
 
-    placed = attach(pieces.select("id", "first", "digest"), found, "digest")
-    return _merged(placed.selectExpr("id", "first", "inline(spans)").selectExpr("id", "first + start", "first + end"))
+    placed = attach(pieces.select("id", "first", "digest"), found, "digest").selectExpr("id", "first", "inline(spans)")
+    return placed.selectExpr("id", "first + start AS start", "first + end AS end")
 
 
 def _cut_pieces(texts: DataFrame, routed: DataFrame, length: int) -> DataFrame:
@@ -162,7 +178,7 @@ def _cut_pieces(texts: DataFrame, routed: DataFrame, length: int) -> DataFrame:
 
 def _merged(stretches: DataFrame) -> DataFrame:
     """Join each text's stretches that touch. With starts and ends sorted apart, a gap is an end before a start."""
-    parts = stretches.toDF("id", "start", "end").groupBy("id").agg(F.expr("collect_set(struct(start, end)) AS parts"))
+    parts = stretches.groupBy("id").agg(F.expr("collect_set(struct(start, end)) AS parts"))
     return parts.selectExpr("id", "sort_array(parts.start) AS starts", "sort_array(parts.end) AS ends").selectExpr(
         "id",
         """zip_with(filter(starts, (start, i) -> (start <= get(ends, i - 1)) IS NOT TRUE),
@@ -171,6 +187,38 @@ def _merged(stretches: DataFrame) -> DataFrame:
     )
 
 
+def _dense_batches(length: int, words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        done = 0
+        for texts in text_blocks(batch["bytes"]):
+            owner, first, end = dense_stretches(texts, length, words)
+            if parts := [texts[text][start:stop] for text, start, stop in zip(owner, first, end, strict=True)]:
+                ids = batch["id"].take(owner + done)
+                yield pa.record_batch({"id": ids, "first": first.astype(np.int32), "bytes": parts})
+            done += len(texts)
+
+
+def dense_stretches(texts: list[bytes], length: int, words: int) -> tuple[np.ndarray, ...]:
+    """The text, start and end of each maximal range covered by strings under `length` bytes with over `words` words.
+
+    Such a string may begin and end inside a word, so its core runs from a word's last byte to another's first.
+    """
+    offsets = offsets_of([len(text) + 1 for text in texts])
+    inside = np.frombuffer(b" ".join([b"", *texts, b""]).translate(SPLIT_AT_SPACES), np.uint8) != 32
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    head, tail = edges[1::2][:-words] - 1, edges[::2][words:] + 1
+    cores = np.flatnonzero(tail - head < length)
+    owner = np.searchsorted(offsets, head[cores], "right") - 1
+    in_one_text = tail[cores] < offsets[owner + 1]
+    cores, owner = cores[in_one_text], owner[in_one_text]
+
+    start = np.maximum(tail[cores] - length + 1, offsets[owner])
+    end = np.minimum(head[cores] + length, offsets[owner + 1]) - 1
+    opens = start > np.insert(end, 0, -1)[:-1]
+    owner = owner[opens]
+    return owner, start[opens] - offsets[owner], end[np.roll(opens, -1)] - offsets[owner]
+
+
 def _segment_batches(length: int, grams: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
