@@ -38,6 +38,24 @@ def test_an_edited_notice_is_one_span_over_several_diagonals(spark):
     assert span.words == " ".join(edited) and 0.9 < span.score < 1
 
 
+def test_a_long_stretch_without_hits_is_scored_on_its_own_words(spark):
+    notice = words_of(NOTICES[0].text)
+    # The typos are made up for the test: one in every third word leaves no run of three intact.
+    typos = range(4, len(notice) - 4, 3)
+    text = " ".join(word + "x" * (place in typos) for place, word in enumerate(notice))
+    (span,) = license_spans(documents(spark, [(1, text)])).collect()
+    assert (span.label, span.words) == ("mit", text)
+    assert span.score == pytest.approx(1 - len(typos) / len(text))
+
+
+def test_a_gap_between_the_outermost_diagonals_is_read_whole(spark):
+    words = [f"template{place}" for place in range(20)]
+    # Made-up text with hits on the diagonals 0, -10 and 10, of which the last two are 21 words apart.
+    text = " ".join([*words[:6], *words[16:19], *["x"] * 18, *words[17:]])
+    (span,) = license_spans(documents(spark, [(1, text)]), [Template("made-up", " ".join(words), 0.5)]).collect()
+    assert (span.words, span.votes) == (text, 6)
+
+
 def test_notices_are_found_beside_each_other_and_inside_repetitive_text(spark):
     notice, echo = words_of(NOTICES[0].text), ["of", "this", "software"] * 5_000
     rows = [(1, " ".join(echo + notice + echo)), (2, " ".join(notice * 3)), (3, " ".join(echo))]

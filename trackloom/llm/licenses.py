@@ -6,7 +6,8 @@ all its votes on one diagonal, and each inserted or dropped word moves the rest
 outvotes its neighbours is therefore merged with them into a band, and the span that the band covers is verified
 by its edit distance to the template. The template bounds the size of a band, however a document repeats itself.
 
-Only hits are shuffled. Each carries the words up to the next hit, so that no text has to be joined back.
+Only hits are shuffled. Each carries the words up to the farthest place where the next hit of its band can lie, so
+that no text has to be joined back.
 """
 
 from __future__ import annotations
@@ -30,7 +31,6 @@ GRAM_WORDS = 3
 BROADCAST_CHARACTERS = 4_000_000
 
 _WORD_IN_ANY_CASE = "[a-zA-Z0-9\x80-\U0010ffff]+"
-_CARRIED_WORDS = 12
 _TEMPLATE_SCHEMA = "template int, label string, words array<string>, min_score double, slack int"
 
 
@@ -43,7 +43,7 @@ def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     """One row per verified match: `(doc_id, template, label, first_word, last_word, votes, score, words)`.
 
     `template` is the place in `templates`. Words are numbered from 0 and compared with A-Z in lower case. `words`
-    is the span, with `_` for words that lie far from any hit, and `score` is 1 less its share of edited characters.
+    is the whole span from the first hit to the last, and `score` is 1 less its share of edited characters.
     Templates of up to `BROADCAST_CHARACTERS` in all are broadcast. More are scanned for in several passes.
 
     Null and empty texts have no spans, and texts of any length are read whole. Rows that share an id, a null one
@@ -57,14 +57,25 @@ def license_spans(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
 
 def _spans_of(docs: DataFrame, wordings: DataFrame) -> DataFrame:
-    places = _grams(wordings, "template", "slack").selectExpr("gram", "template", "slack", "place AS template_place")
+    following = f"get(words, place + {GRAM_WORDS})"
+    places = _grams(wordings, "template", "slack", "words").selectExpr(
+        "gram",
+        "template",
+        "slack",
+        "place AS template_place",
+        f"{following} AS next_word",
+        # The diagonals of a band are up to twice the slack apart.
+        "size(words) - place + 2 * slack AS reach",
+    )
     lowered = F.translate(F.col("text").cast("string"), string.ascii_uppercase, string.ascii_lowercase)
     # Out of a generator, an id that is costly to compute is computed once and not again for every hit.
     words = F.struct("doc_id", F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
     hits = _grams(docs.select(F.inline(F.array(words))), "doc_id", "words").join(F.broadcast(places), "gram")
 
+    # Where the text goes on like the template, the next hit is one word away on the same diagonal.
+    carried = f"if({following} = next_word, {GRAM_WORDS}, reach)"
     # Left to the aggregate, the slice would be cut from a copy of all the document's words for every hit.
-    hits = compute_once(hits, hit=F.expr(f"struct(place, slice(words, place + 1, {_CARRIED_WORDS}) AS words)"))
+    hits = compute_once(hits, hit=F.expr(f"struct(place, slice(words, place + 1, {carried}) AS words)"))
     diagonals = hits.groupBy("doc_id", "template", "slack", F.expr("place - template_place AS diagonal"))
     bands = _bands(diagonals.agg(F.collect_set("hit").alias("hits")))
     return _verified(bands.join(F.broadcast(wordings), "template"))
@@ -107,8 +118,7 @@ def _grams(rows: DataFrame, *columns: str) -> DataFrame:
 
 def _verified(bands: DataFrame) -> DataFrame:
     """Put each band's span together from its hits, and keep it if it is close enough to the template."""
-    reach = f"coalesce(get(hits, i + 1).place - hit.place, {GRAM_WORDS})"
-    stretch = f"concat(slice(hit.words, 1, {reach}), array_repeat('_', {reach} - {_CARRIED_WORDS}))"
+    stretch = f"slice(hit.words, 1, coalesce(get(hits, i + 1).place - hit.place, {GRAM_WORDS}))"
     spans = compute_once(bands, span=F.expr(f"array_join(flatten(transform(hits, (hit, i) -> {stretch})), ' ')"))
     spans = spans.selectExpr("* EXCEPT (words, span)", "array_join(words, ' ') AS wording", "span AS words")
     # Most bands are a stray hit, which its length rules out before any distance is computed.
@@ -120,7 +130,7 @@ def _verified(bands: DataFrame) -> DataFrame:
         "label",
         "bigint(array_min(hits.place)) AS first_word",
         f"bigint(array_max(hits.place)) + {GRAM_WORDS - 1} AS last_word",
-        "size(hits) AS votes",
+        "size(array_distinct(hits.place)) AS votes",
         "score",
         "words",
     )
