@@ -77,3 +77,15 @@ def test_the_fetch_loop_finishes_the_artists_after_a_stop(spark, tmp_path):
     ]
     calls = read_table(spark, f"{folder}/landed/tracks").orderBy("response_id").select("attempt", "http_status")
     assert calls.collect() == [(1, None), (2, 200), (1, None), (2, None), (3, None)]
+
+
+def test_a_task_asks_for_its_batches_in_order(spark, like_a_large_table):
+    asked = []
+
+    def service(call):
+        asked.append(call.batch_no)
+        return [str(asked == sorted(asked))] * len(call.ids)
+
+    ids = spark.range(400).selectExpr("string(id) AS id")
+    answers = batched_lookup(ids, "id", service, batch_size=5, parallel_calls=2)
+    assert [row.record for row in answers.collect()] == ["True"] * 400

@@ -6,9 +6,10 @@ from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from trackloom.functions.scalars import quoted
 from trackloom.operators.keyed import last_per_key
@@ -17,6 +18,8 @@ from trackloom.session import checkpoint
 
 IDS_PER_CALL = 50
 MAX_ATTEMPTS = 3
+_IDS_AT_ONCE = 10_000
+_ANSWERS = pa.schema({"id": "string", "batch_no": "int64", "attempts": "int32", "record": "string", "error": "string"})
 
 
 class LookupCall(NamedTuple):
@@ -49,6 +52,7 @@ def batched_lookup(
     `service` runs on the executors. It returns one record per id, None for an unknown id, or a `Refusal`.
     Refusals and I/O errors are tried again, and a batch that never succeeds comes back with its error
     while the others keep their records. Credentials and waiting between attempts belong in `service`.
+    Each task asks for its ids in ascending order, so a service over sorted storage reads it in one pass.
 
     The answers are checkpointed, so reading them never calls the service again. Only the batches of a
     task that is lost while running are asked twice.
@@ -56,18 +60,22 @@ def batched_lookup(
     if max_attempts < 1:
         raise ValueError("max_attempts must be positive")
 
-    def resolve(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def resolve(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at_once = max(1, _IDS_AT_ONCE // batch_size)
         for chunk in chunks:
-            rows = [
-                row
-                for batch_no, batch in zip(chunk["batch_no"], chunk["items"], strict=True)
-                for row in _ask(service, batch_no, list(batch), max_attempts)
-            ]
-            yield pd.DataFrame(rows, columns=["id", "batch_no", "attempts", "record", "error"])
+            for start in range(0, chunk.num_rows, at_once):
+                numbers, items = (column.to_numpy(zero_copy_only=False) for column in chunk.slice(start, at_once))
+                rows = [
+                    row
+                    for batch_no, batch in zip(numbers.tolist(), items, strict=True)
+                    for row in _ask(service, batch_no, list(batch), max_attempts)
+                ]
+                columns = [pa.array(column, from_pandas=True) for column in zip(*rows, strict=True)]
+                yield pa.record_batch(columns, _ANSWERS.names).cast(_ANSWERS)
 
     batches = collect_batches(ids.select(id_column).dropna().distinct(), [id_column], id_column, batch_size)
     callers = batches.repartition(parallel_calls or ids.sparkSession.sparkContext.defaultParallelism, "batch_no")
-    answers = callers.mapInPandas(resolve, "id string, batch_no bigint, attempts int, record string, error string")
+    answers = callers.sortWithinPartitions("batch_no").mapInArrow(resolve, from_arrow_schema(_ANSWERS))
     return checkpoint(answers.withColumnRenamed("id", id_column))
 
 
