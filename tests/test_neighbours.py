@@ -1,8 +1,10 @@
 """Neighbour joins and similarity, against comparing every pair."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, rows_of
 from trackloom.kernels.search import best_per_owner
 from trackloom.operators import neighbours
+from trackloom.operators.neighbour_tasks import SearchTask
 from trackloom.operators.neighbours import NeighbourIndex, SearchSettings, Shortlist
 from trackloom.operators.similarity import all_pairs, most_similar, similar_pairs
 from trackloom.plans.search import APPROXIMATE_REACH
@@ -192,3 +195,36 @@ def test_pair_counts(spark):
     frame = small_frame(spark, rows, "id bigint, cluster_id int, features array<double>")
     assert Counter(row.cluster_id for row in all_pairs(frame, 1).collect()) == {0: 9, 1: 4, 2: 1}
     assert rows_of(all_pairs(frame, 1, unique_pairs=True), "id", "other_id") == [(0, 1), (0, 2), (1, 2), (3, 4)]
+
+
+def cell_batches(points: np.ndarray, queries: np.ndarray, radius: float = np.inf):
+    """A cell's vectors and its visiting queries, as a task receives them."""
+    for vectors, filled, empty in ((points, "unique_id", "query_id"), (queries, "query_id", "unique_id")):
+        for start in range(0, len(vectors), 10_000):
+            some = vectors[start : start + 10_000]
+            lists = pa.ListArray.from_arrays(np.arange(len(some) + 1, dtype=np.int32) * some.shape[1], some.ravel())
+            ids = {filled: start + np.arange(len(some)), empty: pa.nulls(len(some), pa.int64())}
+            yield pa.record_batch({**dict(sorted(ids.items())), "embedding": lists, "_radius": [radius] * len(some)})
+
+
+def peak_bytes_of_an_exact_search(points: np.ndarray, queries: np.ndarray, radius: float = np.inf) -> int:
+    """Search one cell, compare some of the lists with a plain sort, and give the most that NumPy held at once."""
+    task = SearchTask(SearchSettings(5), ["unique_id"])
+    batches = list(cell_batches(points, queries, radius))
+    tracemalloc.start()
+    try:
+        lists = pa.concat_batches(list(task.find_lists(iter(batches))))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sorted(lists["query_id"].to_pylist()) == list(range(len(queries)))
+    for row in lists.to_pylist()[:: len(queries) // 10]:
+        distances = sum(np.square(points.astype(float) - queries[row["query_id"]]).T)
+        nearest = np.argsort(distances, kind="stable")[:5]
+        assert (row["unique_id"], row["distance"]) == (nearest.tolist(), distances[nearest].tolist())
+    return peak
+
+
+def test_a_task_holds_few_copies_of_its_cell():
+    points = np.random.default_rng(7).normal(size=(200_000, 7)).astype(np.float32)
+    assert peak_bytes_of_an_exact_search(points, points[:20]) < 5 * points.nbytes

@@ -1,4 +1,4 @@
-"""Conversions between Arrow list columns and NumPy arrays."""
+"""Conversions between Arrow list columns and NumPy arrays, and the memory behind them."""
 
 from __future__ import annotations
 
@@ -6,12 +6,18 @@ import numpy as np
 import pyarrow as pa
 
 
-def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long number lists as a matrix of doubles."""
+def to_matrix(column: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64) -> np.ndarray:
+    """A non-empty column of equally long number lists as a matrix. Without a `dtype`, numbers keep their own."""
     lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return lists.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(lists), -1)
+    return np.asarray(lists.flatten().to_numpy(), dtype).reshape(len(lists), -1)
 
 
 def to_lists(owners: np.ndarray, values: pa.Array | np.ndarray, rows: int) -> pa.ListArray:
     """`rows` lists, of which list i holds the values whose owner is i. `owners` must be sorted."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(rows + 1)).astype(np.int32), values)
+
+
+def release_memory() -> None:
+    """Hand freed Arrow and NumPy buffers back to the system. A reused Python worker would else stay at its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

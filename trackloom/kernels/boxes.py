@@ -62,7 +62,7 @@ def divide(points: np.ndarray, leaf_rows: int, cover_space: bool) -> tuple[Boxes
     while queue:
         rows, coordinates, low, high = queue.popleft()
         if not cover_space:
-            low, high = coordinates.min(axis=1), coordinates.max(axis=1)
+            low, high = coordinates.min(axis=1).astype(float), coordinates.max(axis=1).astype(float)
         split = _median_cut(coordinates) if len(rows) > leaf_rows else None
         if split is None:
             members[len(boxes)] = rows
@@ -71,20 +71,24 @@ def divide(points: np.ndarray, leaf_rows: int, cover_space: bool) -> tuple[Boxes
         axis, cut = split
         boxes.append((axis, cut, len(boxes) + len(queue) + 1, low, high))
         above, on_axis = coordinates[axis] >= cut, np.arange(len(low)) == axis
-        lower = (np.flatnonzero(~above), low, np.where(on_axis, np.nextafter(cut, -np.inf), high))
-        upper = (np.flatnonzero(above), np.where(on_axis, cut, low), high)
-        queue += [(rows[part], coordinates.take(part, axis=1), *corners) for part, *corners in (lower, upper)]
+        # The halves are moved apart in place, so that all boxes share one copy of the points.
+        order, middle = np.argsort(above, kind="stable"), np.count_nonzero(~above)
+        for values in (rows, *coordinates):
+            values[:] = values[order]
+        lower = (slice(middle), low, np.where(on_axis, np.nextafter(cut, -np.inf), high))
+        upper = (slice(middle, None), np.where(on_axis, cut, low), high)
+        queue += [(rows[part], coordinates[:, part], *corners) for part, *corners in (lower, upper)]
     return Boxes(*map(np.array, zip(*boxes, strict=True))), members
 
 
 def _median_cut(coordinates: np.ndarray) -> tuple[int, float] | None:
     """Scopes are parted first, then the axis that is widest once its outer tenths are ignored."""
-    whole = np.ptp(coordinates, axis=1)
+    whole = coordinates.max(axis=1).astype(float) - coordinates.min(axis=1)
     if not whole.any():
         return None
-    some = np.sort(coordinates[:, :: coordinates.shape[1] // _PROBED_POINTS + 1], axis=1)
+    some = np.sort(coordinates[:, :: coordinates.shape[1] // _PROBED_POINTS + 1], axis=1).astype(float)
     bulk = some[:, -1 - some.shape[1] // 10] - some[:, some.shape[1] // 10]
     axis = 0 if whole[0] else int(np.argmax(bulk if bulk.any() else whole))
     ordered = np.sort(coordinates[axis])
-    steps = np.flatnonzero(np.diff(ordered)) + 1
-    return axis, ordered[steps[np.argmin(np.abs(steps - len(ordered) / 2))]]
+    steps = np.flatnonzero(ordered[1:] != ordered[:-1]) + 1
+    return axis, float(ordered[steps[np.argmin(np.abs(steps - len(ordered) / 2))]])

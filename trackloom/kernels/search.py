@@ -16,7 +16,7 @@ from trackloom.kernels.linear import squared_distances
 _TILE_ROWS = 1_024
 _NEARBY_PER_NEIGHBOUR = 16
 _QUERIES_AT_ONCE = 1_024
-_PAIRS_AT_ONCE = 4_000_000
+_PAIRS_AT_ONCE = 250_000
 _ROUNDING = 1e-13
 
 
@@ -34,14 +34,22 @@ class TiledVectors:
 
     With `reach` below 1 a query skips the tiles beyond that share of its squared radius. Its radius then
     comes from its own tile alone, so that it still finds k vectors.
+
+    Vectors of 32-bit floats are held as they are, and widened to doubles only while they are compared.
     """
 
     def __init__(self, scopes: np.ndarray, vectors: np.ndarray, metric: str, reach: float = 1.0):
         self.metric = metric
         self.reach = reach
-        self.columns = vectors.T.copy()
-        self.lengths = np.sqrt(sum(self.columns**2))
-        self.points = place(scopes, vectors, metric)
+        if metric == "l2":
+            narrow = vectors.dtype == np.float32 and np.array_equal(scopes.astype(np.float32), scopes)
+            self.points = np.hstack([scopes[:, None], vectors], dtype=np.float32 if narrow else np.float64)
+            self.columns = self.points.T[1:]
+        else:
+            vectors = vectors.astype(np.float64, copy=False)
+            self.points = place(scopes, vectors, metric)
+            self.columns = vectors.T
+            self.lengths = np.sqrt(sum(column**2 for column in self.columns))
         self.boxes, self.tiles = divide(self.points, _TILE_ROWS, cover_space=False)
 
     def radii(self, points: np.ndarray, k: int) -> np.ndarray:
@@ -78,14 +86,17 @@ class TiledVectors:
         them, its row and its distance. Hits are sorted by query, distance and row.
         """
         order = np.argsort(self.boxes.locate(points), kind="stable")
-        pending = np.array_split(order, -(-len(order) // _QUERIES_AT_ONCE))
-        while pending:
-            queries = pending.pop()
+        at_once = _QUERIES_AT_ONCE
+        while len(order):
+            queries = order[:at_once]
             candidates = self._candidates(points[queries], radii[queries])
             if candidates is None:
-                pending += np.array_split(queries, 2)
+                at_once = len(queries) // 2
             else:
                 owners, rows = candidates
+                # The next queries lie close to these, and are likely to have as many candidates each.
+                fitting = len(queries) * _PAIRS_AT_ONCE * 2 // (3 * len(rows) + 1)
+                order, at_once = order[at_once:], int(np.clip(fitting, 1, _QUERIES_AT_ONCE))
                 if first_rows is not None:
                     wanted = rows >= first_rows[queries][owners]
                     owners, rows = owners[wanted], rows[wanted]
@@ -112,7 +123,7 @@ class TiledVectors:
 
     @staticmethod
     def _bounds(queries: np.ndarray, points: np.ndarray, bias: float) -> np.ndarray:
-        bounds = squared_distances(queries[:, 1:], points[:, 1:], bias)
+        bounds = squared_distances(queries[:, 1:], points[:, 1:].astype(np.float64, copy=False), bias)
         if (queries[:, 0] != points[0, 0]).any() or (points[:, 0] != points[0, 0]).any():
             bounds[queries[:, :1] != points[:, 0]] = np.inf
         return bounds

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from trackloom.kernels.arrow import to_lists, to_matrix
+from trackloom.kernels.arrow import release_memory, to_lists, to_matrix
 from trackloom.kernels.search import TiledVectors, best_per_owner, place
 
 
@@ -92,19 +92,33 @@ class SearchTask(NamedTuple):
         yield self._final_rows(lists.select(self.settings.query_keys).take(firsts), owners[kept], hits.take(kept))
 
     def _open(self, batches: Iterator[pa.RecordBatch]) -> tuple[pa.RecordBatch, pa.RecordBatch, TiledVectors | None]:
-        rows = pa.concat_batches(list(batches))
-        queries = rows.filter(rows["query_id"].is_valid())
-        points = rows.filter(rows["query_id"].is_null()).sort_by("unique_id")
+        """The queries, the carried columns of the vectors in the order of their ids, and the vectors in tiles."""
+        queries, points = self._separate(batches)
+        release_memory()
         if not (queries.num_rows and points.num_rows):
             return queries, points, None
-        vectors = to_matrix(points["embedding"])
-        return queries, points, TiledVectors(self.settings.scopes(points), vectors, self.settings.metric, self.reach)
+        points = points.sort_by("unique_id")
+        release_memory()
+        vectors = to_matrix(points["embedding"], dtype=None)
+        tiled = TiledVectors(self.settings.scopes(points), vectors, self.settings.metric, self.reach)
+        return queries, points.select(self.carried), tiled
+
+    def _separate(self, batches: Iterator[pa.RecordBatch]) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+        """Part queries from vectors as they arrive, and keep only the columns that each side fills."""
+        queries, points = [], []
+        for rows in batches:
+            asking = rows.select([*self.settings.query_keys, "embedding", "_radius"])
+            indexed = rows.select([*self.carried, *self.settings.scope_columns, "embedding"])
+            queries.append(asking.filter(rows["query_id"].is_valid()))
+            points.append(indexed.filter(rows["query_id"].is_null()))
+        return pa.concat_batches(queries), pa.concat_batches(points)
 
     def _search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.RecordBatch]]:
         """Some queries at a time: their keys, each hit's place among them, and the hits, nearest first."""
         queries, points, tiled = self._open(batches)
         if not tiled:
             return
+        release_memory()
         k, placed, radii = self.settings.k, self.settings.placed(queries), queries["_radius"].to_numpy().copy()
         unbounded = np.isinf(radii)
         if unbounded.any():

@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import accumulate
 from typing import Any
 
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from trackloom.functions.scalars import constant, quoted, random_key
+from trackloom.kernels.arrow import release_memory
 from trackloom.kernels.boxes import Boxes, divide
 from trackloom.operators.keyed import top_per_key
 from trackloom.operators.neighbour_tasks import SearchSettings, SearchTask, Shortlist
@@ -36,6 +38,7 @@ _MAX_CELLS = 32_768
 _SAMPLES_PER_CELL = 32
 _CELLS_PER_SHARD = 4
 _QUERIES_PER_TASK = (256, 65_536)
+_ROUTED_AT_ONCE = 1_024
 _HITS_PER_MERGE = 200_000
 _MERGES_PER_TASK = 64
 
@@ -118,8 +121,9 @@ class NeighbourIndex:
         demand = _count_visits(at_home)
         if self.cells is None:
             return _run(self._meet(at_home, demand), task.find_hits, hit_schema)
-        bounded = _run(self._meet(at_home, demand, every_shard=False), task.find_radii, _ddl(unbounded))
-        visits = checkpoint(_with_cells(bounded, self.cells, self.settings, reach))
+        route = partial(_route, self.cells, self.settings, reach)
+        homes = self._meet(at_home, demand, every_shard=False)
+        visits = checkpoint(_run(homes, lambda batches: route(task.find_radii(batches)), _ddl(at_home)))
         lists = _run(self._meet(visits, _count_visits(visits)), task.find_lists, self._schema(unbounded, "array<{}>"))
         return _run(_by_query(lists, sum(demand.values()) * self.settings.k), task.merge_lists, hit_schema)
 
@@ -175,7 +179,8 @@ def _run(groups: GroupedData, step: Callable, schema: str) -> DataFrame:
     """Stream each group through a method of `SearchTask`. Spark would take `self` for the group key."""
 
     def run_step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return step(batches)
+        yield from step(batches)
+        release_memory()
 
     return groups.applyInArrow(run_step, schema)
 
@@ -208,13 +213,18 @@ def _with_cells(
     """Add each row's own `_cell`. With a `reach`, repeat a query for every cell that its `_radius` touches."""
     if cells is None:
         return rows.withColumn("_cell", F.lit(0))
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if reach is None:
-                yield batch.append_column("_cell", pa.array(cells.locate(settings.placed(batch))))
-            else:
-                visitors, reached = cells.within(settings.placed(batch), batch["_radius"].to_numpy() * reach)
-                yield batch.take(visitors).append_column("_cell", pa.array(reached))
-
-    return rows.mapInArrow(route, f"{_ddl(rows)}, _cell int")
+    return rows.mapInArrow(lambda batches: _route(cells, settings, reach, batches), f"{_ddl(rows)}, _cell int")
+
+
+def _route(
+    cells: Boxes, settings: SearchSettings, reach: float | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The tasks' part of `_with_cells`. A query may touch any number of cells, so only some are routed at once."""
+    for batch in batches:
+        if reach is None:
+            yield batch.append_column("_cell", pa.array(cells.locate(settings.placed(batch))))
+            continue
+        for start in range(0, batch.num_rows, _ROUTED_AT_ONCE):
+            queries = batch.slice(start, _ROUTED_AT_ONCE)
+            visitors, reached = cells.within(settings.placed(queries), queries["_radius"].to_numpy() * reach)
+            yield queries.take(visitors).append_column("_cell", pa.array(reached))
