@@ -11,7 +11,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 from trackloom.kernels.search import best_per_owner
 from trackloom.operators import neighbours
 from trackloom.operators.neighbour_tasks import SearchTask
@@ -228,3 +228,12 @@ def peak_bytes_of_an_exact_search(points: np.ndarray, queries: np.ndarray, radiu
 def test_a_task_holds_few_copies_of_its_cell():
     points = np.random.default_rng(7).normal(size=(200_000, 7)).astype(np.float32)
     assert peak_bytes_of_an_exact_search(points, points[:20]) < 5 * points.nbytes
+
+
+def test_a_search_needs_one_python_worker_per_task(spark, monkeypatch):
+    frame = vector_frame(spark, shaped_points("spread", 200))
+    index = NeighbourIndex.build(frame, SearchSettings(3), cell_rows=80)
+    plans, keep = [], neighbours.checkpoint
+    monkeypatch.setattr(neighbours, "checkpoint", lambda rows: plans.append(physical_plan(rows)) or keep(rows))
+    plans.append(physical_plan(index.nearest(as_queries(frame))))
+    assert max(stage.count("InArrow") for plan in plans for stage in plan.split("Exchange")) == 1
