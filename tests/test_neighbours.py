@@ -237,3 +237,8 @@ def test_a_search_needs_one_python_worker_per_task(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "checkpoint", lambda rows: plans.append(physical_plan(rows)) or keep(rows))
     plans.append(physical_plan(index.nearest(as_queries(frame))))
     assert max(stage.count("InArrow") for plan in plans for stage in plan.split("Exchange")) == 1
+
+
+def test_queries_far_from_all_vectors_are_searched_in_bounded_memory():
+    points = np.random.default_rng(8).normal(size=(8_000, 6)).astype(np.float32)
+    assert peak_bytes_of_an_exact_search(points, points[:500] + 50, radius=1e6) < 40 << 20
