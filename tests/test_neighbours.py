@@ -242,3 +242,9 @@ def test_a_search_needs_one_python_worker_per_task(spark, monkeypatch):
 def test_queries_far_from_all_vectors_are_searched_in_bounded_memory():
     points = np.random.default_rng(8).normal(size=(8_000, 6)).astype(np.float32)
     assert peak_bytes_of_an_exact_search(points, points[:500] + 50, radius=1e6) < 40 << 20
+
+
+@pytest.mark.parametrize(("width", "scale"), [(2, 1e-40), (3, 1.0), (3, 3e38)])
+def test_narrow_codes_of_any_magnitude_stay_small_and_exact(width, scale):
+    points = (np.random.default_rng(9).uniform(-1, 1, (200_000, width)) * scale).astype(np.float32)
+    assert peak_bytes_of_an_exact_search(points, points[:20]) < 100 * len(points)
