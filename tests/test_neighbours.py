@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, physical_plan, rows_of
+from trackloom.kernels.boxes import divide
 from trackloom.kernels.search import best_per_owner
 from trackloom.operators import neighbours
 from trackloom.operators.neighbour_tasks import SearchTask
@@ -248,3 +249,12 @@ def test_queries_far_from_all_vectors_are_searched_in_bounded_memory():
 def test_narrow_codes_of_any_magnitude_stay_small_and_exact(width, scale):
     points = (np.random.default_rng(9).uniform(-1, 1, (200_000, width)) * scale).astype(np.float32)
     assert peak_bytes_of_an_exact_search(points, points[:20]) < 100 * len(points)
+
+
+def test_queries_that_reach_every_cell_are_routed_in_portions():
+    points, settings = shaped_points("spread", 10_000), SearchSettings(5)
+    (queries,) = cell_batches(points[:0], points)
+    cells, members = divide(settings.placed(queries), 500, cover_space=True)
+    sizes = [visits.num_rows for visits in neighbours._route(cells, settings, 1.0, iter([queries]))]
+    assert sum(sizes) == len(points) * len(members)
+    assert max(sizes) < sum(sizes) / 8
