@@ -6,10 +6,12 @@ import math
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +23,7 @@ from trackloom.kernels.arrow import to_matrix
 BLOCK_ROWS = 10_000
 _BLOCKS_PER_TASK = 100
 _FAN_IN = 32
+_PIECE_BYTES = 384
 _PARTIAL_SCHEMA = "part bigint, numbers binary"
 
 Combine = Callable[[list[np.ndarray]], np.ndarray]
@@ -51,7 +54,7 @@ class RowBlocks:
 
     Rows are dealt to blocks, and ordered within them, by a seeded hash of their id. Each block is thus a
     uniform sample, is the same however the input was partitioned, and is rebuilt identically from its
-    lineage if an executor is lost.
+    lineage if an executor is lost. A task receives its blocks a few MB at a time, however many it has.
     """
 
     def __init__(self, frame: DataFrame, id_column: str, vector: Vector, seed: int):
@@ -105,9 +108,8 @@ class RowBlocks:
         arrow_schema = to_arrow_schema(struct)
 
         def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block in _unpack(batch):
-                    yield pa.RecordBatch.from_pylist(list(describe(block)), arrow_schema)
+            for block in _unpack(batches):
+                yield pa.RecordBatch.from_pylist(list(describe(block)), arrow_schema)
 
         return self._packed.mapInArrow(of_batches, struct)
 
@@ -117,12 +119,34 @@ def _in_order(partials: list) -> list[np.ndarray]:
 
 
 def _pack(rows: pa.Table) -> pa.Table:
+    """A block's bytes, cut into consecutive rows. Spark fills a batch by counting rows, so these have to be short."""
     rows = rows.sort_by([("key", "ascending"), ("id", "ascending")])
     ids, points = rows["id"].to_numpy().tobytes(), to_matrix(rows["point"]).T.tobytes()
-    return pa.table({"block": rows["block"][:1], "ids": [ids], "points": [points]})
+    count = math.ceil((len(ids) + len(points)) / _PIECE_BYTES)
+    numbers = pa.repeat(rows["block"][0], count)
+    return pa.table({"block": numbers, "ids": _cut(ids, count), "points": _cut(points, count)})
 
 
-def _unpack(batch: pa.RecordBatch) -> Iterator[Block]:
-    for number, ids, points in zip(*batch.columns, strict=True):
-        id_values = np.frombuffer(ids.as_buffer(), np.int64)
-        yield Block(number.as_py(), id_values, np.frombuffer(points.as_buffer()).reshape(-1, len(id_values)).T)
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+    for number, runs in groupby(_runs(batches), key=lambda run: run["block"][0].as_py()):
+        pieces = pa.Table.from_batches(runs)
+        ids = np.frombuffer(_joined(pieces["ids"]), np.int64)
+        yield Block(number, ids, np.frombuffer(_joined(pieces["points"])).reshape(-1, len(ids)).T)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, split wherever another block begins."""
+    for batch in batches:
+        starts = np.flatnonzero(np.diff(batch["block"].to_numpy(), prepend=np.nan))
+        for start, end in pairwise([*starts, batch.num_rows]):
+            yield batch.slice(start, end - start)
+
+
+def _cut(data: bytes, count: int) -> pa.Array:
+    offsets = (np.arange(count + 1) * len(data) // count).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _joined(pieces: pa.ChunkedArray) -> pa.Buffer:
+    together = pa.ListArray.from_arrays([0, len(pieces)], pieces.combine_chunks())
+    return pc.binary_join(together, pa.scalar(b"", pieces.type))[0].as_buffer()
