@@ -258,3 +258,14 @@ def test_queries_that_reach_every_cell_are_routed_in_portions():
     sizes = [visits.num_rows for visits in neighbours._route(cells, settings, 1.0, iter([queries]))]
     assert sum(sizes) == len(points) * len(members)
     assert max(sizes) < sum(sizes) / 8
+
+
+def test_a_merge_stays_small_when_queries_reach_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_HITS_PER_MERGE", 2_000)
+    groupings, by_query = [], neighbours._by_query
+    monkeypatch.setattr(neighbours, "_by_query", lambda *given: groupings.append(by_query(*given)) or groupings[-1])
+    points = shaped_points("spread", 200)
+    frame = vector_frame(spark, points)
+    hits = NeighbourIndex.build(frame, SearchSettings(40), cell_rows=30).nearest(as_queries(frame))
+    assert hit_rows(hits) == ranked(distance_matrix(points), 40)
+    assert max(size for _, size in groupings[0].agg(F.sum(F.size("distance"))).collect()) < 2 * 2_000

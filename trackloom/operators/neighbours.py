@@ -128,8 +128,11 @@ class NeighbourIndex:
         route = partial(_route, self.cells, self.settings, reach)
         homes = self._meet(at_home, demand, every_shard=False)
         visits = checkpoint(_run(homes, lambda batches: route(task.find_radii(batches)), _ddl(at_home)))
-        lists = _run(self._meet(visits, _count_visits(visits)), task.find_lists, self._schema(unbounded, "array<{}>"))
-        return _run(_by_query(lists, sum(demand.values()) * self.settings.k), task.merge_lists, hit_schema)
+        visitors = _count_visits(visits)
+        lists = _run(self._meet(visits, visitors), task.find_lists, self._schema(unbounded, "array<{}>"))
+        # Every shard that a query visits may answer with k hits, and a larger index has more of them in reach.
+        most_hits = self.settings.k * sum(count * self.shards[cell] for cell, count in visitors.items())
+        return _run(_by_query(lists, most_hits), task.merge_lists, hit_schema)
 
     def within(self, queries: DataFrame, squared_radius: float, larger_ids_only: bool = False) -> DataFrame:
         """The vectors within a radius of each query, and perhaps some that lie a rounding error beyond.
