@@ -269,3 +269,23 @@ def test_a_merge_stays_small_when_queries_reach_many_cells(spark, monkeypatch):
     hits = NeighbourIndex.build(frame, SearchSettings(40), cell_rows=30).nearest(as_queries(frame))
     assert hit_rows(hits) == ranked(distance_matrix(points), 40)
     assert max(size for _, size in groupings[0].agg(F.sum(F.size("distance"))).collect()) < 2 * 2_000
+
+
+@pytest.mark.parametrize("width", [2, 3, 32])
+def test_tiles_are_cut_in_the_one_copy_of_a_cell(width):
+    points = np.random.default_rng(10).normal(size=(200_000, width)).astype(np.float32)
+    assert peak_bytes_of_an_exact_search(points, points[:10]) < points.nbytes + 56 * len(points)
+
+
+def test_radii_are_found_without_the_carried_columns(spark, monkeypatch):
+    frame = vector_frame(spark, shaped_points("spread", 200))
+    index = NeighbourIndex.build(frame, SearchSettings(3), cell_rows=80)
+    received, run = [], neighbours._run
+
+    def recording(groups, *step):
+        received.append(groups.max().columns)
+        return run(groups, *step)
+
+    monkeypatch.setattr(neighbours, "_run", recording)
+    assert "popularity" in index.nearest(as_queries(frame)).columns
+    assert ["max(popularity)" in columns for columns in received[:2]] == [False, True]

@@ -56,29 +56,37 @@ def divide(points: np.ndarray, leaf_rows: int, cover_space: bool) -> tuple[Boxes
     With `cover_space` the boxes tile all of space, as they must when `points` is only a sample.
     Otherwise each box shrinks to fit its points.
     """
-    everywhere = np.full(points.shape[1], np.inf)
-    queue = deque([(np.arange(len(points)), points.T.copy(), -everywhere, everywhere)])
-    boxes, members = [], {}
+    boxes, rows, spans = arrange(points.T.copy(), leaf_rows, cover_space)
+    return boxes, {leaf: rows[span] for leaf, span in spans.items()}
+
+
+def arrange(axes: np.ndarray, leaf_rows: int, cover_space: bool) -> tuple[Boxes, np.ndarray, dict[int, slice]]:
+    """Like `divide`, for points given as one row per axis. They are moved in place until each leaf's lie together.
+
+    Returns the boxes, the row that the point now at each place came from, and each leaf's span of places.
+    """
+    everywhere, origins = np.full(len(axes), np.inf), np.arange(axes.shape[1])
+    queue = deque([(slice(0, len(origins)), -everywhere, everywhere)])
+    boxes, spans = [], {}
     while queue:
-        rows, coordinates, low, high = queue.popleft()
+        span, low, high = queue.popleft()
+        rows, coordinates = origins[span], axes[:, span]
         if not cover_space:
             low, high = coordinates.min(axis=1).astype(float), coordinates.max(axis=1).astype(float)
         split = _median_cut(coordinates) if len(rows) > leaf_rows else None
         if split is None:
-            members[len(boxes)] = rows
+            spans[len(boxes)] = span
             boxes.append((0, np.inf, len(boxes), low, high))
             continue
         axis, cut = split
         boxes.append((axis, cut, len(boxes) + len(queue) + 1, low, high))
         above, on_axis = coordinates[axis] >= cut, np.arange(len(low)) == axis
-        # The halves are moved apart in place, so that all boxes share one copy of the points.
         order, middle = np.argsort(above, kind="stable"), np.count_nonzero(~above)
         for values in (rows, *coordinates):
             values[:] = values[order]
-        lower = (slice(middle), low, np.where(on_axis, np.nextafter(cut, -np.inf), high))
-        upper = (slice(middle, None), np.where(on_axis, cut, low), high)
-        queue += [(rows[part], coordinates[:, part], *corners) for part, *corners in (lower, upper)]
-    return Boxes(*map(np.array, zip(*boxes, strict=True))), members
+        queue.append((slice(span.start, span.start + middle), low, np.where(on_axis, np.nextafter(cut, -np.inf), high)))
+        queue.append((slice(span.start + middle, span.stop), np.where(on_axis, cut, low), high))
+    return Boxes(*map(np.array, zip(*boxes, strict=True))), origins, spans
 
 
 def _median_cut(coordinates: np.ndarray) -> tuple[int, float] | None:

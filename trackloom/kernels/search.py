@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from trackloom.kernels.boxes import divide
+from trackloom.kernels.boxes import arrange
 from trackloom.kernels.linear import squared_distances
 
 _TILE_ROWS = 1_024
@@ -30,12 +30,13 @@ def place(scopes: np.ndarray, vectors: np.ndarray, metric: str) -> np.ndarray:
 
 
 class TiledVectors:
-    """Vectors in the order of their ids, grouped into tiles so that a search can skip most of them.
+    """Vectors, given in the order of their ids, grouped into tiles so that a search can skip most of them.
 
     With `reach` below 1 a query skips the tiles beyond that share of its squared radius. Its radius then
     comes from its own tile alone, so that it still finds k vectors.
 
-    Vectors of 32-bit floats are held as they are, and widened to doubles only while they are compared.
+    They are held tile after tile, and `rows` has the given row of the vector at each place. Vectors of
+    32-bit floats are widened to doubles only while they are compared.
     """
 
     def __init__(self, scopes: np.ndarray, vectors: np.ndarray, metric: str, reach: float = 1.0):
@@ -43,26 +44,29 @@ class TiledVectors:
         self.reach = reach
         if metric == "l2":
             narrow = vectors.dtype == np.float32 and np.array_equal(scopes.astype(np.float32), scopes)
-            self.points = np.hstack([scopes[:, None], vectors], dtype=np.float32 if narrow else np.float64)
-            self.columns = self.points.T[1:]
+            self.points = np.empty((len(vectors), 1 + vectors.shape[1]), np.float32 if narrow else np.float64, "F")
+            self.points[:, 0], self.points[:, 1:] = scopes, vectors
         else:
             vectors = vectors.astype(np.float64, copy=False)
-            self.points = place(scopes, vectors, metric)
-            self.columns = vectors.T
+            self.points = np.asfortranarray(place(scopes, vectors, metric))
+        self.boxes, self.rows, self.tiles = arrange(self.points.T, _TILE_ROWS, cover_space=False)
+        if metric == "l2":
+            self.columns = self.points.T[1:]
+        else:
+            self.columns = vectors[self.rows].T
             self.lengths = np.sqrt(sum(column**2 for column in self.columns))
-        self.boxes, self.tiles = divide(self.points, _TILE_ROWS, cover_space=False)
 
     def radii(self, points: np.ndarray, k: int) -> np.ndarray:
         """For each placed query, a squared radius that holds k vectors. Infinite if the scope has fewer."""
         radii = np.full(len(points), np.inf)
         leaves = np.array(list(self.tiles))
-        sizes = np.array([len(rows) for rows in self.tiles.values()])
+        sizes = np.array([tile.stop - tile.start for tile in self.tiles.values()])
         wanted = _NEARBY_PER_NEIGHBOUR * k + _TILE_ROWS if self.reach == 1 else 1
         for home, queries in _groups(self.boxes.locate(points)):
             gaps = self.boxes.gaps((self.boxes.low[[home]] + self.boxes.high[[home]]) / 2, leaves)
             nearest = np.argsort(gaps, kind="stable")[: np.isfinite(gaps).sum()]
             enough = np.searchsorted(np.cumsum(sizes[nearest]), wanted) + 1
-            nearby = self.points[np.concatenate([self.tiles[leaf] for leaf in leaves[nearest[:enough]]])]
+            nearby = np.concatenate([self.points[self.tiles[leaf]] for leaf in leaves[nearest[:enough]]])
             if len(nearby) >= k:
                 for some in np.array_split(queries, -(-len(queries) // 128)):
                     upper = self._bounds(points[some], nearby, _ROUNDING)
@@ -93,33 +97,33 @@ class TiledVectors:
             if candidates is None:
                 at_once = len(queries) // 2
             else:
-                owners, rows = candidates
+                owners, places = candidates
                 # The next queries lie close to these, and are likely to have as many candidates each.
-                fitting = len(queries) * _PAIRS_AT_ONCE * 2 // (3 * len(rows) + 1)
+                fitting = len(queries) * _PAIRS_AT_ONCE * 2 // (3 * len(places) + 1)
                 order, at_once = order[at_once:], int(np.clip(fitting, 1, _QUERIES_AT_ONCE))
                 if first_rows is not None:
-                    wanted = rows >= first_rows[queries][owners]
-                    owners, rows = owners[wanted], rows[wanted]
-                distances = self._distances(vectors[queries].T, owners, rows)
+                    wanted = self.rows[places] >= first_rows[queries][owners]
+                    owners, places = owners[wanted], places[wanted]
+                rows, distances = self.rows[places], self._distances(vectors[queries].T, owners, places)
                 kept = best_per_owner(owners, distances, rows, k)
                 yield queries, owners[kept], rows[kept], distances[kept]
 
     def _candidates(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
-        """(query, row) pairs that may lie within the radius. None if there are too many to hold at once."""
+        """(query, place) pairs that may lie within the radius. None if there are too many to hold at once."""
         to_own_tile = self.boxes.gaps(points, self.boxes.locate(points))
         reaching, leaves = self.boxes.within(points, np.clip(to_own_tile, radii * self.reach, radii))
         limits = np.minimum(radii, np.finfo(float).max)
-        owners, rows, total = [np.empty(0, int)], [np.empty(0, int)], 0
+        owners, places, total = [np.empty(0, int)], [np.empty(0, int)], 0
         for leaf, visits in _groups(leaves):
             queries, tile = reaching[visits], self.tiles[leaf]
             lower = self._bounds(points[queries], self.points[tile], -_ROUNDING)
-            query, member = np.divmod(np.flatnonzero(lower <= limits[queries, None]), len(tile))
+            query, member = np.divmod(np.flatnonzero(lower <= limits[queries, None]), lower.shape[1])
             owners.append(queries[query])
-            rows.append(tile[member])
+            places.append(tile.start + member)
             total += len(query)
             if total > _PAIRS_AT_ONCE and len(points) > 1:
                 return None
-        return np.concatenate(owners), np.concatenate(rows)
+        return np.concatenate(owners), np.concatenate(places)
 
     @staticmethod
     def _bounds(queries: np.ndarray, points: np.ndarray, bias: float) -> np.ndarray:
@@ -128,12 +132,12 @@ class TiledVectors:
             bounds[queries[:, :1] != points[:, 0]] = np.inf
         return bounds
 
-    def _distances(self, queries: np.ndarray, owners: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    def _distances(self, queries: np.ndarray, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Squared distance or negated cosine, summed in coordinate order as the SQL expressions do."""
-        pairs = ((query[owners], column[rows]) for query, column in zip(queries, self.columns, strict=True))
+        pairs = ((query[owners], column[places]) for query, column in zip(queries, self.columns, strict=True))
         if self.metric == "l2":
             return sum(np.square(a - b) for a, b in pairs)
-        lengths = np.sqrt(sum(queries**2))[owners] * self.lengths[rows]
+        lengths = np.sqrt(sum(queries**2))[owners] * self.lengths[places]
         return -sum(a * b for a, b in pairs) / np.where(lengths > 0, lengths, np.inf)
 
 

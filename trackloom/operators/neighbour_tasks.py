@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from trackloom.kernels.arrow import release_memory, to_lists, to_matrix
 from trackloom.kernels.search import TiledVectors, best_per_owner, place
@@ -68,6 +69,7 @@ class SearchTask(NamedTuple):
     def find_radii(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Give each query a `_radius` that holds k of these vectors."""
         queries, _, tiled = self._open(batches)
+        release_memory()
         radii = pa.array(tiled.radii(self.settings.placed(queries), self.settings.k)) if tiled else queries["_radius"]
         yield queries.select([*self.settings.query_keys, "embedding"]).append_column("_radius", radii)
 
@@ -92,25 +94,23 @@ class SearchTask(NamedTuple):
 
     def _open(self, batches: Iterator[pa.RecordBatch]) -> tuple[pa.RecordBatch, pa.RecordBatch, TiledVectors | None]:
         """The queries, the carried columns of the vectors in the order of their ids, and the vectors in tiles."""
-        queries, points = self._separate(batches)
-        release_memory()
+        queries, pieces = self._separate(batches)
+        points = _in_order_of_ids(pieces)
         if not (queries.num_rows and points.num_rows):
             return queries, points, None
-        points = points.sort_by("unique_id")
-        release_memory()
         vectors = to_matrix(points["embedding"], dtype=None)
         tiled = TiledVectors(self.settings.scopes(points), vectors, self.settings.metric, self.reach)
         return queries, points.select(self.carried), tiled
 
-    def _separate(self, batches: Iterator[pa.RecordBatch]) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-        """Part queries from vectors as they arrive, and keep only the columns that each side fills."""
-        queries, points = [], []
+    def _separate(self, batches: Iterator[pa.RecordBatch]) -> tuple[pa.RecordBatch, dict[str, list[pa.Array]]]:
+        """The queries, and the pieces of each column of the vectors. Either side keeps only the columns it fills."""
+        queries, pieces = [], {name: [] for name in (*self.carried, *self.settings.scope_columns, "embedding")}
         for rows in batches:
             asking = rows.select([*self.settings.query_keys, "embedding", "_radius"])
-            indexed = rows.select([*self.carried, *self.settings.scope_columns, "embedding"])
             queries.append(asking.filter(rows["query_id"].is_valid()))
-            points.append(indexed.filter(rows["query_id"].is_null()))
-        return pa.concat_batches(queries), pa.concat_batches(points)
+            for name, column in pieces.items():
+                column.append(rows[name].filter(rows["query_id"].is_null()))
+        return pa.concat_batches(queries), pieces
 
     def _search(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, pa.RecordBatch]]:
         """Some queries at a time: their keys, each hit's place among them, and the hits, nearest first."""
@@ -144,6 +144,17 @@ class SearchTask(NamedTuple):
         return pa.record_batch(columns, [*queries.column_names, *hits.column_names, "rank"])
 
 
+def _in_order_of_ids(pieces: dict[str, list[pa.Array]]) -> pa.RecordBatch:
+    """Join and sort the columns one by one. They are taken out of `pieces`, so that only one is ever held twice."""
+    order, columns = pc.sort_indices(pa.concat_arrays(pieces["unique_id"])), {}
+    for name in list(pieces):
+        columns[name] = pa.concat_arrays(pieces.pop(name))
+        release_memory()
+        columns[name] = columns[name].take(order)
+        release_memory()
+    return pa.record_batch(columns)
+
+
 def _list_rows(queries: pa.RecordBatch, owners: np.ndarray, hits: pa.RecordBatch) -> pa.RecordBatch:
     """One row for each query that has hits, with an array per column of the hits."""
     lists = [to_lists(owners, column, queries.num_rows) for column in hits.columns]

@@ -126,8 +126,9 @@ class NeighbourIndex:
         if self.cells is None:
             return _run(self._meet(at_home, demand), task.find_hits, hit_schema)
         route = partial(_route, self.cells, self.settings, reach)
-        homes = self._meet(at_home, demand, every_shard=False)
-        visits = checkpoint(_run(homes, lambda batches: route(task.find_radii(batches)), _ddl(at_home)))
+        bare = replace(self, points=self.points.select("unique_id", *self.settings.scope_columns, "embedding", "_cell"))
+        homes, scout = bare._meet(at_home, demand, every_shard=False), task._replace(carried=bare._carried())
+        visits = checkpoint(_run(homes, lambda batches: route(scout.find_radii(batches)), _ddl(at_home)))
         visitors = _count_visits(visits)
         lists = _run(self._meet(visits, visitors), task.find_lists, self._schema(unbounded, "array<{}>"))
         # Every shard that a query visits may answer with k hits, and a larger index has more of them in reach.
