@@ -289,3 +289,22 @@ def test_radii_are_found_without_the_carried_columns(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "_run", recording)
     assert "popularity" in index.nearest(as_queries(frame)).columns
     assert ["max(popularity)" in columns for columns in received[:2]] == [False, True]
+
+
+@pytest.mark.parametrize("radius", [2.0, 1e6])
+def test_many_candidates_are_ranked_in_small_portions(radius):
+    points = np.random.default_rng(11).normal(size=(4_000, 7)).astype(np.float32)
+    assert peak_bytes_of_an_exact_search(points, points[:2_000] / 9, radius) < 16 << 20
+
+
+def test_routing_holds_no_more_visits_when_there_are_more_cells():
+    points, settings = shaped_points("spread", 2_048), SearchSettings(5)
+    (queries,) = cell_batches(points[:0], points)
+
+    def most_visits(cell_rows: int) -> int:
+        cells, members = divide(settings.placed(queries), cell_rows, cover_space=True)
+        sizes = [visits.num_rows for visits in neighbours._route(cells, settings, 1.0, iter([queries]))]
+        assert sum(sizes) == len(points) * len(members)
+        return max(sizes)
+
+    assert most_visits(2) <= most_visits(8)

@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 _PROBED_POINTS = 512
+_GAPS_AT_ONCE = 4_096
 
 
 class Boxes(NamedTuple):
@@ -39,7 +40,8 @@ class Boxes(NamedTuple):
         rows, box = np.arange(len(points)), np.zeros(len(points), np.int32)
         found = []
         while len(rows):
-            gaps = self.gaps(points[rows], box)
+            parts = (slice(start, start + _GAPS_AT_ONCE) for start in range(0, len(rows), _GAPS_AT_ONCE))
+            gaps = np.concatenate([self.gaps(points[rows[part]], box[part]) for part in parts])
             near = (gaps <= radii[rows]) & (gaps < np.inf)
             leaf = self.child[box] == box
             found.append(np.stack([rows[near & leaf], box[near & leaf]]))

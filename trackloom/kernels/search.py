@@ -7,6 +7,7 @@ only used as bounds, with room for that error. Candidates are then ranked by the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
@@ -16,7 +17,9 @@ from trackloom.kernels.linear import squared_distances
 _TILE_ROWS = 1_024
 _NEARBY_PER_NEIGHBOUR = 16
 _QUERIES_AT_ONCE = 1_024
+_QUERIES_PER_PRODUCT = 128
 _PAIRS_AT_ONCE = 250_000
+_RANKED_AT_ONCE = 32_768
 _ROUNDING = 1e-13
 
 
@@ -68,7 +71,7 @@ class TiledVectors:
             enough = np.searchsorted(np.cumsum(sizes[nearest]), wanted) + 1
             nearby = np.concatenate([self.points[self.tiles[leaf]] for leaf in leaves[nearest[:enough]]])
             if len(nearby) >= k:
-                for some in np.array_split(queries, -(-len(queries) // 128)):
+                for some in np.array_split(queries, -(-len(queries) // _QUERIES_PER_PRODUCT)):
                     upper = self._bounds(points[some], nearby, _ROUNDING)
                     upper.partition(k - 1, axis=1)
                     radii[some] = upper[:, k - 1]
@@ -104,9 +107,17 @@ class TiledVectors:
                 if first_rows is not None:
                     wanted = self.rows[places] >= first_rows[queries][owners]
                     owners, places = owners[wanted], places[wanted]
-                rows, distances = self.rows[places], self._distances(vectors[queries].T, owners, places)
-                kept = best_per_owner(owners, distances, rows, k)
-                yield queries, owners[kept], rows[kept], distances[kept]
+                for start, end in _portions(owners, len(queries)):
+                    some, pairs = queries[start:end], np.flatnonzero((owners >= start) & (owners < end))
+                    yield some, *self._ranked(vectors[some], owners[pairs] - start, places[pairs], k)
+
+    def _ranked(
+        self, vectors: np.ndarray, owners: np.ndarray, places: np.ndarray, k: int | None
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The owners, rows and distances of each query's k nearest candidates."""
+        rows, distances = self.rows[places], self._distances(vectors.astype(np.float64).T, owners, places)
+        kept = best_per_owner(owners, distances, rows, k)
+        return owners[kept], rows[kept], distances[kept]
 
     def _candidates(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray] | None:
         """(query, place) pairs that may lie within the radius. None if there are too many to hold at once."""
@@ -115,14 +126,16 @@ class TiledVectors:
         limits = np.minimum(radii, np.finfo(float).max)
         owners, places, total = [np.empty(0, int)], [np.empty(0, int)], 0
         for leaf, visits in _groups(leaves):
-            queries, tile = reaching[visits], self.tiles[leaf]
-            lower = self._bounds(points[queries], self.points[tile], -_ROUNDING)
-            query, member = np.divmod(np.flatnonzero(lower <= limits[queries, None]), lower.shape[1])
-            owners.append(queries[query])
-            places.append(tile.start + member)
-            total += len(query)
-            if total > _PAIRS_AT_ONCE and len(points) > 1:
-                return None
+            tile = self.tiles[leaf]
+            for start in range(0, len(visits), _QUERIES_PER_PRODUCT):
+                queries = reaching[visits[start : start + _QUERIES_PER_PRODUCT]]
+                near = self._bounds(points[queries], self.points[tile], -_ROUNDING) <= limits[queries, None]
+                query, member = np.divmod(np.flatnonzero(near), near.shape[1])
+                owners.append(queries[query])
+                places.append(tile.start + member)
+                total += len(query)
+                if total > _PAIRS_AT_ONCE and len(points) > 1:
+                    return None
         return np.concatenate(owners), np.concatenate(places)
 
     @staticmethod
@@ -141,6 +154,13 @@ class TiledVectors:
         return -sum(a * b for a, b in pairs) / np.where(lengths > 0, lengths, np.inf)
 
 
+def _portions(owners: np.ndarray, count: int) -> Iterator[tuple[int, int]]:
+    """Ranges that cover `count` owners, each with about as many pairs as are ranked at once."""
+    sizes = np.bincount(owners, minlength=count)
+    starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _RANKED_AT_ONCE, prepend=-1))
+    return pairwise([*starts, count])
+
+
 def _groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     order = np.argsort(labels, kind="stable")
     distinct, starts = np.unique(labels[order], return_index=True)

@@ -123,7 +123,8 @@ class SearchTask(NamedTuple):
         if unbounded.any():
             radii[unbounded] = tiled.radii(placed[unbounded], k)
         first = np.searchsorted(points["unique_id"], queries["query_id"], "right") if self.larger_ids_only else None
-        for some, owners, rows, distances in tiled.search(placed, to_matrix(queries["embedding"]), radii, k, first):
+        vectors = to_matrix(queries["embedding"], dtype=None)
+        for some, owners, rows, distances in tiled.search(placed, vectors, radii, k, first):
             hits = points.select(self.carried).take(rows).add_column(0, "distance", pa.array(distances))
             yield queries.select(self.settings.query_keys).take(some), owners, hits
 

@@ -39,6 +39,7 @@ _SAMPLES_PER_CELL = 32
 _CELLS_PER_SHARD = 4
 _QUERIES_PER_TASK = (256, 65_536)
 _ROUTED_AT_ONCE = 1_024
+_VISITS_AT_ONCE = 250_000
 _HITS_PER_MERGE = 200_000
 _MERGES_PER_TASK = 64
 
@@ -228,11 +229,13 @@ def _route(
     cells: Boxes, settings: SearchSettings, reach: float | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The tasks' part of `_with_cells`. A query may touch any number of cells, so only some are routed at once."""
+    leaves = (len(cells.child) + 1) // 2
+    at_once = int(np.clip(_VISITS_AT_ONCE // leaves, 1, _ROUTED_AT_ONCE))
     for batch in batches:
         if reach is None:
             yield batch.append_column("_cell", pa.array(cells.locate(settings.placed(batch))))
             continue
-        for start in range(0, batch.num_rows, _ROUTED_AT_ONCE):
-            queries = batch.slice(start, _ROUTED_AT_ONCE)
+        for start in range(0, batch.num_rows, at_once):
+            queries = batch.slice(start, at_once)
             visitors, reached = cells.within(settings.placed(queries), queries["_radius"].to_numpy() * reach)
             yield queries.take(visitors).append_column("_cell", pa.array(reached))
