@@ -15,6 +15,19 @@ from trackloom.llm.tables import load
 short_texts = st.lists(st.lists(st.sampled_from(b"ab\0\xff"), max_size=40).map(bytes), min_size=1, max_size=6)
 
 
+def plain_passages(texts: list[bytes], words: int) -> list[list[tuple[int, int]]]:
+    """The repeated passages of each text, from a count of every window."""
+    found = plain_repeats(texts, 4 * words)
+    dense = list(zip(*dense_stretches(texts, 4 * words, words), strict=True))
+    in_dense = plain_repeats([texts[text][first:end] for text, first, end in dense], 2 * words + 1)
+    for (text, first, _), spans in zip(dense, in_dense, strict=True):
+        found[text] += [(first + start, first + end) for start, end in spans]
+    return [
+        [(a, b) for a, b in merged(spans) if b - a >= 8 * words or len(text[a:b].split()) > words]
+        for text, spans in zip(texts, found, strict=True)
+    ]
+
+
 def test_common_prefixes_of_a_known_word():
     symbols = np.array([*(byte + 1 for byte in b"mississippi"), 0], np.int32)
     suffixes = sort_suffixes(symbols, 12)
@@ -32,6 +45,19 @@ def test_interval_expansion_equals_counting(texts, length, first_is_copied):
     assert spans == plain_repeats(texts + texts[:first_is_copied], length)[: len(texts)]
 
 
+@settings(max_examples=300, deadline=None)
+@given(short_texts, st.lists(st.integers(1, 12), min_size=1, max_size=3), st.integers(1, 9))
+def test_overlapping_pieces_of_a_text_do_not_repeat_each_other(texts, lengths, step):
+    places = [(number, first) for number, text in enumerate(texts) for first in range(0, len(text) + 1, step)]
+    pieces = [texts[number][first : first + step - 1 + max(lengths)] for number, first in places]
+    found = repeated_stretches(pieces, np.zeros(len(pieces), bool), *lengths, starts=np.full(len(pieces), step))
+    stretches = [[[] for _ in texts] for _ in lengths]
+    for piece, start, end in zip(*found, strict=True):
+        number, first = places[piece % len(pieces)]
+        stretches[piece // len(pieces)][number].append((first + start, first + end))
+    assert [list(map(merged, some)) for some in stretches] == [plain_repeats(texts, length) for length in lengths]
+
+
 @settings(max_examples=300, deadline=None)
 @given(short_texts, st.integers(1, 9))
 def test_equal_windows_get_one_key_that_is_known_to_recur(texts, grams):
@@ -63,6 +89,22 @@ def test_marks_equal_counting(spark, like_a_large_table, crowd):
     )
 
 
+@pytest.mark.parametrize("length, crowd", [(40, 256), (40, 2), (20, 256), (11, 256)])
+def test_repeats_and_passages_marked_together_equal_counting(spark, like_a_large_table, length, crowd):
+    shared = prose(1, 14)
+    rows = [(number, f"{prose(number, 20)} {shared[number:]} {prose(number + 99, number % 4)}") for number in range(70)]
+    rows += [(71, "z" * 500), (72, "abc" * 9), (73, "a b c d e f!"), (74, "a b c d e f?"), *[(75, prose(75, 6))] * 2]
+    rows += [(76, prose(76, 7)), (77, f"{prose(76, 7)} {prose(77, 30)}"), (None, "ü" + shared), *ODD_ROWS]
+    docs = documents(spark, rows)
+    marked = mark_repeats(docs.withColumn("passages", F.lit(1)), length, crowd, words=5)
+    texts = [(text or "").encode() for _, text in rows]
+    expected = zip(rows, plain_repeats(texts, length), plain_passages(texts, 5), strict=True)
+    assert marked.columns == [*docs.columns, "repeats", "passages"]
+    assert bag((row.doc_id, row.text, tuple(row.repeats), tuple(row.passages)) for row in marked.collect()) == bag(
+        (*row, tuple(repeats), tuple(passages)) for row, repeats, passages in expected
+    )
+
+
 def test_a_partly_covered_character_goes_whole(spark):
     spans = F.expr("transform(array(array(2, 4), array(5, 6)), s -> named_struct('start', s[0], 'end', s[1]))")
     assert spark.range(1).select(remaining_text(F.lit("aé😀b"), spans)).first()[0] == "ab"
@@ -101,12 +143,28 @@ def test_passages_of_very_short_words_are_cut(spark, crowd):
     assert bag(cut.select("doc_id", "text").collect()) == bag([(1, f"{prose(1, 90)}:!"), (2, "two;?"), *untouched])
 
 
+def test_report_shows_passages_that_are_too_short_to_remove(spark, tmp_path):
+    passage, notice, long = prose(1, 51), prose(2, 50), prose(3, 90)
+    assert len(passage) < 400 <= len(long)
+    rows = [(1, f"{prose(4, 80)}:{passage}!"), (2, f"two;{passage}?"), (3, notice), (4, notice), (5, long), (6, long)]
+    documents(spark, [*rows, (7, prose(7, 900)), (8, None)], ()).write.parquet(f"{tmp_path}/documents.parquet")
+    report = remove_repeated_passages(spark, str(tmp_path))
+    assert report.columns[:5] == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    assert bag(report.select("doc_id", "n_removed", "has_passage", "n_passages", "n_passage_bytes").collect()) == bag(
+        [(number, 0, True, 1, len(passage)) for number in (1, 2)]
+        + [(number, len(long), True, 1, len(long)) for number in (5, 6)]
+        + [(number, 0, False, 0, 0) for number in (3, 4, 7, 8)]
+    )
+
+
 def test_report_on_the_test_tables(spark, data_dir):
     docs = load(spark, data_dir, "documents").collect()
     texts = [(doc.text or "").encode() for doc in docs]
     expected = []
-    for doc, text, spans in zip(docs, texts, plain_repeats(texts, 400), strict=True):
+    marks = zip(docs, texts, plain_repeats(texts, 400), plain_passages(texts, 50), strict=True)
+    for doc, text, spans, passages in marks:
         edges = [0, *(edge for span in spans for edge in span), len(text)]
         rest = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
-        expected.append((doc.doc_id, len(text), len(text) - len(rest), len(spans), hashlib.sha256(rest).hexdigest()))
+        removal = doc.doc_id, len(text), len(text) - len(rest), len(spans), hashlib.sha256(rest).hexdigest()
+        expected.append((*removal, bool(passages), len(passages), sum(end - start for start, end in passages)))
     assert bag(remove_repeated_passages(spark, data_dir).collect()) == bag(expected)

@@ -7,26 +7,37 @@ import numpy as np
 from trackloom.llm.arrays import offsets_of, ranges
 
 
-def repeated_stretches(texts: list[bytes], copied: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """`(text, start, end)` of the stretches covered by a `length`-byte string that starts in two places.
+def repeated_stretches(
+    texts: list[bytes], copied: np.ndarray, *lengths: int, starts: np.ndarray | None = None
+) -> tuple[np.ndarray, ...]:
+    """`(text, start, end)` of the stretches covered by a string of a given length that starts in two places.
 
     A text that is marked as `copied` stands for several equal ones. Each text ends with a terminator of its
     own, so that no match runs from one text into the next. Stretches are in order, and may overlap.
+
+    Several `lengths` share one transform, and the numbers of the texts run on from one length to the next.
+    Strings count only at the first `starts` places of a text, so that overlapping cuts do not match each other.
     """
     sizes = np.array([len(text) + 1 for text in texts])
     offsets = offsets_of(sizes)
     symbols = np.frombuffer(b"\0".join([*texts, b""]), np.uint8).astype(np.int32) + len(texts)
     symbols[offsets[1:] - 1] = np.arange(len(texts))
 
-    suffixes = sort_suffixes(symbols, length)
-    like_previous = np.flatnonzero(common_prefixes(symbols[suffixes - 1], len(texts), length) == length)
-    repeated = np.zeros(len(symbols), bool)
-    repeated[suffixes[like_previous]] = repeated[suffixes[like_previous - 1]] = True
-    repeated[ranges(offsets[:-1][copied], np.maximum(sizes[copied] - length, 0))] = True
+    suffixes = sort_suffixes(symbols, max(lengths))
+    shared = common_prefixes(symbols[suffixes - 1], len(texts), max(lengths))
+    stretches = []
+    for number, length in enumerate(lengths):
+        windows = np.clip(sizes - length, 0, starts)
+        occurrences = np.zeros(len(symbols), np.int8)
+        occurrences[ranges(offsets[:-1], windows)] = np.repeat(1 + copied, windows)
+        occurrences, string = occurrences[suffixes], np.cumsum(shared < length)
+        repeated = np.zeros(len(symbols), bool)
+        repeated[suffixes] = (occurrences > 0) & (np.bincount(string, occurrences) > 1)[string]
 
-    first, stop = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
-    text = np.searchsorted(offsets, first, "right") - 1
-    return text, first - offsets[text], stop - 1 + length - offsets[text]
+        first, stop = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
+        text = np.searchsorted(offsets, first, "right") - 1
+        stretches.append([number * len(texts) + text, first - offsets[text], stop - 1 + length - offsets[text]])
+    return tuple(np.hstack(stretches))
 
 
 def sort_suffixes(symbols: np.ndarray, depth: int) -> np.ndarray:

@@ -73,15 +73,22 @@ def rate_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model).select("doc_id", held_out(), "score", "predicted")
 
 
-def remove_repeated_passages(spark: SparkSession, data_dir: str, min_length: int = 400) -> DataFrame:
-    """Remove the bytes that long repeated strings cover, and report what each document loses and keeps."""
+def remove_repeated_passages(spark: SparkSession, data_dir: str, min_length: int = 400, words: int = 50) -> DataFrame:
+    """Remove the bytes that long repeated strings cover, and report what each document loses and keeps.
+
+    The last three columns report its repeated passages of more than so many `words`, even those too short to remove.
+    """
     text = F.coalesce("text", F.lit(""))
-    return mark_repeats(load(spark, data_dir, "documents").select("doc_id", "text"), min_length).select(
+    covered = "aggregate({}, 0L, (total, span) -> total + span.end - span.start)"
+    return mark_repeats(load(spark, data_dir, "documents").select("doc_id", "text"), min_length, words=words).select(
         "doc_id",
         F.octet_length(text).cast("bigint").alias("n_bytes"),
-        F.expr("aggregate(repeats, 0L, (total, span) -> total + span.end - span.start) AS n_removed"),
+        F.expr(covered.format("repeats")).alias("n_removed"),
         F.size("repeats").cast("bigint").alias("n_spans"),
         F.sha2(remaining_bytes(text, F.col("repeats")), 256).alias("kept_sha256"),
+        F.expr("size(passages) > 0 AS has_passage"),
+        F.size("passages").cast("bigint").alias("n_passages"),
+        F.expr(covered.format("passages")).alias("n_passage_bytes"),
     )
 
 

@@ -12,6 +12,8 @@ way that equal windows meet, and each shard is searched through its Burrows-Whee
    routed by longer grams. In the end the gram is the window itself, and the pieces of a key are all equal.
 
 Hashes only route. Whether bytes are equal is decided in the shards.
+
+Steps 1 to 3 can serve several lengths at once, since a long window can follow the key of the short one that begins it.
 """
 
 from __future__ import annotations
@@ -37,18 +39,22 @@ _INDEX_BYTES = 1 << 19
 _NARROWING = 17
 
 
-def mark_repeats(docs: DataFrame, min_length: int = 400, crowd: int = 256) -> DataFrame:
+def mark_repeats(docs: DataFrame, min_length: int = 400, crowd: int = 256, words: int | None = None) -> DataFrame:
     """Add `repeats`: the maximal byte ranges `(start, end)` of `text` that long repeated strings cover.
 
     A byte is covered if it lies in a string of `min_length` UTF-8 bytes that also starts anywhere else, in the
     same document or another. Every occurrence is marked, overlapping ones too. A key with more than `crowd`
     occurrences is split further, which keeps a shard near `crowd` times 2 kB and does not change the result.
 
+    With `words`, the same search also adds `passages`: the ranges that `cut_repeated_passages` would cut. They hold
+    every repeat of more than so many words, even one under `min_length` bytes.
+
     Null, empty and short texts have no ranges. Every row is an occurrence, so repeated rows cover each other.
     Ids may be null or repeated, and an empty table stays empty. Other columns pass through, except that
-    `repeats` is replaced.
+    those named like an added one are replaced.
     """
-    return unwrapped(_with_spans(docs, min_length, crowd), repeats=F.col("spans"))
+    rows = _with_spans(docs, min_length, crowd, words)
+    return unwrapped(rows, **{name: F.col(name) for name in rows.drop("row").columns})
 
 
 def cut_repeated_passages(docs: DataFrame, words: int = 50, crowd: int = 256) -> DataFrame:
@@ -61,16 +67,8 @@ def cut_repeated_passages(docs: DataFrame, words: int = 50, crowd: int = 256) ->
     `n_chars` is updated if it is there, and a document of which nothing is left is dropped. Rows without passages,
     and all other columns, are unchanged. See `mark_repeats`.
     """
-    text = F.col("row.text")
-
-    def is_passage(data: Column, span: Column) -> Column:
-        size = span["end"] - span["start"]
-        covered = F.substring(data, span["start"] + 1, size).cast("string")
-        return (size >= 8 * words) | (F.regexp_count(covered, F.lit(r"\S+")) > words)
-
-    passages = _of_bytes(text, lambda data: F.filter("spans", lambda span: is_passage(data, span)))
-    rows = _with_spans(docs, 4 * words, crowd, words).withColumn("spans", passages)
-    rows = compute_once(rows, rest=F.when(F.size("spans") > 0, remaining_text(text, F.col("spans"))))
+    rest = F.when(F.size("passages") > 0, remaining_text(F.col("row.text"), F.col("passages")))
+    rows = compute_once(_with_spans(docs, None, crowd, words), rest=rest)
     shortened = F.col("row").withField("text", F.col("rest"))
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("rest").cast(docs.schema["n_chars"].dataType))
@@ -114,51 +112,75 @@ def _character_edge(data: Column, position: Column, step: int) -> Column:
     return edge
 
 
-def _with_spans(docs: DataFrame, length: int, crowd: int, words: int | None = None) -> DataFrame:
-    """Each document as the struct `row`, beside its `spans`. These include shorter repeats of over `words` words."""
-    if length < 1:
+def _with_spans(docs: DataFrame, length: int | None, crowd: int, words: int | None) -> DataFrame:
+    """Each document as the struct `row`, beside its `repeats` if `length` is given and its `passages` if `words` is."""
+    kinds = {} if length is None else {"repeats": length}
+    if words is not None:
+        kinds["passages"] = 4 * words
+    if min(kinds.values()) < 1:
         raise ValueError("the length of a repeat must be positive")
     texts = docs.select(row_key().alias("id"), F.expr("binary(text) AS bytes"), F.lit(False).alias("copied"))
     with scratch(docs.sparkSession) as keep:
-        found = _repeated_ranges(texts, length, length - length // 3, crowd, keep)
+        found = _repeated_ranges(texts, kinds, crowd, keep)
         if words is not None:
-            found = found.union(_repeats_of_short_words(texts, length, words, crowd, keep))
-        spans = measured(_merged(found))
+            found = found.union(_repeats_of_short_words(texts, kinds["passages"], words, crowd, keep))
+        spans = measured(_merged(found, *kinds))
     rows = attach(docs.select(F.struct("*").alias("row"), row_key().alias("id")), spans, "id", "left")
-    return rows.select("row", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans"))
+    rows = rows.select("row", *(F.coalesce(kind, F.array().cast(_SPANS)).alias(kind) for kind in kinds))
+    if words is not None:
+        rows = rows.withColumn("passages", _long_enough(F.col("row.text"), F.col("passages"), words))
+    return rows
+
+
+def _long_enough(text: Column, spans: Column, words: int) -> Column:
+    """The spans of a text that have more than so many `words`, or eight bytes for each of them."""
+
+    def is_passage(data: Column, span: Column) -> Column:
+        size = span["end"] - span["start"]
+        covered = F.substring(data, span["start"] + 1, size).cast("string")
+        return (size >= 8 * words) | (F.regexp_count(covered, F.lit(r"\S+")) > words)
+
+    return _of_bytes(text, lambda data: F.filter(spans, lambda span: is_passage(data, span)))
 
 
 def _repeats_of_short_words(texts: DataFrame, length: int, words: int, crowd: int, keep: Keep) -> DataFrame:
-    """`(id, start, end)` for the repeats where more than so many `words` fit into fewer than `length` bytes."""
+    """`(id, kind, start, end)` for the repeats where more than so many `words` fit into fewer than `length` bytes."""
     schema = f"id {texts.schema['id'].dataType.simpleString()}, first int, bytes binary"
     dense = texts.mapInArrow(partial(_dense_batches, length, words), schema)
     dense = keep(dense.selectExpr("struct(id AS text, first) AS id", "bytes", "false AS copied"))
-    least = 2 * words + 1
-    found = _repeated_ranges(dense, least, least - least // 3, crowd, keep)
-    return found.selectExpr("id.text AS id", "id.first + start AS start", "id.first + end AS end")
+    found = _repeated_ranges(dense, {"passages": 2 * words + 1}, crowd, keep)
+    return found.selectExpr("id.text AS id", "kind", "id.first + start AS start", "id.first + end AS end")
 
 
-def _repeated_ranges(texts: DataFrame, length: int, grams: int, crowd: int, keep: Keep) -> DataFrame:
-    """`(id, start, end)` for the repeats in the texts `(id, bytes, copied)`. A window has `grams` grams."""
+def _repeated_ranges(texts: DataFrame, kinds: dict[str, int], crowd: int, keep: Keep, depth: int = 0) -> DataFrame:
+    """`(id, kind, start, end)` for the repeats in the texts `(id, bytes, copied)`. Each kind has its own length."""
+    length = min(kinds.values())
+    grams = max((length - length // 3) // _NARROWING**depth, 1)
     texts = texts.where(f"length(bytes) >= {length}")
     schema = f"id {texts.schema['id'].dataType.simpleString()}, key bigint, first int, last int, recurs boolean"
     segments = keep(texts.mapInArrow(partial(_segment_batches, length, grams), schema))
 
     place = F.xxhash64("id", F.expr(f"first div {_PLACE_BYTES}"))
-    shard = F.when(F.count("*") <= crowd, F.min(place)).otherwise(F.col("key") if grams == 1 else None)
+    key_decides = grams == 1 and len(kinds) == 1
+    shard = F.when(F.count("*") <= crowd, F.min(place)).otherwise(F.col("key") if key_decides else None)
     routes = segments.groupBy("key").agg(shard.alias("shard"), F.expr("count(*) > 1 OR any(recurs) AS shared"))
     routes = keep(routes.where("shared").drop("shared"))
-    pieces = keep(_cut_pieces(texts, attach(segments, routes, "key"), length))
+    pieces = keep(_cut_pieces(texts, attach(segments, routes, "key"), max(kinds.values())))
 
-    distinct = pieces.groupBy("shard", "digest", "bytes").agg(F.expr("count(*) > 1 OR any(copied) AS copied"))
+    distinct = pieces.groupBy("shard", "digest", "bytes", "starts").agg(F.expr("count(*) > 1 OR any(copied) AS copied"))
     shards = distinct.where("shard IS NOT NULL").repartition("shard").sortWithinPartitions("shard")
-    found = shards.mapInArrow(partial(_search_shards, length), f"digest binary, spans {_SPANS}")
+    found = shards.mapInArrow(partial(_search_shards, kinds), f"digest binary, kind string, spans {_SPANS}")
     if not routes.where("shard IS NULL").isEmpty():
-        crowded = keep(distinct.where("shard IS NULL").selectExpr("digest AS id", "bytes", "copied"))
-        found = found.union(_merged(_repeated_ranges(crowded, length, max(grams // _NARROWING, 1), crowd, keep)))
+        crowded = keep(distinct.where("shard IS NULL").drop("shard"))
+        # Any number of different long windows can begin with one short window, so each length is routed apart.
+        for kind, size in kinds.items():
+            cut = crowded.selectExpr("digest AS id", f"substring(bytes, 1, starts + {size - 1}) AS bytes", "copied")
+            deeper = _merged(_repeated_ranges(cut, {kind: size}, crowd, keep, depth + 1), kind)
+            found = found.union(deeper.select("id", F.lit(kind), kind))
 
-    placed = attach(pieces.select("id", "first", "digest"), found, "digest").selectExpr("id", "first", "inline(spans)")
-    return placed.selectExpr("id", "first + start AS start", "first + end AS end")
+    placed = attach(pieces.select("id", "first", "digest"), found, "digest")
+    placed = placed.selectExpr("id", "kind", "first", "inline(spans)")
+    return placed.selectExpr("id", "kind", "first + start AS start", "first + end AS end")
 
 
 def _cut_pieces(texts: DataFrame, routed: DataFrame, length: int) -> DataFrame:
@@ -173,18 +195,24 @@ def _cut_pieces(texts: DataFrame, routed: DataFrame, length: int) -> DataFrame:
     )
     cut = f"substring(bytes, first + 1, last - first + {length}) AS bytes"
     pieces = attach(texts, runs, "id").selectExpr("id", "copied", "bytes", "inline(runs)")
-    return pieces.selectExpr("id", "copied", "shard", "first", cut).withColumn("digest", F.unhex(F.sha2("bytes", 256)))
+    pieces = pieces.selectExpr("id", "copied", "shard", "first", "last - first + 1 AS starts", cut)
+    # A piece that ends with its text can have the bytes of another piece, but more windows of its own.
+    return pieces.withColumn("digest", F.concat(F.unhex(F.sha2("bytes", 256)), F.unhex(F.hex("starts"))))
 
 
-def _merged(stretches: DataFrame) -> DataFrame:
-    """Join each text's stretches that touch. With starts and ends sorted apart, a gap is an end before a start."""
-    parts = stretches.groupBy("id").agg(F.expr("collect_set(struct(start, end)) AS parts"))
-    return parts.selectExpr("id", "sort_array(parts.start) AS starts", "sort_array(parts.end) AS ends").selectExpr(
-        "id",
-        """zip_with(filter(starts, (start, i) -> (start <= get(ends, i - 1)) IS NOT TRUE),
-                    filter(ends, (stop, i) -> (get(starts, i + 1) <= stop) IS NOT TRUE),
-                    (start, stop) -> named_struct('start', start, 'end', stop)) AS spans""",
-    )
+def _merged(stretches: DataFrame, *kinds: str) -> DataFrame:
+    """Join each text's stretches that touch, in a column per kind.
+
+    With starts and ends sorted apart, a gap is an end before a start.
+    """
+    collected = "collect_set(struct(start, end)) FILTER (WHERE kind = '{0}') AS {0}"
+    edges = "sort_array({0}.start) AS {0}_starts", "sort_array({0}.end) AS {0}_ends"
+    joined = """zip_with(filter({0}_starts, (start, i) -> (start <= get({0}_ends, i - 1)) IS NOT TRUE),
+                         filter({0}_ends, (stop, i) -> (get({0}_starts, i + 1) <= stop) IS NOT TRUE),
+                         (start, stop) -> named_struct('start', start, 'end', stop)) AS {0}"""
+    parts = stretches.groupBy("id").agg(*(F.expr(collected.format(kind)) for kind in kinds))
+    parts = parts.selectExpr("id", *(edge.format(kind) for kind in kinds for edge in edges))
+    return parts.selectExpr("id", *(joined.format(kind) for kind in kinds))
 
 
 def _dense_batches(length: int, words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,12 +300,17 @@ def _join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return joined
 
 
-def _search_shards(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _search_shards(kinds: dict[str, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pieces in _whole_shards(batches):
-        copied = np.array([piece["copied"] for piece in pieces])
-        owner, start, end = repeated_stretches([piece["bytes"] for piece in pieces], copied, length)
+        texts = [piece["bytes"] for piece in pieces]
+        copied, starts = (np.array([piece[name] for piece in pieces]) for name in ("copied", "starts"))
+        owner, start, end = repeated_stretches(texts, copied, *kinds.values(), starts=starts)
         spans = pa.StructArray.from_arrays([start.astype(np.int32), end.astype(np.int32)], ["start", "end"])
-        found = {"digest": [piece["digest"] for piece in pieces], "spans": to_lists(owner, spans, len(pieces))}
+        found = {
+            "digest": [piece["digest"] for piece in pieces] * len(kinds),
+            "kind": [kind for kind in kinds for _ in pieces],
+            "spans": to_lists(owner, spans, len(kinds) * len(pieces)),
+        }
         yield pa.record_batch(found).take(np.unique(owner))
 
 
