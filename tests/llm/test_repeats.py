@@ -7,6 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, bag, documents, merged, plain_repeats, prose
+from tests.support import physical_plan
+from trackloom.llm import repeats as search
 from trackloom.llm.bwt import common_prefixes, repeated_stretches, sort_suffixes
 from trackloom.llm.queries import remove_repeated_passages
 from trackloom.llm.repeats import cut_repeated_passages, dense_stretches, key_segments, mark_repeats, remaining_text
@@ -105,6 +107,48 @@ def test_repeats_and_passages_marked_together_equal_counting(spark, like_a_large
     )
 
 
+def assert_marks_equal_counting(spark, rows: list[tuple], length: int, crowd: int, words: int) -> None:
+    marked = mark_repeats(documents(spark, rows), length, crowd, words)
+    texts = [(text or "").encode() for _, text in rows]
+    expected = zip(rows, plain_repeats(texts, length), plain_passages(texts, words), strict=True)
+    assert bag((row.doc_id, row.text, tuple(row.repeats), tuple(row.passages)) for row in marked.collect()) == bag(
+        (*row, tuple(repeats), tuple(passages)) for row, repeats, passages in expected
+    )
+
+
+def test_near_copies_are_spread_over_shards_and_tasks(spark, monkeypatch):
+    sizes, plans, cut, store = [], [], search._cut_pieces, search.measured
+
+    def cut_and_weigh(*arguments):
+        pieces = cut(*arguments)
+        shards = pieces.select("shard", "bytes").distinct().groupBy("shard").agg(F.sum(F.length("bytes")))
+        sizes.extend(size for _, size in shards.collect())
+        return pieces
+
+    monkeypatch.setattr(search, "_cut_pieces", cut_and_weigh)
+    monkeypatch.setattr(search, "measured", lambda spans: plans.append(physical_plan(spans)) or store(spans))
+    text = prose(1, 200)
+    rows = [(number, f"{text[: 20 * number]}#{text[20 * number :]}") for number in range(60)]
+    assert_marks_equal_counting(spark, [*rows, rows[0], (None, text), *ODD_ROWS], 80, 256, 10)
+    assert max(sizes) < sum(sizes) / 3
+    assert "REPARTITION_BY_NUM" in plans[0] and "REPARTITION_BY_COL" not in plans[0]
+
+
+def test_a_common_passage_is_routed_once_whatever_follows_it(spark, monkeypatch):
+    routed, route = [], search._repeated_ranges
+
+    def record_and_route(texts, kinds, crowd, keep, depth=0):
+        if depth == 1 and kinds == {"passages": 40}:
+            routed.extend(bytes(row.bytes) for row in texts.collect())
+        return route(texts, kinds, crowd, keep, depth)
+
+    monkeypatch.setattr(search, "_repeated_ranges", record_and_route)
+    passage = prose(1, 20)
+    rows = [(number, f"{passage} {prose(number, 20)}") for number in range(10, 40)]
+    assert_marks_equal_counting(spark, [*rows, rows[0], (None, passage), *ODD_ROWS], 120, 24, 10)
+    assert routed and len(routed) == len(set(routed))
+
+
 def test_a_partly_covered_character_goes_whole(spark):
     spans = F.expr("transform(array(array(2, 4), array(5, 6)), s -> named_struct('start', s[0], 'end', s[1]))")
     assert spark.range(1).select(remaining_text(F.lit("aé😀b"), spans)).first()[0] == "ab"

op6_suffix_dedup: spread the search for repeats evenly over its tasks

Symptom: A few search tasks ran far longer than the rest, most of all on near copies and common passages.
Evidence: Frequent keys of a whole 2 kB place met in one shard, Spark merged search partitions by compressed size, light merge tasks shared the stage, and pieces of a common passage were routed again once per continuation.
Fix: Frequent keys share a shard with their nearest neighbours only, the search has its own stage with a task count that follows the data, and pieces that are equal after trimming are routed once.
Effect: at 0.6 GB of input CPU 1216 -> 1118 s, shuffle 3.13 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.46 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 8301 -> 9064 s, shuffle 35.34 -> 34.80 GB, spill 4.14 -> 3.63 GB, read 36.86 -> 37.50 GB, longest task 113 -> 32 s, peak JVM execution memory of a task 839 -> 1107 MB; with hot keys, at 0.6 GB of input CPU 909 -> 1098 s, shuffle 1.71 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.56 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -7,7 +7,8 @@ way that equal windows meet, and each shard is searched through its Burrows-Whee
    neighbouring windows mostly do, so a text falls into few segments of one key each.
 2. A key that occurs once proves its windows unique. That settles most of a corpus by hashes alone.
 3. Every other key goes to the shard of one of the places where it occurs. Neighbouring segments thus tend to
-   share a shard and are cut out as one piece. Equal pieces are counted and sent once.
+   share a shard and are cut out as one piece. Equal pieces are counted and sent once. A frequent key brings many
+   pieces, so it shares a shard with its nearest neighbours only.
 4. The pieces of a crowded key, such as a passage in a third of all documents, form a new corpus that is
    routed by longer grams. In the end the gram is the window itself, and the pieces of a key are all equal.
 
@@ -19,7 +20,7 @@ Steps 1 to 3 can serve several lengths at once, since a long window can follow t
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +32,13 @@ from trackloom.llm.arrays import GOLDEN, SPLIT_AT_SPACES, mix, offsets_of, owner
 from trackloom.llm.bwt import repeated_stretches
 from trackloom.llm.frames import attach, row_key, unwrapped
 from trackloom.operators.evaluation import compute_once
-from trackloom.session import Keep, measured, scratch
+from trackloom.session import Keep, estimated_bytes, measured, scratch
 
 _SPANS = "array<struct<start: int, end: int>>"
 _PLACE_BYTES = 2048
 _INDEX_BYTES = 1 << 19
 _NARROWING = 17
+_FREQUENT_SHARE_OF_CROWD = 1 / 8
 
 
 def mark_repeats(docs: DataFrame, min_length: int = 400, crowd: int = 256, words: int | None = None) -> DataFrame:
@@ -160,24 +162,69 @@ def _repeated_ranges(texts: DataFrame, kinds: dict[str, int], crowd: int, keep:
     schema = f"id {texts.schema['id'].dataType.simpleString()}, key bigint, first int, last int, recurs boolean"
     segments = keep(texts.mapInArrow(partial(_segment_batches, length, grams), schema))
 
-    place = F.xxhash64("id", F.expr(f"first div {_PLACE_BYTES}"))
     key_decides = grams == 1 and len(kinds) == 1
-    shard = F.when(F.count("*") <= crowd, F.min(place)).otherwise(F.col("key") if key_decides else None)
+    shard = F.when(F.count("*") <= crowd, _shard_of_key(grams, crowd)).otherwise(F.col("key") if key_decides else None)
     routes = segments.groupBy("key").agg(shard.alias("shard"), F.expr("count(*) > 1 OR any(recurs) AS shared"))
     routes = keep(routes.where("shared").drop("shared"))
     pieces = keep(_cut_pieces(texts, attach(segments, routes, "key"), max(kinds.values())))
 
-    distinct = pieces.groupBy("shard", "digest", "bytes", "starts").agg(F.expr("count(*) > 1 OR any(copied) AS copied"))
-    shards = distinct.where("shard IS NOT NULL").repartition("shard").sortWithinPartitions("shard")
+    distinct = _each_once(pieces, "shard", "digest", "bytes", "starts")
+    shards = _dealt_to_tasks(distinct.where("shard IS NOT NULL"), estimated_bytes(pieces))
     found = shards.mapInArrow(partial(_search_shards, kinds), f"digest binary, kind string, spans {_SPANS}")
-    if not routes.where("shard IS NULL").isEmpty():
-        crowded = keep(distinct.where("shard IS NULL").drop("shard"))
-        # Any number of different long windows can begin with one short window, so each length is routed apart.
-        for kind, size in kinds.items():
-            cut = crowded.selectExpr("digest AS id", f"substring(bytes, 1, starts + {size - 1}) AS bytes", "copied")
-            deeper = _merged(_repeated_ranges(cut, {kind: size}, crowd, keep, depth + 1), kind)
-            found = found.union(deeper.select("id", F.lit(kind), kind))
+    settled = _placed(pieces.where("shard IS NOT NULL"), found)
+    if routes.where("shard IS NULL").isEmpty():
+        return settled
+    crowded = keep(distinct.where("shard IS NULL").drop("shard"))
+    # Any number of different long windows can begin with one short window, so each length is routed apart.
+    deeper = [_search_crowded(crowded, kind, kinds, crowd, keep, depth + 1) for kind in kinds]
+    return settled.union(_placed(pieces.where("shard IS NULL"), reduce(DataFrame.union, deeper)))
 
+
+def _shard_of_key(grams: int, crowd: int) -> Column:
+    """An aggregate over a key's segments that names the place of one of them.
+
+    The texts' places are laid out on a line in random order, and a key goes to the stretch in which it occurs first.
+    That is a whole place for a rare key, and a few segments for a frequent one.
+    """
+    position = f"pmod(xxhash64(id, first div {_PLACE_BYTES}), {2**50}) * {_PLACE_BYTES} + first % {_PLACE_BYTES}"
+    stretch = f"if(count(*) > {crowd * _FREQUENT_SHARE_OF_CROWD}, {min(2 * grams, _PLACE_BYTES)}, {_PLACE_BYTES})"
+    return F.expr(f"min({position}) div {stretch}")
+
+
+def _each_once(pieces: DataFrame, *columns: str) -> DataFrame:
+    """One row for the pieces that agree in `columns`. It is `copied` if it stands for several."""
+    return pieces.groupBy(*columns).agg(F.expr("count(*) > 1 OR any(copied) AS copied"))
+
+
+def _dealt_to_tasks(pieces: DataFrame, size: int) -> DataFrame:
+    """Whole shards, in a task for each index that `size` bytes fill, up to the session's shuffle partitions.
+
+    Left to itself, Spark merges partitions by what they cost to read, which is far less than they cost to search.
+    """
+    tasks = min(size // _INDEX_BYTES + 1, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return pieces.repartition(tasks, "shard").sortWithinPartitions("shard")
+
+
+def _search_crowded(
+    pieces: DataFrame, kind: str, kinds: dict[str, int], crowd: int, keep: Keep, depth: int
+) -> DataFrame:
+    """`(digest, kind, spans)` for the repeats of one kind in distinct pieces that were cut for all `kinds`."""
+    length = kinds[kind]
+    columns = F.lit(kind).alias("kind"), F.col(kind).alias("spans")
+
+    def search(texts: DataFrame) -> DataFrame:
+        return _merged(_repeated_ranges(texts, {kind: length}, crowd, keep, depth), kind).select("id", *columns)
+
+    if length == max(kinds.values()):
+        return search(pieces.selectExpr("digest AS id", "bytes", "copied")).withColumnRenamed("id", "digest")
+    # Without the bytes that only longer windows need, many pieces of a common passage are equal.
+    cut = pieces.selectExpr("digest", f"substring(bytes, 1, starts + {length - 1}) AS bytes", "copied")
+    cut = cut.withColumn("id", F.unhex(F.sha2("bytes", 256)))
+    return attach(cut.select("id", "digest"), search(keep(_each_once(cut, "id", "bytes"))), "id").drop("id")
+
+
+def _placed(pieces: DataFrame, found: DataFrame) -> DataFrame:
+    """`(id, kind, start, end)` for the spans `found` in distinct pieces, wherever those pieces were cut out."""
     placed = attach(pieces.select("id", "first", "digest"), found, "digest")
     placed = placed.selectExpr("id", "kind", "first", "inline(spans)")
     return placed.selectExpr("id", "kind", "first + start AS start", "first + end AS end")
