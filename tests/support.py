@@ -12,7 +12,9 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -132,6 +134,13 @@ def assert_job_matches_sql(spark, job, sql: str, *folders: str) -> None:
     concurrently(spark, *(partial(compare, folder) for folder in folders))
 
 
+def with_read_count(frame: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that goes up whenever one of them is read."""
+    count = frame.sparkSession.sparkContext.accumulator(0)
+    is_counted = F.udf(lambda: count.add(1) or True, "boolean").asNondeterministic()
+    return frame.where(is_counted()), count
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

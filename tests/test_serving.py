@@ -8,15 +8,18 @@ from numpy.testing import assert_allclose
 from pyspark.sql.types import StructType
 
 from tests.plain_numpy import assert_settled_clusters, column, complete_tracks, distances_to
-from tests.support import assert_same_rows, data_folder, listing, rows_of, run_sql
+from tests.support import assert_same_rows, data_folder, listing, rows_of, run_sql, with_read_count
 from tests.test_components import expected_components
 from trackloom import cli
+from trackloom.operators.catalog import seed_positions
 from trackloom.plans import components, indexes, serving
 from trackloom.plans.autoencoders_sql import ENSEMBLE_CODES, PLAIN_CODES
+from trackloom.plans.features import prepare_features
 from trackloom.plans.features_sql import FEATURE_TABLE
 from trackloom.plans.search import build_vector_index
 from trackloom.schemas import TABLE_SCHEMAS
 from trackloom.session import small_frame
+from trackloom.sources.tables import load
 from trackloom.sources.versions import read_table, versions
 
 
@@ -89,6 +92,27 @@ def test_track_ids_are_answered_even_if_their_listing_was_dropped(spark, tmp_pat
     assert rows_of(read_table(spark, f"{folder}/unanswered_track_ids")) == unanswered
 
 
+def test_dropped_ids_are_redirected_in_two_passes_over_the_catalog(spark, tmp_path, like_a_large_table):
+    rows = [listing(0, track_id=None), listing(1, tempo=None), listing(2, tempo=0.0), listing(3, genre=None)]
+    rows += [listing(4, 0), listing(5, 1, tempo=np.nan), listing(6, 2, tempo=-0.0), listing(7, 3, genre=None)]
+    rows += [listing(8, 0, track_id="t7"), listing(9, 0), listing(10, track_id="t9"), listing(11, 0, track_id=None)]
+    folder = data_folder(tmp_path, track_catalog=rows)
+    catalog, read = with_read_count(load(spark, folder, "track_catalog"))
+    given = [(name,) for name in ("t1", "t4", "t4", "t5", "t6", "t7", "t9", "unknown", "", None)]
+    seeds = seed_positions(small_frame(spark, given, "track_id string"), catalog, prepare_features(spark, folder))
+    assert rows_of(seeds) == [("t1", 1), ("t4", 0), ("t5", 1), ("t6", 2), ("t7", 3), ("t9", 10)]
+    assert read.value == 2 * len(rows)
+
+
+def test_the_details_of_an_index_are_read_once(spark, tmp_path):
+    bundle = spark.range(5).selectExpr("id AS unique_id", "array(double(id)) AS embedding")
+    details, read = with_read_count(spark.range(6).selectExpr("id AS unique_id", "-id AS label"))
+    assert indexes.index_bundle(bundle, str(tmp_path), details=details) == 1
+    hits = indexes.search_index(bundle.withColumnRenamed("unique_id", "query_id"), str(tmp_path), 1)
+    assert rows_of(hits, "query_id", "label") == [(n, -n) for n in range(5)]
+    assert read.value == 6
+
+
 def test_latent_codes_are_searched_in_indexes_of_their_own_width(spark, awkward_dir):
     requested = f"FROM ({FEATURE_TABLE}) SEMI JOIN recommend_requests USING (track_id)"
     seeds = run_sql(f"SELECT min(unique_id) {requested} GROUP BY track_id", awkward_dir)[0].to_pylist()

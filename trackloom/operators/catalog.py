recommend_by_track_id: stop repeating work on the whole catalog

Symptom: The job deduplicated the whole catalog a second time to redirect a few ids, joined vectors and details twice, and fingerprinted the catalog twice.
Evidence: On the large input the second deduplication was the two costliest stages (14 and 7 task seconds), and the join that only measured the vectors' width shuffled 49 MB.
Fix: Duplicates are sought only among the recordings of ids without a kept listing, the width is measured before details are joined, and the feature table that serving stored is reused.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1729 -> 1403 s, shuffle 9.44 -> 7.17 GB, spill 0.00 -> 0.00 GB, read 12.12 -> 11.81 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 7559 -> 5447 s, shuffle 63.60 -> 49.97 GB, spill 0.00 -> 0.00 GB, read 74.35 -> 72.38 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1898 -> 1365 s, shuffle 9.41 -> 7.14 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 11.79 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -67,10 +67,22 @@ def duplicate_listings(catalog: DataFrame) -> DataFrame:
 
 def seed_positions(track_ids: DataFrame, catalog: DataFrame, kept: DataFrame) -> DataFrame:
     """`(track_id, src_pos)` of each listed id's first `kept` listing, or else of that which replaced its first."""
-    own = kept.selectExpr("track_id", "false AS dropped", "src_pos", "src_pos AS kept_src_pos")
-    redirected = duplicate_listings(catalog).selectExpr("track_id", "true", "src_pos", "kept_src_pos")
-    wanted = lookup_join(own.union(measured(redirected.toDF(*own.columns))), track_ids, "track_id", "left_semi")
-    return wanted.groupBy("track_id").agg(F.expr("min_by(kept_src_pos, struct(dropped, src_pos)) AS src_pos"))
+    listed = lookup_join(kept.select("track_id", "src_pos"), track_ids, "track_id", "left_semi")
+    own = measured(listed.groupBy("track_id").agg(F.expr("min(src_pos) AS src_pos")))
+    others = measured(track_ids.select("track_id").distinct().join(own, "track_id", "left_anti"))
+    dropped = duplicate_listings(_with_same_recording(catalog, others)).join(others, "track_id", "left_semi")
+    return own.union(dropped.groupBy("track_id").agg(F.expr("min_by(kept_src_pos, src_pos) AS src_pos")))
+
+
+def _with_same_recording(catalog: DataFrame, track_ids: DataFrame) -> DataFrame:
+    """The listings of some distinct `track_ids`, and all their duplicates.
+
+    Recordings are matched by hash, so another one may slip in, but only with all its listings.
+    """
+    listings = finite_only(catalog, IDENTITY_COLUMNS).select("src_pos", "track_id", *IDENTITY_COLUMNS)
+    hashed = listings.withColumn("recording_hash", F.xxhash64(*IDENTITY_COLUMNS))
+    wanted = measured(hashed.join(track_ids, "track_id").select("recording_hash").distinct())
+    return measured(hashed.join(wanted, "recording_hash", "left_semi").drop("recording_hash"))
 
 
 def screen_delivery(delivered: DataFrame, catalog: DataFrame) -> DataFrame:

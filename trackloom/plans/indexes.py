@@ -27,12 +27,15 @@ from trackloom.sources.versions import require_version
 LATENT_MODELS = {"plain": ("plain",), "ensemble": ("genre", "audio")}
 
 
-def index_bundle(bundle: DataFrame, index_path: str, k: int = NEIGHBOURS) -> int:
+def index_bundle(bundle: DataFrame, index_path: str, k: int = NEIGHBOURS, details: DataFrame | None = None) -> int:
     """Publish an index of `(unique_id, embedding, ...)` for up to k neighbours, and return its width.
 
     The width is that of most vectors. Those of another width, or with a value that is not finite, are left out.
+    `details` has a row for each `unique_id`, with further columns for the hits to carry.
     """
     width = commonest_width(bundle)
+    if details is not None:
+        bundle = bundle.join(details, "unique_id")
     NeighbourIndex.build(check_for_index(bundle, width)[0], SearchSettings(k)).write(index_path, width=width)
     return width
 

@@ -23,10 +23,10 @@ from trackloom.operators.recommendation import NEIGHBOURS, RECOMMENDATIONS, with
 from trackloom.operators.scaling import fit_min_max
 from trackloom.operators.search import by_cluster
 from trackloom.plans.embeddings import CLUSTERS, complete_tracks
-from trackloom.plans.features import prepare_features, prepared_inputs
+from trackloom.plans.features import prepared_inputs
 from trackloom.plans.indexes import index_bundle, search_index
 from trackloom.schemas import AUDIO_FEATURES, DEFAULT_SEED, TABLE_SCHEMAS
-from trackloom.session import checkpoint, concurrently, measured, output_folder, small_frame
+from trackloom.session import checkpoint, concurrently, meanwhile, measured, output_folder, small_frame
 from trackloom.sources.catalog_csv import catalog_rows, parse_catalog_lines
 from trackloom.sources.tables import load
 from trackloom.sources.text_lines import read_lines, rejected_lines, without_good_text
@@ -122,16 +122,14 @@ def recommend_by_track_id(
     else:
         asked = small_frame(spark, [(track_id,) for track_id in track_ids], "track_id string")
     given = measured(asked.select("track_id").dropna().distinct())
-    features = prepare_features(spark, data_dir, output)
-    bundle, seeds = concurrently(
-        spark,
-        lambda: serve_embeddings(spark, data_dir, output).select("unique_id", "embedding"),
-        lambda: seed_positions(given, load(spark, data_dir, "track_catalog"), features),
-    )
-    seeds = measured(seeds.toDF("query_track_id", "query_id"))
+    bundle = serve_embeddings(spark, data_dir, output).select("unique_id", "embedding")
+    # Serving has just brought the folder's feature table up to date.
+    features = read_table(spark, f"{output}/features")
     details = features.selectExpr("src_pos AS unique_id", "track_id", "popularity")
     index_path = f"{output}/serving/fresh_index"
-    index_bundle(bundle.join(details, "unique_id"), index_path)
+    with meanwhile(spark, lambda: index_bundle(bundle, index_path, details=details)):
+        seeds = seed_positions(given, load(spark, data_dir, "track_catalog"), features)
+        seeds = measured(seeds.toDF("query_track_id", "query_id"))
     queries = bundle.withColumnRenamed("unique_id", "query_id").join(seeds, "query_id", "left_semi")
     hits = with_score(search_index(queries, index_path))
 
